@@ -1 +1,8 @@
 """Score classifiers and customer clustering."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the few functions that they need, so executors work without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,13 +17,14 @@ MODEL_INPUTS = (*FEATURES, "weekday")
 CLUSTER_INPUTS = (*FEATURES, *SCORES)
 
 
-def _finite(column: str) -> str:
-    return f"if(abs(double({column})) < double('Infinity'), double({column}), 0)"
-
-
 def finite_values(columns: Iterable[str]) -> Column:
     """The columns as one array ``raw`` of doubles, with null, NaN and infinite values as 0."""
-    return F.expr(f"array({', '.join(map(_finite, columns))}) AS raw")
+    values = ", ".join(f"double({column})" for column in columns)
+    return F.expr(f"transform(array({values}), x -> if(abs(x) < double('Infinity'), x, 0)) AS raw")
+
+
+def _literal(values: Sequence[float]) -> str:
+    return f"array({', '.join(f'double({str(value)!r})' for value in values)})"
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,8 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
-        """Measure the columns in one pass. Without rows, every column counts as constant."""
-        moments = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(finite_values(columns)))
+        """Measure ``raw``, which holds these columns, in one pass. Without rows, all count as constant."""
+        moments = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("raw"))
         found = rows.groupBy(F.lit(True)).agg(moments.alias("moments")).collect()
         if not found:
             return cls(list(columns), [0.0] * len(columns), [0.0] * len(columns))
@@ -45,14 +46,12 @@ class Scaling:
         return cls(list(columns), means.tolist(), [sqrt(variance * (count - 1) / count) for variance in variances.tolist()])
 
     def vector(self) -> Column:
-        """The array ``vector`` of the standardised columns, which are found by name. Constant ones give 0."""
-        entries = [
-            f"({_finite(column)} - ({mean!r}D)) / {deviation!r}D" if deviation > 0 else "0D"
-            for column, mean, deviation in zip(self.columns, self.means, self.deviations)
-        ]
-        return F.expr(f"array({', '.join(entries)}) AS vector")
+        """``raw`` standardised, as the array ``vector``. Constant columns give 0."""
+        standardised = f"coalesce(try_divide(x - {_literal(self.means)}[i], {_literal(self.deviations)}[i]), 0)"
+        return F.expr(f"transform(raw, (x, i) -> {standardised}) AS vector")
 
 
 def cluster_vectors(panel: DataFrame) -> DataFrame:
-    """The panel's keys, its features and scores as ``raw``, and the same standardised over all rows as ``vector``."""
-    return panel.select(*PANEL_KEY, Scaling.fit(panel, CLUSTER_INPUTS).vector(), finite_values(CLUSTER_INPUTS))
+    """The panel's keys and scores, its features and scores as ``raw``, and those standardised as ``vector``."""
+    rows = panel.select(*PANEL_KEY, *SCORES, finite_values(CLUSTER_INPUTS))
+    return rows.select("*", Scaling.fit(rows, CLUSTER_INPUTS).vector())

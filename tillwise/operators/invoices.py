@@ -98,6 +98,13 @@ def ledger_clock(invoices: DataFrame) -> datetime | None:
     return invoices.agg(F.max("invoice_ts")).collect()[0][0]
 
 
+def matching(rows: DataFrame, **values) -> DataFrame:
+    """The rows whose named columns equal the given values, such as one customer, product or score class."""
+    for name, value in values.items():
+        rows = rows.where(F.col(name) == value)
+    return rows
+
+
 def until(invoices: DataFrame, as_of: datetime | None) -> DataFrame:
     """The invoices at or before ``as_of``."""
     return invoices.where(F.col("invoice_ts") <= timestamp(as_of))

@@ -1,5 +1,6 @@
 """Jobs with a row per customer: profiles, scores and lifetime histories."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,10 @@ from tillwise.operators.invoices import (
     complete_ledger,
     invoice_savings,
     ledger_clock,
+    matching,
     requested_customers,
     until,
+    with_order_gaps,
 )
 from tillwise.operators.joins import lookup
 from tillwise.operators.lifetime import (
@@ -49,6 +52,8 @@ from tillwise.sources.tables import read_table
 # The default dates of the yearly reports: when the trading year closes, and the day they look back from.
 YEAR_CLOSE = datetime(2011, 12, 1)
 REPORT_DAY = datetime(2012, 1, 1)
+# The most recent, most frequent and highest spending customers.
+BEST_CLASSES = {"r": 1, "f": 1, "m": 1}
 
 
 def score_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,6 +99,14 @@ def tag_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("invoice_no", "customer_id", "invoice_ts", "total", *LABELS)
 
 
+def best_customer_invoices(spark: SparkSession, data_dir: str, classes: Mapping[str, int] = BEST_CLASSES) -> DataFrame:
+    """Drill down into a segment: all saved invoices of the customers in these classes, with their order gaps."""
+    invoices = read_table(spark, data_dir, "saved_invoices")
+    members = matching(score_listing(invoices), **classes).select("customer_id", "rfmdc")
+    own = with_order_gaps(lookup(invoices, members, ["customer_id"]))
+    return own.select("customer_id", "rfmdc", "invoice_no", "invoice_ts", "total", "savings", "order_gap")
+
+
 def missing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested customers without a current score: 'unknown' if they never bought, else 'lapsed'."""
     invoices = read_table(spark, data_dir, "saved_invoices")

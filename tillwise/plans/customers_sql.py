@@ -86,6 +86,10 @@ TAGGED_INVOICES = f"""
     SELECT invoice_no, customer_id, invoice_ts, total, {SCORES}
     FROM saved_invoices LEFT JOIN ({SAVED_SCORES}) USING (customer_id)"""
 
+BEST_CUSTOMER_INVOICES = f"""
+    SELECT customer_id, rfmdc, invoice_no, invoice_ts, total, savings, order_gap
+    FROM ({SAVED_LEDGER}) JOIN ({SAVED_SCORES}) USING (customer_id) WHERE r = 1 AND f = 1 AND m = 1"""
+
 MISSING_CUSTOMERS = f"""
     SELECT file_no, customer_id, if(count(invoice_no) = 0, 'unknown', 'lapsed') AS reason, max(invoice_ts) AS last_invoice_ts
     FROM ({REQUESTED}) ANTI JOIN ({SAVED_SCORES}) USING (customer_id) LEFT JOIN saved_invoices USING (customer_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import price_change_matrix, quantity_matrix
+from tillwise.operators.baskets import dense_baskets, price_change_matrix, quantity_matrix
 from tillwise.operators.cleaning import GOODS_AND_DELIVERY, clean_lines, funnel, lines_to_review
 from tillwise.operators.joins import attach_summary, lookup
 from tillwise.operators.lifetime import lines_with_price_change, spread_over_deciles, with_price_deciles
@@ -103,3 +103,10 @@ def basket_price_changes(spark: SparkSession, data_dir: str, output_dir: str | N
     """Export the sparse invoice-by-product matrix of price changes, to show where discounts applied."""
     lines = lines_with_price_change(read_table(spark, data_dir, "order_lines"))
     return write_parquet(price_change_matrix(lines), f"{output_folder(spark, output_dir)}/basket_price_changes")
+
+
+def bestseller_baskets(spark: SparkSession, data_dir: str, products: int = 20) -> DataFrame:
+    """The dense basket matrix for the products found in most baskets: per invoice, their quantities in that order."""
+    entries = quantity_matrix(clean_lines(read_table(spark, data_dir, "order_lines"), GOODS_AND_DELIVERY))
+    bestsellers = entries.groupBy("stock_code").count().orderBy(F.desc("count"), "stock_code").limit(products)
+    return dense_baskets(entries, [product.stock_code for product in bestsellers.collect()], "quantity")

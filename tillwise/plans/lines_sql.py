@@ -149,3 +149,13 @@ BASKET_PRICE_CHANGES = f"""
     SELECT invoice_no, stock_code, count(*) AS line_count,
            sum(unit_price - initial_price)::DOUBLE / initial_price::DOUBLE AS price_change
     FROM ({LINES_WITH_DELIVERY}) GROUP BY invoice_no, stock_code, initial_price"""
+
+BESTSELLER_BASKETS = f"""
+    WITH entries AS ({BASKET_QUANTITIES}), bestsellers AS (
+        SELECT list(stock_code ORDER BY baskets DESC, stock_code)[:20]
+        FROM (SELECT stock_code, count(*) AS baskets FROM entries GROUP BY stock_code)
+    )
+    SELECT invoice_no, [coalesce(basket[code], 0) FOR code IN codes] AS quantity
+    FROM (
+        SELECT invoice_no, map_from_entries(list((stock_code, quantity))) AS basket, (FROM bestsellers) AS codes
+        FROM entries GROUP BY invoice_no)"""

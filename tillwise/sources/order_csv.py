@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillwise.operators.joins import attach_summary, lookup
 from tillwise.schemas import BUSINESS_COLUMNS, TEXT_LINES
 from tillwise.scratch import materialize
+from tillwise.sources.files import SOURCE_NAME
 
 # The first line of every order file; the unnamed first column is a row number.
 HEADER = ",InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -39,7 +40,7 @@ def is_data_file() -> Column:
 def read_text(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """The lines of text files, each with its file and the split that it was read from."""
     return reader.text(path).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        SOURCE_NAME,
         "_metadata.file_path AS file_path",
         "_metadata.file_block_start AS split",
         "value AS raw_text",

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.ordering import with_position
+from tillwise.sources.files import SOURCE_NAME
 
 
 def write_requests(customers: DataFrame, path: str) -> None:
@@ -18,6 +19,6 @@ def _whole_number(column: str) -> Column:
 
 
 def read_requests(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The ``list_pos`` and ``customer_id`` of every line, with the ``file_path`` it came from."""
+    """The ``list_pos`` and ``customer_id`` of every line, with the ``file_name`` it came from."""
     text = spark.read.schema("list_pos string, customer_id string").csv(path)
-    return text.select("_metadata.file_path", _whole_number("list_pos"), _whole_number("customer_id"))
+    return text.select(F.expr(SOURCE_NAME), _whole_number("list_pos"), _whole_number("customer_id"))

@@ -1,6 +1,6 @@
 """The fixed results of the service's jobs in DuckDB SQL."""
 
-from tillwise.plans.ledger_sql import INVOICE_LEDGER, REQUESTED, loading_steps
+from tillwise.plans.ledger_sql import INVOICE_LEDGER, REQUESTED, loading_steps, whole_days
 
 NUMBERED_CUSTOMERS = f"""
     SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS list_pos FROM ({INVOICE_LEDGER}) GROUP BY customer_id"""
@@ -41,3 +41,13 @@ INBOX_OUTCOMES = f"""{loading_steps(_INGESTED)},
         SELECT *, asked = 'predict' AND count(size) FILTER (asked = 'train') OVER (ORDER BY file_no) = 0 AS untrained
         FROM routed LEFT JOIN results USING (file_no))
     LEFT JOIN (SELECT file_no, count(*) AS invoices, max(invoice_ts) AS clock FROM states GROUP BY 1) USING (file_no)"""
+
+REQUEST_PROFILES = f"""
+    SELECT file_no, customer_id, count(invoice_no) > 0 AS found, {whole_days("max(invoice_ts)", "max(anchor)")} AS recency,
+           nullif(count(invoice_no), 0) AS frequency, sum(total) AS spent_sum
+    FROM ({REQUESTED}) LEFT JOIN (
+        SELECT *, max(invoice_ts) OVER (PARTITION BY file_no) AS anchor
+        FROM ({REQUESTED}) JOIN saved_invoices USING (customer_id)
+        QUALIFY invoice_ts > anchor - INTERVAL 150 DAY
+    ) USING (file_no, customer_id)
+    GROUP BY file_no, customer_id"""

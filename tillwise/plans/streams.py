@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.plans.ledger import saved_state
 from tillwise.scratch import output_folder
 from tillwise.sources.ledger_store import LedgerStore, View
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import read_table, saved_state
 from tillwise.streaming.ledger import ingest_deliveries, keep_order_gaps, keep_score_listings, order_gap_history, score_listings
 from tillwise.streaming.order_files import OrderIntake
 from tillwise.streaming.replay import replay

@@ -1,6 +1,7 @@
 """Column names and types of the tables, as ordered mappings from name to SQL type."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -92,7 +93,8 @@ def empty_table(spark: SparkSession, fields: Fields) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], fields: Fields) -> DataFrame:
     """A few Python tuples as a table. Going through Arrow spares the start of Python workers."""
-    columns = list(zip(*rows))
+    # Times travel as text, because Spark would read Arrow timestamps in the session's zone.
+    columns = [[str(value) if isinstance(value, datetime) else value for value in column] for column in zip(*rows)]
     if not columns:
         return empty_table(spark, fields)
-    return conform(spark.createDataFrame(pa.table(dict(zip(fields, map(list, columns), strict=True)))), fields)
+    return conform(spark.createDataFrame(pa.table(columns, names=list(fields))), fields)

@@ -33,4 +33,5 @@ def read_csv(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
     Text may hold line breaks, so files with text columns are read whole rather than in splits.
     """
     strict = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": "string" in fields.values()}
-    return spark.read.schema(ddl(fields)).options(**CSV_OPTIONS, **strict).csv(path)
+    # With a null marker that never occurs, a bare empty field is null while a quoted one stays empty text.
+    return spark.read.schema(ddl(fields)).options(**CSV_OPTIONS, **strict).csv(path, nullValue="\0")

@@ -1,12 +1,14 @@
-"""Submitting independent Spark jobs side by side."""
+"""Keeping the cores busy with work that is heavy for the size of its data."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 8
+# Per core: less data is not worth a task, and more is in enough row groups already.
+SPREAD_BYTES = range(2**18, 2**22)
 
 
 def side_by_side[Item, Result](spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -17,5 +19,17 @@ def side_by_side[Item, Result](spark: SparkSession, work: Callable[[Item], Resul
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for work that is heavy for its size, which adaptive execution would merge into too few."""
+    """Partitions for a shuffle that adaptive execution would merge into too few."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def file_bytes(rows: DataFrame) -> int | None:
+    """The size of a selection from files as the planner knows it, without a job; None if no files are read."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() if rows.inputFiles() else None
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small table out by ``keys``, since a file with one row group is read by a single task."""
+    size, cores = file_bytes(rows) or 0, rows.sparkSession.sparkContext.defaultParallelism
+    partitions = min(cores, size // SPREAD_BYTES.start)
+    return rows.repartition(partitions, *keys) if partitions > 1 and size < cores * SPREAD_BYTES.stop else rows

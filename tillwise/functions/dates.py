@@ -13,15 +13,20 @@ def timestamp(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
-def days_before(moment: Column, days: int) -> Column:
+def days_before(moment: Column, days: int | Column) -> Column:
     """The time so many 24-hour periods earlier."""
     return moment - F.make_dt_interval(F.lit(days))
 
 
 def whole_days(start: str, end: str) -> Column:
-    """The 24-hour periods from ``start`` to ``end``, rounded down: 23:00 to 01:00 is 0."""
-    dates_apart = f"date_diff(CAST({end} AS date), CAST({start} AS date))"
-    return F.expr(f"{dates_apart} - int({start} + make_dt_interval({dates_apart}) > {end})")
+    """The complete 24-hour periods from ``start`` to a later or equal ``end``: 23:00 to 01:00 is 0."""
+    return F.expr(f"extract(DAY FROM {end} - {start})")
+
+
+def days_rounded_down(start: str, end: str) -> Column:
+    """Like ``whole_days``, but ``end`` may come first: an hour earlier is -1."""
+    days = whole_days(start, end)
+    return days - (F.col(start) > days_before(F.col(end), days)).cast("int")
 
 
 def daypart(moment: str) -> Column:

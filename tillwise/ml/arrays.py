@@ -18,12 +18,20 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+class Targets:
+    """Fixed vectors that many rows are measured against, each batch of rows by a single matrix product."""
+
+    def __init__(self, vectors: np.ndarray):
+        self._terms = np.vstack([-2 * vectors.T, np.ones(len(vectors)), np.vecdot(vectors, vectors)])
+
+    def squared_distances(self, rows: np.ndarray) -> np.ndarray:
+        """From each row to each target. Rounding can leave that of equal vectors just below 0."""
+        return np.column_stack([rows, np.vecdot(rows, rows), np.ones(len(rows))]) @ self._terms
+
+
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The squared Euclidean distance from each of ``rows`` to each of ``others``, by one matrix product."""
-    result = (-2 * rows) @ others.T
-    result += np.einsum("ij,ij->i", rows, rows)[:, None]
-    result += np.einsum("ij,ij->i", others, others)
-    return np.maximum(result, 0, out=result)
+    """The squared Euclidean distance from each of ``rows`` to each of a few ``others``."""
+    return np.maximum(rows @ (-2 * others.T) + np.vecdot(rows, rows)[:, None] + np.vecdot(others, others), 0)
 
 
 def key_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:

@@ -28,7 +28,7 @@ from tillwise.scratch import materialize
 
 # The memory that a task may use for the rows it works on at one time.
 TASK_BYTES = 512 * 2**20
-_BYTES_PER_INPUT, _BYTES_PER_CLASS = 5, 48
+_BYTES_PER_INPUT, _BYTES_PER_CLASS = 5, 8
 
 
 class BoostingLearner:

@@ -12,7 +12,7 @@ Boosting = GradientBoosting | AdaBoost
 
 # Every input is reduced to this many quantile bins.
 BINS = 64
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 1024
 _NEGLIGIBLE_GAIN = 1e-9
 
 
@@ -29,23 +29,28 @@ def drawn_columns(settings: Boosting, round_no: int, inputs: int) -> np.ndarray:
     return np.sort(np.random.default_rng(round_no).permutation(inputs)[: max(1, round(settings.column_share * inputs))])
 
 
+def _slices(values: np.ndarray) -> list[np.ndarray]:
+    """At least one slice, each short enough for its working arrays to stay in the processor's cache."""
+    return [values[start : start + _ROWS_AT_ONCE] for start in range(0, len(values) or 1, _ROWS_AT_ONCE)]
+
+
 class Round:
     """One block in one boosting round: the rows and inputs drawn for it, and their terms."""
 
     def __init__(self, settings: Boosting, round_no: int, block: Block, votes: np.ndarray):
         random = np.random.default_rng([round_no, 1])
         lots = block.hashes * (random.integers(2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
-        drawn = lots / 2.0**64 <= settings.row_share
-        self.bins = block.bins[drawn]
+        self._drawn = np.flatnonzero(lots / 2.0**64 <= settings.row_share)
+        self._settings, self._votes, self._truth = settings, votes, block.truth
+        self.bins = block.bins[self._drawn]
         self._usable = self.bins.take(drawn_columns(settings, round_no, block.bins.shape[1]), axis=1)
-        self._splitting, self._leaf_terms = settings.row_terms(votes[drawn], block.truth[drawn], random)
+        self._splitting = np.vstack([settings.split_terms(votes[rows], block.truth[rows], round_no) for rows in _slices(self._drawn)])
 
     def histogram(self, rows: np.ndarray) -> np.ndarray:
         """The weight and the targets of these rows, summed by bin and usable input."""
         inputs = self._usable.shape[1]
         sums = np.zeros((self._splitting.shape[1], BINS * inputs))
-        for start in range(0, len(rows), _ROWS_AT_ONCE):
-            some = rows[start : start + _ROWS_AT_ONCE]
+        for some in _slices(rows):
             cells = (self._usable[some] * np.intp(inputs) + np.arange(inputs)).ravel()
             for total, terms in zip(sums, self._splitting[some].T):
                 np.add.at(total, cells, terms.repeat(inputs))
@@ -53,17 +58,23 @@ class Round:
 
     def leaf_sums(self, nodes: np.ndarray) -> np.ndarray:
         """The leaf terms summed by the node that each row ends in."""
-        sums = np.zeros((len(nodes), self._leaf_terms.shape[1]))
-        for node, rows in self.rows_by_leaf(nodes).items():
-            sums[node] = self._leaf_terms[rows].sum(axis=0, dtype=float)
+        rows, leaves = self._sorted_by_leaf(nodes)
+        sums = np.zeros((len(nodes), self._settings.leaf_terms(self._votes[:0], self._truth[:0]).shape[1]))
+        for some, own in zip(_slices(self._drawn[rows]), _slices(leaves)):
+            found, starts = np.unique(own, return_index=True)
+            sums[found] += np.add.reduceat(self._settings.leaf_terms(self._votes[some], self._truth[some]), starts, dtype=float)
         return sums
 
     def rows_by_leaf(self, nodes: np.ndarray) -> dict[int, np.ndarray]:
         """The rows in each leaf that has any."""
-        reached = reached_nodes(nodes, self.bins)
-        order = np.argsort(reached.astype(np.min_scalar_type(len(nodes))), kind="stable")
-        starts = np.flatnonzero(np.diff(reached[order], prepend=-1))
-        return dict(zip(reached[order[starts]].tolist(), np.split(order, starts[1:])))
+        rows, leaves = self._sorted_by_leaf(nodes)
+        found, starts = np.unique(leaves, return_index=True)
+        return dict(zip(found.tolist(), np.split(rows, starts[1:])))
+
+    def _sorted_by_leaf(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        leaves = reached_nodes(nodes, self.bins).astype(np.min_scalar_type(len(nodes)))
+        rows = np.argsort(leaves, kind="stable")
+        return rows, leaves[rows]
 
 
 def best_split(histogram: np.ndarray, columns: np.ndarray, settings: Boosting) -> tuple[int, int, float] | None:

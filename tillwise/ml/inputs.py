@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import over_all_cores
 from tillwise.operators.profiles import FEATURES
 from tillwise.schemas import PANEL_KEY, SCORES
 
@@ -53,5 +54,5 @@ class Scaling:
 
 def cluster_vectors(panel: DataFrame) -> DataFrame:
     """The panel's keys and scores, its features and scores as ``raw``, and those standardised as ``vector``."""
-    rows = panel.select(*PANEL_KEY, *SCORES, finite_values(CLUSTER_INPUTS))
+    rows = over_all_cores(panel, *PANEL_KEY).select(*PANEL_KEY, *SCORES, finite_values(CLUSTER_INPUTS))
     return rows.select("*", Scaling.fit(rows, CLUSTER_INPUTS).vector())

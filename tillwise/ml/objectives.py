@@ -24,6 +24,14 @@ def _on_grid(terms: np.ndarray) -> np.ndarray:
     return np.rint(terms / GRID) * GRID
 
 
+def _softmax_derivatives(votes: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    chances = np.exp(votes - votes.max(axis=1, keepdims=True))
+    chances /= chances.sum(axis=1, keepdims=True)
+    residuals = -chances
+    residuals[np.arange(len(truth)), truth] += 1
+    return residuals, chances * (1 - chances)
+
+
 @dataclass(frozen=True)
 class GradientBoosting:
     """Newton boosting of the softmax loss, with one tree per round whose leaves vote on all classes.
@@ -40,19 +48,19 @@ class GradientBoosting:
     row_share: float = 1.0
     smoothing: ClassVar[float] = 1.0
 
-    def row_terms(self, votes: np.ndarray, truth: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Per row, the weight and targets for splitting, and the terms for the leaves."""
-        rows, classes = votes.shape
-        chances = np.exp(votes - votes.max(axis=1, keepdims=True))
-        chances /= chances.sum(axis=1, keepdims=True)
-        curvatures = chances * (1 - chances)
-        residuals = -chances
-        residuals[np.arange(rows), truth] += 1
-        # Residuals add up to 0, so classes - 1 orthonormal axes of that plane lose nothing.
-        axes = random.standard_normal((classes, min(classes - 1, SPLIT_TARGETS)))
-        axes = np.linalg.qr(axes - axes.mean(axis=0)).Q
-        splitting = np.column_stack([curvatures.sum(axis=1), residuals @ axes])
-        return _on_grid(splitting), _on_grid(np.hstack([residuals, curvatures]))
+    def split_terms(self, votes: np.ndarray, truth: np.ndarray, seed: int) -> np.ndarray:
+        """Per row, the weight and the residuals along some orthonormal axes.
+
+        Residuals add up to 0, so one axis fewer than there are classes loses nothing.
+        """
+        classes = votes.shape[1]
+        axes = np.random.default_rng(seed).standard_normal((classes, min(classes - 1, SPLIT_TARGETS)))
+        residuals, curvatures = _softmax_derivatives(votes, truth)
+        return _on_grid(np.column_stack([curvatures.sum(axis=1), residuals @ np.linalg.qr(axes - axes.mean(axis=0)).Q]))
+
+    def leaf_terms(self, votes: np.ndarray, truth: np.ndarray) -> np.ndarray:
+        """Per row, the residual and the curvature of every class."""
+        return _on_grid(np.hstack(_softmax_derivatives(votes, truth)))
 
     def leaf_votes(self, sums: np.ndarray) -> np.ndarray:
         """The votes of each node from the sums of its rows' leaf terms."""
@@ -76,12 +84,17 @@ class AdaBoost:
     row_share: ClassVar[float] = 1.0
     smoothing: ClassVar[float] = 1e-300
 
-    def row_terms(self, votes: np.ndarray, truth: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Per row, its weight under its own class, which makes the split gain that of weighted Gini impurity."""
+    def split_terms(self, votes: np.ndarray, truth: np.ndarray, seed: int) -> np.ndarray:
+        """Per row, the weight and the leaf terms, which makes the split gain that of weighted Gini impurity."""
+        weighted = self.leaf_terms(votes, truth)
+        return np.column_stack([weighted.sum(axis=1), weighted])
+
+    def leaf_terms(self, votes: np.ndarray, truth: np.ndarray) -> np.ndarray:
+        """Per row, its weight under its own class and 0 under the others."""
         own = np.arange(len(truth)), truth
         weighted = np.zeros(votes.shape)
         weighted[own] = np.exp(-votes[own].astype(float))
-        return np.column_stack([weighted[own], weighted]), weighted
+        return weighted
 
     def leaf_votes(self, sums: np.ndarray) -> np.ndarray:
         """The votes of each node from its weight per class."""

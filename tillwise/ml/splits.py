@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import over_all_cores
 from tillwise.ml.inputs import MODEL_INPUTS, Scaling, finite_values
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import with_group_position
 from tillwise.schemas import LABELS, PANEL_KEY, SCORES
-from tillwise.scratch import materialize
+from tillwise.scratch import checkpoint, materialize
 
 # The largest share of customers held out, in percent; each score draws an equal part of it.
 TEST_PERCENT = 28
@@ -82,8 +83,8 @@ def with_test_flag(panel: DataFrame, customers: DataFrame) -> DataFrame:
 
 def prepare_training(panel: DataFrame, labels: Sequence[str] = SCORES, folds: int = 0) -> TrainingSet:
     """Hold customers out, standardise the inputs by the other rows and cut those into ``folds``, if any."""
-    dated = panel.withColumn("weekday", F.weekday("snapshot_date"))
-    inputs = materialize(dated.select(*PANEL_KEY, *LABELS, "last_invoice_ts", finite_values(MODEL_INPUTS)))
+    dated = over_all_cores(panel, *PANEL_KEY).withColumn("weekday", F.weekday("snapshot_date"))
+    inputs = checkpoint(dated.select(*PANEL_KEY, *LABELS, "last_invoice_ts", finite_values(MODEL_INPUTS)))
     rows = with_test_flag(inputs, materialize(draw_test_customers(inputs)))
     training = rows.where("NOT is_test")
     scaling = Scaling.fit(training, MODEL_INPUTS)
@@ -93,5 +94,5 @@ def prepare_training(panel: DataFrame, labels: Sequence[str] = SCORES, folds: in
     sizes = {label: {row["class"]: row.size for row in counted if row.label == label and row.size} for label in labels}
     if folds:
         rows = lookup(rows, materialize(assign_folds(training, labels, folds)), PANEL_KEY, "left")
-    rows = materialize(rows.select("*", scaling.vector()).drop("raw", "last_invoice_ts"))
+    rows = checkpoint(rows.select("*", scaling.vector()).drop("raw", "last_invoice_ts"))
     return TrainingSet(rows, scaling, sizes, folds, max((row.latest for row in counted), default=None))

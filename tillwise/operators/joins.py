@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import file_bytes
 from tillwise.scratch import materialize
 
-# The largest table that is broadcast, in rows times columns.
+# A table is broadcast if its files are this small, or else if its rows times columns are this few.
+BROADCAST_FILE_BYTES = 4 * 2**20
 BROADCAST_VALUES = 4_000_000
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 2_000_000
@@ -18,14 +20,19 @@ SAMPLED_PER_SALT = 200
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a stored ``table`` with few rows per key.
 
-    The table is counted and broadcast only if it is small. Otherwise both sides are shuffled, with
+    The table is measured and broadcast only if it is small. Otherwise both sides are shuffled, with
     the hot keys salted. ``how`` is inner, left, left_semi or left_anti.
     """
-    if table.count() * len(table.columns) <= BROADCAST_VALUES:
+    if _is_small(table):
         return facts.join(F.broadcast(table), list(keys), how)
     return _salted_join(facts, table, list(keys), how)
 
 
+def _is_small(table: DataFrame) -> bool:
+    size = file_bytes(table)
+    return (size is not None and size <= BROADCAST_FILE_BYTES) or table.count() * len(table.columns) <= BROADCAST_VALUES
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal each hot key's facts over several tasks and copy only its table rows to each of them.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.amounts import relative_change, spread
-from tillwise.functions.dates import days_before, timestamp, whole_days
+from tillwise.functions.dates import days_before, days_rounded_down, timestamp
 from tillwise.operators.cleaning import GOODS_AND_DELIVERY, CleaningRules
 from tillwise.operators.joins import lookup
 from tillwise.operators.pricing import first_prices, price_lines
@@ -69,7 +69,7 @@ def order_counts(orders: DataFrame, today: datetime, recent_days: int = RECENT_D
     counts = orders.groupBy("customer_id").agg(
         F.expr("count(*) AS invoice_count"), F.count_if(recent).alias("recent_count"), F.expr("max(invoice_ts) AS latest")
     )
-    idle = counts.withColumn("today", timestamp(today)).withColumn("days_since_last", whole_days("latest", "today"))
+    idle = counts.withColumn("today", timestamp(today)).withColumn("days_since_last", days_rounded_down("latest", "today"))
     return idle.drop("latest", "today")
 
 
@@ -86,7 +86,7 @@ def lifetimes(orders: DataFrame, today: datetime) -> DataFrame:
         "avg(price_change) AS mean_price_change",
     ]
     customers = orders.groupBy("customer_id").agg(*map(F.expr, columns)).withColumn("today", timestamp(today))
-    tenure = {"days_since_last": whole_days("last_purchase", "today"), "days_since_first": whole_days("first_purchase", "today")}
+    tenure = {"days_since_last": days_rounded_down("last_purchase", "today"), "days_since_first": days_rounded_down("first_purchase", "today")}
     return customers.withColumns(tenure).selectExpr("* EXCEPT (today)", "days_since_first / invoice_count AS purchase_interval")
 
 

@@ -1,7 +1,7 @@
 """Customer profiles: statistics over each customer's invoices, in one aggregation."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +32,15 @@ def measure_fields(measures: Sequence[Measure]) -> dict[str, str]:
 _ALL = ("sum", "mean", "min", "max", "std")
 _NO_SUM = ("mean", "min", "max", "std")
 _NO_EXTREMES = ("sum", "mean", "std")
-_MONEY_SOURCES = {"spent": "total", "savings": "savings", "cancelled": "cancelled_amount"}
 
-SCORING_MEASURES = tuple(Measure(name, source, ("sum",)) for name, source in _MONEY_SOURCES.items())
-LIGHT_MEASURES = (
-    *(Measure(name, source, _ALL) for name, source in _MONEY_SOURCES.items()),
-    Measure("order_gap", "order_gap", _NO_SUM, "int"),
-    Measure("discount", "discount", _NO_SUM, "double"),
-)
+SPENT = Measure("spent", "total", _ALL)
+SAVINGS = Measure("savings", "savings", _ALL)
+CANCELLED = Measure("cancelled", "cancelled_amount", _ALL)
+ORDER_GAP = Measure("order_gap", "order_gap", _NO_SUM, "int")
+DISCOUNT = Measure("discount", "discount", _NO_SUM, "double")
+
+SCORING_MEASURES = tuple(replace(measure, statistics=("sum",)) for measure in (SPENT, SAVINGS, CANCELLED))
+LIGHT_MEASURES = (SPENT, SAVINGS, CANCELLED, ORDER_GAP, DISCOUNT)
 HABIT_MEASURES = (
     *(Measure(name, name, _ALL) for name in BUCKET_SPEND + BUCKET_SAVINGS),
     *(Measure(name, name, _NO_EXTREMES) for name in DAYPART_SPEND + WEEKDAY_SPEND),
@@ -87,22 +88,26 @@ def summarize_customers(invoices: DataFrame, measures: Sequence[Measure], by: Se
     return materialize(invoices.groupBy(*by, "customer_id").agg(*map(F.expr, columns)))
 
 
-def listed(prefix: str, measures: Sequence[Measure]) -> list[str]:
+def as_arrays(prefix: str, measures: Sequence[Measure]) -> list[str]:
     """Select items that gather the measures into one array per statistic, such as ``amount_sum``."""
     members = {stat: [f"{m.name}_{stat}" for m in measures if stat in m.statistics] for stat in _ALL}
     return [f"array({', '.join(names)}) AS {prefix}_{stat}" for stat, names in members.items() if names]
 
 
-def compact_features() -> list[str]:
-    """Select items for the full profile in 22 columns, the amounts other than spend being arrays."""
-    spent, savings, cancelled, order_gap, discount = LIGHT_MEASURES
-    return [
-        "last_invoice_ts",
-        "recency",
-        "frequency",
-        *spent.fields(),
-        *listed("amount", [savings, cancelled, *HABIT_MEASURES]),
-        *order_gap.fields(),
-        *discount.fields(),
-        "cancel_ratio",
-    ]
+def as_text(measures: Sequence[Measure]) -> str:
+    """A select item with all statistics of the measures as one comma-separated text, ``statistics_text``."""
+    return f"concat_ws(',', {', '.join(f'string({name})' for name in measure_fields(measures))}) AS statistics_text"
+
+
+# The full profile in 22 columns instead of 107: the amounts other than spend become arrays.
+COMPACT_LAYOUT = (
+    *SPENT.fields(),
+    *as_arrays("amount", [SAVINGS, CANCELLED, *HABIT_MEASURES]),
+    *ORDER_GAP.fields(),
+    *DISCOUNT.fields(),
+)
+
+
+def profile_items(statistics: Iterable[str]) -> list[str]:
+    """A whole profile's select items, given those for the measures' statistics."""
+    return ["last_invoice_ts", "recency", "frequency", *statistics, "cancel_ratio"]

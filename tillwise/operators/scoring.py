@@ -6,17 +6,19 @@ frequent, highest spending and least discounted. ``by`` separates populations, s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.amounts import ratio
 from tillwise.functions.dates import whole_days
 from tillwise.operators.invoices import ACTIVE_DAYS, trailing_window
 from tillwise.operators.joins import attach_summary
-from tillwise.operators.profiles import SCORING_MEASURES, summarize_customers
+from tillwise.operators.profiles import SCORING_MEASURES, measure_fields, summarize_customers
 from tillwise.operators.ranking import apply_cuts, bucket_cuts
 from tillwise.schemas import SCORE_LISTING, SCORES
 
+# What scoring needs to know of a customer.
+SCORING_COLUMNS = ("last_invoice_ts", "frequency", *measure_fields(SCORING_MEASURES))
 RANKED = {"r": "recency", "f": "frequency", "m": "spent_sum", "d": "savings_sum"}
 CLASSES = 4
 # Cancelling this percentage of net spend, or more, gives class 2 and class 3.
@@ -25,11 +27,12 @@ CANCEL_LIMITS = (2, 8)
 SKETCH_POINTS = 1000
 
 
-def _cancel_class() -> Column:
-    """The class of a customer with non-zero spend, compared in decimals so that the limits are exact."""
+def with_own_cancellations(summaries: DataFrame) -> DataFrame:
+    """Add ``cancel_ratio`` and its class ``c``, both null without net spend. The limits are compared exactly."""
     lost = "if(spent_sum > 0, -cancelled_sum, cancelled_sum)"
     reached = " + ".join(f"int({lost} * 100 >= abs(spent_sum) * {limit})" for limit in CANCEL_LIMITS)
-    return F.expr(f"if(spent_sum = 0, NULL, 1 + {reached})")
+    own = {"cancel_ratio": ratio("cancelled_sum", "spent_sum"), "c": F.expr(f"if(spent_sum = 0, NULL, 1 + {reached})")}
+    return summaries.withColumns(own)
 
 
 def with_standing(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +42,7 @@ def with_standing(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``cancel_ratio`` is cancelled over net spend, and ``c`` its class. A customer whose cancellations
     leave no net spend takes the population's highest ratio; one with neither has no ratio and class 3.
     """
-    own = summaries.withColumns({"cancel_ratio": ratio("cancelled_sum", "spent_sum"), "c": _cancel_class()})
+    own = summaries if "cancel_ratio" in summaries.columns else with_own_cancellations(summaries)
     population = own.groupBy(*by).agg(
         F.expr("max(last_invoice_ts) AS valid_at"), F.expr("max(cancel_ratio) AS top_ratio"), F.expr("min(c) AS top_class")
     )

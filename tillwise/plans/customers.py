@@ -34,12 +34,13 @@ from tillwise.operators.lifetime import (
     with_price_deciles,
 )
 from tillwise.operators.profiles import (
+    COMPACT_LAYOUT,
     FULL_MEASURES,
     LIGHT_FEATURES,
     LIGHT_MEASURES,
     MONTH_MEASURES,
-    compact_features,
-    listed,
+    as_arrays,
+    profile_items,
     summarize_customers,
 )
 from tillwise.operators.scoring import score_listing, with_scores, with_standing
@@ -82,14 +83,14 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active customer's full profile, with habits by price bucket, time of day and weekday."""
     active = active_ledger(read_table(spark, data_dir, "saved_invoices"))
-    return with_standing(summarize_customers(active, FULL_MEASURES)).selectExpr("customer_id", *compact_features())
+    return with_standing(summarize_customers(active, FULL_MEASURES)).selectExpr("customer_id", *profile_items(COMPACT_LAYOUT))
 
 
 def yearly_customer_file(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_CLOSE) -> DataFrame:
     """Every customer's full profile, spend by month and scores over all invoices up to the year's close."""
     invoices = materialize(until(build_invoices(read_table(spark, data_dir, "order_lines")), as_of))
     scored = with_scores(summarize_customers(complete_ledger(invoices), FULL_MEASURES + MONTH_MEASURES))
-    return scored.selectExpr("customer_id", *compact_features(), *listed("month_spend", MONTH_MEASURES), *LABELS)
+    return scored.selectExpr("customer_id", *profile_items(COMPACT_LAYOUT), *as_arrays("month_spend", MONTH_MEASURES), *LABELS)
 
 
 def tag_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwise-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,3 +35,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but row by row, which is faster for vectors and wide rows that are read whole."""
+    _scratch_root(rows.sparkSession)
+    return rows.checkpoint()

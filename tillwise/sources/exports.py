@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.schemas import Fields, ddl
 
@@ -12,7 +13,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 
@@ -27,8 +28,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(path)
 
 
+def write_joined_csv(rows: DataFrame, header: Sequence[str], path: str) -> None:
+    """Write CSV files of numbers and times, where a column may hold many fields that are already joined by commas.
+
+    Formatting numbers is most of an export's cost, and this lets repeated ones be formatted once.
+    """
+    fields = ", ".join(f"coalesce(string({name}), '')" for name in rows.columns)
+    # As the only column, under another separator, each line is written as it is.
+    rows.select(F.expr(f"concat_ws(',', {fields})").alias(",".join(header))).write.options(**CSV_OPTIONS).csv(path, sep="\t")
+
+
 def read_csv(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
-    """Read what ``write_csv`` wrote. A header or value that does not fit the schema is an error.
+    """Read an exported CSV folder. A header or value that does not fit the schema is an error.
 
     Text may hold line breaks, so files with text columns are read whole rather than in splits.
     """

@@ -12,8 +12,7 @@ from tillwise.functions.dates import days_before, timestamp
 from tillwise.operators.invoices import ACTIVE_DAYS, trailing_window, with_order_gaps
 from tillwise.operators.joins import lookup
 from tillwise.operators.profiles import SCORING_MEASURES
-from tillwise.operators.scoring import with_scores
-from tillwise.operators.snapshots import repeat_over_spans, summarize_spans
+from tillwise.operators.snapshots import score_spans, summarize_spans
 from tillwise.schemas import ORDER_LINES, SCORE_LISTING, conform
 from tillwise.scratch import materialize
 from tillwise.sources.exports import write_parquet
@@ -42,7 +41,7 @@ def keep_score_listings(load: Load) -> None:
     still_active = F.size(F.filter(window_starts, lambda start: start.isNull() | (start < F.col("invoice_ts"))))
     invoices = _numbered_invoices(load, trailing_window(load.earlier_invoices, anchor=load.earlier_clock))
     spans = summarize_spans(invoices.withColumns({"start": F.expr("greatest(step, 0)"), "stop": still_active}), SCORING_MEASURES)
-    scores = with_scores(repeat_over_spans(spans, "file_no", [file.file_no for file in load.files], "bigint"), ["file_no"])
+    scores = score_spans(spans, "file_no", "bigint", [file.file_no for file in load.files])
     write_parquet(scores.selectExpr(*LISTINGS, "file_no AS listing"), f"{load.folder}/listings", ["listing"])
 
 

@@ -39,7 +39,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and the same rows in any order: exactly, except for rounding noise in doubles."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    keys = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    keys = [
+        field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+    ]
     actual, expected = _sorted(actual, keys), _sorted(expected, keys)
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name])

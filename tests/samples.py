@@ -92,9 +92,19 @@ def awkward_lines(chance: random.Random) -> list[dict]:
     lines = []
     for number in range(260):
         name = chance.choice(["", "", "", "C", "c", " C", "0", "\U0001d538", "Ａ"]) + str(number % 210)
-        when, customer, file_no = _moment(chance, datetime(2010, 11, 1), 440), chance.choice(_CUSTOMERS), chance.choice(files)
+        when, customer, file_no = _moment(
+            chance, datetime(2010, 11, 1), 440
+        ), chance.choice(_CUSTOMERS), chance.choice(files)
         for _ in range(400 if number == 5 else chance.randint(1, 6)):
-            row = line(name, chance.choice(codes), chance.choice([1, 1, 2, 12, 0, -1, -2]), when, chance.choice(prices), customer, file_no)
+            row = line(
+                name,
+                chance.choice(codes),
+                chance.choice([1, 1, 2, 12, 0, -1, -2]),
+                when,
+                chance.choice(prices),
+                customer,
+                file_no,
+            )
             oddity = chance.choice(
                 [{}] * 30
                 + [{column: None} for column in row if column != "file_no"]
@@ -119,9 +129,13 @@ def awkward_invoices(chance: random.Random) -> list[dict]:
     rows = []
     for number in range(180, 420):
         prefix = chance.choice(["", "", "", "C", "0"])
-        total = chance.choice([0, 10, 10, 50, 1000, Decimal("1000.01"), Decimal("0.0001")]) * (-1 if prefix == "C" else 1)
+        total = chance.choice(
+            [0, 10, 10, 50, 1000, Decimal("1000.01"), Decimal("0.0001")]
+        ) * (-1 if prefix == "C" else 1)
         when = _moment(chance, datetime(2009, 11, 2), 360)
-        rows.append(invoice(f"{prefix}{number}", when, chance.choice(_CUSTOMERS), total, chance.choice([total, total, 0, 12])))
+        rows.append(
+            invoice(f"{prefix}{number}", when, chance.choice(_CUSTOMERS), total, chance.choice([total, total, 0, 12]))
+        )
     refunds = [("s1", 300, 20), ("Cs1", 300, -20), ("s2", 301, 0), ("Cs3", 302, -9), ("s4", 303, 102), ("Cs4", 303, -2)]
     return rows + [invoice(name, "2010-10-01 12:00", customer, total) for name, customer, total in refunds]
 
@@ -129,7 +143,7 @@ def awkward_invoices(chance: random.Random) -> list[dict]:
 # Deliberately damaged and borderline records, made up for the tests, with the status each must get.
 RECORDS = {
     "0,900,A,PLAIN,6,2012-01-03 10:23:00,3.1,101.0,United Kingdom": "good",
-    '"1","900","B","A ""B"", C","-0","2012-02-29 23:59:59","99999999.9999","999999999999999999","United Kingdom"': "good",
+    '"1","900","B","A ""B"", C","-0","2012-02-29 23:59:59","99999999.9999","999999999999999999","France"': "good",
     ',,,"",,,,,': "good",
     "2,901,NEW, padded\t\r \\ ,-2147483648,2012-03-11 02:30:00,0.5,7,United Kingdom": "good",
     "3,200,A,known invoice,0000000000000000000012,2012-01-04 00:00:00,1,7.0,United Kingdom": "good",
@@ -186,11 +200,27 @@ def awkward_panel(customers: int = 120, seed: int = 0) -> list[dict]:
         for day in range(customer % 3, 4):
             drifted = shapes[0] if customer % 3 == 0 else values + chance.normal(0, 0.05, len(FEATURES))
             row = {
-                name: round(10 * value) if "int" in kind else value for (name, kind), value in zip(FEATURES.items(), drifted.tolist())
+                name: round(10 * value) if "int" in kind else value for (name, kind), value in zip(
+                    FEATURES.items(), drifted.tolist()
+                )
+            }
+            row |= {
+                "spent_std": 0.1,
+                "savings_min": 0.0,
+                "cancel_ratio": [None, np.nan, -np.inf, 0.0, -0.1][customer % 5 * (customer % 3 > 0)],
+            }
+            scores = {
+                "r": 1 + (row["recency"] > 0),
+                "f": 3,
+                "m": 1 + 3 * (row["spent_sum"] > 0),
+                "d": 1 + shape,
+                "c": 1 + (customer == 4),
+            }
+            keys = {
+                "customer_id": customer,
+                "snapshot_date": date(2009, 3, 8 + day),
+                "last_invoice_ts": datetime(2009, 3, 8, 2, 30, 0, customer),
             }
-            row |= {"spent_std": 0.1, "savings_min": 0.0, "cancel_ratio": [None, np.nan, -np.inf, 0.0, -0.1][customer % 5 * (customer % 3 > 0)]}
-            scores = {"r": 1 + (row["recency"] > 0), "f": 3, "m": 1 + 3 * (row["spent_sum"] > 0), "d": 1 + shape, "c": 1 + (customer == 4)}
-            keys = {"customer_id": customer, "snapshot_date": date(2009, 3, 8 + day), "last_invoice_ts": datetime(2009, 3, 8, 2, 30, 0, customer)}
             rows.append(keys | row | scores | {"rfmdc": int("".join(map(str, scores.values())))})
     return rows
 
@@ -220,8 +250,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "order_lines": awkward_lines(chance),
         "order_csv_rows": awkward_text(),
         "saved_invoices": awkward_invoices(chance),
-        "saved_prices": [{"stock_code": code, "initial_price": Decimal(price)} for code, price in {"A": 2, "OLD": 2, "E": 0, "F": -1}.items()],
-        "score_requests": [{"file_no": number, "list_pos": 0, "customer_id": one} for number, ids in lists.items() for one in ids],
+        "saved_prices": [
+            {"stock_code": code, "initial_price": Decimal(price)}
+            for code, price in {"A": 2, "OLD": 2, "E": 0, "F": -1}.items()
+        ],
+        "score_requests": [
+            {"file_no": number, "list_pos": 0, "customer_id": one} for number, ids in lists.items() for one in ids
+        ],
         "inbox_files": [
             dict(zip(("folder", "file_name"), path.split("/")), file_no=number, arrived_ts=datetime(2011, 1, 1))
             for number, path in names.items()

@@ -66,7 +66,9 @@ def test_the_draw_ignores_row_order_and_test_rows_do_not_shape_the_scaling(spark
     rows = read_table(spark, awkward_dir, "customer_panel")
     customers = draw_test_customers(rows).collect()
     assert sorted(customers) == sorted(draw_test_customers(rows.repartition(5, "recency")).collect())
-    training_rows = rows.toPandas().set_index("customer_id").loc[[row.customer_id for row in customers if not row.is_test]]
+    training_rows = rows.toPandas().set_index("customer_id").loc[
+        [row.customer_id for row in customers if not row.is_test]
+    ]
     scaling = prepare_training(rows).scaling
     assert scaling.means[0] == pytest.approx(training_rows.recency.mean())
     assert scaling.deviations[0] == pytest.approx(training_rows.recency.std(ddof=0))
@@ -80,7 +82,9 @@ def test_score_classifiers_predict_held_out_customers(results, panel, job):
     assert min(accuracies) >= 0.8 and sum(accuracies) / 5 >= 0.9
 
 
-@pytest.mark.parametrize("job, label", [(models.adaboost_spend_classifier, "m"), (models.segment_code_classifier, "rfmdc")])
+@pytest.mark.parametrize(
+    "job, label", [(models.adaboost_spend_classifier, "m"), (models.segment_code_classifier, "rfmdc")]
+)
 def test_single_label_classifiers_clearly_beat_guessing(results, job, label):
     rows = results[job]
     assert held_out_accuracy(rows, label) >= baseline(rows, label) + 0.25
@@ -100,7 +104,11 @@ def test_later_stages_keep_the_earlier_winners(results):
     rows = results[models.boosted_staged_search]
     assert rows.groupby("stage").size().tolist() == [9, 3, 16, 3]
     winners = rows[rows.is_best].set_index("stage")
-    for stage, tuned in {1: ["max_depth", "min_leaf_weight"], 2: ["min_split_gain"], 3: ["column_share", "row_share"]}.items():
+    for stage, tuned in {
+        1: ["max_depth", "min_leaf_weight"],
+        2: ["min_split_gain"],
+        3: ["column_share", "row_share"],
+    }.items():
         assert (rows[rows.stage > stage][tuned] == winners.loc[stage, tuned]).all(axis=None)
     assert winners.cv_accuracy[4] >= 0.9
 

@@ -58,5 +58,7 @@ def test_the_panel_sample_mirrors_the_panel(spark, medium_dir):
     sample = sample_panel_rows(spark, medium_dir).toPandas()
     assert len(sample.drop_duplicates().merge(panel)) == 1000
     for column in ("snapshot_date", "m"):
-        assert (sample[column].value_counts(normalize=True) - panel[column].value_counts(normalize=True)).abs().max() < 0.05
+        assert (
+            sample[column].value_counts(normalize=True) - panel[column].value_counts(normalize=True)
+        ).abs().max() < 0.05
     assert (sample.customer_id <= panel.customer_id.median()).mean() == pytest.approx(0.5, abs=0.05)

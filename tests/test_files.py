@@ -6,9 +6,9 @@ import pytest
 
 from tests.samples import RECORDS, invoice
 from tillwise.operators.invoices import complete_ledger
+from tillwise.operators.profiles import PANEL
 from tillwise.plans.customers import customer_history_file
 from tillwise.plans.panels import training_panel_export
-from tillwise.operators.profiles import PANEL
 from tillwise.schemas import INITIAL_PRICES, INVOICES, LEDGER, TEXT_LINES
 from tillwise.sources.backup import restore_backup, save_backup
 from tillwise.sources.exports import read_csv, write_parquet
@@ -50,7 +50,9 @@ def test_request_ids_survive_however_large(spark, frame, tmp_path):
 
 def test_request_ids_may_lack_the_fraction_and_others_are_null(spark, tmp_path):
     (tmp_path / "xgb-a.csv").write_text("0,12\n1,13.0\n2,\n3,14.5\n4,nan\n5\n")
-    assert [row.customer_id for row in read_requests(spark, str(tmp_path)).collect()] == [12, 13, None, None, None, None]
+    assert [
+        row.customer_id for row in read_requests(spark, str(tmp_path)).collect()
+    ] == [12, 13, None, None, None, None]
 
 
 def test_an_entry_that_failed_is_never_read(spark, tmp_path):
@@ -80,7 +82,9 @@ def test_no_backup_restores_to_empty_tables(spark, tmp_path):
 @pytest.mark.parametrize("as_csv", [False, True])
 def test_a_backup_keeps_text_exact_and_replaces_the_one_before(spark, frame, tmp_path, as_csv):
     names = ["007", "7", " 7 ", "", 'a,"b"', "two\nlines", "é"]
-    ledger = complete_ledger(frame([invoice(name, "2011-03-13 02:30:00.000001", 1, "1.0001") for name in names], INVOICES))
+    ledger = complete_ledger(
+        frame([invoice(name, "2011-03-13 02:30:00.000001", 1, "1.0001") for name in names], INVOICES)
+    )
     prices = frame([{"stock_code": name, "initial_price": 2} for name in names], INITIAL_PRICES)
     save_backup(ledger.limit(1), prices.limit(1), str(tmp_path), not as_csv)
     save_backup(ledger, prices, str(tmp_path), as_csv)

@@ -32,7 +32,9 @@ def training(spark):
     schema = "snapshot_date int, customer_id long, y int, is_test boolean, fold_y int, vector array<double>"
     misleading = [(0, 600 + n, 99, True, None, INPUTS[n].tolist()) for n in range(300)]
     table = materialize(spark.createDataFrame(rows + misleading, schema))
-    return TrainingSet(table, Scaling("abcde", [0] * 5, [1] * 5), {"y": dict(zip(CLASSES, np.bincount(TRUTH)))}, 3, None)
+    return TrainingSet(
+        table, Scaling("abcde", [0] * 5, [1] * 5), {"y": dict(zip(CLASSES, np.bincount(TRUTH)))}, 3, None
+    )
 
 
 def textbook_adaboost(rounds: int, variant: str) -> np.ndarray:
@@ -42,7 +44,10 @@ def textbook_adaboost(rounds: int, variant: str) -> np.ndarray:
         return np.average(targets[side], axis=0, weights=weights[side])
 
     for _ in range(rounds):
-        left = min(SPLITS, key=lambda left: sum(weights[side].sum() * (1 - shares(side) @ shares(side)) for side in (left, ~left)))
+        left = min(
+            SPLITS,
+            key=lambda left: sum(weights[side].sum() * (1 - shares(side) @ shares(side)) for side in (left, ~left)),
+        )
         chances = np.where(left[:, None], shares(left), shares(~left))
         if variant == "SAMME":
             missed = chances.argmax(axis=1) != TRUTH
@@ -69,7 +74,9 @@ def test_gradient_boosting_takes_newton_steps_on_the_best_splits(training):
         chances = np.exp(votes) / np.exp(votes).sum(axis=1, keepdims=True)
         residuals, curvatures = np.eye(3)[TRUTH] - chances, chances * (1 - chances)
         qualities = [
-            sum((residuals[side].sum(axis=0) ** 2).sum() / (curvatures[side].sum() + 1) for side in (left, ~left)) for left in SPLITS
+            sum(
+                (residuals[side].sum(axis=0) ** 2).sum() / (curvatures[side].sum() + 1) for side in (left, ~left)
+            ) for left in SPLITS
         ]
         left = SPLITS[np.argmax(qualities)]
         for side in (left, ~left):
@@ -79,24 +86,45 @@ def test_gradient_boosting_takes_newton_steps_on_the_best_splits(training):
 
 
 def test_summing_over_row_partitions_gives_the_same_trees_as_one_block(training, monkeypatch):
-    deep = GradientBoosting(rounds=3, max_depth=3, min_leaf_weight=3)
+    deep = GradientBoosting(rounds=3, max_depth=3, min_leaf_weight=3, overlap=False)
     fits = [Fit("y", deep), Fit("y", replace(deep, row_share=0.7, column_share=0.6), 1), Fit("y", AdaBoost(2), 0)]
     in_one_block = BoostingLearner(training).fit(fits)
-    monkeypatch.setattr(boosting, "TASK_BYTES", 1000)
+    monkeypatch.setattr(boosting, "COPY_VALUES", 0)
     for expected, found in zip(in_one_block, BoostingLearner(training).fit(fits), strict=True):
         assert [len(tree.nodes) for tree in found.trees] == [len(tree.nodes) for tree in expected.trees]
-        np.testing.assert_allclose(total_votes(found.trees, INPUTS, 3), total_votes(expected.trees, INPUTS, 3), atol=1e-6)
+        np.testing.assert_allclose(
+            total_votes(found.trees, INPUTS, 3), total_votes(expected.trees, INPUTS, 3), atol=1e-6
+        )
+
+
+def test_overlapping_trees_fit_as_well_as_consecutive_ones(training, monkeypatch):
+    def loss(ensemble: Ensemble) -> float:
+        votes = total_votes(ensemble.trees, INPUTS, 3)
+        return np.mean((np.log(np.exp(votes).sum(axis=1)) - votes[np.arange(600), TRUTH])[FOLDS == 0])
+
+    fits = [Fit("y", GradientBoosting(rounds=12, max_depth=4), held_out=0)]
+    (consecutive,) = BoostingLearner(training).fit(fits)
+    monkeypatch.setattr(boosting, "COPY_VALUES", 0)
+    (overlapping,) = BoostingLearner(training).fit(fits)
+    assert len(overlapping.trees) == 12
+    assert loss(overlapping) <= 1.05 * loss(consecutive) < 0.75 * np.log(3)
 
 
 def test_boosting_limits_restrain_the_trees(training):
     limits = [{}, {"max_depth": 2}, {"min_leaf_weight": 40}, {"min_split_gain": 1e6}]
     ensembles = BoostingLearner(training).fit([Fit("y", GradientBoosting(rounds=1, **limit)) for limit in limits])
-    free, shallow, heavy, stump = (np.unique_counts(reached_nodes(found.trees[0].nodes, INPUTS)).counts for found in ensembles)
+    free, shallow, heavy, stump = (
+        np.unique_counts(reached_nodes(found.trees[0].nodes, INPUTS)).counts for found in ensembles
+    )
     assert len(free) > 20 and len(shallow) == 4 and heavy.min() >= 60 and len(stump) == 1
 
 
 def test_a_forest_votes_as_in_mllib_and_smaller_settings_cut_it_back(training):
-    settings = [Forest(trees=5, max_depth=6), Forest(trees=5, max_depth=2), Forest(trees=5, max_depth=6, min_split=2 * len(INPUTS))]
+    settings = [
+        Forest(trees=5, max_depth=6),
+        Forest(trees=5, max_depth=2),
+        Forest(trees=5, max_depth=6, min_split=2 * len(INPUTS)),
+    ]
     whole, shallow, unsplit = ForestLearner(training).fit([Fit("y", one) for one in settings])
     rows = training.training_rows().selectExpr("*", "double(int(y > 10) + int(y > 30)) AS label")
     rows = rows.withColumn("features", array_to_vector("vector"))

@@ -52,7 +52,9 @@ def test_dropped_files_are_handled_in_order_across_a_stop(spark, tmp_path):
     ]
     assert {row.customer_id: row.found for row in resumed.answers().collect()} == {1: True, 2: True, 99: False}
     assert resumed.listings().count() == 8
-    assert [row.raw_text for row in DropFolders(spark, str(root), f"{home}/spool").bad_records().collect()] == ["broken"]
+    assert [
+        row.raw_text for row in DropFolders(spark, str(root), f"{home}/spool").bad_records().collect()
+    ] == ["broken"]
     assert len(list(root.glob("*/*"))) == 8
 
 

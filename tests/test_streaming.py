@@ -26,7 +26,9 @@ def load_in_turn(lines: list[dict]) -> dict[str, tuple]:
             complete = all(value is not None for name, value in row.items() if name != "description")
             if row["file_no"] != file_no or not complete or row["invoice_no"] in ledger:
                 continue
-            if row["country"] == "United Kingdom" and row["stock_code"] not in FEE_CODES and row["unit_price"] * 100 >= 1:
+            if row["country"] == "United Kingdom" and row["stock_code"] not in FEE_CODES and row[
+                "unit_price"
+            ] * 100 >= 1:
                 accepted.setdefault(tuple(row[name] for name in BUSINESS_COLUMNS), row)
         for row in sorted(accepted.values(), key=lambda row: (row["invoice_ts"], row["line_seq"])):
             prices.setdefault(row["stock_code"], row["unit_price"])
@@ -74,7 +76,9 @@ def test_a_failed_batch_is_retried_and_a_late_invoice_corrects_the_gap_after_it(
 
     resume()
     store = resume()
-    gaps = {row.invoice_no: (row.is_late, row.gap_on_arrival, row.order_gap) for row in order_gap_history(store).collect()}
+    gaps = {
+        row.invoice_no: (row.is_late, row.gap_on_arrival, row.order_gap) for row in order_gap_history(store).collect()
+    }
     assert gaps == {"1": (False, 0, 0), "2": (True, 20, 20), "3": (False, 30, 10)}
     assert [(row.stock_code, row.initial_price) for row in store.prices().collect()] == [("A", 2)]
     assert sorted((row.file_no, row.invoices_rejected) for row in store.audit().collect()) == [(1, 0), (2, 1)]
@@ -104,5 +108,9 @@ def test_text_files_are_consumed_once_and_a_bad_one_stops_nothing(spark, tmp_pat
         ("header.csv", True, 0, 0),
         ("semicolons.txt", False, 0, 1),
     ]
-    assert [(row.file_name, row.line_no, row.customer_id) for row in intake.lines().collect()] == [("first one.csv", 2, 7)]
-    assert sorted((row.line_no, row.status) for row in intake.bad_records().collect()) == [(2, "bad_header"), (4, "bad_shape")]
+    assert [
+        (row.file_name, row.line_no, row.customer_id) for row in intake.lines().collect()
+    ] == [("first one.csv", 2, 7)]
+    assert sorted(
+        (row.line_no, row.status) for row in intake.bad_records().collect()
+    ) == [(2, "bad_header"), (4, "bad_shape")]

@@ -11,7 +11,9 @@ CONCURRENT_JOBS = 8
 SPREAD_BYTES = range(2**18, 2**22)
 
 
-def side_by_side[Item, Result](spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """The result of ``work`` for each item, in order. The jobs share the cluster and the caller's job group."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

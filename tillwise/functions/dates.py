@@ -31,7 +31,9 @@ def days_rounded_down(start: str, end: str) -> Column:
 
 def daypart(moment: str) -> Column:
     """1 in the morning (hours 7 to 11), 2 in the afternoon (12 to 19), 3 at night."""
-    return F.expr(f"CASE WHEN hour({moment}) BETWEEN 7 AND 11 THEN 1 WHEN hour({moment}) BETWEEN 12 AND 19 THEN 2 ELSE 3 END")
+    return F.expr(
+        f"CASE WHEN hour({moment}) BETWEEN 7 AND 11 THEN 1 WHEN hour({moment}) BETWEEN 12 AND 19 THEN 2 ELSE 3 END"
+    )
 
 
 def year_month(moment: str) -> Column:

@@ -46,3 +46,15 @@ def key_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator
 def pieces(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     """A batch in slices of at most ``size`` rows."""
     return (batch.slice(start, size) for start in range(0, len(batch), size))
+
+
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches joined into tables of about ``size`` rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)

@@ -1,17 +1,17 @@
 """Multi-class boosted trees as Spark jobs, for many labels, settings and folds at once.
 
-MLlib boosts two classes only, and one model at a time with several jobs per tree; tuning five
-scores would take about half a million jobs. Here all fits of a tuning stage share their passes.
-The size of the training rows picks one of two plans, which give the same trees:
-
-* By rows, for any size. Each tree level is one pass: tasks sum histograms over their own rows, a
-  shuffle adds them up per node and picks the split there, and only the splits are collected.
-* By fits, if the binned rows fit in ``TASK_BYTES``. Histograms would then outweigh the rows, so the
-  rows are copied to the tasks instead, like the small side of a join, and the fits are dealt out.
+MLlib boosts two classes only, one model at a time and with a job per tree level; tuning five scores
+would take about half a million jobs. Here all fits share each pass: tasks sum histograms over their
+own rows, a shuffle adds them up per tree node and picks the split there, and only splits and leaf
+votes are collected.
+
+For a training set of broadcast size the histograms would outweigh the rows. It is copied to the
+tasks instead, like the small side of a join, and the fits are dealt out among them.
 """
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import task_count
-from tillwise.ml.arrays import to_matrix
-from tillwise.ml.ensembles import Ensemble, Fit, Tree, reached_nodes, total_votes
-from tillwise.ml.histograms import BINS, Block, Boosting, GrowingTree, Round, best_split, drawn_columns
+from tillwise.ml.arrays import gathered
+from tillwise.ml.binning import bin_edges, bin_matrix, binned
+from tillwise.ml.ensembles import Ensemble, Fit, Tree, total_votes
+from tillwise.ml.histograms import Block, BlockSums, GrowingTree
 from tillwise.ml.splits import TrainingSet
-from tillwise.schemas import PANEL_KEY
-from tillwise.scratch import materialize
+from tillwise.scratch import checkpoint
+
+# Rows times inputs and classes: the most that is copied to the tasks, and that a task holds at a time.
+COPY_VALUES = 16_000_000
+BLOCK_VALUES = 32_000_000
+
+_ALL_LEAVES = -1
+_SUM_KEY = "fit long, round_no long, leaf long"
 
-# The memory that a task may use for the rows it works on at one time.
-TASK_BYTES = 512 * 2**20
-_BYTES_PER_INPUT, _BYTES_PER_CLASS = 5, 8
+Classes = Mapping[str, Sequence[int]]
 
 
 class BoostingLearner:
@@ -36,191 +41,151 @@ class BoostingLearner:
 
     def __init__(self, training: TrainingSet):
         self._classes = {label: training.classes(label) for label in training.class_sizes}
-        self._inputs = len(training.scaling.columns)
-        row_bytes = _BYTES_PER_INPUT * self._inputs + _BYTES_PER_CLASS * max(map(len, self._classes.values()))
-        self._block_rows = max(1, TASK_BYTES // row_bytes)
-        self._fits_in_task = all(sum(sizes.values()) <= self._block_rows for sizes in training.class_sizes.values())
-        self._edges = _bin_edges(training.training_rows())
-        binned = _binned(training.training_rows(), self._edges)
-        self._rows = materialize(binned if self._fits_in_task else binned.repartition(task_count(binned.sparkSession), "hash"))
+        self._edges = bin_edges(training.training_rows())
+        self._is_small = training.size() * _row_values(len(self._edges), self._classes) <= COPY_VALUES
+        rows = binned(training.training_rows(), self._edges)
+        self._rows = checkpoint(rows if self._is_small else rows.repartition(task_count(rows.sparkSession), "hash"))
 
     def fit(self, fits: Sequence[Fit]) -> list[Ensemble]:
         """One ensemble per fit, in order. A label with a single class needs no trees."""
         needed = [fit for fit in fits if len(self._classes[fit.label]) > 1]
-        plan = self._fit_by_fits if self._fits_in_task else self._fit_by_rows
-        trees = dict(zip(needed, plan(needed))) if needed else {}
-        return [Ensemble(self._classes[fit.label], [self._unbinned(*tree) for tree in trees.get(fit, [])]) for fit in fits]
+        boost = _boost_on_copies if self._is_small else _boost_on_partitions
+        trees = dict(zip(needed, boost(self._rows, needed, self._classes, len(self._edges)))) if needed else {}
+        return [Ensemble(self._classes[fit.label], list(map(self._unbinned, trees.get(fit, [])))) for fit in fits]
 
-    def _unbinned(self, nodes: np.ndarray, votes: np.ndarray) -> Tree:
-        nodes = nodes.copy()
+    def _unbinned(self, tree: Tree) -> Tree:
+        nodes = tree.nodes.copy()
         nodes["threshold"] = self._edges[nodes["feature"], nodes["threshold"].astype(int)]
-        return Tree(nodes, votes)
-
-    def _fit_by_fits(self, fits: Sequence[Fit]) -> list[list[Tree]]:
-        classes = self._classes
-        tasks = min(len(fits), self._rows.sparkSession.sparkContext.defaultParallelism)
-
-        def fit_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches)
-            bins = _bins(rows)
-            for index in range(rows["task"][0].as_py(), len(fits), tasks):
-                fit = fits[index]
-                trees = _boost(fit.settings, _block(rows, bins, fit, classes), len(classes[fit.label]))
-                yield pa.record_batch({"fit": [index], "trees": [pickle.dumps([tuple(tree) for tree in trees])]})
-
-        copies = self._rows.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))")).repartitionById(tasks, "task")
-        return [pickle.loads(trees) for _, trees in sorted(copies.mapInArrow(fit_share, "fit long, trees binary").collect())]
-
-    def _fit_by_rows(self, fits: Sequence[Fit]) -> list[list[Tree]]:
-        finished = {fit: [] for fit in fits}
-        for round_no in range(max(fit.settings.rounds for fit in fits)):
-            growing = {fit: GrowingTree() for fit in fits if round_no < fit.settings.rounds}
-            leaves = dict.fromkeys(growing, (0,))
-            for depth in range(max(fit.settings.max_depth for fit in growing)):
-                leaves = {fit: nodes for fit, nodes in leaves.items() if depth < fit.settings.max_depth}
-                leaves = self._split_leaves(round_no, finished, growing, leaves) if leaves else {}
-            for fit, tree in self._weigh_leaves(round_no, finished, growing).items():
-                finished[fit].append(tree)
-        return [finished[fit] for fit in fits]
-
-    def _split_leaves(
-        self,
-        round_no: int,
-        finished: Mapping[Fit, list[Tree]],
-        growing: Mapping[Fit, GrowingTree],
-        leaves: Mapping[Fit, Sequence[int]],
-    ) -> dict[Fit, list[int]]:
-        """Grow every tree by one level in one pass; returns the new leaves."""
-        shapes, inputs = {fit: growing[fit].nodes() for fit in leaves}, self._inputs
-
-        def histograms(fit: Fit, work: Round) -> Iterator[tuple[int, np.ndarray]]:
-            found = work.rows_by_leaf(shapes[fit])
-            return ((node, work.histogram(found[node])) for node in leaves[fit] if node in found)
-
-        def choose(fit: Fit, total: np.ndarray) -> Sequence[float] | None:
-            columns = drawn_columns(fit.settings, round_no, inputs)
-            return best_split(total.reshape(-1, BINS, len(columns)), columns, fit.settings)
-
-        children = {}
-        for fit, node, choice in self._sum_over_rows(round_no, {fit: finished[fit] for fit in leaves}, histograms, choose):
-            children.setdefault(fit, []).extend(growing[fit].split(node, choice))
-        return children
-
-    def _weigh_leaves(
-        self, round_no: int, finished: Mapping[Fit, list[Tree]], growing: Mapping[Fit, GrowingTree]
-    ) -> dict[Fit, Tree]:
-        """Give the leaves of every grown tree their votes, in one pass."""
-        shapes = {fit: tree.nodes() for fit, tree in growing.items()}
-        votes = self._sum_over_rows(
-            round_no,
-            {fit: finished[fit] for fit in growing},
-            lambda fit, work: [(0, work.leaf_sums(shapes[fit]))],
-            lambda fit, total: fit.settings.leaf_votes(total.reshape(len(shapes[fit]), -1)),
-        )
-        return {fit: Tree(shapes[fit], values.reshape(len(shapes[fit]), -1).astype(np.float32)) for fit, _, values in votes}
-
-    def _sum_over_rows(
-        self,
-        round_no: int,
-        earlier: Mapping[Fit, list[Tree]],
-        sums_of: Callable[[Fit, Round], Iterable[tuple[int, np.ndarray]]],
-        conclude: Callable[[Fit, np.ndarray], Sequence[float] | None],
-    ) -> list[tuple[Fit, int, np.ndarray]]:
-        """Add ``sums_of`` each block up per fit and node, and collect what ``conclude`` makes of each total.
-
-        Votes are recomputed from the earlier trees, so tasks hold no state and any can be retried.
-        """
-        fits, classes, block_rows = list(earlier), self._classes, self._block_rows
-        schema = "fit long, node long, numbers binary"
-
-        def record(index: int, node: int, numbers: Sequence[float]) -> pa.RecordBatch:
-            return pa.record_batch({"fit": [index], "node": [node], "numbers": [np.asarray(numbers, float).tobytes()]})
-
-        def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _tables(batches, block_rows):
-                bins = _bins(rows)
-                for index, fit in enumerate(fits):
-                    block = _block(rows, bins, fit, classes)
-                    votes = total_votes(earlier[fit], block.bins, len(classes[fit.label]))
-                    yield from (record(index, *found) for found in sums_of(fit, Round(fit.settings, round_no, block, votes)))
-
-        def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index, node = (part.as_py() for part in key)
-            result = conclude(fits[index], sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["numbers"]))
-            if result is not None:
-                yield record(index, node, result)
-
-        results = self._rows.mapInArrow(sum_blocks, schema).groupBy("fit", "node").applyInArrow(add_up, schema)
-        return [(fits[index], node, np.frombuffer(numbers)) for index, node, numbers in sorted(results.collect())]
-
-
-def _bin_edges(rows: DataFrame) -> np.ndarray:
-    """Per input, the upper edges of all bins but the last: its quantiles over the training rows."""
-    shares = ", ".join(str(edge / BINS) for edge in range(1, BINS))
-    values = rows.selectExpr("posexplode(vector) AS (input, value)")
-    edges = values.groupBy("input").agg(F.expr(f"percentile_approx(value, array({shares}), 1000)")).collect()
-    return np.array([quantiles for _, quantiles in sorted(edges)])
-
-
-def _binned(rows: DataFrame, edges: np.ndarray) -> DataFrame:
-    """The rows with one byte per input in place of their vector, and a hash in place of their key."""
-
-    @F.arrow_udf("binary")
-    def to_bins(vectors: pa.Array) -> pa.Array:
-        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, to_matrix(vectors).T)]).astype(np.uint8)
-        return pa.FixedSizeBinaryArray.from_buffers(pa.binary(len(edges)), len(bins), [None, pa.py_buffer(bins)]).cast("binary")
-
-    encoded = rows.withColumns({"bins": to_bins("vector"), "hash": F.xxhash64(*PANEL_KEY)})
-    return encoded.drop("vector", "is_test", *PANEL_KEY)
-
-
-def _tables(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """The batches gathered into tables of about ``size`` rows."""
-    gathered = []
-    for batch in batches:
-        gathered.append(batch)
-        if sum(map(len, gathered)) >= size:
-            yield pa.Table.from_batches(gathered)
-            gathered = []
-    if gathered:
-        yield pa.Table.from_batches(gathered)
-
-
-def _bins(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1)
-
-
-def _block(rows: pa.Table, bins: np.ndarray, fit: Fit, classes: Mapping[str, Sequence[int]]) -> Block:
+        return Tree(nodes, tree.votes)
+
+
+def _row_values(inputs: int, classes: Classes) -> int:
+    return inputs + max(map(len, classes.values()))
+
+
+def _block(rows: pa.Table, bins: np.ndarray, fit: Fit, classes: Classes) -> Block:
     """Those of the rows that a fit may see."""
     seen = slice(None) if fit.held_out is None else rows[f"fold_{fit.label}"].to_numpy() != fit.held_out
     truth = np.searchsorted(classes[fit.label], rows[fit.label].to_numpy()[seen])
     return Block(bins[seen], truth, rows["hash"].to_numpy().view(np.uint64)[seen])
 
 
-def _boost(settings: Boosting, block: Block, classes: int) -> list[Tree]:
-    """All rounds of one fit whose rows are in a single block."""
-    trees, votes = [], total_votes([], block.bins, classes)
-    for round_no in range(settings.rounds):
-        work = Round(settings, round_no, block, votes)
-        nodes = _grow(work, drawn_columns(settings, round_no, block.bins.shape[1]), settings)
-        trees.append(Tree(nodes, settings.leaf_votes(work.leaf_sums(nodes)).astype(np.float32)))
-        votes += trees[-1].votes[reached_nodes(nodes, block.bins)]
-    return trees
-
-
-def _grow(work: Round, columns: np.ndarray, settings: Boosting) -> np.ndarray:
-    """Grow a tree depth first. Only a split's smaller side is summed; the other is what remains."""
-    tree, rows = GrowingTree(), np.arange(len(work.bins))
-    waiting = [(0, 1, rows, work.histogram(rows))]
+@dataclass
+class _Progress:
+    """A fit's finished trees, and by round number those still growing."""
+
+    fit: Fit
+    finished: list[Tree] = field(default_factory=list)
+    growing: dict[int, GrowingTree] = field(default_factory=dict)
+
+
+def _boost_on_partitions(rows: DataFrame, fits: Sequence[Fit], classes: Classes, inputs: int) -> list[list[Tree]]:
+    """Boost in passes over the partitioned rows, each of which deepens every growing tree by one level.
+
+    Where the settings allow it, a new tree starts in every pass, so a fit takes rounds plus depth passes
+    rather than their product. Upper splits then rest on residuals that are a few small steps old, while
+    leaf votes always follow from all earlier trees.
+    """
+    block_rows = BLOCK_VALUES // _row_values(inputs, classes)
+    states = [_Progress(fit) for fit in fits]
+    while unfinished := [state for state in states if len(state.finished) < state.fit.settings.rounds]:
+        for state in unfinished:
+            settings, started = state.fit.settings, len(state.finished) + len(state.growing)
+            if started < settings.rounds and (settings.overlap or not state.growing):
+                state.growing[started] = GrowingTree(settings, started, inputs)
+        for index, round_no, leaf, outcome in sorted(_one_pass(rows, unfinished, classes, block_rows).collect()):
+            state, numbers = unfinished[index], np.frombuffer(outcome)
+            if leaf == _ALL_LEAVES:
+                nodes = state.growing.pop(round_no).nodes()
+                state.finished.append(Tree(nodes, numbers.reshape(len(nodes), -1).astype(np.float32)))
+            else:
+                state.growing[round_no].settle(leaf, numbers)
+    return [state.finished for state in states]
+
+
+def _one_pass(rows: DataFrame, states: Sequence[_Progress], classes: Classes, block_rows: int) -> DataFrame:
+    """The best split of every open leaf, and the leaf votes of each fit's oldest tree once it is grown.
+
+    Votes are recomputed from the finished trees, so tasks hold no state and any of them can be retried.
+    """
+    growing = [state.growing for state in states]
+
+    def sums_of(state: _Progress, block: Block) -> Iterator[tuple[int, int, np.ndarray]]:
+        votes = total_votes(state.finished, block.bins, len(classes[state.fit.label]))
+        for round_no, tree in state.growing.items():
+            if tree.open_leaves:
+                sums = BlockSums(tree, block, votes)
+                yield from ((round_no, leaf, sums.histogram(own)) for leaf, own in sums.open_rows().items())
+            elif round_no == len(state.finished):
+                yield round_no, _ALL_LEAVES, BlockSums(tree, block, votes).leaf_sums()
+
+    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches, block_rows):
+            bins = bin_matrix(table)
+            for index, state in enumerate(states):
+                found = sums_of(state, _block(table, bins, state.fit, classes))
+                columns = zip(*((index, round_no, leaf, _sparse(sums)) for round_no, leaf, sums in found))
+                yield pa.record_batch(list(columns), ["fit", "round_no", "leaf", "sums"])
+
+    def conclude(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, round_no, leaf = (part.as_py() for part in key)
+        tree, total = growing[index][round_no], _add_sparse(part for batch in batches for part in batch["sums"])
+        outcome = tree.settings.leaf_votes(total) if leaf == _ALL_LEAVES else tree.best_split(total)
+        outcome = np.asarray(outcome, float).tobytes()
+        yield pa.record_batch({"fit": [index], "round_no": [round_no], "leaf": [leaf], "outcome": [outcome]})
+
+    partial = rows.mapInArrow(sum_blocks, f"{_SUM_KEY}, sums binary")
+    return partial.groupBy("fit", "round_no", "leaf").applyInArrow(conclude, f"{_SUM_KEY}, outcome binary")
+
+
+def _sparse(sums: np.ndarray) -> bytes:
+    """The non-zero entries only: a small leaf fills few bins."""
+    places = np.flatnonzero(sums != 0).astype(np.int32)
+    return pickle.dumps((sums.shape, places, sums.ravel()[places]))
+
+
+def _add_sparse(parts: Iterator[pa.Scalar]) -> np.ndarray:
+    total = None
+    for part in parts:
+        shape, places, values = pickle.loads(part.as_buffer())
+        total = np.zeros(shape) if total is None else total
+        total.ravel()[places] += values
+    return total
+
+
+def _boost_on_copies(rows: DataFrame, fits: Sequence[Fit], classes: Classes, inputs: int) -> list[list[Tree]]:
+    """Deal the fits out to tasks that each get a copy of the few rows."""
+    tasks = min(len(fits), rows.sparkSession.sparkContext.defaultParallelism)
+
+    def boost_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        bins = bin_matrix(table)
+        for index in range(table["task"][0].as_py(), len(fits), tasks):
+            fit, trees = fits[index], []
+            block = _block(table, bins, fit, classes)
+            votes = total_votes(trees, block.bins, len(classes[fit.label]))
+            for round_no in range(fit.settings.rounds):
+                trees.append(_grow(GrowingTree(fit.settings, round_no, inputs), block, votes))
+                votes += total_votes(trees[-1:], block.bins, votes.shape[1])
+            yield pa.record_batch({"fit": [index], "trees": [pickle.dumps(list(map(tuple, trees)))]})
+
+    copies = rows.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))")).repartitionById(tasks, "task")
+    fitted = copies.mapInArrow(boost_share, "fit long, trees binary").collect()
+    return [list(map(Tree._make, pickle.loads(trees))) for _, trees in sorted(fitted)]
+
+
+def _grow(tree: GrowingTree, block: Block, votes: np.ndarray) -> Tree:
+    """Grow a tree from one block. Only a split's smaller side is summed; the other is what remains."""
+    sums = BlockSums(tree, block, votes)
+    rows = np.arange(len(sums.bins))
+    waiting = [(0, rows, sums.histogram(rows))]
     while waiting:
-        node, depth, rows, histogram = waiting.pop()
-        choice = best_split(histogram, columns, settings)
-        if choice is None:
-            continue
-        children = tree.split(node, choice)
-        if depth < settings.max_depth:
-            goes_left = work.bins[rows, choice[0]] <= choice[1]
-            (small, few), (large, many) = sorted(zip(children, (rows[goes_left], rows[~goes_left])), key=lambda side: len(side[1]))
-            summed = work.histogram(few)
-            waiting += [(large, depth + 1, many, histogram - summed), (small, depth + 1, few, summed)]
-    return tree.nodes()
+        leaf, rows, histogram = waiting.pop()
+        split = tree.best_split(histogram)
+        if children := tree.settle(leaf, split):
+            goes_left = sums.bins[rows, split[0]] <= split[1]
+            sides = zip(children, (rows[goes_left], rows[~goes_left]))
+            smaller, larger = sorted(sides, key=lambda side: len(side[1]))
+            summed = sums.histogram(smaller[1])
+            waiting += [(*larger, histogram - summed), (*smaller, summed)]
+    return Tree(tree.nodes(), tree.settings.leaf_votes(sums.leaf_sums()).astype(np.float32))

@@ -82,6 +82,8 @@ def with_predictions(rows: DataFrame, ensembles: Mapping[str, Ensemble]) -> Data
     @F.arrow_udf(", ".join(f"{name} int" for name in ensembles))
     def predict(vectors: pa.Array) -> pa.Array:
         inputs = to_matrix(vectors)
-        return pa.StructArray.from_arrays([ensemble.predict(inputs) for ensemble in ensembles.values()], list(ensembles))
+        return pa.StructArray.from_arrays(
+            [ensemble.predict(inputs) for ensemble in ensembles.values()], list(ensembles)
+        )
 
     return rows.withColumn("predicted", predict("vector")).select("*", "predicted.*").drop("predicted", "vector")

@@ -36,7 +36,9 @@ def confusion_counts(predictions: DataFrame) -> DataFrame:
         .groupBy(*key)
         .agg(F.expr("count(*) AS row_count"))
     )
-    cells = [(score, *pair) for score, count in SCORE_CLASSES.items() for pair in product(range(1, count + 1), repeat=2)]
+    cells = [
+        (score, *pair) for score, count in SCORE_CLASSES.items() for pair in product(range(1, count + 1), repeat=2)
+    ]
     return small_table(predictions.sparkSession, cells, key).join(counts, list(key), "left").fillna({"row_count": 0})
 
 
@@ -45,5 +47,9 @@ def importance_ranking(spark: SparkSession, ensembles: Mapping[str, Ensemble], i
     shares = np.column_stack([ensemble.importances(len(inputs)) for ensemble in ensembles.values()])
     rows = [(name, *own.tolist(), float(own.mean())) for name, own in zip(inputs, shares)]
     rows.sort(key=lambda row: (-row[-1], row[0]))
-    fields = {"feature": "string", **{f"importance_{label}": "double" for label in ensembles}, "mean_importance": "double"}
+    fields = {
+        "feature": "string",
+        **{f"importance_{label}": "double" for label in ensembles},
+        "mean_importance": "double",
+    }
     return small_table(spark, [(*row, rank) for rank, row in enumerate(rows, 1)], {**fields, "importance_rank": "int"})

@@ -72,9 +72,13 @@ class ForestLearner:
         # A saved model is MLlib's only table of the inner nodes and their class counts.
         path = new_folder(rows.sparkSession, "forest")
         forest.fit(rows.select(label, array_to_vector("vector").alias("features"))).save(path)
-        saved = rows.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*", "nodeData.split.*").toArrow()
+        saved = rows.sparkSession.read.parquet(f"{path}/data").select(
+            "treeID", "nodeData.*", "nodeData.split.*"
+        ).toArrow()
         saved = saved.sort_by([("treeID", "ascending"), ("id", "ascending")]).combine_chunks()
-        return [(_as_tree(nodes), nodes["rawCount"].to_numpy()) for _, nodes in key_runs(saved.to_batches(), ["treeID"])]
+        return [
+            (_as_tree(nodes), nodes["rawCount"].to_numpy()) for _, nodes in key_runs(saved.to_batches(), ["treeID"])
+        ]
 
 
 def _as_tree(saved) -> Tree:
@@ -82,7 +86,9 @@ def _as_tree(saved) -> Tree:
     weights = counts.sum(axis=1)
     inner = saved["leftChild"].to_numpy() >= 0
     nodes = np.zeros(len(saved), NODE)
-    nodes["left"], nodes["right"] = (np.where(inner, saved[child], saved["id"]) for child in ("leftChild", "rightChild"))
+    nodes["left"], nodes["right"] = (
+        np.where(inner, saved[child], saved["id"]) for child in ("leftChild", "rightChild")
+    )
     nodes["feature"] = np.where(inner, saved["featureIndex"], 0)
     nodes["threshold"][inner] = saved["leftCategoriesOrThreshold"].flatten().to_numpy()
     nodes["gain"] = np.where(inner, saved["gain"].to_numpy() * weights, 0)

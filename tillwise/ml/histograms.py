@@ -1,17 +1,14 @@
-"""The part of boosting that runs inside a task: sums over one block of rows, and the split they imply."""
+"""The part of boosting that runs inside a task: sums over one block of rows, and the split that sums imply."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from tillwise.ml.binning import BINS
 from tillwise.ml.ensembles import NODE, reached_nodes
-from tillwise.ml.objectives import AdaBoost, GradientBoosting
+from tillwise.ml.objectives import Boosting
 
-Boosting = GradientBoosting | AdaBoost
-
-# Every input is reduced to this many quantile bins.
-BINS = 64
 _ROWS_AT_ONCE = 1024
 _NEGLIGIBLE_GAIN = 1e-9
 
@@ -24,9 +21,56 @@ class Block(NamedTuple):
     hashes: np.ndarray
 
 
-def drawn_columns(settings: Boosting, round_no: int, inputs: int) -> np.ndarray:
-    """The inputs that a round's tree may use. Every task draws the same."""
-    return np.sort(np.random.default_rng(round_no).permutation(inputs)[: max(1, round(settings.column_share * inputs))])
+class GrowingTree:
+    """One round's tree over bin numbers. ``open_leaves`` maps the leaves that may still split to their depth.
+
+    The round's number seeds its draws of inputs and rows, so that all tasks draw alike.
+    """
+
+    def __init__(self, settings: Boosting, round_no: int, inputs: int):
+        random = np.random.default_rng([round_no, 1])
+        self.settings = settings
+        self.round_no = round_no
+        self.columns = np.sort(random.permutation(inputs)[: max(1, round(settings.column_share * inputs))])
+        self.row_mixer = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        self.open_leaves = {0: 0}
+        self._nodes = [(0, 0, 0, 0, 0)]
+
+    def nodes(self) -> np.ndarray:
+        """The nodes so far."""
+        return np.array(self._nodes, NODE)
+
+    def best_split(self, histogram: np.ndarray) -> tuple[float, ...]:
+        """The input, last left bin and gain of a leaf's best split; empty if no allowed split gains enough."""
+        settings, total = self.settings, histogram[:, :, 0].sum(axis=1)
+        if total[0] < 2 * settings.min_leaf_weight:
+            return ()
+
+        def quality(sums: np.ndarray) -> np.ndarray:
+            return np.einsum("k...,k...->...", sums[1:], sums[1:]) / (np.abs(sums[0]) + settings.smoothing)
+
+        left = np.tri(BINS) @ histogram
+        right = total[:, None, None] - left
+        allowed = np.minimum(left[0], right[0]) >= settings.min_leaf_weight
+        qualities = np.where(allowed, quality(left) + quality(right), 0)
+        last_left, column = np.unravel_index(qualities.argmax(), qualities.shape)
+        gain = qualities[last_left, column] - quality(total)
+        worthwhile = gain > settings.min_split_gain + _NEGLIGIBLE_GAIN * total[0]
+        return (self.columns[column], last_left, gain) if worthwhile else ()
+
+    def settle(self, leaf: int, split: Sequence[float]) -> tuple[int, ...]:
+        """Close an open leaf with the outcome of ``best_split``; returns the leaves that this opens."""
+        depth = self.open_leaves.pop(leaf) + 1
+        if not len(split):
+            return ()
+        feature, last_left, gain = split
+        children = len(self._nodes), len(self._nodes) + 1
+        self._nodes[leaf] = (feature, last_left, *children, gain)
+        self._nodes += [(0, 0, child, child, 0) for child in children]
+        if depth == self.settings.max_depth:
+            return ()
+        self.open_leaves |= dict.fromkeys(children, depth)
+        return children
 
 
 def _slices(values: np.ndarray) -> list[np.ndarray]:
@@ -34,80 +78,45 @@ def _slices(values: np.ndarray) -> list[np.ndarray]:
     return [values[start : start + _ROWS_AT_ONCE] for start in range(0, len(values) or 1, _ROWS_AT_ONCE)]
 
 
-class Round:
-    """One block in one boosting round: the rows and inputs drawn for it, and their terms."""
+class BlockSums:
+    """What one block contributes to one tree, given the rows' votes so far. Only the rows drawn for it count."""
 
-    def __init__(self, settings: Boosting, round_no: int, block: Block, votes: np.ndarray):
-        random = np.random.default_rng([round_no, 1])
-        lots = block.hashes * (random.integers(2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
-        self._drawn = np.flatnonzero(lots / 2.0**64 <= settings.row_share)
-        self._settings, self._votes, self._truth = settings, votes, block.truth
+    def __init__(self, tree: GrowingTree, block: Block, votes: np.ndarray):
+        self._tree, self._votes, self._truth = tree, votes, block.truth
+        self._drawn = np.flatnonzero(block.hashes * tree.row_mixer / 2.0**64 <= tree.settings.row_share)
         self.bins = block.bins[self._drawn]
-        self._usable = self.bins.take(drawn_columns(settings, round_no, block.bins.shape[1]), axis=1)
-        self._splitting = np.vstack([settings.split_terms(votes[rows], block.truth[rows], round_no) for rows in _slices(self._drawn)])
+        self._usable = self.bins.take(tree.columns, axis=1)
+        self._split_terms = np.vstack(
+            [tree.settings.split_terms(votes[rows], block.truth[rows], tree.round_no) for rows in _slices(self._drawn)]
+        )
 
     def histogram(self, rows: np.ndarray) -> np.ndarray:
-        """The weight and the targets of these rows, summed by bin and usable input."""
+        """The split terms of these of the drawn rows, summed by bin and usable input."""
         inputs = self._usable.shape[1]
-        sums = np.zeros((self._splitting.shape[1], BINS * inputs))
+        sums = np.zeros((self._split_terms.shape[1], BINS * inputs))
         for some in _slices(rows):
             cells = (self._usable[some] * np.intp(inputs) + np.arange(inputs)).ravel()
-            for total, terms in zip(sums, self._splitting[some].T):
+            for total, terms in zip(sums, self._split_terms[some].T):
                 np.add.at(total, cells, terms.repeat(inputs))
         return sums.reshape(-1, BINS, inputs)
 
-    def leaf_sums(self, nodes: np.ndarray) -> np.ndarray:
+    def open_rows(self) -> dict[int, np.ndarray]:
+        """The drawn rows in each open leaf."""
+        rows, leaves = self._sorted_by_leaf()
+        return {leaf: rows[slice(*leaves.searchsorted([leaf, leaf + 1]))] for leaf in self._tree.open_leaves}
+
+    def leaf_sums(self) -> np.ndarray:
         """The leaf terms summed by the node that each row ends in."""
-        rows, leaves = self._sorted_by_leaf(nodes)
-        sums = np.zeros((len(nodes), self._settings.leaf_terms(self._votes[:0], self._truth[:0]).shape[1]))
+        rows, leaves = self._sorted_by_leaf()
+        terms_of = self._tree.settings.leaf_terms
+        sums = np.zeros((len(self._tree.nodes()), terms_of(self._votes[:0], self._truth[:0]).shape[1]))
         for some, own in zip(_slices(self._drawn[rows]), _slices(leaves)):
             found, starts = np.unique(own, return_index=True)
-            sums[found] += np.add.reduceat(self._settings.leaf_terms(self._votes[some], self._truth[some]), starts, dtype=float)
+            sums[found] += np.add.reduceat(terms_of(self._votes[some], self._truth[some]), starts, dtype=float)
         return sums
 
-    def rows_by_leaf(self, nodes: np.ndarray) -> dict[int, np.ndarray]:
-        """The rows in each leaf that has any."""
-        rows, leaves = self._sorted_by_leaf(nodes)
-        found, starts = np.unique(leaves, return_index=True)
-        return dict(zip(found.tolist(), np.split(rows, starts[1:])))
-
-    def _sorted_by_leaf(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        leaves = reached_nodes(nodes, self.bins).astype(np.min_scalar_type(len(nodes)))
-        rows = np.argsort(leaves, kind="stable")
+    def _sorted_by_leaf(self) -> tuple[np.ndarray, np.ndarray]:
+        nodes = self._tree.nodes()
+        leaves = reached_nodes(nodes, self.bins)
+        rows = np.argsort(leaves.astype(np.min_scalar_type(len(nodes))), kind="stable")
         return rows, leaves[rows]
-
-
-def best_split(histogram: np.ndarray, columns: np.ndarray, settings: Boosting) -> tuple[int, int, float] | None:
-    """The input, last left bin and gain of a node's best split; None if no allowed split gains enough."""
-    total = histogram[:, :, 0].sum(axis=1)
-    if total[0] < 2 * settings.min_leaf_weight:
-        return None
-
-    def quality(sums: np.ndarray) -> np.ndarray:
-        return np.einsum("k...,k...->...", sums[1:], sums[1:]) / (np.abs(sums[0]) + settings.smoothing)
-
-    left = np.tri(BINS) @ histogram
-    right = total[:, None, None] - left
-    qualities = np.where(np.minimum(left[0], right[0]) >= settings.min_leaf_weight, quality(left) + quality(right), 0)
-    last_left, column = np.unravel_index(qualities.argmax(), qualities.shape)
-    gain = qualities[last_left, column] - quality(total)
-    return (columns[column], last_left, gain) if gain > settings.min_split_gain + _NEGLIGIBLE_GAIN * total[0] else None
-
-
-class GrowingTree:
-    """A tree over bin numbers that gains one split at a time."""
-
-    def __init__(self):
-        self._nodes = [(0, 0, 0, 0, 0)]
-
-    def split(self, node: int, choice: Sequence[float]) -> tuple[int, int]:
-        """Split a leaf as ``best_split`` chose; returns the two new leaves."""
-        feature, last_left, gain = choice
-        left, right = len(self._nodes), len(self._nodes) + 1
-        self._nodes[node] = (feature, last_left, left, right, gain)
-        self._nodes += [(0, 0, left, left, 0), (0, 0, right, right, 0)]
-        return left, right
-
-    def nodes(self) -> np.ndarray:
-        """The nodes so far."""
-        return np.array(self._nodes, NODE)

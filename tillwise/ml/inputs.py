@@ -44,7 +44,9 @@ class Scaling:
         if not found:
             return cls(list(columns), [0.0] * len(columns), [0.0] * len(columns))
         count, means, variances = found[0].moments
-        return cls(list(columns), means.tolist(), [sqrt(variance * (count - 1) / count) for variance in variances.tolist()])
+        return cls(
+            list(columns), means.tolist(), [sqrt(variance * (count - 1) / count) for variance in variances.tolist()]
+        )
 
     def vector(self) -> Column:
         """``raw`` standardised, as the array ``vector``. Constant columns give 0."""

@@ -37,6 +37,7 @@ class GradientBoosting:
     """Newton boosting of the softmax loss, with one tree per round whose leaves vote on all classes.
 
     A row's weight is the trace of its Hessian. The two shares are drawn anew for each tree.
+    ``overlap`` lets a large training set start each tree before the ones ahead of it are finished.
     """
 
     rounds: int = 30
@@ -46,6 +47,7 @@ class GradientBoosting:
     min_split_gain: float = 0.0
     column_share: float = 1.0
     row_share: float = 1.0
+    overlap: bool = True
     smoothing: ClassVar[float] = 1.0
 
     def split_terms(self, votes: np.ndarray, truth: np.ndarray, seed: int) -> np.ndarray:
@@ -82,6 +84,7 @@ class AdaBoost:
     min_split_gain: ClassVar[float] = 0.0
     column_share: ClassVar[float] = 1.0
     row_share: ClassVar[float] = 1.0
+    overlap: ClassVar[bool] = False
     smoothing: ClassVar[float] = 1e-300
 
     def split_terms(self, votes: np.ndarray, truth: np.ndarray, seed: int) -> np.ndarray:
@@ -106,6 +109,8 @@ class AdaBoost:
         return max(np.log((1 - error) / error * (classes - 1)), 0) * np.eye(classes)[sums.argmax(axis=1)]
 
 
+Boosting = GradientBoosting | AdaBoost
+
 # The settings that tuning tries: four greedy stages, one grid for short models, and AdaBoost's.
 BOOSTING_STAGES = (
     {"max_depth": (8, 10, 12), "min_leaf_weight": (1, 3, 5)},

@@ -25,6 +25,7 @@ from tillwise.operators.profiles import FULL_MEASURES, summarize_customers
 from tillwise.operators.scoring import with_standing
 from tillwise.operators.snapshots import labelled_snapshots
 from tillwise.schemas import INVOICES, MONEY, SCORES, conform
+from tillwise.scratch import materialize
 
 ANSWERS = {
     "file_no": "bigint",
@@ -64,7 +65,9 @@ class Trained:
 
     def predictions(self) -> DataFrame:
         """All rows, training and test, with their labels and ``pred_<label>``."""
-        return with_predictions(self.training.rows, {f"pred_{label}": model for label, model in self.models.ensembles.items()})
+        return with_predictions(
+            self.training.rows, {f"pred_{label}": model for label, model in self.models.ensembles.items()}
+        )
 
     def accuracy(self) -> DataFrame:
         """The accuracy on the held-out customers, per label and on average."""
@@ -93,7 +96,7 @@ def answer_requests(requests: DataFrame, invoices: DataFrame, models: ScoreModel
     Only the requested customers' invoices are shuffled.
     """
     customers = requested_customers(requests)
-    own = lookup(invoices.select(*INVOICES), customers.select("customer_id"), ["customer_id"], "left_semi")
+    own = materialize(lookup(invoices.select(*INVOICES), customers.select("customer_id"), ["customer_id"], "left_semi"))
     summaries = summarize_customers(request_windows(complete_ledger(own), customers), FULL_MEASURES, ["file_no"])
     trained_at = timestamp(models.trained_at)
     profiles = with_standing(summaries, ["file_no"]).drop("c").withColumn("weekday", F.weekday(trained_at))

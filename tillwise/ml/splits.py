@@ -26,7 +26,9 @@ def draw_test_customers(panel: DataFrame, percent: int = TEST_PERCENT, seed: int
     """
     oldest = F.min(F.struct(F.col("snapshot_date").alias("oldest_date"), *SCORES)).alias("oldest")
     customers = panel.groupBy("customer_id").agg(oldest, F.expr("count(*) AS panel_rows"))
-    tickets = customers.select("*", "oldest.*").unpivot(["customer_id", "oldest", "panel_rows"], list(SCORES), "score", "class")
+    tickets = customers.select("*", "oldest.*").unpivot(
+        ["customer_id", "oldest", "panel_rows"], list(SCORES), "score", "class"
+    )
     lot = F.xxhash64(F.lit(seed), "score", "customer_id")
     drawn = f"position < group_size * {percent} div {100 * len(SCORES)}"
     flags = [f"bool_or(score = '{score}' AND {drawn}) AS drawn_{score}" for score in SCORES]
@@ -65,6 +67,10 @@ class TrainingSet:
         """The rows of the customers who are not held out."""
         return self.rows.where("NOT is_test")
 
+    def size(self) -> int:
+        """The number of training rows."""
+        return max(sum(sizes.values()) for sizes in self.class_sizes.values())
+
     def classes(self, label: str) -> list[int]:
         """The label's values among the training rows, ascending."""
         return sorted(self.class_sizes[label])

@@ -46,7 +46,11 @@ def fold_accuracies(training: TrainingSet, models: Mapping[Fit, Ensemble]) -> di
         return {fits[model]: share for model, share in counts.agg(F.expr("sum(hits) / sum(size)")).collect()}
 
     folds = dict.fromkeys((fit.label, fit.held_out) for fit in models)
-    return {fit: share for found in side_by_side(training.rows.sparkSession, validate, folds) for fit, share in found.items()}
+    return {
+        fit: share
+        for found in side_by_side(training.rows.sparkSession, validate, folds)
+        for fit, share in found.items()
+    }
 
 
 def search(training: TrainingSet, learner: Learner, start: Hashable, stages: Sequence[Grid]) -> dict[str, list[Trial]]:
@@ -59,7 +63,9 @@ def search(training: TrainingSet, learner: Learner, start: Hashable, stages: Seq
     accuracies = {}
     for stage, grid in enumerate(stages, 1):
         changes = [dict(zip(grid, values)) for values in product(*grid.values())]
-        candidates = {label: [replace(winner(done, start), **change) for change in changes] for label, done in trials.items()}
+        candidates = {
+            label: [replace(winner(done, start), **change) for change in changes] for label, done in trials.items()
+        }
         fits = {
             (label, settings): [Fit(label, settings, fold) for fold in training.usable_folds(label)]
             for label in candidates
@@ -71,7 +77,9 @@ def search(training: TrainingSet, learner: Learner, start: Hashable, stages: Seq
             shares = [[accuracies[fit] for fit in fits[label, settings]] for settings in tried]
             means = [fmean(folds) if folds else None for folds in shares]
             best = max(range(len(tried)), key=lambda index: means[index] or 0)
-            trials[label] += [Trial(stage, index + 1, tried[index], mean, index == best) for index, mean in enumerate(means)]
+            trials[label] += [
+                Trial(stage, index + 1, tried[index], mean, index == best) for index, mean in enumerate(means)
+            ]
     return trials
 
 

@@ -21,7 +21,9 @@ def quantity_matrix(lines: DataFrame) -> DataFrame:
 def price_change_matrix(priced: DataFrame) -> DataFrame:
     """The summed relative price change of each product's lines on each invoice; quantities do not weigh in."""
     change = ratio("sum(unit_price - initial_price)", "min(initial_price)")
-    return priced.groupBy("invoice_no", "stock_code").agg(F.expr("count(*) AS line_count"), change.alias("price_change"))
+    return priced.groupBy("invoice_no", "stock_code").agg(
+        F.expr("count(*) AS line_count"), change.alias("price_change")
+    )
 
 
 def dense_baskets(entries: DataFrame, products: Sequence[str], value: str) -> DataFrame:

@@ -64,7 +64,9 @@ def with_order_gaps(invoices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     days = invoices.groupBy(*by, "customer_id", F.expr("CAST(invoice_ts AS date) AS day")).agg(
         F.expr("min(struct(invoice_ts, invoice_no)) AS opening"), F.expr("max(invoice_ts) AS closing_ts")
     )
-    days = days.withColumn("previous_ts", F.lag("closing_ts").over(Window.partitionBy(*by, "customer_id").orderBy("day")))
+    days = days.withColumn(
+        "previous_ts", F.lag("closing_ts").over(Window.partitionBy(*by, "customer_id").orderBy("day"))
+    )
     gaps = days.select(*by, "opening.invoice_no", whole_days("previous_ts", "opening.invoice_ts").alias("order_gap"))
     return invoices.join(gaps.where("order_gap > 0"), [*by, "invoice_no"], "left").fillna({"order_gap": 0})
 
@@ -88,7 +90,9 @@ def complete_ledger(invoices: DataFrame) -> DataFrame:
         "daypart": daypart("invoice_ts"),
         "weekday": F.weekday("invoice_ts"),
     }
-    splits = spread("total", "daypart", DAYPARTS, "daypart_spend") | spread("total", "weekday", WEEKDAYS, "weekday_spend")
+    splits = spread("total", "daypart", DAYPARTS, "daypart_spend") | spread(
+        "total", "weekday", WEEKDAYS, "weekday_spend"
+    )
     ledger = with_order_gaps(invoices.drop("order_gap")).withColumns(derived).withColumns(splits)
     return conform(ledger, {**LEDGER, **extra})
 

@@ -19,13 +19,18 @@ RECENT_DAYS = 30
 
 _SLOT_VALUES = {"month": "int", "weekday": "int", "hour": "int", "total": MONEY, "price_change": "double"}
 _SLOT_DECILES = {"spend": MONEY, "change": "double"}
-_EARLIEST_LINE = ["min(invoice_ts) AS invoice_ts", "min_by(customer_id, struct(invoice_ts, file_no, line_seq)) AS customer_id"]
+_EARLIEST_LINE = [
+    "min(invoice_ts) AS invoice_ts",
+    "min_by(customer_id, struct(invoice_ts, file_no, line_seq)) AS customer_id",
+]
 
 
 def lines_with_price_change(order_lines: DataFrame, rules: CleaningRules = GOODS_AND_DELIVERY) -> DataFrame:
     """Clean lines with their product's ``initial_price`` and the relative ``price_change`` since."""
     priced = price_lines(order_lines, first_prices(order_lines, rules), rules)
-    return priced.drop("description", "country").withColumn("price_change", relative_change("unit_price", "initial_price"))
+    return priced.drop("description", "country").withColumn(
+        "price_change", relative_change("unit_price", "initial_price")
+    )
 
 
 def with_price_deciles(lines: DataFrame) -> DataFrame:
@@ -67,9 +72,13 @@ def order_counts(orders: DataFrame, today: datetime, recent_days: int = RECENT_D
     """Each customer's invoices overall and since ``recent_days`` before ``today``, and their idle days."""
     recent = F.col("invoice_ts") > days_before(timestamp(today), recent_days)
     counts = orders.groupBy("customer_id").agg(
-        F.expr("count(*) AS invoice_count"), F.count_if(recent).alias("recent_count"), F.expr("max(invoice_ts) AS latest")
+        F.expr("count(*) AS invoice_count"), F.count_if(recent).alias("recent_count"), F.expr(
+            "max(invoice_ts) AS latest"
+        )
+    )
+    idle = counts.withColumn("today", timestamp(today)).withColumn(
+        "days_since_last", days_rounded_down("latest", "today")
     )
-    idle = counts.withColumn("today", timestamp(today)).withColumn("days_since_last", days_rounded_down("latest", "today"))
     return idle.drop("latest", "today")
 
 
@@ -86,8 +95,13 @@ def lifetimes(orders: DataFrame, today: datetime) -> DataFrame:
         "avg(price_change) AS mean_price_change",
     ]
     customers = orders.groupBy("customer_id").agg(*map(F.expr, columns)).withColumn("today", timestamp(today))
-    tenure = {"days_since_last": days_rounded_down("last_purchase", "today"), "days_since_first": days_rounded_down("first_purchase", "today")}
-    return customers.withColumns(tenure).selectExpr("* EXCEPT (today)", "days_since_first / invoice_count AS purchase_interval")
+    tenure = {
+        "days_since_last": days_rounded_down("last_purchase", "today"),
+        "days_since_first": days_rounded_down("first_purchase", "today"),
+    }
+    return customers.withColumns(tenure).selectExpr(
+        "* EXCEPT (today)", "days_since_first / invoice_count AS purchase_interval"
+    )
 
 
 def with_lifetime_scores(customers: DataFrame) -> DataFrame:
@@ -142,7 +156,9 @@ def gather_history(purchases: DataFrame, slots: int = HISTORY_SLOTS) -> DataFram
         deciles = ", ".join(f"{name}_{k}" for k in PRICE_DECILES)
         values[name] = (f"array({deciles})", f"array_repeat(CAST(0 AS {kind}), {len(PRICE_DECILES)})")
     purchase = ", ".join(f"{value} AS {name}" for name, (value, _) in values.items())
-    gathered = purchases.groupBy("customer_id").agg(F.expr(f"sort_array(collect_list(struct(slot, {purchase}))) AS history"))
+    gathered = purchases.groupBy("customer_id").agg(
+        F.expr(f"sort_array(collect_list(struct(slot, {purchase}))) AS history")
+    )
     padded = [
         f"concat(history.{name}, array_repeat({zero}, {slots} - size(history))) AS inv_{name}"
         for name, (_, zero) in values.items()
@@ -155,5 +171,7 @@ def flatten_history(customers: DataFrame, slots: int = HISTORY_SLOTS) -> DataFra
     columns = [name for name in customers.columns if not name.startswith("inv_")]
     for slot in range(slots):
         columns += [f"inv_{name}[{slot}] AS inv{slot + 1}_{name}" for name in _SLOT_VALUES]
-        columns += [f"inv_{name}[{slot}][{k - 1}] AS inv{slot + 1}_{name}_{k}" for name in _SLOT_DECILES for k in PRICE_DECILES]
+        columns += [
+            f"inv_{name}[{slot}][{k - 1}] AS inv{slot + 1}_{name}_{k}" for name in _SLOT_DECILES for k in PRICE_DECILES
+        ]
     return customers.selectExpr(*columns)

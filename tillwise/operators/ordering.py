@@ -23,7 +23,9 @@ def with_position(rows: DataFrame, order: Order, name: str, start: int = 0) -> D
     numbers always belong to the same ranges.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = materialize(ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"))
+    numbered = materialize(
+        ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
+    )
     offsets = []
     for number, size, first_serial in sorted(numbered.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()):
         offsets.append((number, start - first_serial))
@@ -71,6 +73,10 @@ def page(rows: DataFrame, order: Order, number: int, size: int) -> DataFrame:
 def sample_rows(rows: DataFrame, size: int, keys: Sequence[str], seed: int = 0) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement.
 
-    The draw follows a hash of the keys, so it is the same for any row order or partitioning.
+    The rows with the lowest hashes of their unique ``keys`` are drawn, so row order and partitioning
+    do not matter. A top-k alone would gather ``size`` rows from every partition; a bound on the hash
+    first leaves about twice ``size`` in all, and too few with a chance below 1e-20.
     """
-    return rows.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)
+    lot = F.xxhash64(F.lit(seed), *keys)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, *keys).limit(size)

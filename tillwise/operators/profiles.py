@@ -46,7 +46,9 @@ HABIT_MEASURES = (
     *(Measure(name, name, _NO_EXTREMES) for name in DAYPART_SPEND + WEEKDAY_SPEND),
 )
 FULL_MEASURES = LIGHT_MEASURES + HABIT_MEASURES
-MONTH_MEASURES = tuple(Measure(f"month_spend_{k}", f"if(month(invoice_ts) = {k}, total, 0)", _NO_EXTREMES) for k in MONTHS)
+MONTH_MEASURES = tuple(
+    Measure(f"month_spend_{k}", f"if(month(invoice_ts) = {k}, total, 0)", _NO_EXTREMES) for k in MONTHS
+)
 
 LIGHT_FEATURES = {"recency": "int", "frequency": "bigint", **measure_fields(LIGHT_MEASURES), "cancel_ratio": "double"}
 FEATURES = {**LIGHT_FEATURES, **measure_fields(HABIT_MEASURES)}

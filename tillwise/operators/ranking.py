@@ -40,7 +40,9 @@ def order_statistics(values: DataFrame, by: Sequence[str], positions: Sequence[s
     cells = (
         values.groupBy(*by, "cell")
         .agg(F.expr(f"sum({weight}) AS size"))
-        .withColumns({"before": F.sum("size").over(group.orderBy("cell")) - F.col("size"), "n": F.sum("size").over(group)})
+        .withColumns(
+            {"before": F.sum("size").over(group.orderBy("cell")) - F.col("size"), "n": F.sum("size").over(group)}
+        )
         .where(f"exists({wanted}, position -> position >= before AND position < before + size)")
         .drop("size")
     )
@@ -50,7 +52,9 @@ def order_statistics(values: DataFrame, by: Sequence[str], positions: Sequence[s
         .groupBy(*by, "cell", "before", "n", "value")
         .agg(F.expr(f"sum({weight}) AS ties"))
         .withColumn("through", F.col("before") + running)
-        .selectExpr(*by, "n", "value", "through - ties AS below", "through", f"posexplode({wanted}) AS (target, position)")
+        .selectExpr(
+            *by, "n", "value", "through - ties AS below", "through", f"posexplode({wanted}) AS (target, position)"
+        )
         .where("position >= below AND position < through")
         .drop("position")
     )
@@ -90,7 +94,9 @@ def bucket_cuts(
         for boundary in range(1, buckets):
             own = f"FILTER (WHERE measure = '{measure}' AND target = {boundary - 1})"
             columns.append(f"max(value) {own} AS {measure}_cut_{boundary}")
-            columns.append(f"max({buckets} * (below + through) > 2 * n * {boundary}) {own} AS {measure}_above_{boundary}")
+            columns.append(
+                f"max({buckets} * (below + through) > 2 * n * {boundary}) {own} AS {measure}_above_{boundary}"
+            )
     return order_statistics(values, [*by, "measure"], positions, weight or "1").groupBy(*by).agg(*map(F.expr, columns))
 
 

@@ -10,7 +10,8 @@ STANDARDIZED_VECTORS = f"""
                unnest(range({len(CLUSTER_INPUTS)})) AS dimension
         FROM customer_panel
     ), moments AS (
-        SELECT dimension, avg(x) AS mean, stddev_pop(x) AS deviation, min(x) < max(x) AS varies FROM cells GROUP BY dimension
+        SELECT dimension, avg(x) AS mean, stddev_pop(x) AS deviation, min(x) < max(x) AS varies
+        FROM cells GROUP BY dimension
     )
     SELECT snapshot_date, customer_id, list(if(varies, (x - mean) / deviation, 0) ORDER BY dimension) AS vector
     FROM cells JOIN moments USING (dimension) GROUP BY snapshot_date, customer_id"""

@@ -77,20 +77,26 @@ def approx_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active customer's recency, frequency, spend, savings, cancellations, order gaps and discounts."""
     active = active_ledger(read_table(spark, data_dir, "saved_invoices"))
-    return with_standing(summarize_customers(active, LIGHT_MEASURES)).select("customer_id", "last_invoice_ts", *LIGHT_FEATURES)
+    return with_standing(summarize_customers(active, LIGHT_MEASURES)).select(
+        "customer_id", "last_invoice_ts", *LIGHT_FEATURES
+    )
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active customer's full profile, with habits by price bucket, time of day and weekday."""
     active = active_ledger(read_table(spark, data_dir, "saved_invoices"))
-    return with_standing(summarize_customers(active, FULL_MEASURES)).selectExpr("customer_id", *profile_items(COMPACT_LAYOUT))
+    return with_standing(summarize_customers(active, FULL_MEASURES)).selectExpr(
+        "customer_id", *profile_items(COMPACT_LAYOUT)
+    )
 
 
 def yearly_customer_file(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_CLOSE) -> DataFrame:
     """Every customer's full profile, spend by month and scores over all invoices up to the year's close."""
     invoices = materialize(until(build_invoices(read_table(spark, data_dir, "order_lines")), as_of))
     scored = with_scores(summarize_customers(complete_ledger(invoices), FULL_MEASURES + MONTH_MEASURES))
-    return scored.selectExpr("customer_id", *profile_items(COMPACT_LAYOUT), *as_arrays("month_spend", MONTH_MEASURES), *LABELS)
+    return scored.selectExpr(
+        "customer_id", *profile_items(COMPACT_LAYOUT), *as_arrays("month_spend", MONTH_MEASURES), *LABELS
+    )
 
 
 def tag_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +123,9 @@ def missing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         requested_customers(read_table(spark, data_dir, "score_requests"))
         .join(latest, "customer_id", "left")
         .where(F.isnull("last_invoice_ts") | lapsed)
-        .selectExpr("file_no", "customer_id", "if(last_invoice_ts IS NULL, 'unknown', 'lapsed') AS reason", "last_invoice_ts")
+        .selectExpr(
+            "file_no", "customer_id", "if(last_invoice_ts IS NULL, 'unknown', 'lapsed') AS reason", "last_invoice_ts"
+        )
     )
 
 

@@ -32,7 +32,9 @@ _STATISTICS = """sum({0}) AS {0}_sum, avg({0}) AS {0}_mean, min({0}) AS {0}_min,
 
 def active(invoices: str, population: str = "0") -> str:
     """The last 150 days of each population of invoices."""
-    return f"SELECT * FROM ({invoices}) QUALIFY invoice_ts > max(invoice_ts) OVER (PARTITION BY {population}) - INTERVAL 150 DAY"
+    return f"""
+        SELECT * FROM ({invoices})
+        QUALIFY invoice_ts > max(invoice_ts) OVER (PARTITION BY {population}) - INTERVAL 150 DAY"""
 
 
 def scored(invoices: str, measures=tuple(MONEY), population: str = "0") -> str:
@@ -61,7 +63,8 @@ def scored(invoices: str, measures=tuple(MONEY), population: str = "0") -> str:
                    CASE WHEN spent_sum != 0 THEN own_ratio
                         WHEN cancelled_sum != 0 THEN max(own_ratio) OVER ({together}) END AS cancel_ratio,
                    {mid_rank_bucket("recency", 4, together)} AS r, 5 - {mid_rank_bucket("frequency", 4, together)} AS f,
-                   5 - {mid_rank_bucket("spent_sum", 4, together)} AS m, 5 - {mid_rank_bucket("savings_sum", 4, together)} AS d,
+                   5 - {mid_rank_bucket("spent_sum", 4, together)} AS m,
+                   5 - {mid_rank_bucket("savings_sum", 4, together)} AS d,
                    CASE WHEN spent_sum != 0 THEN own_class WHEN cancelled_sum = 0 THEN 3
                         ELSE coalesce(arg_max(own_class, own_ratio) OVER ({together}), 3) END AS c
             FROM own
@@ -91,7 +94,8 @@ BEST_CUSTOMER_INVOICES = f"""
     FROM ({SAVED_LEDGER}) JOIN ({SAVED_SCORES}) USING (customer_id) WHERE r = 1 AND f = 1 AND m = 1"""
 
 MISSING_CUSTOMERS = f"""
-    SELECT file_no, customer_id, if(count(invoice_no) = 0, 'unknown', 'lapsed') AS reason, max(invoice_ts) AS last_invoice_ts
+    SELECT file_no, customer_id, if(count(invoice_no) = 0, 'unknown', 'lapsed') AS reason,
+           max(invoice_ts) AS last_invoice_ts
     FROM ({REQUESTED}) ANTI JOIN ({SAVED_SCORES}) USING (customer_id) LEFT JOIN saved_invoices USING (customer_id)
     GROUP BY file_no, customer_id"""
 
@@ -105,7 +109,8 @@ LIFETIMES = f"""
     FROM ({INVOICE_PRICE_CHANGES}) GROUP BY customer_id"""
 
 LIFETIME_SCORES = f"""
-    SELECT customer_id, 5 - {mid_rank_bucket("days_since_last", 4)} AS r, {mid_rank_bucket("purchase_interval", 4)} AS f,
+    SELECT customer_id, 5 - {mid_rank_bucket("days_since_last", 4)} AS r,
+           {mid_rank_bucket("purchase_interval", 4)} AS f,
            5 - {mid_rank_bucket("spent_sum", 4)} AS m, 5 - {mid_rank_bucket("round(mean_price_change, 9)", 4)} AS d
     FROM ({LIFETIMES})"""
 
@@ -130,7 +135,8 @@ PURCHASE_HISTORY = f"""
 
 CUSTOMER_HISTORIES = f"""
     WITH slots AS (
-        SELECT customer_id, {each("list(coalesce({0}, 0) ORDER BY slot) AS inv_{0}", ["month", "weekday", "hour", "total"])},
+        SELECT customer_id,
+               {each("list(coalesce({0}, 0) ORDER BY slot) AS inv_{0}", ["month", "weekday", "hour", "total"])},
                list(if(invoice_no IS NULL, 0, price_change) ORDER BY slot) AS inv_price_change,
                list([{each("coalesce(spend_{}, 0)", DECILES)}] ORDER BY slot) AS inv_spend,
                list([{each("coalesce(change_{}, 0)", DECILES)}] ORDER BY slot) AS inv_change

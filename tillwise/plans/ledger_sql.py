@@ -105,12 +105,14 @@ INVOICE_PRICE_CHANGES = f"""
     SELECT *, (total - total_initial)::DOUBLE / nullif(total_initial, 0)::DOUBLE AS price_change
     FROM (
         SELECT invoice_no, min(invoice_ts) AS invoice_ts,
-               first(customer_id ORDER BY invoice_ts, file_no, line_seq) AS customer_id, sum(quantity)::BIGINT AS quantity,
+               first(customer_id ORDER BY invoice_ts, file_no, line_seq) AS customer_id,
+               sum(quantity)::BIGINT AS quantity,
                sum(paid) AS total, sum(quantity * initial_price::DECIMAL(28, 4)) AS total_initial
         FROM ({LINES_WITH_DELIVERY}) GROUP BY invoice_no)"""
 
 ORDER_GAPS = f"""
-    SELECT invoice_no, customer_id, invoice_ts, lag(invoice_no) {_IN_TIME} AS previous_invoice_no, {ORDER_GAP} AS order_gap
+    SELECT invoice_no, customer_id, invoice_ts, lag(invoice_no) {_IN_TIME} AS previous_invoice_no,
+           {ORDER_GAP} AS order_gap
     FROM saved_invoices"""
 
 REQUESTED = "SELECT DISTINCT file_no, customer_id FROM score_requests WHERE customer_id IS NOT NULL"
@@ -122,5 +124,6 @@ LEDGER_EXTRACT = f"""
     QUALIFY invoice_ts > anchor_ts - INTERVAL 150 DAY"""
 
 LEDGER_PAGE = """
-    SELECT row_number() OVER (ORDER BY invoice_ts DESC, invoice_no) AS row_pos, invoice_no, customer_id, invoice_ts, total
+    SELECT row_number() OVER (ORDER BY invoice_ts DESC, invoice_no) AS row_pos, invoice_no, customer_id, invoice_ts,
+           total
     FROM saved_invoices QUALIFY row_pos BETWEEN 51 AND 100"""

@@ -46,7 +46,10 @@ def line_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "order_lines")
     stages = {"raw": raw, "clean": clean_lines(raw)}
     return stack_tables(
-        *(column_profile(lines, BUSINESS_COLUMNS).selectExpr(f"'{stage}' AS stage", "*") for stage, lines in stages.items())
+        *(
+            column_profile(lines, BUSINESS_COLUMNS).selectExpr(f"'{stage}' AS stage", "*")
+            for stage, lines in stages.items()
+        )
     )
 
 

@@ -14,7 +14,8 @@ def mid_rank_bucket(value: str, buckets: int, partition: str = "") -> str:
     """ceil(buckets (L + E) / 2n), in integers."""
     ordered = f"OVER ({partition} ORDER BY {value} NULLS LAST)"
     size = f"count({value}) OVER ({partition})"
-    bucket = f"({buckets} * (rank() {ordered} - 1 + count({value}) {ordered}) + 2 * {size} - 1) // nullif(2 * {size}, 0)"
+    ranks = f"rank() {ordered} - 1 + count({value}) {ordered}"
+    bucket = f"({buckets} * ({ranks}) + 2 * {size} - 1) // nullif(2 * {size}, 0)"
     return f"CASE WHEN {value} IS NOT NULL THEN ({bucket})::INT END"
 
 
@@ -43,7 +44,8 @@ LINES_WITH_DELIVERY = f"""
 _FIELD = """("(?:[^"]|"")*"|[^",]*)"""
 _RECORD = ",".join([_FIELD] * 9)
 _NAMES = ["line_seq", *BUSINESS.split(", ")]
-_UNQUOTED = """nullif(CASE WHEN starts_with(f.{0}, '"') THEN replace(f.{0}[2:-2], '""', '"') ELSE f.{0} END, '') AS {0}"""
+_UNQUOTED = """
+    nullif(CASE WHEN starts_with(f.{0}, '"') THEN replace(f.{0}[2:-2], '""', '"') ELSE f.{0} END, '') AS {0}"""
 PARSED_RECORDS = rf"""
     WITH records AS (
         SELECT *, first_value(raw_text) OVER in_file AS header
@@ -62,7 +64,8 @@ PARSED_RECORDS = rf"""
             WHEN NOT regexp_full_match(line_seq, '\d{{1,18}}')
               OR NOT regexp_full_match(quantity, '-?\d+')
               OR quantity IS NOT NULL AND try_cast(quantity AS INT) IS NULL
-              OR invoice_ts IS DISTINCT FROM strftime(try_strptime(invoice_ts, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
+              OR invoice_ts IS DISTINCT FROM strftime(try_strptime(invoice_ts, '%Y-%m-%d %H:%M:%S'),
+              '%Y-%m-%d %H:%M:%S')
               OR starts_with(invoice_ts, '0000')
               OR NOT regexp_full_match(unit_price, '-?\d{{1,8}}(\.\d{{1,4}})?')
               OR NOT regexp_full_match(customer_id, '\d{{1,18}}(\.0)?') THEN 'bad_value'
@@ -99,7 +102,8 @@ SUSPECT_LINES = f"""
            coalesce(quantity < 0 AND (invoice_no IS NULL OR invoice_no NOT LIKE 'C%'), false) AS stray_negative
     FROM order_lines
     WHERE country = 'United Kingdom' AND customer_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY {BUSINESS} ORDER BY file_no, line_seq) = 1 AND (zero_price OR stray_negative)"""
+    QUALIFY row_number() OVER (PARTITION BY {BUSINESS} ORDER BY file_no, line_seq) = 1
+        AND (zero_price OR stray_negative)"""
 
 COLUMN_PROFILE = f"WITH raw AS (FROM order_lines), clean AS ({CLEAN_LINES}) " + " UNION ALL ".join(
     f"""SELECT '{stage}' AS stage, '{name}' AS column_name, count(*) AS row_count,
@@ -142,7 +146,8 @@ LINE_PRICE_DECILES = f"""
     FROM ({LINES_WITH_DELIVERY})"""
 
 BASKET_QUANTITIES = f"""
-    SELECT invoice_no, stock_code, sum(quantity)::BIGINT AS quantity, count(*) OVER (PARTITION BY invoice_no) AS basket_size
+    SELECT invoice_no, stock_code, sum(quantity)::BIGINT AS quantity,
+           count(*) OVER (PARTITION BY invoice_no) AS basket_size
     FROM ({LINES_WITH_DELIVERY}) GROUP BY invoice_no, stock_code HAVING sum(quantity) != 0"""
 
 BASKET_PRICE_CHANGES = f"""

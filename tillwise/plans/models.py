@@ -29,23 +29,35 @@ def _training_set(spark: SparkSession, data_dir: str, labels: Sequence[str] = SC
 def _report(trained: Trained, output_dir: str | None) -> DataFrame:
     """Write the test accuracies, and return every row's labels, side and predictions."""
     write_parquet(trained.accuracy(), f"{output_folder(trained.training.rows.sparkSession, output_dir)}/accuracy")
-    return trained.predictions().select(*PANEL_KEY, *trained.settings, "is_test", *[f"pred_{name}" for name in trained.settings])
+    return trained.predictions().select(
+        *PANEL_KEY, *trained.settings, "is_test", *[f"pred_{name}" for name in trained.settings]
+    )
 
 
 def _trials(spark: SparkSession, trained: Trained, shown: Fields) -> DataFrame:
     """The trials of the run's only label, with the settings in ``shown``."""
     (trials,) = trained.trials.values()
     rows = [
-        (trial.stage, trial.candidate, *(getattr(trial.settings, name) for name in shown), trial.cv_accuracy, trial.is_best)
+        (
+            trial.stage,
+            trial.candidate,
+            *(getattr(trial.settings, name) for name in shown),
+            trial.cv_accuracy,
+            trial.is_best,
+        )
         for trial in trials
     ]
-    return small_table(spark, rows, {"stage": "int", "candidate": "int", **shown, "cv_accuracy": "double", "is_best": "boolean"})
+    return small_table(
+        spark, rows, {"stage": "int", "candidate": "int", **shown, "cv_accuracy": "double", "is_best": "boolean"}
+    )
 
 
 def _grid_results(spark: SparkSession, trained: Trained, shown: Fields) -> DataFrame:
     """The trials of a single grid, with the refitted winner's accuracy on the held-out customers."""
     tested = F.lit(trained.accuracy().first().accuracy).cast("double")
-    return _trials(spark, trained, shown).drop("stage", "candidate").withColumn("test_accuracy", F.when(F.col("is_best"), tested))
+    return _trials(spark, trained, shown).drop("stage", "candidate").withColumn(
+        "test_accuracy", F.when(F.col("is_best"), tested)
+    )
 
 
 def customer_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,7 +98,9 @@ def adaboost_spend_classifier(spark: SparkSession, data_dir: str, output_dir: st
 
 def segment_code_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the whole five-digit code, each code a class, by ten boosted trees of cross-validated depth."""
-    trained = train(_training_set(spark, data_dir, ["rfmdc"], folds=3), GradientBoosting(rounds=10), [{"max_depth": (6, 10)}])
+    trained = train(
+        _training_set(spark, data_dir, ["rfmdc"], folds=3), GradientBoosting(rounds=10), [{"max_depth": (6, 10)}]
+    )
     return _report(trained, output_dir).withColumn("max_depth", F.lit(trained.settings["rfmdc"].max_depth))
 
 
@@ -98,7 +112,9 @@ def forest_grid_search(spark: SparkSession, data_dir: str, score: str = "r") ->
 
 def boosted_grid_search(spark: SparkSession, data_dir: str, score: str = "m") -> DataFrame:
     """The cross-validated accuracy of 20 settings of ten boosted trees, and the winner's test accuracy."""
-    trained = train(_training_set(spark, data_dir, [score], folds=3), GradientBoosting(rounds=10), [SHORT_BOOSTING_GRID])
+    trained = train(
+        _training_set(spark, data_dir, [score], folds=3), GradientBoosting(rounds=10), [SHORT_BOOSTING_GRID]
+    )
     return _grid_results(spark, trained, {"min_split_gain": _SHARE, "max_depth": "int", "min_leaf_weight": "int"})
 
 
@@ -114,7 +130,10 @@ def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     training = _training_set(spark, data_dir)
     models = {"forest": Forest(), "boosted": GradientBoosting()}
     return stack_tables(
-        *(train(training, settings).accuracy().selectExpr(f"'{name}' AS model", "*") for name, settings in models.items())
+        *(
+            train(training, settings).accuracy().selectExpr(f"'{name}' AS model", "*")
+            for name, settings in models.items()
+        )
     )
 
 
@@ -135,7 +154,9 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs, ranked by their share of the five boosted classifiers' split gain."""
-    return importance_ranking(spark, train(_training_set(spark, data_dir), GradientBoosting()).models.ensembles, MODEL_INPUTS)
+    return importance_ranking(
+        spark, train(_training_set(spark, data_dir), GradientBoosting()).models.ensembles, MODEL_INPUTS
+    )
 
 
 def model_backup_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

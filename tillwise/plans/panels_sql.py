@@ -7,7 +7,9 @@ from tillwise.plans.lines_sql import each
 FINITE = "CASE WHEN isfinite({0}::DOUBLE) THEN {0}::DOUBLE ELSE 0 END"
 
 
-def _panel(ledger: str, days: int, window_days: int, stride: int = 1, measures=tuple(FULL), columns: str = FULL_COLUMNS) -> str:
+def _panel(
+    ledger: str, days: int, window_days: int, stride: int = 1, measures=tuple(FULL), columns: str = FULL_COLUMNS
+) -> str:
     snapshots = f"""
         WITH ledger AS MATERIALIZED ({ledger}), dates AS (
             SELECT snapshot_date FROM (SELECT DISTINCT invoice_ts::DATE AS snapshot_date FROM ledger)
@@ -15,7 +17,8 @@ def _panel(ledger: str, days: int, window_days: int, stride: int = 1, measures=t
                 AND (row_number() OVER (ORDER BY snapshot_date DESC) - 1) % {stride} = 0
         )
         FROM dates JOIN ledger
-          ON invoice_ts <= snapshot_date::TIMESTAMP AND invoice_ts > snapshot_date::TIMESTAMP - INTERVAL {window_days} DAY"""
+          ON invoice_ts <= snapshot_date::TIMESTAMP
+              AND invoice_ts > snapshot_date::TIMESTAMP - INTERVAL {window_days} DAY"""
     profiles = scored(snapshots, measures, "snapshot_date")
     return f"SELECT population AS snapshot_date, customer_id, {columns}, {SCORES} FROM ({profiles})"
 
@@ -27,7 +30,8 @@ BEHAVIOUR_PANEL = _panel(INVOICE_LEDGER, days=400, window_days=600, measures=LIG
 
 FREQUENCY_DISTRIBUTION = f"""
     SELECT count(*) AS row_count, {each("count(*) FILTER (frequency <= {0}) AS at_most_{0}", [1, 2, 4])},
-           quantile_cont(frequency, 0.25) AS q1, quantile_cont(frequency, 0.5) AS median, quantile_cont(frequency, 0.75) AS q3
+           quantile_cont(frequency, 0.25) AS q1, quantile_cont(frequency, 0.5) AS median,
+           quantile_cont(frequency, 0.75) AS q3
     FROM ({BEHAVIOUR_PANEL})"""
 
 COMPACT_PANEL = f"SELECT customer_id, snapshot_date, {FULL_COLUMNS}, {SCORES} FROM customer_panel"
@@ -40,9 +44,11 @@ SEGMENT_SIZES = """
 _GENERAL = ["recency", "frequency", "spent_mean", "spent_sum", "order_gap_mean", "order_gap_std", "cancelled_sum"]
 SEGMENT_PROFILES = f"""
     SELECT coalesce(rfmdc::VARCHAR, 'all') AS segment, feature,
-           CASE WHEN feature LIKE 'bucket%' THEN 'habit' WHEN feature LIKE '%day%' THEN 'time' ELSE 'general' END AS feature_group,
+           CASE WHEN feature LIKE 'bucket%' THEN 'habit' WHEN feature LIKE '%day%' THEN 'time'
+               ELSE 'general' END AS feature_group,
            count(*) AS row_count, avg(value) AS mean
     FROM (
-        UNPIVOT (SELECT rfmdc, {each(FINITE + " AS {0}", _GENERAL + [f"{name}_mean" for name in AMOUNTS[2:]])} FROM customer_panel)
+        UNPIVOT (SELECT rfmdc, {each(FINITE + " AS {0}", _GENERAL + [f"{name}_mean" for name in AMOUNTS[2:]])}
+                 FROM customer_panel)
         ON COLUMNS(* EXCLUDE (rfmdc)) INTO NAME feature VALUE value)
     GROUP BY GROUPING SETS ((rfmdc, feature), (feature)) HAVING count(*) > 25 OR rfmdc IS NULL"""

@@ -26,7 +26,14 @@ from tillwise.operators.pricing import first_prices
 from tillwise.operators.profiles import SCORING_MEASURES, summarize_customers
 from tillwise.operators.ranking import measure_values
 from tillwise.operators.scoring import class_moves, score_listing, with_scores
-from tillwise.operators.statistics import approximate_percentiles, box_stats, correlations, describe, histograms, stack_tables
+from tillwise.operators.statistics import (
+    approximate_percentiles,
+    box_stats,
+    correlations,
+    describe,
+    histograms,
+    stack_tables,
+)
 from tillwise.plans.customers import REPORT_DAY, YEAR_CLOSE
 from tillwise.plans.ledger import invoice_price_changes
 from tillwise.schemas import PRICE_BUCKETS, small_table
@@ -43,7 +50,9 @@ def lines_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = lines.groupBy("country").agg(F.expr("count(invoice_no) AS line_count"))
     ranked = with_position(counts, [F.desc("line_count"), "country"], "size_rank", start=1)
     with_total = attach_summary(ranked, ranked.selectExpr("sum(line_count) AS total"))
-    return with_total.select("country", "line_count", ratio("line_count", "total").alias("share"), F.col("size_rank").cast("int"))
+    return with_total.select(
+        "country", "line_count", ratio("line_count", "total").alias("share"), F.col("size_rank").cast("int")
+    )
 
 
 def sales_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +80,9 @@ def sales_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def savings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What discounts cost each month, in total and per invoice, with one standard error either side."""
-    months = invoice_savings(read_table(spark, data_dir, "order_lines")).groupBy(year_month("invoice_ts").alias("year_month"))
+    months = invoice_savings(read_table(spark, data_dir, "order_lines")).groupBy(
+        year_month("invoice_ts").alias("year_month")
+    )
     mean, error = "double(sum(savings)) / count(*)", "stddev_samp(savings) / sqrt(count(*))"
     return months.agg(
         F.expr("count(*) AS invoice_count"),
@@ -133,7 +144,9 @@ def score_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of quantities, paid and first prices, invoice totals and order gaps."""
     order_lines = read_table(spark, data_dir, "order_lines")
-    lines = materialize(clean_lines(order_lines).select("invoice_no", "invoice_ts", "customer_id", "quantity", "unit_price"))
+    lines = materialize(
+        clean_lines(order_lines).select("invoice_no", "invoice_ts", "customer_id", "quantity", "unit_price")
+    )
     invoices = materialize(roll_up(lines, ["total"]))
     sources = [
         (lines, ["quantity", "unit_price"]),
@@ -178,12 +191,16 @@ def histograms_by_spend_score(spark: SparkSession, data_dir: str, as_of: datetim
 def invoice_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How an invoice's total, price change, month, day and hour correlate with each other."""
     calendar = {part: F.expr(f"{part}(invoice_ts)") for part in ("month", "day", "hour")}
-    return correlations(invoice_price_changes(spark, data_dir).withColumns(calendar), ["total", "price_change", *calendar])
+    return correlations(
+        invoice_price_changes(spark, data_dir).withColumns(calendar), ["total", "price_change", *calendar]
+    )
 
 
 def approx_line_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the clean lines' price, quantity and value."""
-    lines = clean_lines(read_table(spark, data_dir, "order_lines")).withColumn("line_total", F.expr("quantity * unit_price"))
+    lines = clean_lines(read_table(spark, data_dir, "order_lines")).withColumn(
+        "line_total", F.expr("quantity * unit_price")
+    )
     return approximate_percentiles(measure_values(lines, ["unit_price", "quantity", "line_total"]))
 
 

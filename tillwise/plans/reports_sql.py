@@ -26,7 +26,8 @@ SALES_BY_CALENDAR = _LEDGER + " UNION ALL ".join(
 )
 
 SAVINGS_BY_MONTH = f"""
-    SELECT {_YEAR_MONTH} AS year_month, count(*) AS invoice_count, sum(savings) AS savings_sum, avg(savings) AS savings_mean,
+    SELECT {_YEAR_MONTH} AS year_month, count(*) AS invoice_count, sum(savings) AS savings_sum,
+           avg(savings) AS savings_mean,
            savings_mean - stddev_samp(savings) / sqrt(invoice_count) AS savings_low,
            savings_mean + stddev_samp(savings) / sqrt(invoice_count) AS savings_high
     FROM ({INVOICE_LEDGER}) GROUP BY 1"""
@@ -38,19 +39,23 @@ SAVINGS_BY_BUCKET = _LEDGER + " UNION ALL ".join(
 )
 
 SHIPMENTS_BY_MONTH = f"""
-    SELECT month(invoice_ts)::INT AS month, count(*) AS shipments FROM ({INVOICE_LEDGER}) WHERE cancelled_amount = 0 GROUP BY 1"""
+    SELECT month(invoice_ts)::INT AS month, count(*) AS shipments
+    FROM ({INVOICE_LEDGER}) WHERE cancelled_amount = 0 GROUP BY 1"""
 
 _PRODUCTS = f"""
-    SELECT stock_code, sum(paid) FILTER (cancelled = 0) AS revenue, (sum(quantity) FILTER (cancelled = 0))::BIGINT AS units,
+    SELECT stock_code, sum(paid) FILTER (cancelled = 0) AS revenue,
+           (sum(quantity) FILTER (cancelled = 0))::BIGINT AS units,
            avg(unit_price) AS mean_price
     FROM ({LINES_WITH_DELIVERY}) GROUP BY stock_code"""
-PRODUCT_SALES = f"SELECT stock_code, coalesce(revenue, 0) AS revenue, coalesce(units, 0) AS units, mean_price FROM ({_PRODUCTS})"
+PRODUCT_SALES = f"""
+    SELECT stock_code, coalesce(revenue, 0) AS revenue, coalesce(units, 0) AS units, mean_price FROM ({_PRODUCTS})"""
 
 SALES_BY_SEGMENT = f"""
     SELECT coalesce(rfmdc, 0) AS rfmdc, {_YEAR_MONTH} AS year_month, count(*) AS invoice_count,
            count(DISTINCT customer_id) AS customers, sum(total) AS total_sum, sum(savings) AS savings_sum,
            sum(cancelled_amount) AS cancelled_sum
-    FROM ({INVOICE_LEDGER}) LEFT JOIN (SELECT customer_id, rfmdc FROM ({ORDER_SCORES})) USING (customer_id) GROUP BY 1, 2"""
+    FROM ({INVOICE_LEDGER}) LEFT JOIN (SELECT customer_id, rfmdc FROM ({ORDER_SCORES})) USING (customer_id) GROUP BY 1,
+    2"""
 
 _EARLIER = "SELECT * FROM ledger QUALIFY invoice_ts <= max(invoice_ts) OVER () - INTERVAL 150 DAY"
 SCORE_MIGRATION = f"{_LEDGER}, earlier AS ({scored(active(_EARLIER))}), later AS ({scored(active('FROM ledger'))}) "
@@ -60,10 +65,18 @@ SCORE_MIGRATION += " UNION ALL ".join(
     for score in "rfmdc"
 )
 
-_DESCRIBED = {"quantity": "clean", "unit_price": "clean", "initial_price": "prices", "total": "ledger", "order_gap": "ledger"}
+_DESCRIBED = {
+    "quantity": "clean",
+    "unit_price": "clean",
+    "initial_price": "prices",
+    "total": "ledger",
+    "order_gap": "ledger",
+}
 ORDER_STATISTICS = f"{_LEDGER}, clean AS ({CLEAN_LINES}), prices AS ({PRICE_LIST}) " + " UNION ALL ".join(
-    f"""SELECT '{measure}' AS measure, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
-               quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+    f"""SELECT '{measure}' AS measure, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std,
+               min(x) AS min_value,
+               quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3,
+               max(x) AS max_value
         FROM (SELECT {measure}::DOUBLE AS x FROM {table})"""
     for measure, table in _DESCRIBED.items()
 )
@@ -79,7 +92,8 @@ BOX_STATISTICS = f"""
         FROM observed GROUP BY subject, period
     )
     SELECT subject, period, count(*) AS value_count, q[1]::DOUBLE AS q1, q[2]::DOUBLE AS median, q[3]::DOUBLE AS q3,
-           min(x) FILTER (inside) AS whisker_low, max(x) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS outliers
+           min(x) FILTER (inside) AS whisker_low, max(x) FILTER (inside) AS whisker_high,
+           count(*) FILTER (NOT inside) AS outliers
     FROM (
         SELECT *, x BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS inside
         FROM observed JOIN boxes USING (subject, period))
@@ -96,7 +110,8 @@ def _histograms(values: str) -> str:
             SELECT *, least(bins, (bins * (x - lo) * 10000)::HUGEINT // ((hi - lo) * 10000)::HUGEINT + 1) AS bin
             FROM observed JOIN ranges USING (measure, bins)
         ), grid AS (
-            SELECT *, unnest(range(1, bins + 1))::INT AS bin FROM (SELECT DISTINCT measure, class, bins, lo, hi FROM placed)
+            SELECT *, unnest(range(1, bins + 1))::INT AS bin
+            FROM (SELECT DISTINCT measure, class, bins, lo, hi FROM placed)
         )
         SELECT measure, class, grid.bin, grid.lo + (grid.hi - grid.lo) * (grid.bin - 1) / grid.bins AS bin_low,
                grid.lo + (grid.hi - grid.lo) * grid.bin / grid.bins AS bin_high, count(x) AS value_count
@@ -112,8 +127,10 @@ _SALES_VALUES = f"""
 SALES_HISTOGRAMS = f"SELECT * EXCLUDE (class) FROM ({_histograms(_SALES_VALUES)})"
 
 _CUSTOMER_VALUES = f"""
-    SELECT unnest(['recency', 'frequency', 'spent_sum']), 10, m, unnest([recency, frequency, spent_sum]) FROM ({YEARLY_PROFILES})"""
-HISTOGRAMS_BY_SPEND_SCORE = f"SELECT measure, class AS m, bin, value_count AS customers FROM ({_histograms(_CUSTOMER_VALUES)})"
+    SELECT unnest(['recency', 'frequency', 'spent_sum']), 10, m, unnest([recency, frequency, spent_sum])
+    FROM ({YEARLY_PROFILES})"""
+HISTOGRAMS_BY_SPEND_SCORE = f"""
+    SELECT measure, class AS m, bin, value_count AS customers FROM ({_histograms(_CUSTOMER_VALUES)})"""
 
 INVOICE_CORRELATIONS = f"""
     WITH observed AS (

@@ -3,7 +3,8 @@
 from tillwise.plans.ledger_sql import INVOICE_LEDGER, REQUESTED, loading_steps, whole_days
 
 NUMBERED_CUSTOMERS = f"""
-    SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS list_pos FROM ({INVOICE_LEDGER}) GROUP BY customer_id"""
+    SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS list_pos
+    FROM ({INVOICE_LEDGER}) GROUP BY customer_id"""
 
 _ROUTED = """
     SELECT file_no, CASE
@@ -43,7 +44,8 @@ INBOX_OUTCOMES = f"""{loading_steps(_INGESTED)},
     LEFT JOIN (SELECT file_no, count(*) AS invoices, max(invoice_ts) AS clock FROM states GROUP BY 1) USING (file_no)"""
 
 REQUEST_PROFILES = f"""
-    SELECT file_no, customer_id, count(invoice_no) > 0 AS found, {whole_days("max(invoice_ts)", "max(anchor)")} AS recency,
+    SELECT file_no, customer_id, count(invoice_no) > 0 AS found,
+           {whole_days("max(invoice_ts)", "max(anchor)")} AS recency,
            nullif(count(invoice_no), 0) AS frequency, sum(total) AS spent_sum
     FROM ({REQUESTED}) LEFT JOIN (
         SELECT *, max(invoice_ts) OVER (PARTITION BY file_no) AS anchor

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.scratch import output_folder
 from tillwise.sources.ledger_store import LedgerStore, View
 from tillwise.sources.tables import read_table, saved_state
-from tillwise.streaming.ledger import ingest_deliveries, keep_order_gaps, keep_score_listings, order_gap_history, score_listings
+from tillwise.streaming.ledger import (
+    ingest_deliveries,
+    keep_order_gaps,
+    keep_score_listings,
+    order_gap_history,
+    score_listings,
+)
 from tillwise.streaming.order_files import OrderIntake
 from tillwise.streaming.replay import replay
 
@@ -54,5 +60,7 @@ def stream_order_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     output = output_folder(spark, output_dir)
     intake = OrderIntake(spark, f"{output}/intake")
     landing = f"{output}/landing"
-    replay(read_table(spark, data_dir, "order_csv_rows"), "file_name", landing, lambda: intake.watch_deliveries(landing))
+    replay(
+        read_table(spark, data_dir, "order_csv_rows"), "file_name", landing, lambda: intake.watch_deliveries(landing)
+    )
     return intake.report()

@@ -12,14 +12,16 @@ STREAMED_PRICES = f"""{loading_steps(from_saved=False)}
     FROM price_lists GROUP BY stock_code, first_file_no, initial_price"""
 
 _AFTER_EACH_FILE = """
-    SELECT files.file_no AS as_of, loaded.* FROM files JOIN loaded ON loaded.file_no IS NULL OR loaded.file_no <= files.file_no"""
+    SELECT files.file_no AS as_of, loaded.*
+    FROM files JOIN loaded ON loaded.file_no IS NULL OR loaded.file_no <= files.file_no"""
 _PREVIOUS_ON_ARRIVAL = "lag(invoice_ts) OVER (PARTITION BY as_of, customer_id ORDER BY invoice_ts, invoice_no)"
 
 LATE_INVOICES = f"""{loading_steps(from_saved=False)}
     SELECT invoice_no, file_no, customer_id, invoice_ts, is_late, gap_on_arrival, {ORDER_GAP} AS order_gap
     FROM (
-        SELECT *, coalesce(invoice_ts < max(invoice_ts) FILTER (file_no < as_of) OVER (PARTITION BY as_of), false) AS is_late,
-               coalesce({whole_days(_PREVIOUS_ON_ARRIVAL, "invoice_ts")}, 0) AS gap_on_arrival
+        SELECT *,
+            coalesce(invoice_ts < max(invoice_ts) FILTER (file_no < as_of) OVER (PARTITION BY as_of), false) AS is_late,
+            coalesce({whole_days(_PREVIOUS_ON_ARRIVAL, "invoice_ts")}, 0) AS gap_on_arrival
         FROM ({_AFTER_EACH_FILE}))
     WHERE as_of = file_no"""
 
@@ -27,14 +29,16 @@ INGEST_AUDIT = f"""{loading_steps()}
     SELECT file_no, lines_read,
            (SELECT count(*) FROM offered WHERE file_no = files.file_no) AS lines_clean,
            (SELECT count(*) FROM offered WHERE file_no = files.file_no AND NOT is_accepted) AS lines_rejected,
-           (SELECT count(DISTINCT invoice_no) FROM offered WHERE file_no = files.file_no AND NOT is_accepted) AS invoices_rejected,
+           (SELECT count(DISTINCT invoice_no) FROM offered
+            WHERE file_no = files.file_no AND NOT is_accepted) AS invoices_rejected,
            (SELECT count(*) FROM loaded WHERE file_no = files.file_no) AS invoices_added,
            (SELECT count(*) FROM products WHERE first_file_no = files.file_no) AS products_added,
            (SELECT max(invoice_ts) FROM loaded WHERE file_no IS NULL OR file_no <= files.file_no) AS clock
     FROM files"""
 
 SCORES_AFTER_EACH_FILE = f"""{loading_steps()}
-    SELECT population AS file_no, {LISTING_COLUMNS} FROM ({scored(active(_AFTER_EACH_FILE, "as_of"), population="as_of")})"""
+    SELECT population AS file_no, {LISTING_COLUMNS}
+    FROM ({scored(active(_AFTER_EACH_FILE, "as_of"), population="as_of")})"""
 
 ORDER_FILE_REPORT = f"""
     SELECT file_name, header_ok, count(*) FILTER (status = 'good') AS good_records,

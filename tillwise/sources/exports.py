@@ -35,7 +35,9 @@ def write_joined_csv(rows: DataFrame, header: Sequence[str], path: str) -> None:
     """
     fields = ", ".join(f"coalesce(string({name}), '')" for name in rows.columns)
     # As the only column, under another separator, each line is written as it is.
-    rows.select(F.expr(f"concat_ws(',', {fields})").alias(",".join(header))).write.options(**CSV_OPTIONS).csv(path, sep="\t")
+    rows.select(
+        F.expr(f"concat_ws(',', {fields})").alias(",".join(header))
+    ).write.options(**CSV_OPTIONS).csv(path, sep="\t")
 
 
 def read_csv(spark: SparkSession, path: str, fields: Fields) -> DataFrame:

@@ -120,12 +120,18 @@ class LedgerStore:
         pending = sorted(sizes.keys() - loaded)
         for first in range(0, len(pending), FILES_PER_LOAD):
             file_nos = pending[first : first + FILES_PER_LOAD]
-            self._load_files(order_lines.where(F.col("file_no").isin(file_nos)), {number: sizes[number] for number in file_nos})
+            self._load_files(
+                order_lines.where(F.col("file_no").isin(file_nos)), {number: sizes[number] for number in file_nos}
+            )
 
     def load_records(self, records: DataFrame) -> int:
         """Load good CSV records as one batch, in the order of file name and line; returns its ``file_no``."""
         (file_no,) = self.audit().selectExpr("coalesce(max(file_no), 0) + 1").collect()[0]
-        self.load(records.withColumns({"file_no": F.lit(file_no).cast("bigint"), "line_seq": F.struct("file_name", "line_no")}))
+        self.load(
+            records.withColumns(
+                {"file_no": F.lit(file_no).cast("bigint"), "line_seq": F.struct("file_name", "line_no")}
+            )
+        )
         return file_no
 
     def audit_of(self, file_nos: Iterable[int]) -> list[FileAudit]:
@@ -163,7 +169,9 @@ def _file_counts(lines: DataFrame, rejected: DataFrame, invoices: DataFrame, pri
             lines.selectExpr("file_no", "'lines_clean' AS counter", "1 AS amount", "NULL AS invoice_ts"),
             rejected.selectExpr("file_no", "'invoices_rejected' AS counter", "1 AS amount", "NULL AS invoice_ts"),
             rejected.selectExpr("file_no", "'lines_rejected' AS counter", "line_count AS amount", "NULL AS invoice_ts"),
-            prices.selectExpr("first_file_no AS file_no", "'products_added' AS counter", "1 AS amount", "NULL AS invoice_ts"),
+            prices.selectExpr(
+                "first_file_no AS file_no", "'products_added' AS counter", "1 AS amount", "NULL AS invoice_ts"
+            ),
         )
         .groupBy("file_no", "counter")
         .agg(F.sum("amount"), F.max("invoice_ts"))

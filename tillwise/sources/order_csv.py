@@ -73,17 +73,23 @@ def parse_records(text_lines: DataFrame, headers: DataFrame) -> DataFrame:
     records = lookup(text_lines, headers, ["file_name"]).where("line_no > header_line AND raw_text != ''")
     terminated = "concat(raw_text, ',')"
     well_shaped = rf"{terminated} RLIKE r'\A(?:(?:{_FIELD}),){{{len(RECORD)}}}\z'"
-    split = records.withColumn("fields", F.expr(f"if({well_shaped}, regexp_extract_all({terminated}, r'({_FIELD}),'), NULL)"))
+    split = records.withColumn(
+        "fields", F.expr(f"if({well_shaped}, regexp_extract_all({terminated}, r'({_FIELD}),'), NULL)")
+    )
 
     def unquoted(field: str) -> str:
         inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-        return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+        return f"""CASE WHEN {field} IN ('', '""') THEN NULL
+                        WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
 
-    texts = split.withColumns({f"{name}_text": F.expr(unquoted(f"fields[{place}]")) for place, name in enumerate(RECORD)})
+    texts = split.withColumns(
+        {f"{name}_text": F.expr(unquoted(f"fields[{place}]")) for place, name in enumerate(RECORD)}
+    )
     sources = {name: f"{name}_text" for name in RECORD} | {"customer_id": "substring_index(customer_id_text, '.', 1)"}
     typed = texts.withColumns({name: F.expr(f"try_cast({sources[name]} AS {kind})") for name, kind in RECORD.items()})
     valid = " AND ".join(
-        rf"({name}_text IS NULL OR {name} IS NOT NULL AND {name}_text RLIKE r'\A{form}\z')" for name, form in FORMS.items()
+        rf"({name}_text IS NULL OR {name} IS NOT NULL AND {name}_text RLIKE r'\A{form}\z')"
+        for name, form in FORMS.items()
     )
     status = f"""CASE WHEN NOT header_ok THEN 'bad_header' WHEN fields IS NULL THEN 'bad_shape'
                       WHEN {valid} THEN 'good' ELSE 'bad_value' END"""

@@ -40,13 +40,17 @@ class DropFolders:
     def receive(self) -> None:
         """Copy the new files to the spool, oldest first."""
         identity = {"arrived_ts": "timestamp_ntz", "folder": "string", "file_name": "string"}
-        present = small_table(self.spark, find(self.spark, f"{self.root}/{{{ORDER_FOLDER},{COMMAND_FOLDER}}}/[^._]*"), identity)
+        present = small_table(
+            self.spark, find(self.spark, f"{self.root}/{{{ORDER_FOLDER},{COMMAND_FOLDER}}}/[^._]*"), identity
+        )
         known = self.inbox().files
         new = present.join(known, list(identity), "left_anti")
         if new.isEmpty():
             return
         with self.spool.new_entry() as entry:
-            files = route(write_parquet(with_position(new, list(identity), "file_no", known.count() + 1), f"{entry}/files"))
+            files = route(
+                write_parquet(with_position(new, list(identity), "file_no", known.count() + 1), f"{entry}/files")
+            )
             self._copy_orders(files.where("action = 'ingest'"), entry)
             self._copy_requests(files.where("action = 'predict'"), entry)
 
@@ -63,10 +67,14 @@ class DropFolders:
 
     def _copy_requests(self, files: DataFrame, entry: str) -> None:
         if paths := self._paths(files):
-            write_parquet(conform(lookup(read_requests(self.spark, paths), files, ["file_name"]), REQUESTS), f"{entry}/requests")
+            write_parquet(
+                conform(lookup(read_requests(self.spark, paths), files, ["file_name"]), REQUESTS), f"{entry}/requests"
+            )
 
 
-def serve(spark: SparkSession, root: str, home: str, poll_seconds: float | None = None, tune: bool = False) -> InboxService:
+def serve(
+    spark: SparkSession, root: str, home: str, poll_seconds: float | None = None, tune: bool = False
+) -> InboxService:
     """Run the service on the folders under ``root`` until a stop command, or without polling until it has caught up."""
     folders, service = DropFolders(spark, root, f"{home}/spool"), InboxService(spark, home, tune)
     while True:

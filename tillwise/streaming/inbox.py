@@ -69,7 +69,10 @@ def _steps(files: Iterable[Row]) -> Iterator[list[Row]]:
     """The files in order, with neighbouring order files, or neighbouring requests, taken together."""
     step = []
     for file in files:
-        shared = step and step[0].action in ("ingest", "predict", "ignored") and file.action in (step[0].action, "ignored")
+        shared = step and step[0].action in ("ingest", "predict", "ignored") and file.action in (
+            step[0].action,
+            "ignored",
+        )
         if step and not (shared and len(step) < FILES_PER_LOAD):
             yield step
             step = []
@@ -109,7 +112,9 @@ class InboxService:
 
     def run(self, inbox: Inbox) -> bool:
         """Handle the files that are not in the log yet; True if a stop command ended that."""
-        pending = route(inbox.files).join(self.log(), "file_no", "left_anti").select("file_no", "action").orderBy("file_no")
+        pending = route(inbox.files).join(
+            self.log(), "file_no", "left_anti"
+        ).select("file_no", "action").orderBy("file_no")
         ledger = self.store.size_and_clock()
         for step in _steps(pending.toLocalIterator()):
             action = step[0].action
@@ -118,7 +123,9 @@ class InboxService:
                 results = self._act(action, file_nos, inbox, entry)
                 outcomes = []
                 for file in step:
-                    outcomes.append(Outcome(file.file_no, file.action, 0, *ledger)._replace(**results.get(file.file_no, {})))
+                    outcomes.append(
+                        Outcome(file.file_no, file.action, 0, *ledger)._replace(**results.get(file.file_no, {}))
+                    )
                     ledger = outcomes[-1].ledger_invoices, outcomes[-1].clock
                 write_parquet(small_table(self.spark, outcomes, OUTCOMES).coalesce(1), f"{entry}/log")
             if action == "stop":
@@ -144,7 +151,11 @@ class InboxService:
     def _ingest(self, order_lines: DataFrame, file_nos: Sequence[int]) -> dict[int, dict]:
         self.store.load(order_lines, announced=file_nos)
         return {
-            file.file_no: {"result_rows": file.invoices_added, "ledger_invoices": file.ledger_invoices, "clock": file.clock}
+            file.file_no: {
+                "result_rows": file.invoices_added,
+                "ledger_invoices": file.ledger_invoices,
+                "clock": file.clock,
+            }
             for file in self.store.audit_of(file_nos)
         }
 

@@ -25,7 +25,9 @@ GAP_LOG = {"invoice_no": "string", "ledger_invoices": "bigint", "order_gap": "in
 
 def ingest_deliveries(store: LedgerStore, landing: str, interval: str | None = None) -> StreamingQuery:
     """Load the order deliveries that arrive under ``landing`` into the store."""
-    return follow(deliveries(store.spark, landing, ORDER_LINES), store.load, f"{store.journal.root}/checkpoint", interval)
+    return follow(
+        deliveries(store.spark, landing, ORDER_LINES), store.load, f"{store.journal.root}/checkpoint", interval
+    )
 
 
 def _numbered_invoices(load: Load, earlier: DataFrame) -> DataFrame:
@@ -40,7 +42,9 @@ def keep_score_listings(load: Load) -> None:
     window_starts = F.array(*[days_before(timestamp(file.clock), ACTIVE_DAYS) for file in load.files])
     still_active = F.size(F.filter(window_starts, lambda start: start.isNull() | (start < F.col("invoice_ts"))))
     invoices = _numbered_invoices(load, trailing_window(load.earlier_invoices, anchor=load.earlier_clock))
-    spans = summarize_spans(invoices.withColumns({"start": F.expr("greatest(step, 0)"), "stop": still_active}), SCORING_MEASURES)
+    spans = summarize_spans(
+        invoices.withColumns({"start": F.expr("greatest(step, 0)"), "stop": still_active}), SCORING_MEASURES
+    )
     scores = score_spans(spans, "file_no", "bigint", [file.file_no for file in load.files])
     write_parquet(scores.selectExpr(*LISTINGS, "file_no AS listing"), f"{load.folder}/listings", ["listing"])
 
@@ -66,7 +70,9 @@ def keep_order_gaps(load: Load) -> None:
     )
     before = F.lag("order_gap").over(Window.partitionBy("invoice_no").orderBy("as_of"))
     changes = with_order_gaps(states, ["as_of"]).withColumn("before", before).where("NOT order_gap <=> before")
-    clock_before = after_file([timestamp(clock) for clock in (load.earlier_clock, *(file.clock for file in load.files))])
+    clock_before = after_file(
+        [timestamp(clock) for clock in (load.earlier_clock, *(file.clock for file in load.files))]
+    )
     facts = {
         "ledger_invoices": after_file([F.lit(file.ledger_invoices) for file in load.files]),
         "is_late": F.expr("as_of = step") & F.coalesce(F.col("invoice_ts") < clock_before, F.lit(False)),

@@ -43,7 +43,9 @@ class OrderIntake:
     def watch_text_files(self, folder: str, interval: str | None = None) -> StreamingQuery:
         """Consume the .csv and .txt files that are dropped into ``folder``."""
         text = read_text(folder_reader(self.spark).option("pathGlobFilter", "*.{csv,txt}"), folder)
-        return follow(text, lambda batch: self.consume(number_lines(batch)), f"{self.journal.root}/text_checkpoint", interval)
+        return follow(
+            text, lambda batch: self.consume(number_lines(batch)), f"{self.journal.root}/text_checkpoint", interval
+        )
 
     def watch_deliveries(self, landing: str, interval: str | None = None) -> StreamingQuery:
         """Consume files that are delivered as numbered text lines."""
@@ -55,7 +57,9 @@ class OrderIntake:
         headers = materialize(file_headers(text_lines).join(self.report(), "file_name", "left_anti"))
         good, bad = split_records(text_lines, headers)
         good_counts = good.groupBy("file_name").agg(
-            F.expr("count(*) AS good_records"), F.expr("min(invoice_ts) AS first_ts"), F.expr("max(invoice_ts) AS last_ts")
+            F.expr("count(*) AS good_records"), F.expr("min(invoice_ts) AS first_ts"), F.expr(
+                "max(invoice_ts) AS last_ts"
+            )
         )
         bad_counts = bad.groupBy("file_name").agg(F.expr("count(*) AS bad_records"))
         files = headers.join(good_counts, "file_name", "left").join(bad_counts, "file_name", "left").fillna(0)

@@ -38,7 +38,9 @@ class RequestDesk:
         """The requested customers who could not be scored."""
         return self.journal.read("missing", MISSING)
 
-    def watch(self, landing: str, invoices: DataFrame, models_folder: str, interval: str | None = None) -> StreamingQuery:
+    def watch(
+        self, landing: str, invoices: DataFrame, models_folder: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Answer the requests that arrive under ``landing``. Raises ``NotTrainedError`` before taking any."""
         models = load_models(self.spark, models_folder)
 

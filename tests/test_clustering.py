@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.compare import run_sql
 from tillwise.ml import components, silhouette, tiles
 from tillwise.ml.dbscan import density_clusters
+from tillwise.ml.kmeans import fit_centres
 from tillwise.plans import clusters
 from tillwise.plans.clusters_sql import STANDARDIZED_VECTORS
 from tillwise.schemas import SCORES
@@ -162,6 +163,13 @@ def test_the_kmeans_sweep_reports_its_own_centres_truly(spark, panel):
             assert inertia <= 1.2 * best_inertia(panel.vectors, count)
 
 
+def test_kmeans_uses_as_many_centres_as_there_are_distinct_vectors(spark):
+    points = spark.range(90).selectExpr("array(double(id % 3), 1D) AS vector")
+    two, many = fit_centres(points, [2, 5])
+    assert len(two) == 2
+    np.testing.assert_allclose(sorted(many.tolist()), [[0, 1], [1, 1], [2, 1]])
+
+
 def test_principal_components_are_uncorrelated_and_carry_their_share(spark, panel):
     variances = np.linalg.eigvalsh(np.cov(panel.vectors.T, ddof=0))[::-1]
     shares = clusters.pca_variance(spark, panel.data_dir).orderBy("component").toPandas()

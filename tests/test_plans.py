@@ -38,7 +38,9 @@ def test_invoice_totals_sort_nothing(spark, small_dir, plan_of):
 
 def test_distinct_counts_shuffle_only_sketches(spark, small_dir, plan_of):
     plan = plan_of(reports.approx_distinct_counts(spark, small_dir))
-    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"year_month"} and "description" not in plan
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(shuffled) == 2 and not re.search("customer_id|invoice_no|stock_code", "".join(shuffled))
+    assert "description" not in plan
 
 
 def test_the_gap_window_sees_days_rather_than_invoices(spark, small_dir, plan_of):

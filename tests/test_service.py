@@ -6,13 +6,15 @@ from itertools import count
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from tests.samples import invoice, write_tables
+from tillwise.ml.score_models import NotTrainedError, train_on_ledger
 from tillwise.plans import service
 from tillwise.plans.customers import score_customers
 from tillwise.plans.service_sql import REQUEST_PROFILES
 from tillwise.schemas import INVOICES, SCORES, empty_table
 from tillwise.sources.journal import Journal
-from tillwise.sources.model_store import NotTrainedError
 from tillwise.sources.order_csv import HEADER
+from tillwise.sources.tables import read_table
 from tillwise.streaming.drop_folders import DropFolders, serve
 from tillwise.streaming.predictions import RequestDesk
 
@@ -63,6 +65,18 @@ def test_requests_are_refused_without_models(spark, tmp_path):
         RequestDesk(spark, f"{tmp_path}/desk").watch(str(tmp_path), empty_table(spark, INVOICES), f"{tmp_path}/models")
 
 
+def test_a_ledger_of_one_day_trains_nothing_and_says_so(spark, tmp_path):
+    request = {"file_no": 1, "list_pos": 0, "customer_id": 7}
+    data_dir = write_tables(tmp_path, saved_invoices=[invoice("1", "2011-01-01 09:00", 7, 5)], score_requests=[request])
+    with pytest.raises(NotTrainedError, match="no snapshot"):
+        service.predict_requested_customers(spark, data_dir)
+
+
+def test_a_trial_run_trains_on_a_sample(spark, small_dir):
+    trial = train_on_ledger(read_table(spark, small_dir, "saved_invoices"), sample_size=100)
+    assert trial.predictions().dropna().count() == 100
+
+
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("service"))

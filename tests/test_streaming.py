@@ -6,9 +6,12 @@ from math import ceil
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.compare import assert_same_rows, run_sql
 from tests.samples import awkward_tables, line, numbered
 from tillwise.operators.cleaning import FEE_CODES
 from tillwise.plans.ledger import ingest_order_csv
+from tillwise.plans.streams import stream_order_files
+from tillwise.plans.streams_sql import ORDER_FILE_REPORT
 from tillwise.schemas import BUCKET_SPEND, BUSINESS_COLUMNS, ORDER_LINES
 from tillwise.sources import ledger_store
 from tillwise.sources.ledger_store import LedgerStore
@@ -84,6 +87,22 @@ def test_a_failed_batch_is_retried_and_a_late_invoice_corrects_the_gap_after_it(
     assert sorted((row.file_no, row.invoices_rejected) for row in store.audit().collect()) == [(1, 0), (2, 1)]
 
 
+def test_a_second_part_of_a_loaded_file_is_an_error_rather_than_a_loss(spark, frame, tmp_path):
+    lines = numbered(line(str(number), "A", 1, "2011-01-01", "2", 7) for number in range(3))
+    store = LedgerStore(spark, tmp_path)
+    store.load(frame(lines[:2], ORDER_LINES))
+    with pytest.raises(ValueError, match="parts together"):
+        store.load(frame(lines[2:], ORDER_LINES))
+
+
+def test_a_backfill_that_failed_after_delivering_counts_nothing_twice(spark, awkward_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(OrderIntake, "watch_deliveries", None)
+        stream_order_files(spark, awkward_dir, str(tmp_path))
+    report = stream_order_files(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(report.toArrow(), run_sql(ORDER_FILE_REPORT, awkward_dir))
+
+
 def test_loading_the_same_csv_files_again_adds_nothing(spark, awkward_dir, tmp_path):
     first = ingest_order_csv(spark, awkward_dir, str(tmp_path)).collect()
     second = ingest_order_csv(spark, awkward_dir, str(tmp_path)).collect()

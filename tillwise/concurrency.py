@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from operator import call
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +21,19 @@ def side_by_side[Item, Result](
         return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *steps: Callable) -> list:
+    """The results of independent steps, which run side by side."""
+    return side_by_side(spark, call, steps)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle that adaptive execution would merge into too few."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def file_bytes(rows: DataFrame) -> int | None:
-    """The size of a selection from files as the planner knows it, without a job; None if no files are read."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() if rows.inputFiles() else None
-
-
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small table out by ``keys``, since a file with one row group is read by a single task."""
-    size, cores = file_bytes(rows) or 0, rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = min(cores, size // SPREAD_BYTES.start)
     return rows.repartition(partitions, *keys) if partitions > 1 and size < cores * SPREAD_BYTES.stop else rows

@@ -48,4 +48,4 @@ def weekday_name(weekday: str) -> Column:
 
 def year_month_name(number: str) -> Column:
     """A month number such as 201103 as the text '2011 - Mar'."""
-    return F.expr(f"concat({number} div 100, ' - ', monthname(make_date(2000, {number} % 100, 1)))")
+    return F.expr(f"format_string('%04d - %s', {number} div 100, monthname(make_date(2000, {number} % 100, 1)))")

@@ -44,9 +44,8 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     choices = edges.selectExpr("graph", "explode(array(a, b)) AS node", lowest).groupBy("graph", "node")
     merged = materialize(choices.agg(F.expr(f"min_by(lowest, xxhash64(lowest, {seed})) AS leader")))
     for end in ("a", "b"):
-        edges = lookup(
-            edges, merged.withColumnRenamed("node", end), ["graph", end]
-        ).drop(end).withColumnRenamed("leader", end)
+        led = lookup(edges, merged.withColumnRenamed("node", end), ["graph", end])
+        edges = led.drop(end).withColumnRenamed("leader", end)
     coarse = connected_components(edges, seed + 1).withColumnRenamed("node", "leader")
     found = lookup(merged, coarse, ["graph", "leader"], "left")
     return materialize(found.selectExpr("graph", "node", "coalesce(component, leader) AS component"))

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from tillwise.ml.ensembles import NODE, Ensemble, Fit, Tree
 from tillwise.ml.splits import TrainingSet
 from tillwise.scratch import new_folder
 
+# Every task sends statistics for all open nodes, which outweighs the work on fewer rows than this.
+ROWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -58,7 +63,7 @@ class ForestLearner:
         classes = self.training.classes(fit.label)
         if len(classes) < 2:
             return []
-        rows = self.training.training_rows()
+        rows = self.training.training_rows().coalesce(ceil(self.training.size() / ROWS_PER_TASK))
         if fit.held_out is not None:
             rows = rows.where(f"fold_{fit.label} != {fit.held_out}")
         index = F.expr(f"double(array_position(array({', '.join(map(str, classes))}), {fit.label}) - 1)")
@@ -72,16 +77,14 @@ class ForestLearner:
         # A saved model is MLlib's only table of the inner nodes and their class counts.
         path = new_folder(rows.sparkSession, "forest")
         forest.fit(rows.select(label, array_to_vector("vector").alias("features"))).save(path)
-        saved = rows.sparkSession.read.parquet(f"{path}/data").select(
-            "treeID", "nodeData.*", "nodeData.split.*"
-        ).toArrow()
-        saved = saved.sort_by([("treeID", "ascending"), ("id", "ascending")]).combine_chunks()
+        table = rows.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*", "nodeData.split.*")
+        saved = table.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")]).combine_chunks()
         return [
             (_as_tree(nodes), nodes["rawCount"].to_numpy()) for _, nodes in key_runs(saved.to_batches(), ["treeID"])
         ]
 
 
-def _as_tree(saved) -> Tree:
+def _as_tree(saved: pa.RecordBatch) -> Tree:
     counts = to_matrix(saved["impurityStats"])
     weights = counts.sum(axis=1)
     inner = saved["leftChild"].to_numpy() >= 0

@@ -21,10 +21,11 @@ from tillwise.ml.splits import TrainingSet, prepare_training
 from tillwise.ml.tuning import Grid, Trial, search, winner
 from tillwise.operators.invoices import complete_ledger, request_windows, requested_customers
 from tillwise.operators.joins import lookup
+from tillwise.operators.ordering import sample_rows
 from tillwise.operators.profiles import FULL_MEASURES, summarize_customers
 from tillwise.operators.scoring import with_standing
 from tillwise.operators.snapshots import labelled_snapshots
-from tillwise.schemas import INVOICES, MONEY, SCORES, conform
+from tillwise.schemas import INVOICES, MONEY, PANEL_KEY, SCORES, conform
 from tillwise.scratch import materialize
 
 ANSWERS = {
@@ -39,6 +40,10 @@ ANSWERS = {
 }
 
 
+class NotTrainedError(RuntimeError):
+    """Predictions were asked for, but no model has learned anything yet."""
+
+
 @dataclass(frozen=True)
 class ScoreModels:
     """One classifier per label, the scaling of their inputs, and the latest invoice time they were trained on."""
@@ -83,9 +88,15 @@ def train(training: TrainingSet, settings: Hashable, stages: Sequence[Grid] = ()
     return Trained(training, ScoreModels(ensembles, training.scaling, training.latest_invoice), chosen, trials)
 
 
-def train_on_ledger(invoices: DataFrame, tune: bool = False) -> Trained:
-    """Train boosted classifiers for the five scores on the stored ledger's last week of snapshots."""
-    training = prepare_training(labelled_snapshots(invoices), folds=3 if tune else 0)
+def train_on_ledger(invoices: DataFrame, tune: bool = False, sample_size: int | None = None) -> Trained:
+    """Train boosted classifiers for the five scores on the stored ledger's last week of snapshots.
+
+    All snapshot rows are used, unless ``sample_size`` asks for a quick trial run on that many.
+    """
+    panel = labelled_snapshots(invoices)
+    if sample_size is not None:
+        panel = materialize(sample_rows(panel, sample_size, PANEL_KEY))
+    training = prepare_training(panel, folds=3 if tune else 0)
     return train(training, GradientBoosting(), BOOSTING_STAGES if tune else ())
 
 
@@ -98,6 +109,8 @@ def answer_requests(requests: DataFrame, invoices: DataFrame, models: ScoreModel
     customers = requested_customers(requests)
     own = materialize(lookup(invoices.select(*INVOICES), customers.select("customer_id"), ["customer_id"], "left_semi"))
     summaries = summarize_customers(request_windows(complete_ledger(own), customers), FULL_MEASURES, ["file_no"])
+    if models.trained_at is None and not summaries.isEmpty():
+        raise NotTrainedError("The score models are not trained: the ledger gave no snapshot to learn from.")
     trained_at = timestamp(models.trained_at)
     profiles = with_standing(summaries, ["file_no"]).drop("c").withColumn("weekday", F.weekday(trained_at))
     answers = customers.join(models.predict(profiles, prefix=""), ["file_no", "customer_id"], "left")

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.concurrency import over_all_cores
+from tillwise.concurrency import over_all_cores, together
 from tillwise.ml.inputs import MODEL_INPUTS, Scaling, finite_values
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import with_group_position
+from tillwise.operators.ranking import measure_values
 from tillwise.schemas import LABELS, PANEL_KEY, SCORES
 from tillwise.scratch import checkpoint, materialize
 
@@ -26,9 +27,7 @@ def draw_test_customers(panel: DataFrame, percent: int = TEST_PERCENT, seed: int
     """
     oldest = F.min(F.struct(F.col("snapshot_date").alias("oldest_date"), *SCORES)).alias("oldest")
     customers = panel.groupBy("customer_id").agg(oldest, F.expr("count(*) AS panel_rows"))
-    tickets = customers.select("*", "oldest.*").unpivot(
-        ["customer_id", "oldest", "panel_rows"], list(SCORES), "score", "class"
-    )
+    tickets = customers.select("*", "oldest.*").unpivot(customers.columns, list(SCORES), "score", "class")
     lot = F.xxhash64(F.lit(seed), "score", "customer_id")
     drawn = f"position < group_size * {percent} div {100 * len(SCORES)}"
     flags = [f"bool_or(score = '{score}' AND {drawn}) AS drawn_{score}" for score in SCORES]
@@ -87,18 +86,32 @@ def with_test_flag(panel: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(panel, held_out, ["customer_id"], "left").withColumn("is_test", F.expr("is_test IS NOT NULL"))
 
 
+def _class_sizes(rows: DataFrame, labels: Sequence[str]) -> dict[str, dict[int, int]]:
+    sizes = {label: {} for label in labels}
+    for label, value, size in measure_values(rows, labels).groupBy("measure", "value").count().collect():
+        sizes[label][value] = size
+    return sizes
+
+
 def prepare_training(panel: DataFrame, labels: Sequence[str] = SCORES, folds: int = 0) -> TrainingSet:
     """Hold customers out, standardise the inputs by the other rows and cut those into ``folds``, if any."""
+    spark = panel.sparkSession
     dated = over_all_cores(panel, *PANEL_KEY).withColumn("weekday", F.weekday("snapshot_date"))
-    inputs = checkpoint(dated.select(*PANEL_KEY, *LABELS, "last_invoice_ts", finite_values(MODEL_INPUTS)))
-    rows = with_test_flag(inputs, materialize(draw_test_customers(inputs)))
-    training = rows.where("NOT is_test")
-    scaling = Scaling.fit(training, MODEL_INPUTS)
-
-    classes = rows.unpivot(["is_test", "last_invoice_ts"], list(labels), "label", "class").groupBy("label", "class")
-    counted = classes.agg(F.expr("count_if(NOT is_test) AS size"), F.expr("max(last_invoice_ts) AS latest")).collect()
-    sizes = {label: {row["class"]: row.size for row in counted if row.label == label and row.size} for label in labels}
-    if folds:
-        rows = lookup(rows, materialize(assign_folds(training, labels, folds)), PANEL_KEY, "left")
-    rows = checkpoint(rows.select("*", scaling.vector()).drop("raw", "last_invoice_ts"))
-    return TrainingSet(rows, scaling, sizes, folds, max((row.latest for row in counted), default=None))
+    inputs, customers, latest_invoice = together(
+        spark,
+        lambda: checkpoint(dated.select(*PANEL_KEY, *LABELS, finite_values(MODEL_INPUTS))),
+        lambda: materialize(draw_test_customers(panel)),
+        lambda: panel.agg(F.max("last_invoice_ts")).first()[0],
+    )
+    rows = with_test_flag(inputs, customers)
+    training_labels = with_test_flag(panel.select(*PANEL_KEY, *labels), customers).where("NOT is_test")
+    scaling, class_sizes, assigned = together(
+        spark,
+        lambda: Scaling.fit(rows.where("NOT is_test"), MODEL_INPUTS),
+        lambda: _class_sizes(training_labels, labels),
+        lambda: materialize(assign_folds(training_labels, labels, folds)) if folds else None,
+    )
+    if assigned is not None:
+        rows = lookup(rows, assigned, PANEL_KEY, "left")
+    standardised = checkpoint(rows.select("*", scaling.vector()).drop("raw"))
+    return TrainingSet(standardised, scaling, class_sizes, folds, latest_invoice)

@@ -27,10 +27,8 @@ _EARLIEST_LINE = [
 
 def lines_with_price_change(order_lines: DataFrame, rules: CleaningRules = GOODS_AND_DELIVERY) -> DataFrame:
     """Clean lines with their product's ``initial_price`` and the relative ``price_change`` since."""
-    priced = price_lines(order_lines, first_prices(order_lines, rules), rules)
-    return priced.drop("description", "country").withColumn(
-        "price_change", relative_change("unit_price", "initial_price")
-    )
+    priced = price_lines(order_lines, first_prices(order_lines, rules), rules).drop("description", "country")
+    return priced.withColumn("price_change", relative_change("unit_price", "initial_price"))
 
 
 def with_price_deciles(lines: DataFrame) -> DataFrame:
@@ -72,14 +70,12 @@ def order_counts(orders: DataFrame, today: datetime, recent_days: int = RECENT_D
     """Each customer's invoices overall and since ``recent_days`` before ``today``, and their idle days."""
     recent = F.col("invoice_ts") > days_before(timestamp(today), recent_days)
     counts = orders.groupBy("customer_id").agg(
-        F.expr("count(*) AS invoice_count"), F.count_if(recent).alias("recent_count"), F.expr(
-            "max(invoice_ts) AS latest"
-        )
-    )
-    idle = counts.withColumn("today", timestamp(today)).withColumn(
-        "days_since_last", days_rounded_down("latest", "today")
+        F.expr("count(*) AS invoice_count"),
+        F.count_if(recent).alias("recent_count"),
+        F.expr("max(invoice_ts) AS latest"),
+        timestamp(today).alias("today"),
     )
-    return idle.drop("latest", "today")
+    return counts.withColumn("days_since_last", days_rounded_down("latest", "today")).drop("latest", "today")
 
 
 def lifetimes(orders: DataFrame, today: datetime) -> DataFrame:
@@ -99,9 +95,8 @@ def lifetimes(orders: DataFrame, today: datetime) -> DataFrame:
         "days_since_last": days_rounded_down("last_purchase", "today"),
         "days_since_first": days_rounded_down("first_purchase", "today"),
     }
-    return customers.withColumns(tenure).selectExpr(
-        "* EXCEPT (today)", "days_since_first / invoice_count AS purchase_interval"
-    )
+    interval = F.expr("days_since_first / invoice_count")
+    return customers.withColumns(tenure).drop("today").withColumn("purchase_interval", interval)
 
 
 def with_lifetime_scores(customers: DataFrame) -> DataFrame:

@@ -44,9 +44,9 @@ def with_standing(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     own = summaries if "cancel_ratio" in summaries.columns else with_own_cancellations(summaries)
     population = own.groupBy(*by).agg(
-        F.expr("max(last_invoice_ts) AS valid_at"), F.expr("max(cancel_ratio) AS top_ratio"), F.expr(
-            "min(c) AS top_class"
-        )
+        F.expr("max(last_invoice_ts) AS valid_at"),
+        F.expr("max(cancel_ratio) AS top_ratio"),
+        F.expr("min(c) AS top_class"),
     )
     standing = {
         "recency": whole_days("last_invoice_ts", "valid_at"),

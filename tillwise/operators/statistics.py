@@ -72,9 +72,9 @@ def histograms(values: DataFrame, bins: Mapping[str, int], by: Sequence[str] = (
     number = " ".join(f"WHEN '{measure}' THEN {count}" for measure, count in bins.items())
     margin = "if(min(value) = max(value), 0.5, 0)"
     ranges = values.groupBy("measure").agg(
-        F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high"), F.expr(
-            f"CASE measure {number} END AS bins"
-        )
+        F.expr(f"min(value) - {margin} AS low"),
+        F.expr(f"max(value) + {margin} AS high"),
+        F.expr(f"CASE measure {number} END AS bins"),
     )
     group = ["measure", *by, "low", "high", "bins"]
     filled = (

@@ -77,17 +77,15 @@ def approx_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active customer's recency, frequency, spend, savings, cancellations, order gaps and discounts."""
     active = active_ledger(read_table(spark, data_dir, "saved_invoices"))
-    return with_standing(summarize_customers(active, LIGHT_MEASURES)).select(
-        "customer_id", "last_invoice_ts", *LIGHT_FEATURES
-    )
+    profiles = with_standing(summarize_customers(active, LIGHT_MEASURES))
+    return profiles.select("customer_id", "last_invoice_ts", *LIGHT_FEATURES)
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active customer's full profile, with habits by price bucket, time of day and weekday."""
     active = active_ledger(read_table(spark, data_dir, "saved_invoices"))
-    return with_standing(summarize_customers(active, FULL_MEASURES)).selectExpr(
-        "customer_id", *profile_items(COMPACT_LAYOUT)
-    )
+    profiles = with_standing(summarize_customers(active, FULL_MEASURES))
+    return profiles.selectExpr("customer_id", *profile_items(COMPACT_LAYOUT))
 
 
 def yearly_customer_file(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_CLOSE) -> DataFrame:

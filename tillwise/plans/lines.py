@@ -44,13 +44,9 @@ def suspect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values of each business column, in the raw and in the clean lines."""
     raw = read_table(spark, data_dir, "order_lines")
-    stages = {"raw": raw, "clean": clean_lines(raw)}
-    return stack_tables(
-        *(
-            column_profile(lines, BUSINESS_COLUMNS).selectExpr(f"'{stage}' AS stage", "*")
-            for stage, lines in stages.items()
-        )
-    )
+    stages = [("raw", raw), ("clean", clean_lines(raw))]
+    profiles = [column_profile(rows, BUSINESS_COLUMNS).selectExpr(f"'{stage}' AS stage", "*") for stage, rows in stages]
+    return stack_tables(*profiles)
 
 
 def chronological_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import side_by_side
 from tillwise.functions.dates import timestamp
+from tillwise.ml.boosting import BoostingLearner
 from tillwise.ml.evaluation import confusion_counts, importance_ranking
 from tillwise.ml.forests import BAGGED_TREES, FOREST_GRID, Forest
 from tillwise.ml.inputs import MODEL_INPUTS
 from tillwise.ml.objectives import ADABOOST_GRID, BOOSTING_STAGES, SHORT_BOOSTING_GRID, AdaBoost, GradientBoosting
 from tillwise.ml.score_models import Trained, train
 from tillwise.ml.splits import TrainingSet, assign_folds, draw_test_customers, prepare_training, with_test_flag
+from tillwise.ml.tuning import Trial, search
 from tillwise.operators.statistics import stack_tables
 from tillwise.schemas import PANEL_KEY, SCORES, Fields, small_table
 from tillwise.scratch import output_folder
@@ -34,30 +37,21 @@ def _report(trained: Trained, output_dir: str | None) -> DataFrame:
     )
 
 
-def _trials(spark: SparkSession, trained: Trained, shown: Fields) -> DataFrame:
-    """The trials of the run's only label, with the settings in ``shown``."""
-    (trials,) = trained.trials.values()
+def _trial_table(spark: SparkSession, trials: Sequence[Trial], shown: Fields) -> DataFrame:
+    """One row per trial, with the settings named in ``shown``."""
     rows = [
-        (
-            trial.stage,
-            trial.candidate,
-            *(getattr(trial.settings, name) for name in shown),
-            trial.cv_accuracy,
-            trial.is_best,
-        )
-        for trial in trials
+        (stage, candidate, *(getattr(settings, name) for name in shown), cv_accuracy, is_best)
+        for stage, candidate, settings, cv_accuracy, is_best in trials
     ]
-    return small_table(
-        spark, rows, {"stage": "int", "candidate": "int", **shown, "cv_accuracy": "double", "is_best": "boolean"}
-    )
+    fields = {"stage": "int", "candidate": "int", **shown, "cv_accuracy": "double", "is_best": "boolean"}
+    return small_table(spark, rows, fields)
 
 
 def _grid_results(spark: SparkSession, trained: Trained, shown: Fields) -> DataFrame:
-    """The trials of a single grid, with the refitted winner's accuracy on the held-out customers."""
-    tested = F.lit(trained.accuracy().first().accuracy).cast("double")
-    return _trials(spark, trained, shown).drop("stage", "candidate").withColumn(
-        "test_accuracy", F.when(F.col("is_best"), tested)
-    )
+    """The trials of one grid for one label, with the refitted winner's accuracy on the held-out customers."""
+    (trials,) = trained.trials.values()
+    tested = F.when(F.col("is_best"), F.lit(trained.accuracy().first().accuracy).cast("double"))
+    return _trial_table(spark, trials, shown).drop("stage", "candidate").withColumn("test_accuracy", tested)
 
 
 def customer_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,21 +114,18 @@ def boosted_grid_search(spark: SparkSession, data_dir: str, score: str = "m") ->
 
 def boosted_staged_search(spark: SparkSession, data_dir: str, score: str = "r") -> DataFrame:
     """The 31 trials of tuning boosted trees for one score in four stages, each keeping the earlier winners."""
-    trained = train(_training_set(spark, data_dir, [score], folds=3), GradientBoosting(), BOOSTING_STAGES)
+    training = _training_set(spark, data_dir, [score], folds=3)
+    trials = search(training, BoostingLearner(training), GradientBoosting(), BOOSTING_STAGES)[score]
     shares = dict.fromkeys(["min_split_gain", "column_share", "row_share", "rate"], _SHARE)
-    return _trials(spark, trained, {"max_depth": "int", "min_leaf_weight": "int", **shares})
+    return _trial_table(spark, trials, {"max_depth": "int", "min_leaf_weight": "int", **shares})
 
 
 def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test accuracy of forests and boosted trees on one holdout, against guessing the commonest class."""
     training = _training_set(spark, data_dir)
     models = {"forest": Forest(), "boosted": GradientBoosting()}
-    return stack_tables(
-        *(
-            train(training, settings).accuracy().selectExpr(f"'{name}' AS model", "*")
-            for name, settings in models.items()
-        )
-    )
+    reports = side_by_side(spark, lambda settings: train(training, settings).accuracy(), models.values())
+    return stack_tables(*(report.selectExpr(f"'{name}' AS model", "*") for name, report in zip(models, reports)))
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

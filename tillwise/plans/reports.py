@@ -80,11 +80,9 @@ def sales_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def savings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What discounts cost each month, in total and per invoice, with one standard error either side."""
-    months = invoice_savings(read_table(spark, data_dir, "order_lines")).groupBy(
-        year_month("invoice_ts").alias("year_month")
-    )
+    invoices = invoice_savings(read_table(spark, data_dir, "order_lines"))
     mean, error = "double(sum(savings)) / count(*)", "stddev_samp(savings) / sqrt(count(*))"
-    return months.agg(
+    return invoices.groupBy(year_month("invoice_ts").alias("year_month")).agg(
         F.expr("count(*) AS invoice_count"),
         F.expr("sum(savings) AS savings_sum"),
         F.expr(f"{mean} AS savings_mean"),
@@ -198,9 +196,8 @@ def invoice_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_line_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the clean lines' price, quantity and value."""
-    lines = clean_lines(read_table(spark, data_dir, "order_lines")).withColumn(
-        "line_total", F.expr("quantity * unit_price")
-    )
+    clean = clean_lines(read_table(spark, data_dir, "order_lines"))
+    lines = clean.withColumn("line_total", F.expr("quantity * unit_price"))
     return approximate_percentiles(measure_values(lines, ["unit_price", "quantity", "line_total"]))
 
 

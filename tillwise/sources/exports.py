@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import side_by_side
 from tillwise.schemas import Fields, ddl
 
 # RFC 4180 with a header, keeping white space and microseconds.
@@ -23,6 +24,12 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """Write several tables side by side, each under its name, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    return side_by_side(spark, lambda name: write_parquet(tables[name], f"{folder}/{name}"), tables)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header."""
     rows.write.options(**CSV_OPTIONS).csv(path)
@@ -34,10 +41,9 @@ def write_joined_csv(rows: DataFrame, header: Sequence[str], path: str) -> None:
     Formatting numbers is most of an export's cost, and this lets repeated ones be formatted once.
     """
     fields = ", ".join(f"coalesce(string({name}), '')" for name in rows.columns)
+    lines = rows.select(F.expr(f"concat_ws(',', {fields})").alias(",".join(header)))
     # As the only column, under another separator, each line is written as it is.
-    rows.select(
-        F.expr(f"concat_ws(',', {fields})").alias(",".join(header))
-    ).write.options(**CSV_OPTIONS).csv(path, sep="\t")
+    lines.write.options(**CSV_OPTIONS).csv(path, sep="\t")
 
 
 def read_csv(spark: SparkSession, path: str, fields: Fields) -> DataFrame:

@@ -42,3 +42,10 @@ def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if it exists."""
     system, located = _locate(spark, path)
     system.create(located, False).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another, unused path on the same file system."""
+    system, located = _locate(spark, path)
+    if not system.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")

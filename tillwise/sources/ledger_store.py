@@ -4,16 +4,18 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import together
 from tillwise.operators.invoices import complete_ledger
 from tillwise.operators.loading import accepted_lines, offered_lines, price_accepted, rejected_invoices
 from tillwise.operators.statistics import stack_tables
 from tillwise.schemas import INVOICES, PRICE, Fields, conform, empty_table, small_table
-from tillwise.sources.exports import write_parquet
+from tillwise.sources.exports import write_parquet, write_tables
 from tillwise.sources.journal import Journal
 
 # Files loaded in one go. This bounds how often prices and profiles are repeated per file.
@@ -57,6 +59,11 @@ class Load:
     new_invoices: DataFrame
     files: list[FileAudit]
 
+    @property
+    def file_nos(self) -> list[int]:
+        """The loaded files' numbers, ascending."""
+        return [file.file_no for file in self.files]
+
 
 View = Callable[[Load], None]
 
@@ -105,33 +112,30 @@ class LedgerStore:
             self._write_base(invoices, prices)
         return self
 
-    def consolidate(self) -> None:
-        """Save everything as one entry, from which all later reads start."""
-        if self.journal.latest() != self.journal.latest("base"):
+    def consolidate(self, min_loads: int = 1) -> None:
+        """Fold everything into one entry, from which later reads start, if so many loads have piled up."""
+        base = self.journal.latest("base") or ""
+        if sum(entry > base for entry in self.journal.entries()) >= min_loads:
             self._write_base(self.invoices(), self.prices())
 
     def load(self, order_lines: DataFrame, announced: Iterable[int] = ()) -> None:
-        """Load the files of ``order_lines`` in ascending ``file_no``, skipping those loaded before.
+        """Load the whole files of ``order_lines`` in ascending ``file_no``, skipping those loaded before.
 
-        The files in ``announced`` are audited even if they have no lines.
+        The files in ``announced`` are audited even if they have no lines. It is an error if a loaded
+        file comes back with another number of lines, as skipping it would lose them.
         """
         sizes = dict.fromkeys(announced, 0) | dict(order_lines.groupBy("file_no").count().collect())
-        loaded = {file.file_no for file in self.audit_of(sizes)}
-        pending = sorted(sizes.keys() - loaded)
-        for first in range(0, len(pending), FILES_PER_LOAD):
-            file_nos = pending[first : first + FILES_PER_LOAD]
-            self._load_files(
-                order_lines.where(F.col("file_no").isin(file_nos)), {number: sizes[number] for number in file_nos}
-            )
+        for file in self.audit_of(sizes):
+            if sizes.pop(file.file_no) != file.lines_read:
+                raise ValueError(f"File {file.file_no} was loaded with other lines; deliver a file's parts together.")
+        for files in map(dict, batched(sorted(sizes.items()), FILES_PER_LOAD)):
+            self._load_files(order_lines.where(F.col("file_no").isin(list(files))), files)
 
     def load_records(self, records: DataFrame) -> int:
         """Load good CSV records as one batch, in the order of file name and line; returns its ``file_no``."""
         (file_no,) = self.audit().selectExpr("coalesce(max(file_no), 0) + 1").collect()[0]
-        self.load(
-            records.withColumns(
-                {"file_no": F.lit(file_no).cast("bigint"), "line_seq": F.struct("file_name", "line_no")}
-            )
-        )
+        arrival = {"file_no": F.lit(file_no).cast("bigint"), "line_seq": F.struct("file_name", "line_no")}
+        self.load(records.withColumns(arrival))
         return file_no
 
     def audit_of(self, file_nos: Iterable[int]) -> list[FileAudit]:
@@ -143,18 +147,15 @@ class LedgerStore:
             return conform(rows.unionByName(empty_table(self.spark, fields), allowMissingColumns=True), fields)
 
         with self.journal.new_entry() as entry:
-            write_parquet(padded(invoices, STORED_INVOICES), f"{entry}/base")
-            write_parquet(padded(prices, STORED_PRICES), f"{entry}/prices")
+            write_tables(entry, base=padded(invoices, STORED_INVOICES), prices=padded(prices, STORED_PRICES))
 
     def _load_files(self, order_lines: DataFrame, sizes: Mapping[int, int]) -> None:
         earlier = self.invoices()
-        size, clock = self.size_and_clock()
+        lines, (size, clock) = together(self.spark, lambda: offered_lines(order_lines), self.size_and_clock)
         with self.journal.new_entry() as entry:
-            lines = offered_lines(order_lines)
             rejected = write_parquet(rejected_invoices(lines, earlier), f"{entry}/rejected")
-            prices, invoices = price_accepted(accepted_lines(lines, rejected), self.prices(), list(sizes))
-            prices = write_parquet(prices, f"{entry}/prices")
-            invoices = write_parquet(invoices, f"{entry}/invoices")
+            extended, rolled_up = price_accepted(accepted_lines(lines, rejected), self.prices(), list(sizes))
+            prices, invoices = write_tables(entry, prices=extended, invoices=rolled_up)
             files = _audit_files(sizes, _file_counts(lines, rejected, invoices, prices), size, clock)
             write_parquet(small_table(self.spark, files, AUDIT).coalesce(1), f"{entry}/audit")
             for view in self.views:
@@ -163,19 +164,18 @@ class LedgerStore:
 
 def _file_counts(lines: DataFrame, rejected: DataFrame, invoices: DataFrame, prices: DataFrame) -> DataFrame:
     """Per file and audit counter, its amount; added invoices also give their latest time."""
-    return (
-        stack_tables(
-            invoices.selectExpr("file_no", "'invoices_added' AS counter", "1L AS amount", "invoice_ts"),
-            lines.selectExpr("file_no", "'lines_clean' AS counter", "1 AS amount", "NULL AS invoice_ts"),
-            rejected.selectExpr("file_no", "'invoices_rejected' AS counter", "1 AS amount", "NULL AS invoice_ts"),
-            rejected.selectExpr("file_no", "'lines_rejected' AS counter", "line_count AS amount", "NULL AS invoice_ts"),
-            prices.selectExpr(
-                "first_file_no AS file_no", "'products_added' AS counter", "1 AS amount", "NULL AS invoice_ts"
-            ),
-        )
-        .groupBy("file_no", "counter")
-        .agg(F.sum("amount"), F.max("invoice_ts"))
+
+    def tally(rows: DataFrame, counter: str, amount: str = "1", moment: str = "NULL") -> DataFrame:
+        return rows.selectExpr("file_no", f"'{counter}' AS counter", f"{amount} AS amount", f"{moment} AS moment")
+
+    tallies = stack_tables(
+        tally(lines, "lines_clean"),
+        tally(rejected, "lines_rejected", amount="line_count"),
+        tally(rejected, "invoices_rejected"),
+        tally(invoices, "invoices_added", moment="invoice_ts"),
+        tally(prices.withColumnRenamed("first_file_no", "file_no"), "products_added"),
     )
+    return tallies.groupBy("file_no", "counter").agg(F.sum("amount"), F.max("moment"))
 
 
 def _audit_files(sizes: Mapping[int, int], counts: DataFrame, size: int, clock: datetime | None) -> list[FileAudit]:

@@ -13,13 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.ml.score_models import ANSWERS, answer_requests, train_on_ledger
+from tillwise.ml.score_models import ANSWERS, NotTrainedError, answer_requests, train_on_ledger
 from tillwise.operators.scoring import score_listing
 from tillwise.schemas import small_table
 from tillwise.sources.exports import write_parquet
 from tillwise.sources.journal import Journal
 from tillwise.sources.ledger_store import FILES_PER_LOAD, LedgerStore
-from tillwise.sources.model_store import NotTrainedError, load_models, save_models
+from tillwise.sources.model_store import load_models, save_models
 from tillwise.sources.order_csv import is_data_file
 from tillwise.streaming.ledger import LISTINGS
 from tillwise.streaming.predictions import write_answers
@@ -29,6 +29,9 @@ ORDER_FOLDER, COMMAND_FOLDER = "invoice", "customer"
 COMMANDS = {"stat.txt": "score", "train.txt": "train", "kill.txt": "stop"}
 REQUEST_PREFIX = "xgb-"
 
+# A stop rewrites the ledger as one table only after this many loads.
+LOADS_BEFORE_FOLDING = 32
+
 
 class Outcome(NamedTuple):
     """What was done with a file, how many rows that gave, and the ledger's size and clock after it."""
@@ -112,9 +115,7 @@ class InboxService:
 
     def run(self, inbox: Inbox) -> bool:
         """Handle the files that are not in the log yet; True if a stop command ended that."""
-        pending = route(inbox.files).join(
-            self.log(), "file_no", "left_anti"
-        ).select("file_no", "action").orderBy("file_no")
+        pending = route(inbox.files).join(self.log(), "file_no", "left_anti").orderBy("file_no")
         ledger = self.store.size_and_clock()
         for step in _steps(pending.toLocalIterator()):
             action = step[0].action
@@ -145,7 +146,8 @@ class InboxService:
             case "train":
                 return {file_nos[0]: {"result_rows": self._train()}}
             case "stop":
-                self.store.consolidate()
+                # Ledger, prices and models are saved by every step, so this only tidies up.
+                self.store.consolidate(LOADS_BEFORE_FOLDING)
         return {}
 
     def _ingest(self, order_lines: DataFrame, file_nos: Sequence[int]) -> dict[int, dict]:

@@ -4,7 +4,7 @@ There is no watermark: an invoice is rejected for being known, never for being o
 is the stored ledger itself. The result does not depend on how files fall into micro-batches.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,27 +25,27 @@ GAP_LOG = {"invoice_no": "string", "ledger_invoices": "bigint", "order_gap": "in
 
 def ingest_deliveries(store: LedgerStore, landing: str, interval: str | None = None) -> StreamingQuery:
     """Load the order deliveries that arrive under ``landing`` into the store."""
-    return follow(
-        deliveries(store.spark, landing, ORDER_LINES), store.load, f"{store.journal.root}/checkpoint", interval
-    )
+    stream = deliveries(store.spark, landing, ORDER_LINES)
+    return follow(stream, store.load, f"{store.journal.root}/checkpoint", interval)
 
 
-def _numbered_invoices(load: Load, earlier: DataFrame) -> DataFrame:
-    """Earlier and new invoices with ``step``: the place of their file in the load, -1 if before it."""
-    step = F.array_position(F.lit([file.file_no for file in load.files]), F.col("file_no")).cast("int") - 1
-    return earlier.withColumn("step", F.lit(-1)).unionByName(load.new_invoices.withColumn("step", step))
+def _with_step(invoices: DataFrame, load: Load) -> DataFrame:
+    """Add ``step``: the place of the invoice's file in the load, -1 if it came before."""
+    place = F.array_position(F.lit(load.file_nos), F.col("file_no"))
+    return invoices.withColumn("step", F.zeroifnull(place).cast("int") - 1)
 
 
 def keep_score_listings(load: Load) -> None:
     """A store view that writes one score listing per file, for the ledger as it stood after that file."""
+    invoices = trailing_window(load.earlier_invoices, anchor=load.earlier_clock).unionByName(load.new_invoices)
     # The clock never goes back, so an invoice is active from its own file until the window passes it.
     window_starts = F.array(*[days_before(timestamp(file.clock), ACTIVE_DAYS) for file in load.files])
-    still_active = F.size(F.filter(window_starts, lambda start: start.isNull() | (start < F.col("invoice_ts"))))
-    invoices = _numbered_invoices(load, trailing_window(load.earlier_invoices, anchor=load.earlier_clock))
-    spans = summarize_spans(
-        invoices.withColumns({"start": F.expr("greatest(step, 0)"), "stop": still_active}), SCORING_MEASURES
-    )
-    scores = score_spans(spans, "file_no", "bigint", [file.file_no for file in load.files])
+    run = {
+        "start": F.expr("greatest(step, 0)"),
+        "stop": F.size(F.filter(window_starts, lambda start: start.isNull() | (start < F.col("invoice_ts")))),
+    }
+    spans = summarize_spans(_with_step(invoices, load).withColumns(run), SCORING_MEASURES)
+    scores = score_spans(spans, "file_no", "bigint", load.file_nos)
     write_parquet(scores.selectExpr(*LISTINGS, "file_no AS listing"), f"{load.folder}/listings", ["listing"])
 
 
@@ -57,27 +57,24 @@ def score_listings(store: LedgerStore) -> DataFrame:
 def keep_order_gaps(load: Load) -> None:
     """A store view that logs each new invoice's order gap, and every stored gap that a file corrects.
 
-    Only the customers with a new invoice are looked at. The ledger's size orders the log.
+    A customer's gaps are taken as of before the load and as of each file that adds to them, and
+    the differences are logged. The ledger's size after the file orders the log.
     """
-
-    def after_file(values: list[Column]) -> Column:
-        return F.get(F.array(*values), F.col("as_of"))
-
-    customers = materialize(load.new_invoices.select("customer_id").distinct())
-    invoices = _numbered_invoices(load, lookup(load.earlier_invoices, customers, ["customer_id"], "left_semi"))
-    states = invoices.selectExpr(
-        "invoice_no", "customer_id", "invoice_ts", "step", f"explode(sequence(step, {len(load.files) - 1})) AS as_of"
-    )
+    own_steps = F.expr("array_append(collect_set(step), -1) AS steps")
+    customers = materialize(_with_step(load.new_invoices, load).groupBy("customer_id").agg(own_steps))
+    invoices = _with_step(load.earlier_invoices.unionByName(load.new_invoices), load)
+    as_of = F.expr("explode(filter(steps, later -> later >= step))")
+    states = with_order_gaps(lookup(invoices, customers, ["customer_id"]).withColumn("as_of", as_of), ["as_of"])
     before = F.lag("order_gap").over(Window.partitionBy("invoice_no").orderBy("as_of"))
-    changes = with_order_gaps(states, ["as_of"]).withColumn("before", before).where("NOT order_gap <=> before")
-    clock_before = after_file(
-        [timestamp(clock) for clock in (load.earlier_clock, *(file.clock for file in load.files))]
-    )
+    changes = states.withColumn("before", before).where("NOT order_gap <=> before")
+
+    clocks_before = F.array(*map(timestamp, [load.earlier_clock, *(file.clock for file in load.files)]))
+    is_behind = F.coalesce(F.col("invoice_ts") < clocks_before[F.col("as_of")], F.lit(False))
     facts = {
-        "ledger_invoices": after_file([F.lit(file.ledger_invoices) for file in load.files]),
-        "is_late": F.expr("as_of = step") & F.coalesce(F.col("invoice_ts") < clock_before, F.lit(False)),
+        "ledger_invoices": F.lit([file.ledger_invoices for file in load.files])[F.col("as_of")],
+        "is_late": F.expr("as_of = step") & is_behind,
     }
-    write_parquet(conform(changes.withColumns(facts), GAP_LOG), f"{load.folder}/gaps")
+    write_parquet(conform(changes.where("as_of >= 0").withColumns(facts), GAP_LOG), f"{load.folder}/gaps")
 
 
 def order_gap_history(store: LedgerStore) -> DataFrame:

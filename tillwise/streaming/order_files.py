@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.schemas import TEXT_LINES, conform
 from tillwise.scratch import materialize
-from tillwise.sources.exports import write_parquet
+from tillwise.sources.exports import write_tables
 from tillwise.sources.journal import Journal
 from tillwise.sources.order_csv import BAD_RECORDS, GOOD_RECORDS, file_headers, number_lines, read_text, split_records
 from tillwise.streaming.folders import deliveries, folder_reader, follow
@@ -57,13 +57,11 @@ class OrderIntake:
         headers = materialize(file_headers(text_lines).join(self.report(), "file_name", "left_anti"))
         good, bad = split_records(text_lines, headers)
         good_counts = good.groupBy("file_name").agg(
-            F.expr("count(*) AS good_records"), F.expr("min(invoice_ts) AS first_ts"), F.expr(
-                "max(invoice_ts) AS last_ts"
-            )
+            F.expr("count(*) AS good_records"),
+            F.expr("min(invoice_ts) AS first_ts"),
+            F.expr("max(invoice_ts) AS last_ts"),
         )
         bad_counts = bad.groupBy("file_name").agg(F.expr("count(*) AS bad_records"))
         files = headers.join(good_counts, "file_name", "left").join(bad_counts, "file_name", "left").fillna(0)
         with self.journal.new_entry() as entry:
-            write_parquet(good, f"{entry}/lines")
-            write_parquet(bad, f"{entry}/bad_records")
-            write_parquet(conform(files, FILE_REPORT), f"{entry}/files")
+            write_tables(entry, lines=good, bad_records=bad, files=conform(files, FILE_REPORT))

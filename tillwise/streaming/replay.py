@@ -1,6 +1,8 @@
 """Backfills: feeding archived files through the same streams that take live ones."""
 
+import uuid
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import with_position
+from tillwise.sources.files import find, rename
 
 
 def replay(archive: DataFrame, file_key: str, landing: str, start: Callable[[], StreamingQuery], runs: int = 2) -> None:
     """Deliver an archive's files to ``landing`` in ascending ``file_key``, unchanged, over several runs.
 
     After each share of the files, ``start`` resumes the stream from its checkpoint and it runs until
-    it has caught up. A failure therefore costs one run rather than the whole backlog.
+    it has caught up. A share appears whole and once, so after a failure the replay can simply be repeated.
     """
+    spark = archive.sparkSession
     files = with_position(archive.select(file_key).distinct(), [file_key], "delivery")
     count = files.count()
-    for run in range(runs):
-        first, stop = count * run // runs, count * (run + 1) // runs
-        if first < stop:
+    for first, stop in pairwise(sorted({count * run // runs for run in range(runs + 1)})):
+        share = f"{landing}/files-{first}-to-{stop - 1}"
+        if not find(spark, share):
+            hidden = f"{landing}/_{uuid.uuid4().hex}"
             due = lookup(archive, files.where(F.col("delivery").between(first, stop - 1)), [file_key])
-            due.write.parquet(landing, mode="append", partitionBy="delivery")
-            start().awaitTermination()
+            due.write.parquet(hidden, partitionBy="delivery")
+            rename(spark, hidden, share)
+        start().awaitTermination()

@@ -22,7 +22,7 @@ from tillwise.ml.tuning import Grid, Trial, search, winner
 from tillwise.operators.invoices import complete_ledger, request_windows, requested_customers
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import sample_rows
-from tillwise.operators.profiles import FULL_MEASURES, summarize_customers
+from tillwise.operators.profiles import FULL_MEASURES, measure_fields, summarize_customers
 from tillwise.operators.scoring import with_standing
 from tillwise.operators.snapshots import labelled_snapshots
 from tillwise.schemas import INVOICES, MONEY, PANEL_KEY, SCORES, conform
@@ -93,7 +93,10 @@ def train_on_ledger(invoices: DataFrame, tune: bool = False, sample_size: int |
 
     All snapshot rows are used, unless ``sample_size`` asks for a quick trial run on that many.
     """
-    panel = labelled_snapshots(invoices)
+    statistics = list(measure_fields(FULL_MEASURES))
+    as_doubles = f"array({', '.join(f'double({name})' for name in statistics)}) AS statistics"
+    unpacked = {name: F.expr(f"statistics[{place}]") for place, name in enumerate(statistics)}
+    panel = labelled_snapshots(invoices, layout=[as_doubles]).withColumns(unpacked)
     if sample_size is not None:
         panel = materialize(sample_rows(panel, sample_size, PANEL_KEY))
     training = prepare_training(panel, folds=3 if tune else 0)

@@ -10,6 +10,7 @@ null, such as dates, hours or the files of one load: a handful of rows per group
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,24 +90,21 @@ def bucket_cuts(
     """
     values = measure_values(population, measures, [*by, weight] if weight else by)
     positions = [f"n * {boundary} div {buckets}" for boundary in range(1, buckets)]
-    columns = []
-    for measure in measures:
-        for boundary in range(1, buckets):
-            own = f"FILTER (WHERE measure = '{measure}' AND target = {boundary - 1})"
-            columns.append(f"max(value) {own} AS {measure}_cut_{boundary}")
-            columns.append(
-                f"max({buckets} * (below + through) > 2 * n * {boundary}) {own} AS {measure}_above_{boundary}"
-            )
+    kinds, columns = dict(population.dtypes), []
+    for measure, j in product(measures, range(1, buckets)):
+        own = f"FILTER (WHERE measure = '{measure}' AND target = {j - 1})"
+        columns.append(f"CAST(max(value) {own} AS {kinds[measure]}) AS {measure}_cut_{j}")
+        columns.append(f"max({buckets} * (below + through) > 2 * n * {j}) {own} AS {measure}_above_{j}")
     return order_statistics(values, [*by, "measure"], positions, weight or "1").groupBy(*by).agg(*map(F.expr, columns))
 
 
 def bucket_by_cuts(measure: str, buckets: int) -> str:
     """SQL for the bucket, from 1 up, of a row that carries its group's boundaries."""
-    passed = (
-        f"int(if({measure}_above_{j}, {measure} >= {measure}_cut_{j}, {measure} > {measure}_cut_{j}))"
+    below = " ".join(
+        f"WHEN if({measure}_above_{j}, {measure} < {measure}_cut_{j}, {measure} <= {measure}_cut_{j}) THEN {j}"
         for j in range(1, buckets)
     )
-    return " + ".join(["1", *passed])
+    return f"CASE {below} WHEN {measure} IS NOT NULL THEN {buckets} END"
 
 
 def apply_cuts(

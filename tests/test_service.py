@@ -60,6 +60,16 @@ def test_dropped_files_are_handled_in_order_across_a_stop(spark, tmp_path):
     assert len(list(root.glob("*/*"))) == 8
 
 
+def test_unfinished_and_unreadable_names_wait_and_empty_files_are_received(spark, tmp_path):
+    (tmp_path / "invoice" / "folder.csv").mkdir(parents=True)
+    for name in ("at 10:30.csv", "_unfinished.csv", "empty.csv"):
+        (tmp_path / "invoice" / name).touch()
+    folders = DropFolders(spark, str(tmp_path), f"{tmp_path}/spool")
+    with pytest.warns(UserWarning, match="colon"):
+        folders.receive()
+    assert [file.file_name for file in folders.inbox().files.collect()] == ["empty.csv"]
+
+
 def test_requests_are_refused_without_models(spark, tmp_path):
     with pytest.raises(NotTrainedError, match="not trained"):
         RequestDesk(spark, f"{tmp_path}/desk").watch(str(tmp_path), empty_table(spark, INVOICES), f"{tmp_path}/models")

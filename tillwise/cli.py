@@ -46,8 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:30}{job.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:30}{job.__doc__.splitlines()[0]}" for name, job in jobs().items()))
     elif options.command == "serve":
         log = serve(build_session(), options.inbox, options.home, options.poll, options.tune).log()
         log.orderBy("file_no", ascending=False).show()

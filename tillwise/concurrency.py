@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 8
 # Per core: less data is not worth a task, and more is in enough row groups already.
-SPREAD_BYTES = range(2**18, 2**22)
+MIN_SPREAD_BYTES, MAX_SPREAD_BYTES = 2**18, 2**22
 
 
 def side_by_side[Item, Result](
@@ -27,13 +27,13 @@ def together(spark: SparkSession, *steps: Callable) -> list:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle that adaptive execution would merge into too few."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Partitions for a shuffle that adaptive execution would merge into too few: as configured, or one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small table out by ``keys``, since a file with one row group is read by a single task."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = min(cores, size // SPREAD_BYTES.start)
-    return rows.repartition(partitions, *keys) if partitions > 1 and size < cores * SPREAD_BYTES.stop else rows
+    partitions = min(cores, size // MIN_SPREAD_BYTES)
+    return rows.repartition(partitions, *keys) if partitions > 1 and size < cores * MAX_SPREAD_BYTES else rows

@@ -3,7 +3,7 @@
 The classifiers score a few customers from their own invoices, without ranking everyone else.
 """
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,7 +16,7 @@ from tillwise.ml.ensembles import Ensemble, Fit, with_predictions
 from tillwise.ml.evaluation import holdout_accuracy
 from tillwise.ml.forests import Forest, ForestLearner
 from tillwise.ml.inputs import Scaling, finite_values
-from tillwise.ml.objectives import BOOSTING_STAGES, GradientBoosting
+from tillwise.ml.objectives import BOOSTING_STAGES, Boosting, GradientBoosting
 from tillwise.ml.splits import TrainingSet, prepare_training
 from tillwise.ml.tuning import Grid, Trial, search, winner
 from tillwise.operators.invoices import complete_ledger, request_windows, requested_customers
@@ -65,21 +65,20 @@ class Trained:
 
     training: TrainingSet
     models: ScoreModels
-    settings: Mapping[str, Hashable]
+    settings: Mapping[str, Forest | Boosting]
     trials: Mapping[str, Sequence[Trial]]
 
     def predictions(self) -> DataFrame:
         """All rows, training and test, with their labels and ``pred_<label>``."""
-        return with_predictions(
-            self.training.rows, {f"pred_{label}": model for label, model in self.models.ensembles.items()}
-        )
+        named = {f"pred_{label}": ensemble for label, ensemble in self.models.ensembles.items()}
+        return with_predictions(self.training.rows, named)
 
     def accuracy(self) -> DataFrame:
         """The accuracy on the held-out customers, per label and on average."""
         return holdout_accuracy(self.predictions(), self.training.class_sizes)
 
 
-def train(training: TrainingSet, settings: Hashable, stages: Sequence[Grid] = ()) -> Trained:
+def train(training: TrainingSet, settings: Forest | Boosting, stages: Sequence[Grid] = ()) -> Trained:
     """Tune forest or boosting ``settings`` for each label through ``stages``, then fit on all training rows."""
     learner = ForestLearner(training) if isinstance(settings, Forest) else BoostingLearner(training)
     trials = search(training, learner, settings, stages)

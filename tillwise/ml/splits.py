@@ -17,6 +17,8 @@ from tillwise.scratch import checkpoint, materialize
 
 # The largest share of customers held out, in percent; each score draws an equal part of it.
 TEST_PERCENT = 28
+# Tasks receive whole models and send statistics for whole trees, which outweighs the work on fewer rows.
+MIN_ROWS_PER_TASK = 8_000
 
 
 def draw_test_customers(panel: DataFrame, percent: int = TEST_PERCENT, seed: int = 0) -> DataFrame:
@@ -114,4 +116,5 @@ def prepare_training(panel: DataFrame, labels: Sequence[str] = SCORES, folds: in
     if assigned is not None:
         rows = lookup(rows, assigned, PANEL_KEY, "left")
     standardised = checkpoint(rows.select("*", scaling.vector()).drop("raw"))
-    return TrainingSet(standardised, scaling, class_sizes, folds, latest_invoice)
+    partitions = 1 + sum(class_sizes[labels[0]].values()) // MIN_ROWS_PER_TASK
+    return TrainingSet(standardised.coalesce(partitions), scaling, class_sizes, folds, latest_invoice)

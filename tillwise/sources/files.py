@@ -2,7 +2,6 @@
 
 import re
 from datetime import datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,14 +9,6 @@ from pyspark.sql import SparkSession
 SOURCE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
-class Found(NamedTuple):
-    """A file or folder: its name, its parent's name and when it was last changed, in UTC."""
-
-    modified: datetime
-    parent: str
-    name: str
-
-
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
@@ -28,14 +19,26 @@ def literally(name: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", name)
 
 
-def find(spark: SparkSession, pattern: str) -> list[Found]:
-    """Everything that matches a glob pattern."""
-    system, located = _locate(spark, pattern)
-    found = []
-    for status in system.globStatus(located) or []:
-        parent, name = status.getPath().toString().split("/")[-2:]
-        found.append(Found(datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime()), parent, name))
-    return found
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
+def folders_holding(spark: SparkSession, root: str, name: str) -> set[str]:
+    """The folders directly under ``root`` that hold a file or folder called ``name``."""
+    system, pattern = _locate(spark, f"{root}/*/{name}")
+    return {f"{root}/{status.getPath().getParent().getName()}" for status in system.globStatus(pattern) or []}
+
+
+def modification_times(spark: SparkSession, folder: str) -> dict[str, datetime]:
+    """When each file in ``folder`` was last changed, in UTC, by name. A missing folder has none."""
+    system, located = _locate(spark, folder)
+    return {
+        status.getPath().getName(): datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+        for status in (system.listStatus(located) if system.exists(located) else [])
+        if status.isFile()
+    }
 
 
 def create_empty(spark: SparkSession, path: str) -> None:

@@ -1,10 +1,14 @@
 """Real folders as the service's inbox: dropped files are numbered and parsed into tables.
 
 Dropped files are never moved or deleted. A file is new when its name or its modification time is,
-so writing ``stat.txt`` again asks for another listing. Move a large file in only once it is complete.
+so writing ``stat.txt`` again asks for another listing. Names starting with a dot or an underscore are
+not seen: write a large file under such a name, and rename it once it is complete.
 """
 
 import time
+import warnings
+from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +17,7 @@ from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import with_position
 from tillwise.schemas import INBOX_FILES, ORDER_LINES, REQUESTS, conform, small_table
 from tillwise.sources.exports import write_parquet
-from tillwise.sources.files import find, literally
+from tillwise.sources.files import literally, modification_times
 from tillwise.sources.journal import Journal
 from tillwise.sources.order_csv import BAD_RECORDS, file_headers, number_lines, read_text, split_records
 from tillwise.sources.request_files import read_requests
@@ -40,9 +44,7 @@ class DropFolders:
     def receive(self) -> None:
         """Copy the new files to the spool, oldest first."""
         identity = {"arrived_ts": "timestamp_ntz", "folder": "string", "file_name": "string"}
-        present = small_table(
-            self.spark, find(self.spark, f"{self.root}/{{{ORDER_FOLDER},{COMMAND_FOLDER}}}/[^._]*"), identity
-        )
+        present = small_table(self.spark, self._dropped(), identity)
         known = self.inbox().files
         new = present.join(known, list(identity), "left_anti")
         if new.isEmpty():
@@ -54,6 +56,14 @@ class DropFolders:
             self._copy_orders(files.where("action = 'ingest'"), entry)
             self._copy_requests(files.where("action = 'predict'"), entry)
 
+    def _dropped(self) -> Iterator[tuple[datetime, str, str]]:
+        for folder in (ORDER_FOLDER, COMMAND_FOLDER):
+            for name, modified in modification_times(self.spark, f"{self.root}/{folder}").items():
+                if ":" in name:
+                    warnings.warn(f"{folder}/{name} is left waiting: Spark cannot open a name with a colon.")
+                elif not name.startswith((".", "_")):
+                    yield modified, folder, name
+
     def _paths(self, files: DataFrame) -> list[str]:
         return [f"{self.root}/{file.folder}/{literally(file.file_name)}" for file in files.collect()]
 

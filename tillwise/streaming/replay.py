@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import with_position
-from tillwise.sources.files import find, rename
+from tillwise.sources.files import exists, rename
 
 
 def replay(archive: DataFrame, file_key: str, landing: str, start: Callable[[], StreamingQuery], runs: int = 2) -> None:
@@ -24,7 +24,7 @@ def replay(archive: DataFrame, file_key: str, landing: str, start: Callable[[],
     count = files.count()
     for first, stop in pairwise(sorted({count * run // runs for run in range(runs + 1)})):
         share = f"{landing}/files-{first}-to-{stop - 1}"
-        if not find(spark, share):
+        if not exists(spark, share):
             hidden = f"{landing}/_{uuid.uuid4().hex}"
             due = lookup(archive, files.where(F.col("delivery").between(first, stop - 1)), [file_key])
             due.write.parquet(hidden, partitionBy="delivery")

@@ -4,9 +4,11 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillwise import scratch
-from tillwise.operators.invoices import complete_ledger, invoice_totals, trailing_window
+from tillwise.operators.invoices import build_invoices, complete_ledger, invoice_totals, trailing_window
+from tillwise.operators.joins import hot_values
 from tillwise.plans import lines, panels, reports
 from tillwise.sources.tables import read_table
 
@@ -32,8 +34,16 @@ def test_the_active_window_reaches_the_scan(spark, small_dir, plan_of):
     assert "ReadSchema: struct<invoice_ts:timestamp_ntz,customer_id:bigint>" in plan
 
 
-def test_invoice_totals_sort_nothing(spark, small_dir, plan_of):
-    assert "Sort" not in plan_of(invoice_totals(read_table(spark, small_dir, "order_lines")))
+def test_lines_become_invoices_in_one_shuffle_and_without_a_sort(spark, small_dir, plan_of):
+    plan = plan_of(build_invoices(read_table(spark, small_dir, "order_lines")))
+    assert len(re.findall(r"\) Exchange", plan)) == 1 and "Sort" not in plan
+
+
+def test_the_lines_of_a_huge_invoice_are_not_sent_to_one_task(spark, small_dir, plan_of):
+    copies = read_table(spark, small_dir, "order_lines").withColumn("copy", F.expr("explode(sequence(1, 9))"))
+    skewed = copies.withColumn("invoice_no", F.expr("if(copy <= 3, 'huge', invoice_no)"))
+    assert hot_values(skewed, "invoice_no") == ["huge"]
+    assert re.search(r"hashpartitioning\(invoice_no#\d+, stock_code", plan_of(invoice_totals(skewed)))
 
 
 def test_distinct_counts_shuffle_only_sketches(spark, small_dir, plan_of):

@@ -1,5 +1,6 @@
 """The rules that decide which order lines count, and reports on what they remove."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.amounts import IS_CANCELLATION
+from tillwise.operators.joins import hot_values, lookup
 from tillwise.schemas import BUSINESS_COLUMNS, LINE_KEY
 
 # Stock codes that are fees rather than goods, and those of them that are not delivery charges.
@@ -49,10 +51,14 @@ def usable_lines(lines: DataFrame, rules: CleaningRules = GOODS) -> DataFrame:
     return lines.where(reduce(and_, rules.checks().values()))
 
 
-def drop_repeats(lines: DataFrame) -> DataFrame:
-    """Of lines equal in all business columns, keep the first to arrive. Copies collapse before the shuffle."""
-    kept = lines.groupBy(*BUSINESS_COLUMNS).agg(F.min(F.struct(*LINE_KEY)).alias("arrival"))
-    return kept.select("arrival.*", *BUSINESS_COLUMNS)
+def drop_repeats(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Of lines equal in all business columns, keep the first to arrive.
+
+    ``keep`` names further columns, which must be equal too: ``file_no`` compares within each file only.
+    """
+    first = F.struct(F.min("line_seq").alias("line_seq")) if "file_no" in keep else F.min(F.struct(*LINE_KEY))
+    kept = lines.groupBy(*BUSINESS_COLUMNS, *keep).agg(first.alias("arrival"))
+    return kept.select("arrival.*", *BUSINESS_COLUMNS, *keep)
 
 
 def clean_lines(lines: DataFrame, rules: CleaningRules = GOODS) -> DataFrame:
@@ -60,9 +66,21 @@ def clean_lines(lines: DataFrame, rules: CleaningRules = GOODS) -> DataFrame:
     return drop_repeats(usable_lines(lines, rules)).withColumn("cancelled", F.expr(f"int({IS_CANCELLATION})"))
 
 
-def clean_each_file(lines: DataFrame, rules: CleaningRules = GOODS) -> DataFrame:
-    """Usable lines, each once per file: a line sent again in another file is kept there too."""
-    return usable_lines(lines, rules).groupBy(*BUSINESS_COLUMNS, "file_no").agg(F.expr("min(line_seq) AS line_seq"))
+def invoice_lines(
+    lines: DataFrame, rules: CleaningRules = GOODS, prices: DataFrame | None = None, per_file: bool = False
+) -> DataFrame:
+    """Usable lines, each once (or once ``per_file``), with their product's columns of the stored ``prices``, if any.
+
+    Repeats are dropped after a shuffle by invoice, so rolling the invoices up needs no second one.
+    An invoice too large for one task is treated apart: its copies collapse on the map side, and its
+    lines spread over all tasks.
+    """
+    usable, keep = usable_lines(lines, rules), ["file_no"] if per_file else []
+    if prices is not None:
+        usable, keep = lookup(usable, prices, ["stock_code"]), keep + prices.drop("stock_code").columns
+    is_huge = F.col("invoice_no").isin(hot_values(lines, "invoice_no"))
+    ordinary = usable.where(~is_huge).repartition("invoice_no")
+    return drop_repeats(ordinary, keep).unionByName(drop_repeats(usable.where(is_huge), keep))
 
 
 def lines_to_review(lines: DataFrame, rules: CleaningRules = GOODS) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.amounts import IS_CANCELLATION, ratio, spread
 from tillwise.functions.dates import daypart, days_before, timestamp, whole_days
-from tillwise.operators.cleaning import GOODS, CleaningRules, clean_lines
+from tillwise.operators.cleaning import GOODS, CleaningRules, invoice_lines
 from tillwise.operators.joins import attach_summary, lookup
 from tillwise.operators.ordering import with_previous
-from tillwise.operators.pricing import first_prices, price_lines, with_price_buckets
+from tillwise.operators.pricing import first_prices, with_price_buckets
 from tillwise.schemas import BUCKET_SAVINGS, BUCKET_SPEND, DAYPARTS, LEDGER, MONEY, PRICE_BUCKETS, WEEKDAYS, conform
 from tillwise.scratch import materialize
 
@@ -39,12 +39,12 @@ def roll_up(lines: DataFrame, amounts: Iterable[str] = tuple(_AMOUNTS), by: Sequ
 
 def invoice_totals(order_lines: DataFrame, rules: CleaningRules = GOODS) -> DataFrame:
     """Invoices with only the amounts that need no price list."""
-    return roll_up(clean_lines(order_lines, rules), ["total", "cancelled_amount"])
+    return roll_up(invoice_lines(order_lines, rules), ["total", "cancelled_amount"])
 
 
 def invoice_savings(order_lines: DataFrame, rules: CleaningRules = GOODS) -> DataFrame:
     """Invoices with their totals and savings, which need first prices but no ranking of them."""
-    priced = price_lines(order_lines, first_prices(order_lines, rules), rules)
+    priced = invoice_lines(order_lines, rules, first_prices(order_lines, rules))
     return roll_up(priced, ["total", "total_initial", "savings", "cancelled_amount"])
 
 
@@ -52,7 +52,7 @@ def build_invoices(order_lines: DataFrame, prices: DataFrame | None = None, rule
     """Invoices with all amounts, priced by the given price list or else by one from the same lines."""
     if prices is None:
         prices = with_price_buckets(first_prices(order_lines, rules))
-    return roll_up(price_lines(order_lines, prices, rules))
+    return roll_up(invoice_lines(order_lines, rules, prices))
 
 
 def with_order_gaps(invoices: DataFrame, by: Sequence[str] = ()) -> DataFrame:

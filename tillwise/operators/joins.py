@@ -1,10 +1,11 @@
-"""Joins that stay balanced when one customer, product or invoice holds much of a table."""
+"""Joins and shuffles that stay balanced when one customer, product or invoice holds much of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import task_count
 from tillwise.scratch import materialize
 
 # The largest table that is broadcast, in rows times columns.
@@ -13,6 +14,8 @@ BROADCAST_VALUES = 4_000_000
 ROWS_PER_SALT = 2_000_000
 # Hot keys are found in a sample that holds this many rows per salt.
 SAMPLED_PER_SALT = 200
+# Before a table is partitioned by a key, one row in so many is looked at, and a hot key must show up this often.
+ROWS_PER_SAMPLE, MIN_HOT_SAMPLES = 500, 10
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,6 +43,18 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_values(rows: DataFrame, key: str) -> list:
+    """The non-null values of ``key`` whose rows would fill over half of a shuffle partition, by a sample.
+
+    There can be at most twice as many as partitions.
+    """
+    tasks = task_count(rows.sparkSession)
+    sampled = rows.select(key).dropna().sample(1 / ROWS_PER_SAMPLE, seed=0).rollup(key).count()
+    counts = dict(sampled.where(f"count >= {MIN_HOT_SAMPLES}").orderBy(F.desc("count")).limit(2 * tasks + 1).collect())
+    total = counts.pop(None, 0)
+    return [value for value, count in counts.items() if 2 * tasks * count > total]
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give every row the columns of its group's row in ``summary``, which is computed once.
 

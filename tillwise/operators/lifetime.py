@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.amounts import relative_change, spread
 from tillwise.functions.dates import days_before, days_rounded_down, timestamp
-from tillwise.operators.cleaning import GOODS_AND_DELIVERY, CleaningRules
+from tillwise.operators.cleaning import GOODS_AND_DELIVERY, CleaningRules, invoice_lines
 from tillwise.operators.joins import lookup
-from tillwise.operators.pricing import first_prices, price_lines
+from tillwise.operators.pricing import first_prices
 from tillwise.operators.ranking import with_buckets
 from tillwise.schemas import MONEY, PRICE, PRICE_DECILES
 from tillwise.scratch import materialize
@@ -27,7 +27,7 @@ _EARLIEST_LINE = [
 
 def lines_with_price_change(order_lines: DataFrame, rules: CleaningRules = GOODS_AND_DELIVERY) -> DataFrame:
     """Clean lines with their product's ``initial_price`` and the relative ``price_change`` since."""
-    priced = price_lines(order_lines, first_prices(order_lines, rules), rules).drop("description", "country")
+    priced = invoice_lines(order_lines, rules, first_prices(order_lines, rules)).drop("description", "country")
     return priced.withColumn("price_change", relative_change("unit_price", "initial_price"))
 
 

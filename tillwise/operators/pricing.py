@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.amounts import IS_CANCELLATION, ratio
-from tillwise.operators.cleaning import GOODS, CleaningRules, clean_lines, usable_lines
-from tillwise.operators.joins import lookup
+from tillwise.operators.cleaning import GOODS, CleaningRules, usable_lines
 from tillwise.operators.ranking import with_buckets
 from tillwise.schemas import INITIAL_PRICES, MONEY, PRICE_BUCKETS
 from tillwise.scratch import materialize
@@ -29,11 +28,6 @@ def add_products(prices: DataFrame, offered: DataFrame) -> DataFrame:
     return with_price_buckets(materialize(known.unionByName(unseen)))
 
 
-def price_lines(order_lines: DataFrame, prices: DataFrame, rules: CleaningRules = GOODS) -> DataFrame:
-    """Clean the lines and give each its product's columns of the stored ``prices``."""
-    return lookup(clean_lines(order_lines, rules), prices, ["stock_code"])
-
-
 def with_line_amounts(priced: DataFrame) -> DataFrame:
     """Add what each priced line cost, what it would have cost at first, and the difference.
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import dense_baskets, price_change_matrix, quantity_matrix
-from tillwise.operators.cleaning import GOODS_AND_DELIVERY, clean_lines, funnel, lines_to_review
+from tillwise.operators.cleaning import GOODS_AND_DELIVERY, clean_lines, funnel, invoice_lines, lines_to_review
 from tillwise.operators.joins import attach_summary, lookup
 from tillwise.operators.lifetime import lines_with_price_change, spread_over_deciles, with_price_deciles
 from tillwise.operators.ordering import with_position
-from tillwise.operators.pricing import add_products, first_prices, price_lines, with_line_amounts, with_price_buckets
+from tillwise.operators.pricing import add_products, first_prices, with_line_amounts, with_price_buckets
 from tillwise.operators.statistics import column_profile, stack_tables
 from tillwise.schemas import BUSINESS_COLUMNS, LINE_KEY, PRICE_LIST
 from tillwise.scratch import materialize, output_folder
@@ -69,7 +69,7 @@ def extend_price_list(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean line with its product's first price and quintile, its total, savings and cancelled amount."""
-    priced = price_lines(read_table(spark, data_dir, "order_lines"), price_list(spark, data_dir))
+    priced = invoice_lines(read_table(spark, data_dir, "order_lines"), prices=price_list(spark, data_dir))
     amounts = ["total", "total_initial", "savings", "item_discount", "cancelled_amount"]
     return with_line_amounts(priced).select(*LINE_KEY, "invoice_no", *PRICE_LIST, *amounts)
 
@@ -94,7 +94,7 @@ def line_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_quantities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the sparse invoice-by-product matrix of quantities."""
-    lines = clean_lines(read_table(spark, data_dir, "order_lines"), GOODS_AND_DELIVERY)
+    lines = invoice_lines(read_table(spark, data_dir, "order_lines"), GOODS_AND_DELIVERY)
     return write_parquet(quantity_matrix(lines), f"{output_folder(spark, output_dir)}/basket_quantities")
 
 
@@ -106,6 +106,6 @@ def basket_price_changes(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def bestseller_baskets(spark: SparkSession, data_dir: str, products: int = 20) -> DataFrame:
     """The dense basket matrix for the products found in most baskets: per invoice, their quantities in that order."""
-    entries = quantity_matrix(clean_lines(read_table(spark, data_dir, "order_lines"), GOODS_AND_DELIVERY))
+    entries = quantity_matrix(invoice_lines(read_table(spark, data_dir, "order_lines"), GOODS_AND_DELIVERY))
     bestsellers = entries.groupBy("stock_code").count().orderBy(F.desc("count"), "stock_code").limit(products)
     return dense_baskets(entries, [product.stock_code for product in bestsellers.collect()], "quantity")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.amounts import ratio
 from tillwise.functions.dates import weekday_name, year_month, year_month_name
 from tillwise.operators.baskets import product_totals
-from tillwise.operators.cleaning import GOODS_AND_DELIVERY, clean_lines, usable_lines
+from tillwise.operators.cleaning import GOODS_AND_DELIVERY, clean_lines, invoice_lines, usable_lines
 from tillwise.operators.invoices import (
     ACTIVE_DAYS,
     build_invoices,
@@ -143,7 +143,7 @@ def describe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of quantities, paid and first prices, invoice totals and order gaps."""
     order_lines = read_table(spark, data_dir, "order_lines")
     lines = materialize(
-        clean_lines(order_lines).select("invoice_no", "invoice_ts", "customer_id", "quantity", "unit_price")
+        invoice_lines(order_lines).select("invoice_no", "invoice_ts", "customer_id", "quantity", "unit_price")
     )
     invoices = materialize(roll_up(lines, ["total"]))
     sources = [
@@ -158,7 +158,7 @@ def describe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of invoice totals, overall and by hour and month, and of paid prices."""
-    clean = clean_lines(read_table(spark, data_dir, "order_lines"), GOODS_AND_DELIVERY)
+    clean = invoice_lines(read_table(spark, data_dir, "order_lines"), GOODS_AND_DELIVERY)
     lines = materialize(clean.drop("stock_code", "description", "country"))
     periods = "'total', 0, 'total_by_hour', hour(invoice_ts), 'total_by_month', month(invoice_ts)"
     totals = order_totals(lines).selectExpr(f"stack(3, {periods}) AS (subject, period)", "total AS value")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.amounts import IS_CANCELLATION, ratio, spread
@@ -55,18 +55,21 @@ def build_invoices(order_lines: DataFrame, prices: DataFrame | None = None, rule
     return roll_up(invoice_lines(order_lines, rules, prices))
 
 
-def with_order_gaps(invoices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_order_gaps(invoices: DataFrame, by: Sequence[str] = (), older: DataFrame | None = None) -> DataFrame:
     """Add ``order_gap``, the whole days since the customer's previous invoice, 0 for the first.
 
     Invoices of one calendar day are under 24 hours apart, so only a day's first invoice can have a
     gap. Days are aggregated first, and even the busiest customer's window holds one row per day.
+    Of the ``older`` invoices before all these, only each customer's latest time is needed.
     """
-    days = invoices.groupBy(*by, "customer_id", F.expr("CAST(invoice_ts AS date) AS day")).agg(
-        F.expr("min(struct(invoice_ts, invoice_no)) AS opening"), F.expr("max(invoice_ts) AS closing_ts")
-    )
-    days = days.withColumn(
-        "previous_ts", F.lag("closing_ts").over(Window.partitionBy(*by, "customer_id").orderBy("day"))
-    )
+    customer = [*by, "customer_id"]
+    closing = F.expr("max(invoice_ts) AS closing_ts")
+    opening = F.expr("min(struct(invoice_ts, invoice_no)) AS opening")
+    days = invoices.groupBy(*customer, F.expr("CAST(invoice_ts AS date) AS day")).agg(opening, closing)
+    if older is not None:
+        days = days.unionByName(older.groupBy(*customer).agg(closing), allowMissingColumns=True)
+    in_time = Window.partitionBy(*customer).orderBy("closing_ts")
+    days = days.withColumn("previous_ts", F.lag("closing_ts").over(in_time))
     gaps = days.select(*by, "opening.invoice_no", whole_days("previous_ts", "opening.invoice_ts").alias("order_gap"))
     return invoices.join(gaps.where("order_gap > 0"), [*by, "invoice_no"], "left").fillna({"order_gap": 0})
 
@@ -78,10 +81,11 @@ def with_previous_invoice(invoices: DataFrame) -> DataFrame:
     return with_previous(invoices, "customer_id", order, order).withColumn("order_gap", gap).drop("previous_invoice_ts")
 
 
-def complete_ledger(invoices: DataFrame) -> DataFrame:
+def complete_ledger(invoices: DataFrame, older: DataFrame | None = None) -> DataFrame:
     """Derive the full ledger from stored invoices: discount, spend by time of day and weekday, order gaps.
 
     A bucket amount that was never stored counts as 0. Other columns of the input are kept, last.
+    Gaps reach back to the ``older`` invoices, if any.
     """
     extra = {name: kind for name, kind in invoices.dtypes if name not in LEDGER}
     derived = {
@@ -93,7 +97,7 @@ def complete_ledger(invoices: DataFrame) -> DataFrame:
     splits = spread("total", "daypart", DAYPARTS, "daypart_spend") | spread(
         "total", "weekday", WEEKDAYS, "weekday_spend"
     )
-    ledger = with_order_gaps(invoices.drop("order_gap")).withColumns(derived).withColumns(splits)
+    ledger = with_order_gaps(invoices.drop("order_gap"), older=older).withColumns(derived).withColumns(splits)
     return conform(ledger, {**LEDGER, **extra})
 
 
@@ -114,17 +118,22 @@ def until(invoices: DataFrame, as_of: datetime | None) -> DataFrame:
     return invoices.where(F.col("invoice_ts") <= timestamp(as_of))
 
 
+def _is_recent(anchor: datetime | None, days: int) -> Column:
+    return F.col("invoice_ts") > days_before(timestamp(anchor), days)
+
+
 def trailing_window(invoices: DataFrame, days: int = ACTIVE_DAYS, anchor: datetime | None = None) -> DataFrame:
     """The invoices less than ``days`` older than the anchor, which by default is the latest of them.
 
     The bound is a literal, so it reaches the scan.
     """
-    return invoices.where(F.col("invoice_ts") > days_before(timestamp(anchor or ledger_clock(invoices)), days))
+    return invoices.where(_is_recent(anchor or ledger_clock(invoices), days))
 
 
 def active_ledger(invoices: DataFrame) -> DataFrame:
-    """The complete ledger's active window. Order gaps are taken first, so they reach back before it."""
-    return trailing_window(complete_ledger(invoices), anchor=ledger_clock(invoices))
+    """The complete ledger's active window, with order gaps that reach back before it."""
+    is_active = _is_recent(ledger_clock(invoices), ACTIVE_DAYS)
+    return complete_ledger(invoices.where(is_active), older=invoices.where(~is_active))
 
 
 def requested_customers(requests: DataFrame) -> DataFrame:

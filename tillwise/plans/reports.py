@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import side_by_side, together
 from tillwise.functions.amounts import ratio
 from tillwise.functions.dates import weekday_name, year_month, year_month_name
 from tillwise.operators.baskets import product_totals
@@ -136,19 +137,18 @@ def score_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices = materialize(invoice_savings(read_table(spark, data_dir, "order_lines")))
     clock = ledger_clock(invoices)
     earlier = until(invoices, clock and clock - timedelta(days=ACTIVE_DAYS))
-    return class_moves(score_listing(earlier), score_listing(invoices))
+    return class_moves(*side_by_side(spark, score_listing, [earlier, invoices]))
 
 
 def describe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of quantities, paid and first prices, invoice totals and order gaps."""
     order_lines = read_table(spark, data_dir, "order_lines")
-    lines = materialize(
-        invoice_lines(order_lines).select("invoice_no", "invoice_ts", "customer_id", "quantity", "unit_price")
-    )
+    clean = invoice_lines(order_lines).select("invoice_no", "invoice_ts", "customer_id", "quantity", "unit_price")
+    lines, prices = together(spark, lambda: materialize(clean), lambda: first_prices(order_lines))
     invoices = materialize(roll_up(lines, ["total"]))
     sources = [
         (lines, ["quantity", "unit_price"]),
-        (first_prices(order_lines), ["initial_price"]),
+        (prices, ["initial_price"]),
         (with_order_gaps(invoices), ["total", "order_gap"]),
     ]
     summary = describe(stack_tables(*(measure_values(*source) for source in sources)), ["measure"])

@@ -27,6 +27,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
     }

@@ -2,14 +2,13 @@
 
 import uuid
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import batched
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.operators.joins import lookup
-from tillwise.operators.ordering import with_position
 from tillwise.sources.files import exists, rename
 
 
@@ -17,16 +16,15 @@ def replay(archive: DataFrame, file_key: str, landing: str, start: Callable[[],
     """Deliver an archive's files to ``landing`` in ascending ``file_key``, unchanged, over several runs.
 
     After each share of the files, ``start`` resumes the stream from its checkpoint and it runs until
-    it has caught up. A share appears whole and once, so after a failure the replay can simply be repeated.
+    it has caught up. A share appears whole and once, so after a failure the same replay can be repeated.
     """
     spark = archive.sparkSession
-    files = with_position(archive.select(file_key).distinct(), [file_key], "delivery")
-    count = files.count()
-    for first, stop in pairwise(sorted({count * run // runs for run in range(runs + 1)})):
-        share = f"{landing}/files-{first}-to-{stop - 1}"
-        if not exists(spark, share):
+    files = sorted(key for (key,) in archive.select(file_key).distinct().collect())
+    for number, share in enumerate(batched(files, ceil(len(files) / runs) or 1)):
+        folder = f"{landing}/share-{number}-of-{len(files)}-files"
+        if not exists(spark, folder):
             hidden = f"{landing}/_{uuid.uuid4().hex}"
-            due = lookup(archive, files.where(F.col("delivery").between(first, stop - 1)), [file_key])
-            due.write.parquet(hidden, partitionBy="delivery")
-            rename(spark, hidden, share)
+            due = archive.where(F.col(file_key).between(share[0], share[-1]))
+            due.withColumn("delivery", F.xxhash64(file_key)).write.parquet(hidden, partitionBy="delivery")
+            rename(spark, hidden, folder)
         start().awaitTermination()

@@ -3,14 +3,17 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
 from tillwise.ml import boosting
+from tillwise.ml.binning import Bins
 from tillwise.ml.boosting import BoostingLearner
 from tillwise.ml.ensembles import Ensemble, Fit, reached_nodes, total_votes
 from tillwise.ml.forests import Forest, ForestLearner
+from tillwise.ml.histograms import Block, BlockSums, GrowingTree
 from tillwise.ml.inputs import Scaling
 from tillwise.ml.objectives import AdaBoost, GradientBoosting
 from tillwise.ml.splits import TrainingSet
@@ -97,6 +100,20 @@ def test_summing_over_row_partitions_gives_the_same_trees_as_one_block(training,
         )
 
 
+def test_summing_runs_of_similar_rows_equals_summing_every_row():
+    matrix = np.repeat(INPUTS[:100], 6, axis=0).astype(np.uint8)
+    matrix[:, 2] = INPUTS[:, 2]
+    bins = Bins.of(pa.table({"bins": [row.tobytes() for row in matrix]}), ["a", "b", "recency", "c", "d"])
+    assert bins.runs.max() < 100
+    block = Block(bins, TRUTH, np.zeros(600, np.uint64))
+    rows = np.flatnonzero(FOLDS != 1)
+    histogram = BlockSums(GrowingTree(AdaBoost(), 0, 5), block, np.zeros((600, 3))).histogram(rows)
+    expected = np.zeros_like(histogram[1:])
+    for row in rows:
+        expected[TRUTH[row], matrix[row], range(5)] += 1
+    np.testing.assert_array_equal(histogram[1:], expected)
+
+
 def test_overlapping_trees_fit_as_well_as_consecutive_ones(training, monkeypatch):
     def loss(ensemble: Ensemble) -> float:
         votes = total_votes(ensemble.trees, INPUTS, 3)

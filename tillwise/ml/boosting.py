@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwise.concurrency import task_count
 from tillwise.ml.arrays import gathered
-from tillwise.ml.binning import bin_edges, bin_matrix, binned
+from tillwise.ml.binning import Bins, bin_edges, binned
 from tillwise.ml.ensembles import Ensemble, Fit, Tree, total_votes
 from tillwise.ml.histograms import Block, BlockSums, GrowingTree
 from tillwise.ml.splits import TrainingSet
@@ -41,16 +41,17 @@ class BoostingLearner:
 
     def __init__(self, training: TrainingSet):
         self._classes = {label: training.classes(label) for label in training.class_sizes}
-        self._edges = bin_edges(training.training_rows())
-        self._is_small = training.size() * _row_values(len(self._edges), self._classes) <= COPY_VALUES
-        rows = binned(training.training_rows(), self._edges)
-        self._rows = checkpoint(rows if self._is_small else rows.repartition(task_count(rows.sparkSession), "hash"))
+        self._inputs = training.scaling.columns
+        self._is_small = training.size() * _row_values(self._inputs, self._classes) <= COPY_VALUES
+        rows = training.training_rows()
+        self._edges = bin_edges(rows)
+        self._rows = checkpoint(binned(rows, self._edges, task_count(rows.sparkSession)))
 
     def fit(self, fits: Sequence[Fit]) -> list[Ensemble]:
         """One ensemble per fit, in order. A label with a single class needs no trees."""
         needed = [fit for fit in fits if len(self._classes[fit.label]) > 1]
         boost = _boost_on_copies if self._is_small else _boost_on_partitions
-        trees = dict(zip(needed, boost(self._rows, needed, self._classes, len(self._edges)))) if needed else {}
+        trees = dict(zip(needed, boost(self._rows, needed, self._classes, self._inputs))) if needed else {}
         return [Ensemble(self._classes[fit.label], list(map(self._unbinned, trees.get(fit, [])))) for fit in fits]
 
     def _unbinned(self, tree: Tree) -> Tree:
@@ -59,15 +60,15 @@ class BoostingLearner:
         return Tree(nodes, tree.votes)
 
 
-def _row_values(inputs: int, classes: Classes) -> int:
-    return inputs + max(map(len, classes.values()))
+def _row_values(inputs: Sequence[str], classes: Classes) -> int:
+    return len(inputs) + max(map(len, classes.values()))
 
 
-def _block(rows: pa.Table, bins: np.ndarray, fit: Fit, classes: Classes) -> Block:
+def _block(rows: pa.Table, bins: Bins, fit: Fit, classes: Classes) -> Block:
     """Those of the rows that a fit may see."""
     seen = slice(None) if fit.held_out is None else rows[f"fold_{fit.label}"].to_numpy() != fit.held_out
     truth = np.searchsorted(classes[fit.label], rows[fit.label].to_numpy()[seen])
-    return Block(bins[seen], truth, rows["hash"].to_numpy().view(np.uint64)[seen])
+    return Block(bins.take(seen), truth, rows["hash"].to_numpy().view(np.uint64)[seen])
 
 
 @dataclass
@@ -79,21 +80,22 @@ class _Progress:
     growing: dict[int, GrowingTree] = field(default_factory=dict)
 
 
-def _boost_on_partitions(rows: DataFrame, fits: Sequence[Fit], classes: Classes, inputs: int) -> list[list[Tree]]:
+def _boost_on_partitions(
+    rows: DataFrame, fits: Sequence[Fit], classes: Classes, inputs: Sequence[str]
+) -> list[list[Tree]]:
     """Boost in passes over the partitioned rows, each of which deepens every growing tree by one level.
 
     Where the settings allow it, a new tree starts in every pass, so a fit takes rounds plus depth passes
     rather than their product. Upper splits then rest on residuals that are a few small steps old, while
     leaf votes always follow from all earlier trees.
     """
-    block_rows = BLOCK_VALUES // _row_values(inputs, classes)
     states = [_Progress(fit) for fit in fits]
     while unfinished := [state for state in states if len(state.finished) < state.fit.settings.rounds]:
         for state in unfinished:
             settings, started = state.fit.settings, len(state.finished) + len(state.growing)
             if started < settings.rounds and (settings.overlap or not state.growing):
-                state.growing[started] = GrowingTree(settings, started, inputs)
-        for index, round_no, leaf, outcome in sorted(_one_pass(rows, unfinished, classes, block_rows).collect()):
+                state.growing[started] = GrowingTree(settings, started, len(inputs))
+        for index, round_no, leaf, outcome in sorted(_one_pass(rows, unfinished, classes, inputs).collect()):
             state, numbers = unfinished[index], np.frombuffer(outcome)
             if leaf == _ALL_LEAVES:
                 nodes = state.growing.pop(round_no).nodes()
@@ -103,7 +105,7 @@ def _boost_on_partitions(rows: DataFrame, fits: Sequence[Fit], classes: Classes,
     return [state.finished for state in states]
 
 
-def _one_pass(rows: DataFrame, states: Sequence[_Progress], classes: Classes, block_rows: int) -> DataFrame:
+def _one_pass(rows: DataFrame, states: Sequence[_Progress], classes: Classes, inputs: Sequence[str]) -> DataFrame:
     """The best split of every open leaf, and the leaf votes of each fit's oldest tree once it is grown.
 
     Votes are recomputed from the finished trees, so tasks hold no state and any of them can be retried.
@@ -111,7 +113,7 @@ def _one_pass(rows: DataFrame, states: Sequence[_Progress], classes: Classes, bl
     growing = [state.growing for state in states]
 
     def sums_of(state: _Progress, block: Block) -> Iterator[tuple[int, int, np.ndarray]]:
-        votes = total_votes(state.finished, block.bins, len(classes[state.fit.label]))
+        votes = total_votes(state.finished, block.bins.matrix, len(classes[state.fit.label]))
         for round_no, tree in state.growing.items():
             if tree.open_leaves:
                 sums = BlockSums(tree, block, votes)
@@ -120,8 +122,8 @@ def _one_pass(rows: DataFrame, states: Sequence[_Progress], classes: Classes, bl
                 yield round_no, _ALL_LEAVES, BlockSums(tree, block, votes).leaf_sums()
 
     def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, block_rows):
-            bins = bin_matrix(table)
+        for table in gathered(batches, BLOCK_VALUES // _row_values(inputs, classes)):
+            bins = Bins.of(table, inputs)
             for index, state in enumerate(states):
                 found = sums_of(state, _block(table, bins, state.fit, classes))
                 columns = zip(*((index, round_no, leaf, _sparse(sums)) for round_no, leaf, sums in found))
@@ -153,20 +155,20 @@ def _add_sparse(parts: Iterator[pa.Scalar]) -> np.ndarray:
     return total
 
 
-def _boost_on_copies(rows: DataFrame, fits: Sequence[Fit], classes: Classes, inputs: int) -> list[list[Tree]]:
+def _boost_on_copies(rows: DataFrame, fits: Sequence[Fit], classes: Classes, inputs: Sequence[str]) -> list[list[Tree]]:
     """Deal the fits out to tasks that each get a copy of the few rows."""
     tasks = min(len(fits), rows.sparkSession.sparkContext.defaultParallelism)
 
     def boost_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        bins = bin_matrix(table)
+        bins = Bins.of(table, inputs)
         for index in range(table["task"][0].as_py(), len(fits), tasks):
             fit, trees = fits[index], []
             block = _block(table, bins, fit, classes)
-            votes = total_votes(trees, block.bins, len(classes[fit.label]))
+            votes = total_votes(trees, block.bins.matrix, len(classes[fit.label]))
             for round_no in range(fit.settings.rounds):
-                trees.append(_grow(GrowingTree(fit.settings, round_no, inputs), block, votes))
-                votes += total_votes(trees[-1:], block.bins, votes.shape[1])
+                trees.append(_grow(GrowingTree(fit.settings, round_no, len(inputs)), block, votes))
+                votes += total_votes(trees[-1:], block.bins.matrix, votes.shape[1])
             yield pa.record_batch({"fit": [index], "trees": [pickle.dumps(list(map(tuple, trees)))]})
 
     copies = rows.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))")).repartitionById(tasks, "task")
@@ -177,13 +179,13 @@ def _boost_on_copies(rows: DataFrame, fits: Sequence[Fit], classes: Classes, inp
 def _grow(tree: GrowingTree, block: Block, votes: np.ndarray) -> Tree:
     """Grow a tree from one block. Only a split's smaller side is summed; the other is what remains."""
     sums = BlockSums(tree, block, votes)
-    rows = np.arange(len(sums.bins))
+    rows = np.arange(len(sums.bins.matrix))
     waiting = [(0, rows, sums.histogram(rows))]
     while waiting:
         leaf, rows, histogram = waiting.pop()
         split = tree.best_split(histogram)
         if children := tree.settle(leaf, split):
-            goes_left = sums.bins[rows, split[0]] <= split[1]
+            goes_left = sums.bins.matrix[rows, split[0]] <= split[1]
             sides = zip(children, (rows[goes_left], rows[~goes_left]))
             smaller, larger = sorted(sides, key=lambda side: len(side[1]))
             summed = sums.histogram(smaller[1])

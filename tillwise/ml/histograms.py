@@ -5,18 +5,20 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillwise.ml.binning import BINS
+from tillwise.ml.binning import BINS, Bins
 from tillwise.ml.ensembles import NODE, reached_nodes
 from tillwise.ml.objectives import Boosting
 
-_ROWS_AT_ONCE = 1024
+# Work is cut into pieces whose arrays stay in the processor's cache.
+_CELLS_AT_ONCE = 2**16
 _NEGLIGIBLE_GAIN = 1e-9
+_RUNNING_SUM = np.tri(BINS)
 
 
 class Block(NamedTuple):
     """Some rows of one fit: their inputs as bin numbers, the index of their class and a hash of their key."""
 
-    bins: np.ndarray
+    bins: Bins
     truth: np.ndarray
     hashes: np.ndarray
 
@@ -49,7 +51,7 @@ class GrowingTree:
         def quality(sums: np.ndarray) -> np.ndarray:
             return np.einsum("k...,k...->...", sums[1:], sums[1:]) / (np.abs(sums[0]) + settings.smoothing)
 
-        left = np.tri(BINS) @ histogram
+        left = _RUNNING_SUM @ histogram
         right = total[:, None, None] - left
         allowed = np.minimum(left[0], right[0]) >= settings.min_leaf_weight
         qualities = np.where(allowed, quality(left) + quality(right), 0)
@@ -73,9 +75,10 @@ class GrowingTree:
         return children
 
 
-def _slices(values: np.ndarray) -> list[np.ndarray]:
-    """At least one slice, each short enough for its working arrays to stay in the processor's cache."""
-    return [values[start : start + _ROWS_AT_ONCE] for start in range(0, len(values) or 1, _ROWS_AT_ONCE)]
+def _slices(values: np.ndarray, width: int) -> list[np.ndarray]:
+    """At least one slice, each a piece of work for rows of this width."""
+    step = max(_CELLS_AT_ONCE // max(width, 1), 256)
+    return [values[start : start + step] for start in range(0, len(values) or 1, step)]
 
 
 class BlockSums:
@@ -84,21 +87,26 @@ class BlockSums:
     def __init__(self, tree: GrowingTree, block: Block, votes: np.ndarray):
         self._tree, self._votes, self._truth = tree, votes, block.truth
         self._drawn = np.flatnonzero(block.hashes * tree.row_mixer / 2.0**64 <= tree.settings.row_share)
-        self.bins = block.bins[self._drawn]
-        self._usable = self.bins.take(tree.columns, axis=1)
-        self._split_terms = np.vstack(
-            [tree.settings.split_terms(votes[rows], block.truth[rows], tree.round_no) for rows in _slices(self._drawn)]
-        )
+        self.bins = block.bins.take(self._drawn)
+        pieces = _slices(self._drawn, votes.shape[1])
+        terms = [tree.settings.split_terms(votes[rows], block.truth[rows], tree.round_no) for rows in pieces]
+        self._split_terms = np.vstack(terms)
 
     def histogram(self, rows: np.ndarray) -> np.ndarray:
         """The split terms of these of the drawn rows, summed by bin and usable input."""
-        inputs = self._usable.shape[1]
-        sums = np.zeros((self._split_terms.shape[1], BINS * inputs))
-        for some in _slices(rows):
-            cells = (self._usable[some] * np.intp(inputs) + np.arange(inputs)).ravel()
-            for total, terms in zip(sums, self._split_terms[some].T):
-                np.add.at(total, cells, terms.repeat(inputs))
-        return sums.reshape(-1, BINS, inputs)
+        terms, is_daily = self._split_terms.take(rows, axis=0), self.bins.is_daily[self._tree.columns]
+        sums = np.zeros((terms.shape[1], BINS, len(is_daily)))
+        starts = np.flatnonzero(np.diff(self.bins.runs[rows], prepend=-1))
+        self._add(sums, np.flatnonzero(is_daily), rows, terms)
+        self._add(sums, np.flatnonzero(~is_daily), rows[starts], np.add.reduceat(terms, starts))
+        return sums
+
+    def _add(self, sums: np.ndarray, slots: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
+        for some, own_terms in zip(_slices(rows, len(slots)), _slices(terms, len(slots))):
+            bins = self.bins.matrix.take(some, axis=0).take(self._tree.columns[slots], axis=1)
+            cells = (bins * np.intp(sums.shape[2]) + slots).ravel()
+            for total, term in zip(sums, own_terms.T):
+                np.add.at(total.ravel(), cells, term.repeat(len(slots)))
 
     def open_rows(self) -> dict[int, np.ndarray]:
         """The drawn rows in each open leaf."""
@@ -110,13 +118,13 @@ class BlockSums:
         rows, leaves = self._sorted_by_leaf()
         terms_of = self._tree.settings.leaf_terms
         sums = np.zeros((len(self._tree.nodes()), terms_of(self._votes[:0], self._truth[:0]).shape[1]))
-        for some, own in zip(_slices(self._drawn[rows]), _slices(leaves)):
+        for some, own in zip(_slices(self._drawn[rows], sums.shape[1]), _slices(leaves, sums.shape[1])):
             found, starts = np.unique(own, return_index=True)
             sums[found] += np.add.reduceat(terms_of(self._votes[some], self._truth[some]), starts, dtype=float)
         return sums
 
     def _sorted_by_leaf(self) -> tuple[np.ndarray, np.ndarray]:
         nodes = self._tree.nodes()
-        leaves = reached_nodes(nodes, self.bins)
+        leaves = reached_nodes(nodes, self.bins.matrix)
         rows = np.argsort(leaves.astype(np.min_scalar_type(len(nodes))), kind="stable")
         return rows, leaves[rows]

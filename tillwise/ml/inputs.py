@@ -16,6 +16,8 @@ from tillwise.schemas import PANEL_KEY, SCORES
 # Classifiers never see ids or scores. Clustering does see the scores.
 MODEL_INPUTS = (*FEATURES, "weekday")
 CLUSTER_INPUTS = (*FEATURES, *SCORES)
+# The inputs that change between a customer's snapshots even without a new invoice.
+DAILY_INPUTS = ("recency", "weekday")
 
 
 def finite_values(columns: Iterable[str]) -> Column:

@@ -25,6 +25,8 @@ def _on_grid(terms: np.ndarray) -> np.ndarray:
 
 
 def _softmax_derivatives(votes: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # Column order makes the sums across a few classes several times faster.
+    votes = np.asfortranarray(votes)
     chances = np.exp(votes - votes.max(axis=1, keepdims=True))
     chances /= chances.sum(axis=1, keepdims=True)
     residuals = -chances

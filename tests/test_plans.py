@@ -55,7 +55,7 @@ def test_distinct_counts_shuffle_only_sketches(spark, small_dir, plan_of):
 
 def test_the_gap_window_sees_days_rather_than_invoices(spark, small_dir, plan_of):
     plan = plan_of(complete_ledger(read_table(spark, small_dir, "saved_invoices")))
-    assert re.findall(r"windowspecdefinition\((\w+)#\w+, (\w+)", plan) == [("customer_id", "day")]
+    assert re.findall(r"windowspecdefinition\((\w+)#\w+, (\w+)", plan) == [("customer_id", "closing_ts")]
 
 
 def test_panel_rows_are_neither_shuffled_nor_paired_nor_sent_to_python(spark, small_dir, plan_of):

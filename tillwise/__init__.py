@@ -3,5 +3,3 @@
 Order lines become an invoice ledger and a price list; the ledger becomes customer profiles,
 scores and snapshots; the snapshots feed classifiers and clustering.
 """
-
-__version__ = "0.1.0"

@@ -93,7 +93,7 @@ class BlockSums:
         self._split_terms = np.vstack(terms)
 
     def histogram(self, rows: np.ndarray) -> np.ndarray:
-        """The split terms of these of the drawn rows, summed by bin and usable input."""
+        """The split terms of ``rows``, which index the drawn rows, summed by bin and usable input."""
         terms, is_daily = self._split_terms.take(rows, axis=0), self.bins.is_daily[self._tree.columns]
         sums = np.zeros((terms.shape[1], BINS, len(is_daily)))
         starts = np.flatnonzero(np.diff(self.bins.runs[rows], prepend=-1))

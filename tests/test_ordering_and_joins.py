@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators import joins, ordering
+from tillwise.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +60,7 @@ def test_a_sample_ignores_partitioning_and_is_whole_when_rows_are_few(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, rows, monkeypatch, how):
-    monkeypatch.setattr(joins, "BROADCAST_VALUES", 10)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     monkeypatch.setattr(joins, "SAMPLED_PER_SALT", 25)
     facts = rows.unionByName(spark.sql("SELECT -1L AS id, CAST(NULL AS bigint) AS key"))
@@ -67,3 +68,12 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, rows, monkeyp
     joined = joins.lookup(facts, table, ["key"], how)
     assert sorted(joined.collect(), key=str) == sorted(facts.join(table, "key", how).collect(), key=str)
     assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("wrap", ["{}", "struct(array({}))", "map(1, {})"])
+def test_few_rows_of_long_compressible_values_are_not_broadcast(spark, wrap):
+    def table(length):
+        return materialize(spark.range(2000).selectExpr(wrap.format(f"concat(repeat('x', {length}), id)") + " AS key"))
+
+    assert joins.fits_broadcast(table(10)) and joins.fits_broadcast(table(10_000))
+    assert not joins.fits_broadcast(table(30_000))

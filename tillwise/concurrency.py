@@ -31,9 +31,14 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which costs no job. For a stored table it comes from the files' sizes."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small table out by ``keys``, since a file with one row group is read by a single task."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = planned_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = min(cores, size // MIN_SPREAD_BYTES)
     return rows.repartition(partitions, *keys) if partitions > 1 and size < cores * MAX_SPREAD_BYTES else rows

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
-from tillwise.concurrency import task_count
+from tillwise.concurrency import planned_bytes, task_count
 from tillwise.scratch import materialize
 
-# The largest table that is broadcast, in rows times columns.
-BROADCAST_VALUES = 4_000_000
+# The largest table that is broadcast, in bytes of unpacked rows.
+BROADCAST_BYTES = 32 * 2**20
+# A table whose files are this many times smaller still is broadcast without being measured.
+MAX_COMPRESSION = 64
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 2_000_000
 # Hot keys are found in a sample that holds this many rows per salt.
@@ -18,13 +21,39 @@ SAMPLED_PER_SALT = 200
 ROWS_PER_SAMPLE, MIN_HOT_SAMPLES = 500, 10
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within ``BROADCAST_BYTES``. It is read only if its files' size leaves that open."""
+    stored = planned_bytes(table)
+    if not stored <= BROADCAST_BYTES < stored * MAX_COMPRESSION:
+        return stored <= BROADCAST_BYTES
+    sizes = [_value_bytes(table[field.name], field.dataType) for field in table.schema]
+    return (table.agg(F.sum(sum(sizes, F.lit(8)))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in an unpacked row."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+        case ArrayType():
+            content = F.aggregate(value, F.expr("16L"), lambda size, item: size + _value_bytes(item, kind.elementType))
+        case MapType():
+            sides = (F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType)
+            content = sum(_value_bytes(side, ArrayType(side_kind)) for side, side_kind in sides)
+        case _:
+            content = F.lit(16 if isinstance(kind, DecimalType) else 0)
+    return F.zeroifnull(content).cast("bigint") + 8
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a stored ``table`` with few rows per key.
 
-    The table is counted and broadcast only if it is small. Otherwise both sides are shuffled, with
+    The table is broadcast only if it is small in bytes. Otherwise both sides are shuffled, with
     the hot keys salted. ``how`` is inner, left, left_semi or left_anti.
     """
-    if table.count() * len(table.columns) <= BROADCAST_VALUES:
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
     return _salted_join(facts, table, list(keys), how)
 

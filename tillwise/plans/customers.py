@@ -100,14 +100,15 @@ def yearly_customer_file(spark: SparkSession, data_dir: str, as_of: datetime = Y
 def tag_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved invoice with its customer's current scores, null if the customer is no longer active."""
     invoices = read_table(spark, data_dir, "saved_invoices")
-    tagged = lookup(invoices, score_listing(invoices).select("customer_id", *LABELS), ["customer_id"], "left")
+    scores = materialize(score_listing(invoices).select("customer_id", *LABELS))
+    tagged = lookup(invoices, scores, ["customer_id"], "left")
     return tagged.select("invoice_no", "customer_id", "invoice_ts", "total", *LABELS)
 
 
 def best_customer_invoices(spark: SparkSession, data_dir: str, classes: Mapping[str, int] = BEST_CLASSES) -> DataFrame:
     """Drill down into a segment: all saved invoices of the customers in these classes, with their order gaps."""
     invoices = read_table(spark, data_dir, "saved_invoices")
-    members = matching(score_listing(invoices), **classes).select("customer_id", "rfmdc")
+    members = materialize(matching(score_listing(invoices), **classes).select("customer_id", "rfmdc"))
     own = with_order_gaps(lookup(invoices, members, ["customer_id"]))
     return own.select("customer_id", "rfmdc", "invoice_no", "invoice_ts", "total", "savings", "order_gap")
 

@@ -122,7 +122,7 @@ def sales_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count(*) AS invoice_count"), *[F.sum(amount).alias(name) for name, amount in sums.items()]
     )
     return (
-        lookup(months, score_listing(invoices).select("customer_id", "rfmdc"), ["customer_id"], "left")
+        lookup(months, materialize(score_listing(invoices).select("customer_id", "rfmdc")), ["customer_id"], "left")
         .groupBy(F.expr("coalesce(rfmdc, 0) AS rfmdc"), "year_month")
         .agg(
             F.expr("sum(invoice_count) AS invoice_count"),

@@ -3,17 +3,15 @@
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
 from tillwise.ml import boosting
-from tillwise.ml.binning import Bins
 from tillwise.ml.boosting import BoostingLearner
 from tillwise.ml.ensembles import Ensemble, Fit, reached_nodes, total_votes
 from tillwise.ml.forests import Forest, ForestLearner
-from tillwise.ml.histograms import Block, BlockSums, GrowingTree
+from tillwise.ml.histograms import Block, GrowingTree
 from tillwise.ml.inputs import Scaling
 from tillwise.ml.objectives import AdaBoost, GradientBoosting
 from tillwise.ml.splits import TrainingSet
@@ -84,45 +82,40 @@ def test_gradient_boosting_takes_newton_steps_on_the_best_splits(training):
         left = SPLITS[np.argmax(qualities)]
         for side in (left, ~left):
             votes[side] += 0.5 * residuals[side].sum(axis=0) / (curvatures[side].sum(axis=0) + 1)
-    (ensemble,) = BoostingLearner(training).fit([Fit("y", GradientBoosting(rounds=4, rate=0.5, max_depth=1))])
+    settings = GradientBoosting(rounds=4, rate=0.5, max_depth=1, overlap=False)
+    (ensemble,) = BoostingLearner(training).fit([Fit("y", settings)])
     np.testing.assert_allclose(total_votes(ensemble.trees, INPUTS, 3), votes, atol=1e-4)
 
 
-def test_summing_over_row_partitions_gives_the_same_trees_as_one_block(training, monkeypatch):
-    deep = GradientBoosting(rounds=3, max_depth=3, min_leaf_weight=3, overlap=False)
+def test_the_trees_do_not_depend_on_partitions_merge_levels_batches_or_checkpoints(training, monkeypatch):
+    deep = GradientBoosting(rounds=5, max_depth=5)
     fits = [Fit("y", deep), Fit("y", replace(deep, row_share=0.7, column_share=0.6), 1), Fit("y", AdaBoost(2), 0)]
-    in_one_block = BoostingLearner(training).fit(fits)
-    monkeypatch.setattr(boosting, "COPY_VALUES", 0)
-    for expected, found in zip(in_one_block, BoostingLearner(training).fit(fits), strict=True):
-        assert [len(tree.nodes) for tree in found.trees] == [len(tree.nodes) for tree in expected.trees]
-        np.testing.assert_allclose(
-            total_votes(found.trees, INPUTS, 3), total_votes(expected.trees, INPUTS, 3), atol=1e-6
-        )
-
-
-def test_summing_runs_of_similar_rows_equals_summing_every_row():
-    matrix = np.repeat(INPUTS[:100], 6, axis=0).astype(np.uint8)
-    matrix[:, 2] = INPUTS[:, 2]
-    bins = Bins.of(pa.table({"bins": [row.tobytes() for row in matrix]}), ["a", "b", "recency", "c", "d"])
-    assert bins.runs.max() < 100
-    block = Block(bins, TRUTH, np.zeros(600, np.uint64))
-    rows = np.flatnonzero(FOLDS != 1)
-    histogram = BlockSums(GrowingTree(AdaBoost(), 0, 5), block, np.zeros((600, 3))).histogram(rows)
-    expected = np.zeros_like(histogram[1:])
-    for row in rows:
-        expected[TRUTH[row], matrix[row], range(5)] += 1
-    np.testing.assert_array_equal(histogram[1:], expected)
-
-
-def test_overlapping_trees_fit_as_well_as_consecutive_ones(training, monkeypatch):
+    in_one_block = BoostingLearner(training, partitions=1).fit(fits)
+    for name, value in {"FAN_IN": 3, "PASSES_PER_CHECKPOINT": 4, "VOTES_PER_ROW": 6}.items():
+        monkeypatch.setattr(boosting, name, value)
+    for expected, found in zip(in_one_block, BoostingLearner(training, partitions=8).fit(fits), strict=True):
+        for (expected_nodes, expected_votes), (nodes, votes) in zip(expected.trees, found.trees, strict=True):
+            assert nodes[["feature", "threshold"]].tolist() == expected_nodes[["feature", "threshold"]].tolist()
+            np.testing.assert_allclose(votes, expected_votes, atol=1e-6)
+
+
+def test_histograms_hold_every_class_that_occurs_and_no_other():
+    truth = np.arange(600) % 7 * 50
+    terms, _ = GradientBoosting().terms(np.zeros((600, 400), np.float32), truth)
+    tree, bins = GrowingTree(GradientBoosting(), 0, 5), (7 * INPUTS).astype(np.uint8)
+    (sums,) = tree.histograms(Block(bins, np.zeros(600, np.uint64)), terms)
+    assert sums.keys.tolist() == [0, *(1 + np.unique(truth))]
+    sides = [bins[:, column] <= cut for cut in (15, 31, 47) for column in range(5)] + [slice(None)]
+    np.testing.assert_array_equal(sums.values.T, [terms[side].sum(axis=0, dtype=float)[sums.keys] for side in sides])
+
+
+def test_overlapping_trees_fit_as_well_as_consecutive_ones(training):
     def loss(ensemble: Ensemble) -> float:
         votes = total_votes(ensemble.trees, INPUTS, 3)
         return np.mean((np.log(np.exp(votes).sum(axis=1)) - votes[np.arange(600), TRUTH])[FOLDS == 0])
 
-    fits = [Fit("y", GradientBoosting(rounds=12, max_depth=4), held_out=0)]
-    (consecutive,) = BoostingLearner(training).fit(fits)
-    monkeypatch.setattr(boosting, "COPY_VALUES", 0)
-    (overlapping,) = BoostingLearner(training).fit(fits)
+    fits = [Fit("y", GradientBoosting(rounds=12, max_depth=4, overlap=overlap), 0) for overlap in (False, True)]
+    consecutive, overlapping = BoostingLearner(training).fit(fits)
     assert len(overlapping.trees) == 12
     assert loss(overlapping) <= 1.05 * loss(consecutive) < 0.75 * np.log(3)
 

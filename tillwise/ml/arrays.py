@@ -18,6 +18,17 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a binary column, which the JVM passes on without looking at each number."""
+    kind = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def from_packed(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The matrix of a non-empty column that ``to_packed`` made."""
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), kind).reshape(len(column), -1)
+
+
 class Targets:
     """Fixed vectors that many rows are measured against, each batch of rows by a single matrix product."""
 

@@ -1,15 +1,11 @@
 """Training rows with one byte per input: the number of the quantile bin that its value falls in."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.ml.arrays import to_matrix
-from tillwise.ml.inputs import DAILY_INPUTS
+from tillwise.ml.arrays import to_matrix, to_packed
 from tillwise.schemas import PANEL_KEY
 
 BINS = 64
@@ -29,33 +25,7 @@ def binned(rows: DataFrame, edges: np.ndarray, partitions: int) -> DataFrame:
     @F.arrow_udf("binary")
     def to_bins(vectors: pa.Array) -> pa.Array:
         bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, to_matrix(vectors).T)])
-        buffers = [None, pa.py_buffer(bins.astype(np.uint8).tobytes())]
-        return pa.FixedSizeBinaryArray.from_buffers(pa.binary(len(edges)), len(bins), buffers).cast(pa.binary())
+        return to_packed(bins.astype(np.uint8))
 
     encoded = rows.withColumns({"bins": to_bins("vector"), "hash": F.xxhash64(*PANEL_KEY)})
-    together = encoded.drop("vector", "is_test").repartition(partitions, "customer_id")
-    return together.sortWithinPartitions("customer_id", "snapshot_date").drop(*PANEL_KEY)
-
-
-class Bins(NamedTuple):
-    """The bins of some rows inside a task, and which of the inputs change daily.
-
-    Neighbouring rows that are equal in all other inputs, as a customer's snapshots mostly are, share
-    their number in ``runs``. Those inputs can then be handled once per run.
-    """
-
-    matrix: np.ndarray
-    runs: np.ndarray
-    is_daily: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table, inputs: Sequence[str]) -> "Bins":
-        """Unpack the column ``bins``."""
-        matrix = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1)
-        is_daily = np.isin(list(inputs), DAILY_INPUTS)
-        differs = ((matrix[1:] != matrix[:-1]) & ~is_daily).any(axis=1)
-        return cls(matrix, np.append(0, differs.cumsum()), is_daily)
-
-    def take(self, rows: np.ndarray | slice) -> "Bins":
-        """Only these rows."""
-        return Bins(self.matrix[rows], self.runs[rows], self.is_daily)
+    return encoded.drop("vector", "is_test").repartition(partitions, "customer_id").drop(*PANEL_KEY)

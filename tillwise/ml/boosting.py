@@ -3,15 +3,15 @@
 MLlib boosts two classes only, one model at a time and with a job per tree level; tuning five scores
 would take about half a million jobs. Here all fits share each pass: tasks sum histograms over their
 own rows, a shuffle adds them up per tree node and picks the split there, and only splits and leaf
-votes are collected.
-
-For a training set of broadcast size the histograms would outweigh the rows. It is copied to the
-tasks instead, like the small side of a join, and the fits are dealt out among them.
+votes are collected. The rows never leave their partitions, and the trees do not depend on them.
 """
 
 import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import batched, count, groupby
+from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +19,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import task_count
-from tillwise.ml.arrays import gathered
-from tillwise.ml.binning import Bins, bin_edges, binned
-from tillwise.ml.ensembles import Ensemble, Fit, Tree, total_votes
-from tillwise.ml.histograms import Block, BlockSums, GrowingTree
+from tillwise.ml.arrays import from_packed, gathered, key_runs, to_packed
+from tillwise.ml.binning import bin_edges, binned
+from tillwise.ml.ensembles import Ensemble, Fit, Tree, reached_nodes
+from tillwise.ml.histograms import Block, GrowingTree, Sums, add_sums
 from tillwise.ml.splits import TrainingSet
 from tillwise.scratch import checkpoint
 
-# Rows times inputs and classes: the most that is copied to the tasks, and that a task holds at a time.
-COPY_VALUES = 16_000_000
-BLOCK_VALUES = 32_000_000
+# Rows times inputs and votes that a task holds at a time; fewer rows than the minimum are not worth a task.
+BLOCK_VALUES, MIN_BLOCK_ROWS = 16_000_000, 1_000
+# The votes that one row carries, which bounds how many fits share their passes.
+VOTES_PER_ROW = 4_096
+# The votes are stored anew after this many passes, so a pass replays only the few trees since.
+PASSES_PER_CHECKPOINT = 12
+# The most partitions whose sums one task adds up. More are merged in several levels.
+FAN_IN = 128
 
-_ALL_LEAVES = -1
-_SUM_KEY = "fit long, round_no long, leaf long"
+_LEAF_VOTES = -1
+_KEY = ["fit", "round_no", "part"]
+_SUMS = "fit long, round_no long, part long, source long, sums binary"
 
 Classes = Mapping[str, Sequence[int]]
 
@@ -39,19 +45,20 @@ Classes = Mapping[str, Sequence[int]]
 class BoostingLearner:
     """Fits ``GradientBoosting`` and ``AdaBoost`` settings on one training set."""
 
-    def __init__(self, training: TrainingSet):
+    def __init__(self, training: TrainingSet, partitions: int | None = None):
         self._classes = {label: training.classes(label) for label in training.class_sizes}
-        self._inputs = training.scaling.columns
-        self._is_small = training.size() * _row_values(self._inputs, self._classes) <= COPY_VALUES
-        rows = training.training_rows()
+        self._inputs, rows, size = len(training.scaling.columns), training.training_rows(), training.size()
+        busy = min(task_count(rows.sparkSession), 1 + size // MIN_BLOCK_ROWS)
+        self._partitions = partitions or max(busy, ceil(size * self._inputs / BLOCK_VALUES))
         self._edges = bin_edges(rows)
-        self._rows = checkpoint(binned(rows, self._edges, task_count(rows.sparkSession)))
+        self._rows = checkpoint(binned(rows, self._edges, self._partitions))
 
     def fit(self, fits: Sequence[Fit]) -> list[Ensemble]:
         """One ensemble per fit, in order. A label with a single class needs no trees."""
         needed = [fit for fit in fits if len(self._classes[fit.label]) > 1]
-        boost = _boost_on_copies if self._is_small else _boost_on_partitions
-        trees = dict(zip(needed, boost(self._rows, needed, self._classes, self._inputs))) if needed else {}
+        trees = {}
+        for some in batched(needed, max(1, VOTES_PER_ROW // max(1, *map(len, self._classes.values())))):
+            trees |= zip(some, self._boost(some))
         return [Ensemble(self._classes[fit.label], list(map(self._unbinned, trees.get(fit, [])))) for fit in fits]
 
     def _unbinned(self, tree: Tree) -> Tree:
@@ -59,135 +66,138 @@ class BoostingLearner:
         nodes["threshold"] = self._edges[nodes["feature"], nodes["threshold"].astype(int)]
         return Tree(nodes, tree.votes)
 
-
-def _row_values(inputs: Sequence[str], classes: Classes) -> int:
-    return len(inputs) + max(map(len, classes.values()))
-
-
-def _block(rows: pa.Table, bins: Bins, fit: Fit, classes: Classes) -> Block:
-    """Those of the rows that a fit may see."""
-    seen = slice(None) if fit.held_out is None else rows[f"fold_{fit.label}"].to_numpy() != fit.held_out
-    truth = np.searchsorted(classes[fit.label], rows[fit.label].to_numpy()[seen])
-    return Block(bins.take(seen), truth, rows["hash"].to_numpy().view(np.uint64)[seen])
+    def _boost(self, fits: Sequence[Fit]) -> list[list[Tree]]:
+        """Boost in passes over the rows, each of which deepens every growing tree by one level.
+
+        With ``overlap`` a new tree starts in every pass, so a fit takes rounds plus depth passes rather
+        than their product. Upper splits then rest on residuals that are a few small steps old, while leaf
+        votes always follow from all earlier trees.
+        """
+        ends = np.cumsum([len(self._classes[fit.label]) for fit in fits]).tolist()
+        states = [_Progress(fit, self._classes[fit.label], slice(*own)) for fit, *own in zip(fits, [0, *ends], ends)]
+        rows, finished = self._rows, [[] for _ in fits]
+        block_rows = BLOCK_VALUES // (self._inputs + ends[-1])
+        for pass_no in count(1):
+            for state in states:
+                state.start_tree(self._inputs)
+            if not any(state.growing for state in states):
+                return finished
+            if pass_no % PASSES_PER_CHECKPOINT == 0:
+                rows = _store_votes(rows, states)
+            outcomes = sorted(_one_pass(rows, self._partitions, block_rows, states).collect())
+            for (index, round_no), parts in groupby(outcomes, key=itemgetter(0, 1)):
+                finished[index] += states[index].advance(round_no, [pickle.loads(part.sums) for part in parts])
 
 
 @dataclass
 class _Progress:
-    """A fit's finished trees, and by round number those still growing."""
+    """A fit, its ``columns`` among the stored votes, the trees finished since those, and the trees still growing."""
 
     fit: Fit
-    finished: list[Tree] = field(default_factory=list)
+    classes: Sequence[int]
+    columns: slice
+    finished: int = 0
+    recent: list[Tree] = field(default_factory=list)
     growing: dict[int, GrowingTree] = field(default_factory=dict)
 
-
-def _boost_on_partitions(
-    rows: DataFrame, fits: Sequence[Fit], classes: Classes, inputs: Sequence[str]
-) -> list[list[Tree]]:
-    """Boost in passes over the partitioned rows, each of which deepens every growing tree by one level.
-
-    Where the settings allow it, a new tree starts in every pass, so a fit takes rounds plus depth passes
-    rather than their product. Upper splits then rest on residuals that are a few small steps old, while
-    leaf votes always follow from all earlier trees.
-    """
-    states = [_Progress(fit) for fit in fits]
-    while unfinished := [state for state in states if len(state.finished) < state.fit.settings.rounds]:
-        for state in unfinished:
-            settings, started = state.fit.settings, len(state.finished) + len(state.growing)
-            if started < settings.rounds and (settings.overlap or not state.growing):
-                state.growing[started] = GrowingTree(settings, started, len(inputs))
-        for index, round_no, leaf, outcome in sorted(_one_pass(rows, unfinished, classes, inputs).collect()):
-            state, numbers = unfinished[index], np.frombuffer(outcome)
-            if leaf == _ALL_LEAVES:
-                nodes = state.growing.pop(round_no).nodes()
-                state.finished.append(Tree(nodes, numbers.reshape(len(nodes), -1).astype(np.float32)))
-            else:
-                state.growing[round_no].settle(leaf, numbers)
-    return [state.finished for state in states]
-
-
-def _one_pass(rows: DataFrame, states: Sequence[_Progress], classes: Classes, inputs: Sequence[str]) -> DataFrame:
+    def start_tree(self, inputs: int) -> None:
+        """Begin the next round's tree if one is due."""
+        settings, started = self.fit.settings, self.finished + len(self.growing)
+        if started < settings.rounds and (settings.overlap or not self.growing):
+            self.growing[started] = GrowingTree(settings, started, inputs)
+
+    def advance(self, round_no: int, outcomes: list[np.ndarray]) -> list[Tree]:
+        """Apply a pass's splits or leaf votes to one tree; returns that tree if this finishes it."""
+        if len(self.growing[round_no].open_leaves):
+            self.growing[round_no].deepen(np.concatenate(outcomes))
+            return []
+        self.finished += 1
+        self.recent.append(Tree(self.growing.pop(round_no).nodes, outcomes[0]))
+        return self.recent[-1:]
+
+    def votes(self, bins: np.ndarray, stored: np.ndarray | None) -> np.ndarray:
+        """The votes of all finished trees, given this fit's stored votes, if any."""
+        votes = np.zeros((len(bins), len(self.classes)), np.float32) if stored is None else stored.copy()
+        for nodes, leaf_votes in self.recent:
+            votes += leaf_votes.take(reached_nodes(nodes, bins), axis=0)
+        return votes
+
+    def sums(self, rows: pa.Table, bins: np.ndarray, stored: np.ndarray | None) -> Iterator[tuple[int, int, Sums]]:
+        """What those of the rows that this fit may see add to each part of each of its trees."""
+        label, settings, held_out = self.fit
+        seen = slice(None) if held_out is None else np.flatnonzero(rows[f"fold_{label}"].to_numpy() != held_out)
+        block = Block(bins[seen], rows["hash"].to_numpy().view(np.uint64)[seen])
+        votes = self.votes(block.bins, None if stored is None else stored[seen, self.columns])
+        truth = np.searchsorted(self.classes, rows[label].to_numpy()[seen])
+        split_terms, leaf_terms = settings.terms(votes, truth)
+        for round_no, tree in self.growing.items():
+            if len(tree.open_leaves):
+                yield from ((round_no, part, sums) for part, sums in enumerate(tree.histograms(block, split_terms)))
+            elif round_no == self.finished:
+                yield round_no, _LEAF_VOTES, tree.leaf_sums(block, leaf_terms)
+
+
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray | None]:
+    stored = from_packed(rows["votes"], np.float32) if "votes" in rows.column_names else None
+    return from_packed(rows["bins"], np.uint8), stored
+
+
+def _store_votes(rows: DataFrame, states: Sequence[_Progress]) -> DataFrame:
+    """Checkpoint the rows with the votes of all finished trees, which the states then forget."""
+    own = rows.drop("votes")
+
+    def add_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins, stored = _unpacked(batch)
+            votes = [state.votes(bins, None if stored is None else stored[:, state.columns]) for state in states]
+            yield batch.select(kept).append_column("votes", to_packed(np.hstack(votes)))
+
+    kept = own.columns
+    voted = checkpoint(rows.mapInArrow(add_votes, own.withColumn("votes", F.lit(b"")).schema.toNullable()))
+    for state in states:
+        state.recent = []
+    return voted
+
+
+def _one_pass(rows: DataFrame, partitions: int, block_rows: int, states: Sequence[_Progress]) -> DataFrame:
     """The best split of every open leaf, and the leaf votes of each fit's oldest tree once it is grown.
 
-    Votes are recomputed from the finished trees, so tasks hold no state and any of them can be retried.
+    Tasks hold no state between passes, so any of them can be retried.
     """
     growing = [state.growing for state in states]
 
-    def sums_of(state: _Progress, block: Block) -> Iterator[tuple[int, int, np.ndarray]]:
-        votes = total_votes(state.finished, block.bins.matrix, len(classes[state.fit.label]))
-        for round_no, tree in state.growing.items():
-            if tree.open_leaves:
-                sums = BlockSums(tree, block, votes)
-                yield from ((round_no, leaf, sums.histogram(own)) for leaf, own in sums.open_rows().items())
-            elif round_no == len(state.finished):
-                yield round_no, _ALL_LEAVES, BlockSums(tree, block, votes).leaf_sums()
-
     def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, BLOCK_VALUES // _row_values(inputs, classes)):
-            bins = Bins.of(table, inputs)
+        for table in gathered(batches, block_rows):
+            bins, stored = _unpacked(table)
             for index, state in enumerate(states):
-                found = sums_of(state, _block(table, bins, state.fit, classes))
-                columns = zip(*((index, round_no, leaf, _sparse(sums)) for round_no, leaf, sums in found))
-                yield pa.record_batch(list(columns), ["fit", "round_no", "leaf", "sums"])
-
-    def conclude(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, round_no, leaf = (part.as_py() for part in key)
-        tree, total = growing[index][round_no], _add_sparse(part for batch in batches for part in batch["sums"])
-        outcome = tree.settings.leaf_votes(total) if leaf == _ALL_LEAVES else tree.best_split(total)
-        outcome = np.asarray(outcome, float).tobytes()
-        yield pa.record_batch({"fit": [index], "round_no": [round_no], "leaf": [leaf], "outcome": [outcome]})
-
-    partial = rows.mapInArrow(sum_blocks, f"{_SUM_KEY}, sums binary")
-    return partial.groupBy("fit", "round_no", "leaf").applyInArrow(conclude, f"{_SUM_KEY}, outcome binary")
-
-
-def _sparse(sums: np.ndarray) -> bytes:
-    """The non-zero entries only: a small leaf fills few bins."""
-    places = np.flatnonzero(sums != 0).astype(np.int32)
-    return pickle.dumps((sums.shape, places, sums.ravel()[places]))
-
-
-def _add_sparse(parts: Iterator[pa.Scalar]) -> np.ndarray:
-    total = None
-    for part in parts:
-        shape, places, values = pickle.loads(part.as_buffer())
-        total = np.zeros(shape) if total is None else total
-        total.ravel()[places] += values
-    return total
-
-
-def _boost_on_copies(rows: DataFrame, fits: Sequence[Fit], classes: Classes, inputs: Sequence[str]) -> list[list[Tree]]:
-    """Deal the fits out to tasks that each get a copy of the few rows."""
-    tasks = min(len(fits), rows.sparkSession.sparkContext.defaultParallelism)
-
-    def boost_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        bins = Bins.of(table, inputs)
-        for index in range(table["task"][0].as_py(), len(fits), tasks):
-            fit, trees = fits[index], []
-            block = _block(table, bins, fit, classes)
-            votes = total_votes(trees, block.bins.matrix, len(classes[fit.label]))
-            for round_no in range(fit.settings.rounds):
-                trees.append(_grow(GrowingTree(fit.settings, round_no, len(inputs)), block, votes))
-                votes += total_votes(trees[-1:], block.bins.matrix, votes.shape[1])
-            yield pa.record_batch({"fit": [index], "trees": [pickle.dumps(list(map(tuple, trees)))]})
-
-    copies = rows.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))")).repartitionById(tasks, "task")
-    fitted = copies.mapInArrow(boost_share, "fit long, trees binary").collect()
-    return [list(map(Tree._make, pickle.loads(trees))) for _, trees in sorted(fitted)]
-
-
-def _grow(tree: GrowingTree, block: Block, votes: np.ndarray) -> Tree:
-    """Grow a tree from one block. Only a split's smaller side is summed; the other is what remains."""
-    sums = BlockSums(tree, block, votes)
-    rows = np.arange(len(sums.bins.matrix))
-    waiting = [(0, rows, sums.histogram(rows))]
-    while waiting:
-        leaf, rows, histogram = waiting.pop()
-        split = tree.best_split(histogram)
-        if children := tree.settle(leaf, split):
-            goes_left = sums.bins.matrix[rows, split[0]] <= split[1]
-            sides = zip(children, (rows[goes_left], rows[~goes_left]))
-            smaller, larger = sorted(sides, key=lambda side: len(side[1]))
-            summed = sums.histogram(smaller[1])
-            waiting += [(*larger, histogram - summed), (*smaller, summed)]
-    return Tree(tree.nodes(), tree.settings.leaf_votes(sums.leaf_sums()).astype(np.float32))
+                if state.growing:
+                    found = state.sums(table, bins, stored)
+                    yield _as_batch([(index, round_no, part, 0, sums.packed()) for round_no, part, sums in found])
+
+    def conclude(index: int, round_no: int, part: int, total: Sums) -> bytes:
+        tree = growing[index][round_no]
+        return pickle.dumps(tree.leaf_votes(total) if part == _LEAF_VOTES else tree.best_splits(total))
+
+    sums = rows.mapInArrow(sum_blocks, _SUMS).withColumn("source", F.spark_partition_id())
+    sources = partitions
+    while sources > FAN_IN:
+        sums, sources = _merged(sums, partitions, lambda *found: found[-1].packed()), ceil(sources / FAN_IN)
+    return _merged(sums, min(partitions, len(states)) if partitions <= FAN_IN else partitions, conclude)
+
+
+def _merged(sums: DataFrame, tasks: int, finish: Callable[[int, int, int, Sums], bytes]) -> DataFrame:
+    """Add up each tree part's sums over every ``FAN_IN`` sources, and give each total to ``finish``."""
+    keys = [*_KEY, "source"]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(key_runs(batches, keys), key=itemgetter(0))
+        totals = ((key, add_sums(part for _, run in runs for part in run["sums"].to_pylist())) for key, runs in groups)
+        yield from map(_as_batch, batched(((*key, finish(*key[:-1], total)) for key, total in totals), 64))
+
+    grouped = sums.withColumn("source", F.expr(f"source div {FAN_IN}")).repartition(tasks, *keys)
+    return grouped.sortWithinPartitions(*keys).mapInArrow(merge, _SUMS)
+
+
+def _as_batch(rows: Sequence[tuple]) -> pa.RecordBatch:
+    *keys, sums = zip(*rows)
+    return pa.record_batch([*map(np.array, keys), pa.array(sums, pa.binary())], [*_KEY, "source", "sums"])

@@ -17,14 +17,16 @@ NODE = np.dtype([("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("right
 
 def reached_nodes(nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """The leaf that each row of ``inputs`` ends in."""
-    feature, threshold, left, right = (nodes[name] for name in ("feature", "threshold", "left", "right"))
-    reached = np.zeros(len(inputs), np.intp)
-    moving = np.arange(len(inputs))
+    feature, threshold = nodes["feature"].astype(np.intp), nodes["threshold"].copy()
+    children = np.column_stack([nodes["right"], nodes["left"]]).astype(np.intp).ravel()
+    is_inner, values = nodes["left"] != np.arange(len(nodes)), inputs.ravel()
+    reached = children.take((inputs[:, feature[0]] <= threshold[0]).view(np.uint8))
+    moving = np.flatnonzero(is_inner.take(reached))
     while len(moving):
-        here = reached[moving]
-        below = np.where(inputs[moving, feature[here]] <= threshold[here], left[here], right[here])
-        reached[moving] = below
-        moving = moving[left[below] != below]
+        here = reached.take(moving)
+        goes_left = values.take(moving * inputs.shape[1] + feature.take(here)) <= threshold.take(here)
+        reached[moving] = below = children.take(2 * here + goes_left)
+        moving = moving[is_inner.take(below)]
     return reached
 
 

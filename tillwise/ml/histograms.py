@@ -1,30 +1,67 @@
-"""The part of boosting that runs inside a task: sums over one block of rows, and the split that sums imply."""
+"""The part of boosting that runs inside a task: sums over one block of rows, and the splits that totals imply.
 
-from collections.abc import Sequence
+A leaf tries only a few evenly spaced cuts through its own range of each input's bins. Its children try
+finer ones, so a deep tree still reaches every bin, with histograms a twentieth of the full size. Only the
+classes with a residual in a leaf have a histogram there.
+"""
+
+import pickle
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
-from tillwise.ml.binning import BINS, Bins
+from tillwise.ml.binning import BINS
 from tillwise.ml.ensembles import NODE, reached_nodes
 from tillwise.ml.objectives import Boosting
 
+# The least number of pieces that a leaf cuts each input's range into. Shallow trees take more.
+MIN_PIECES = 4
+# The open leaves whose histograms travel and are judged together.
+LEAVES_PER_PART = 32
+
+SPLIT = np.dtype([("slot", "i4"), ("column", "i4"), ("last_left", "i4"), ("gain", "f8"), ("weights", "f8", 2)])
 # Work is cut into pieces whose arrays stay in the processor's cache.
 _CELLS_AT_ONCE = 2**16
 _NEGLIGIBLE_GAIN = 1e-9
-_RUNNING_SUM = np.tri(BINS)
 
 
 class Block(NamedTuple):
-    """Some rows of one fit: their inputs as bin numbers, the index of their class and a hash of their key."""
+    """Some rows of one fit: their inputs as bin numbers, and a hash of their key."""
 
-    bins: Bins
-    truth: np.ndarray
+    bins: np.ndarray
     hashes: np.ndarray
 
 
+class Sums(NamedTuple):
+    """The rows of a sparse matrix, under ascending keys."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def packed(self) -> bytes:
+        """For the shuffle, in single precision if that loses nothing."""
+        narrow = self.values.astype(np.float32)
+        values = narrow if np.array_equal(narrow, self.values) else self.values
+        return pickle.dumps((self.keys.tobytes(), values.dtype.char, values.shape, values.tobytes()))
+
+
+def add_sums(packed: Iterable[bytes]) -> Sums:
+    """The total of some ``Sums.packed``, of which only a few are held at a time."""
+    held = []
+    for some in batched(map(pickle.loads, packed), 16):
+        held += [Sums(np.frombuffer(keys, np.int64), np.ndarray(shape, kind, data)) for keys, kind, shape, data in some]
+        keys = np.unique(np.concatenate([part.keys for part in held]))
+        values = np.zeros((len(keys), held[0].values.shape[1]))
+        for part in held:
+            values[keys.searchsorted(part.keys)] += part.values
+        held = [Sums(keys, values)]
+    return held[0]
+
+
 class GrowingTree:
-    """One round's tree over bin numbers. ``open_leaves`` maps the leaves that may still split to their depth.
+    """One round's tree over bin numbers. Its ``open_leaves`` are all at one depth and may still split.
 
     The round's number seeds its draws of inputs and rows, so that all tasks draw alike.
     """
@@ -32,99 +69,95 @@ class GrowingTree:
     def __init__(self, settings: Boosting, round_no: int, inputs: int):
         random = np.random.default_rng([round_no, 1])
         self.settings = settings
-        self.round_no = round_no
         self.columns = np.sort(random.permutation(inputs)[: max(1, round(settings.column_share * inputs))])
         self.row_mixer = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        self.open_leaves = {0: 0}
-        self._nodes = [(0, 0, 0, 0, 0)]
-
-    def nodes(self) -> np.ndarray:
-        """The nodes so far."""
-        return np.array(self._nodes, NODE)
-
-    def best_split(self, histogram: np.ndarray) -> tuple[float, ...]:
-        """The input, last left bin and gain of a leaf's best split; empty if no allowed split gains enough."""
-        settings, total = self.settings, histogram[:, :, 0].sum(axis=1)
-        if total[0] < 2 * settings.min_leaf_weight:
-            return ()
-
-        def quality(sums: np.ndarray) -> np.ndarray:
-            return np.einsum("k...,k...->...", sums[1:], sums[1:]) / (np.abs(sums[0]) + settings.smoothing)
-
-        left = _RUNNING_SUM @ histogram
-        right = total[:, None, None] - left
-        allowed = np.minimum(left[0], right[0]) >= settings.min_leaf_weight
-        qualities = np.where(allowed, quality(left) + quality(right), 0)
-        last_left, column = np.unravel_index(qualities.argmax(), qualities.shape)
-        gain = qualities[last_left, column] - quality(total)
-        worthwhile = gain > settings.min_split_gain + _NEGLIGIBLE_GAIN * total[0]
-        return (self.columns[column], last_left, gain) if worthwhile else ()
-
-    def settle(self, leaf: int, split: Sequence[float]) -> tuple[int, ...]:
-        """Close an open leaf with the outcome of ``best_split``; returns the leaves that this opens."""
-        depth = self.open_leaves.pop(leaf) + 1
-        if not len(split):
-            return ()
-        feature, last_left, gain = split
-        children = len(self._nodes), len(self._nodes) + 1
-        self._nodes[leaf] = (feature, last_left, *children, gain)
-        self._nodes += [(0, 0, child, child, 0) for child in children]
-        if depth == self.settings.max_depth:
-            return ()
-        self.open_leaves |= dict.fromkeys(children, depth)
-        return children
-
-
-def _slices(values: np.ndarray, width: int) -> list[np.ndarray]:
-    """At least one slice, each a piece of work for rows of this width."""
-    step = max(_CELLS_AT_ONCE // max(width, 1), 256)
-    return [values[start : start + step] for start in range(0, len(values) or 1, step)]
-
-
-class BlockSums:
-    """What one block contributes to one tree, given the rows' votes so far. Only the rows drawn for it count."""
-
-    def __init__(self, tree: GrowingTree, block: Block, votes: np.ndarray):
-        self._tree, self._votes, self._truth = tree, votes, block.truth
-        self._drawn = np.flatnonzero(block.hashes * tree.row_mixer / 2.0**64 <= tree.settings.row_share)
-        self.bins = block.bins.take(self._drawn)
-        pieces = _slices(self._drawn, votes.shape[1])
-        terms = [tree.settings.split_terms(votes[rows], block.truth[rows], tree.round_no) for rows in pieces]
-        self._split_terms = np.vstack(terms)
-
-    def histogram(self, rows: np.ndarray) -> np.ndarray:
-        """The split terms of ``rows``, which index the drawn rows, summed by bin and usable input."""
-        terms, is_daily = self._split_terms.take(rows, axis=0), self.bins.is_daily[self._tree.columns]
-        sums = np.zeros((terms.shape[1], BINS, len(is_daily)))
-        starts = np.flatnonzero(np.diff(self.bins.runs[rows], prepend=-1))
-        self._add(sums, np.flatnonzero(is_daily), rows, terms)
-        self._add(sums, np.flatnonzero(~is_daily), rows[starts], np.add.reduceat(terms, starts))
-        return sums
-
-    def _add(self, sums: np.ndarray, slots: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
-        for some, own_terms in zip(_slices(rows, len(slots)), _slices(terms, len(slots))):
-            bins = self.bins.matrix.take(some, axis=0).take(self._tree.columns[slots], axis=1)
-            cells = (bins * np.intp(sums.shape[2]) + slots).ravel()
-            for total, term in zip(sums, own_terms.T):
-                np.add.at(total.ravel(), cells, term.repeat(len(slots)))
-
-    def open_rows(self) -> dict[int, np.ndarray]:
-        """The drawn rows in each open leaf."""
-        rows, leaves = self._sorted_by_leaf()
-        return {leaf: rows[slice(*leaves.searchsorted([leaf, leaf + 1]))] for leaf in self._tree.open_leaves}
-
-    def leaf_sums(self) -> np.ndarray:
+        self.nodes, self.open_leaves, self._depth = np.zeros(1, NODE), np.zeros(1, int), 0
+        # Per open leaf and usable input, the first and last bin that can occur there.
+        self._ranges = np.tile(np.uint8([[0], [BINS - 1]]), (1, 1, len(self.columns)))
+
+    def cuts(self) -> np.ndarray:
+        """By open leaf, candidate and usable input, the last bin that goes left."""
+        pieces = max(MIN_PIECES, 2 * BINS >> self.settings.max_depth)
+        first, last = self._ranges.astype(int).transpose(1, 0, 2)[:, :, None]
+        return (first + ((last - first + 1) * np.arange(1, pieces)[:, None] - 1) // pieces).astype(np.uint8)
+
+    def histograms(self, block: Block, terms: np.ndarray) -> Iterator[Sums]:
+        """For each part of the open leaves: by leaf and term, the sum left of every cut and then the whole sum."""
+        rows, leaves = self._sorted_by_leaf(block)
+        bounds, cuts = leaves.searchsorted([self.open_leaves, self.open_leaves + 1]).T.tolist(), self.cuts()
+        width = cuts[0].size + 1
+        goes_left = np.ones((max(_CELLS_AT_ONCE // width, 32), width))
+        for part in batched(enumerate(bounds), LEAVES_PER_PART):
+            keys, values = [np.zeros(0, np.int64)], [np.zeros((0, width))]
+            for slot, (start, stop) in part:
+                if start < stop:
+                    own, bins = terms.take(rows[start:stop], axis=0), block.bins.take(rows[start:stop], axis=0)
+                    bins = bins if len(self.columns) == bins.shape[1] else bins.take(self.columns, axis=1)
+                    present = np.flatnonzero(np.append(True, own[:, 1:].any(axis=0)))
+                    keys.append(slot << 32 | present)
+                    values.append(_sums_left_of(cuts[slot], bins, own[:, present], goes_left))
+            yield Sums(np.concatenate(keys), np.concatenate(values))
+
+    def best_splits(self, total: Sums) -> np.ndarray:
+        """The best allowed ``SPLIT`` of each leaf of a part for which that gains enough."""
+        settings, is_weight = self.settings, total.keys & 0xFFFFFFFF == 0
+        firsts = np.flatnonzero(is_weight)
+        sides = np.stack([total.values, total.values[:, -1:] - total.values])
+        weights = sides[:, firsts]
+        sides[:, firsts] = 0
+        qualities = (np.add.reduceat(sides**2, firsts, axis=1) / (np.abs(weights) + settings.smoothing)).sum(axis=0)
+        gains = np.where(weights.min(axis=0) >= settings.min_leaf_weight, qualities - qualities[:, -1:], 0)[:, :-1]
+        leaves, best = np.arange(len(firsts)), gains.argmax(axis=1)
+        splits = np.zeros(len(firsts), SPLIT)
+        splits["slot"], splits["gain"] = total.keys[firsts] >> 32, gains[leaves, best]
+        candidates, splits["column"] = np.divmod(best, len(self.columns))
+        splits["last_left"] = self.cuts()[splits["slot"], candidates, splits["column"]]
+        splits["weights"] = weights[:, leaves, best].T
+        return splits[splits["gain"] > settings.min_split_gain + _NEGLIGIBLE_GAIN * weights[0, :, -1]]
+
+    def deepen(self, splits: np.ndarray) -> None:
+        """Close all open leaves, and open the children of these splits that are heavy enough to split again."""
+        children = len(self.nodes) + np.arange(2 * len(splits))
+        parents, added = self.open_leaves[splits["slot"]], np.zeros(len(children), NODE)
+        added["left"] = added["right"] = children
+        facts = self.columns[splits["column"]], splits["last_left"], children[::2], children[1::2], splits["gain"]
+        for name, values in zip(NODE.names, facts):
+            self.nodes[name][parents] = values
+        self.nodes, self._depth = np.concatenate([self.nodes, added]), self._depth + 1
+
+        ranges, lefts = self._ranges[splits["slot"].repeat(2)], 2 * np.arange(len(splits))
+        ranges[lefts, 1, splits["column"]] = splits["last_left"]
+        ranges[lefts + 1, 0, splits["column"]] = splits["last_left"] + 1
+        is_open = splits["weights"].ravel() >= 2 * self.settings.min_leaf_weight
+        is_open &= self._depth < self.settings.max_depth
+        self.open_leaves, self._ranges = children[is_open], ranges[is_open]
+
+    def leaf_sums(self, block: Block, terms: np.ndarray) -> Sums:
         """The leaf terms summed by the node that each row ends in."""
-        rows, leaves = self._sorted_by_leaf()
-        terms_of = self._tree.settings.leaf_terms
-        sums = np.zeros((len(self._tree.nodes()), terms_of(self._votes[:0], self._truth[:0]).shape[1]))
-        for some, own in zip(_slices(self._drawn[rows], sums.shape[1]), _slices(leaves, sums.shape[1])):
-            found, starts = np.unique(own, return_index=True)
-            sums[found] += np.add.reduceat(terms_of(self._votes[some], self._truth[some]), starts, dtype=float)
-        return sums
-
-    def _sorted_by_leaf(self) -> tuple[np.ndarray, np.ndarray]:
-        nodes = self._tree.nodes()
-        leaves = reached_nodes(nodes, self.bins.matrix)
-        rows = np.argsort(leaves.astype(np.min_scalar_type(len(nodes))), kind="stable")
+        rows, leaves = self._sorted_by_leaf(block)
+        starts = np.flatnonzero(np.diff(leaves, prepend=-1))
+        return Sums(leaves[starts], np.add.reduceat(terms.take(rows, axis=0), starts, dtype=float))
+
+    def leaf_votes(self, total: Sums) -> np.ndarray:
+        """The votes of each node, from the total of ``leaf_sums``."""
+        sums = np.zeros((len(self.nodes), total.values.shape[1]))
+        sums[total.keys] = total.values
+        return self.settings.leaf_votes(sums).astype(np.float32)
+
+    def _sorted_by_leaf(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that are drawn for this tree and their leaves, in the order of the leaves."""
+        leaves = reached_nodes(self.nodes, block.bins)
+        rows = np.argsort(leaves.astype(np.min_scalar_type(len(self.nodes))), kind="stable")
+        if self.settings.row_share < 1:
+            rows = rows[block.hashes[rows] * self.row_mixer <= np.uint64(self.settings.row_share * 2**64)]
         return rows, leaves[rows]
+
+
+def _sums_left_of(cuts: np.ndarray, bins: np.ndarray, terms: np.ndarray, goes_left: np.ndarray) -> np.ndarray:
+    """Each term's sum over the rows left of each cut, as matrix products. The buffer's last column stays 1."""
+    total = 0
+    for start in range(0, len(bins), len(goes_left)):
+        some = bins[start : start + len(goes_left)]
+        goes_left[: len(some), :-1] = (some[:, None] <= cuts).reshape(len(some), -1).view(np.uint8)
+        total += terms[start : start + len(some)].T.astype(float) @ goes_left[: len(some)]
+    return total

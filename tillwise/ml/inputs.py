@@ -16,8 +16,6 @@ from tillwise.schemas import PANEL_KEY, SCORES
 # Classifiers never see ids or scores. Clustering does see the scores.
 MODEL_INPUTS = (*FEATURES, "weekday")
 CLUSTER_INPUTS = (*FEATURES, *SCORES)
-# The inputs that change between a customer's snapshots even without a new invoice.
-DAILY_INPUTS = ("recency", "weekday")
 
 
 def finite_values(columns: Iterable[str]) -> Column:
@@ -56,7 +54,7 @@ class Scaling:
         return F.expr(f"transform(raw, (x, i) -> {standardised}) AS vector")
 
 
-def cluster_vectors(panel: DataFrame) -> DataFrame:
-    """The panel's keys and scores, its features and scores as ``raw``, and those standardised as ``vector``."""
-    rows = over_all_cores(panel, *PANEL_KEY).select(*PANEL_KEY, *SCORES, finite_values(CLUSTER_INPUTS))
+def cluster_vectors(panel: DataFrame, keep: Sequence[str] = SCORES) -> DataFrame:
+    """The panel's keys and columns to ``keep``, its features and scores as ``raw``, and those scaled as ``vector``."""
+    rows = over_all_cores(panel, *PANEL_KEY).select(*PANEL_KEY, *keep, finite_values(CLUSTER_INPUTS))
     return rows.select("*", Scaling.fit(rows, CLUSTER_INPUTS).vector())

@@ -9,19 +9,18 @@ from typing import ClassVar
 
 import numpy as np
 
-# With more classes than this, splits are chosen on this many random projections of the gradients
-# (Iosipoi and Vakhrushev, "SketchBoost", 2022). Leaves always use all classes.
-SPLIT_TARGETS = 8
-# Terms on this grid add up without rounding, so the order of rows and tasks cannot change a tree.
-GRID = 2.0**-22
+# Terms on a grid add up without rounding, so the order of rows and tasks cannot change a tree.
+SPLIT_GRID, LEAF_GRID = 2.0**-12, 2.0**-22
+# Smaller residuals play no part in choosing splits, so a row has few that do, however many classes there are.
+MIN_RESIDUAL = 2.0**-7
 # The limit on a leaf's Newton step, which would be huge for a class that is still improbable.
 MAX_STEP = 10.0
 # AdaBoost's lowest class probability and error rate, which keeps their logarithms finite.
 LEAST_SHARE = 1e-6
 
 
-def _on_grid(terms: np.ndarray) -> np.ndarray:
-    return np.rint(terms / GRID) * GRID
+def _on_grid(terms: np.ndarray, grid: float) -> np.ndarray:
+    return np.ascontiguousarray(np.rint(terms / grid) * grid)
 
 
 def _softmax_derivatives(votes: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +38,7 @@ class GradientBoosting:
     """Newton boosting of the softmax loss, with one tree per round whose leaves vote on all classes.
 
     A row's weight is the trace of its Hessian. The two shares are drawn anew for each tree.
-    ``overlap`` lets a large training set start each tree before the ones ahead of it are finished.
+    With ``overlap``, each tree starts one level after the one ahead of it, which saves most passes.
     """
 
     rounds: int = 30
@@ -52,19 +51,12 @@ class GradientBoosting:
     overlap: bool = True
     smoothing: ClassVar[float] = 1.0
 
-    def split_terms(self, votes: np.ndarray, truth: np.ndarray, seed: int) -> np.ndarray:
-        """Per row, the weight and the residuals along some orthonormal axes.
-
-        Residuals add up to 0, so one axis fewer than there are classes loses nothing.
-        """
-        classes = votes.shape[1]
-        axes = np.random.default_rng(seed).standard_normal((classes, min(classes - 1, SPLIT_TARGETS)))
+    def terms(self, votes: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per row: for splits the weight and every class's residual; for leaves their residuals and curvatures."""
         residuals, curvatures = _softmax_derivatives(votes, truth)
-        return _on_grid(np.column_stack([curvatures.sum(axis=1), residuals @ np.linalg.qr(axes - axes.mean(axis=0)).Q]))
-
-    def leaf_terms(self, votes: np.ndarray, truth: np.ndarray) -> np.ndarray:
-        """Per row, the residual and the curvature of every class."""
-        return _on_grid(np.hstack(_softmax_derivatives(votes, truth)))
+        telling = residuals * (np.abs(residuals) >= MIN_RESIDUAL)
+        for_splits = _on_grid(np.column_stack([curvatures.sum(axis=1), telling]), SPLIT_GRID)
+        return for_splits, _on_grid(np.hstack([residuals, curvatures]), LEAF_GRID)
 
     def leaf_votes(self, sums: np.ndarray) -> np.ndarray:
         """The votes of each node from the sums of its rows' leaf terms."""
@@ -89,17 +81,12 @@ class AdaBoost:
     overlap: ClassVar[bool] = False
     smoothing: ClassVar[float] = 1e-300
 
-    def split_terms(self, votes: np.ndarray, truth: np.ndarray, seed: int) -> np.ndarray:
-        """Per row, the weight and the leaf terms, which makes the split gain that of weighted Gini impurity."""
-        weighted = self.leaf_terms(votes, truth)
-        return np.column_stack([weighted.sum(axis=1), weighted])
-
-    def leaf_terms(self, votes: np.ndarray, truth: np.ndarray) -> np.ndarray:
-        """Per row, its weight under its own class and 0 under the others."""
+    def terms(self, votes: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per row, its weight under its own class; for splits after the weight itself, which gives the Gini gain."""
         own = np.arange(len(truth)), truth
         weighted = np.zeros(votes.shape)
         weighted[own] = np.exp(-votes[own].astype(float))
-        return weighted
+        return np.column_stack([weighted.sum(axis=1), weighted]), weighted
 
     def leaf_votes(self, sums: np.ndarray) -> np.ndarray:
         """The votes of each node from its weight per class."""

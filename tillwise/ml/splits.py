@@ -70,7 +70,7 @@ class TrainingSet:
 
     def size(self) -> int:
         """The number of training rows."""
-        return max(sum(sizes.values()) for sizes in self.class_sizes.values())
+        return int(max(sum(sizes.values()) for sizes in self.class_sizes.values()))
 
     def classes(self, label: str) -> list[int]:
         """The label's values among the training rows, ascending."""

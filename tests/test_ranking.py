@@ -8,6 +8,7 @@ from math import ceil
 import numpy as np
 import pytest
 
+from tillwise.operators import ranking
 from tillwise.operators.ranking import measure_values, quantiles, with_buckets
 from tillwise.operators.statistics import approximate_percentiles, histograms
 from tillwise.schemas import MONEY
@@ -30,8 +31,10 @@ def values(frame):
     return frame([*rows, {"name": "single", "x": None}], {"name": "string", "x": MONEY}).repartition(5, "x")
 
 
-@pytest.mark.parametrize("buckets", [4, 5, 10])
-def test_buckets_follow_the_mid_rank(values, buckets):
+@pytest.mark.parametrize("buckets, cell_rows", [(4, 10**6), (5, 10**6), (10, 10**6), (5, 2)])
+def test_buckets_follow_the_mid_rank(values, monkeypatch, buckets, cell_rows):
+    monkeypatch.setattr(ranking, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(ranking, "SUBCELLS", 4)
     rows = with_buckets(values, {"bucket": "x"}, buckets, by=["name"]).collect()
     assert len(rows) == values.count()
     for name, x, bucket in rows:
@@ -54,6 +57,13 @@ def test_quantiles_interpolate_exactly(values):
             assert row[column] == low + (high - low) * (place % 1), (row.name, column)
 
 
+def test_millions_of_close_values_are_ranked_exactly_without_a_large_window(spark):
+    amounts = spark.range(2_000_001).selectExpr("0 AS name", f"CAST(20000 + id * 0.0001 AS {MONEY}) AS value")
+    assert quantiles(amounts, ["name"]).select("q1", "median", "q3").first() == (20_050, 20_100, 20_150)
+    _, cells = ranking._narrow_cells(amounts, ["name"], "array(n div 2)", "1", str(ranking.CELL_ROWS))
+    assert [cell.row_count < 3000 for cell in cells.collect()] == [True]
+
+
 @pytest.mark.parametrize("numbers", [list(range(101)), [3, 3, 3], [-8, 0, 0, 1, 12]])
 def test_histograms_match_numpy(frame, numbers):
     rows = measure_values(frame([{"x": number} for number in numbers], {"x": "int"}), ["x"])

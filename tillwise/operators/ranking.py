@@ -1,12 +1,13 @@
 """Exact order statistics, quantiles and rank buckets, found without sorting or shuffling the rows.
 
 A first pass counts values in narrow cells of a logarithmic scale, which tells in which cell each
-wanted rank lies. A second pass counts the distinct values of those few cells only. Both passes
-combine on the map side, so a value shared by a third of the rows costs nothing extra. No window
-grows with the table: there are a few thousand cells, and a cell spans under 2% of its value.
+wanted rank lies. While such a cell is crowded, a further pass cuts it evenly between its lowest and
+highest value. A last pass counts the distinct values of the few final cells. All passes combine on the
+map side, so a value shared by a third of the rows costs nothing extra, and no window sorts more than
+``CELL_ROWS`` values.
 
-The input is read twice and should be a stored table. The groups in ``by`` must be few and not
-null, such as dates, hours or the files of one load: a handful of rows per group is broadcast.
+The input is read at least twice and should be a stored table. The groups in ``by`` must be few and not
+null, such as dates, hours or the files of one load: a handful of rows per group is collected.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,8 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import attach_summary
+from tillwise.schemas import small_table
 
 CELLS_PER_E_FOLD = 64
+# A cell with more rows, not all equal, is cut into so many.
+CELL_ROWS, SUBCELLS = 200_000, 1024
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -33,24 +37,12 @@ def order_statistics(values: DataFrame, by: Sequence[str], positions: Sequence[s
     a row stands for. Each result row has its group, ``target`` (the index into ``positions``), ``n``,
     and how many values lie ``below`` its value and ``through`` it.
     """
-    wanted = f"array({', '.join(f'bigint({position})' for position in positions)})"
-    cell = f"floor({CELLS_PER_E_FOLD} * signum(double(value)) * log1p(abs(double(value)) * 1e9))"
-    values = values.withColumn("cell", F.expr(cell))
-
-    group = Window.partitionBy(*by)
-    cells = (
-        values.groupBy(*by, "cell")
-        .agg(F.expr(f"sum({weight}) AS size"))
-        .withColumns(
-            {"before": F.sum("size").over(group.orderBy("cell")) - F.col("size"), "n": F.sum("size").over(group)}
-        )
-        .where(f"exists({wanted}, position -> position >= before AND position < before + size)")
-        .drop("size")
-    )
-    running = F.sum("ties").over(Window.partitionBy(*by, "cell").orderBy("value"))
+    wanted = _as_array(positions)
+    values, cells = _narrow_cells(values, by, wanted, weight, str(CELL_ROWS))
+    running = F.sum("ties").over(Window.partitionBy(*by, "before").orderBy("value"))
     return (
-        values.join(F.broadcast(cells), [*by, "cell"])
-        .groupBy(*by, "cell", "before", "n", "value")
+        _inside(values, cells, by)
+        .groupBy(*by, "before", "n", "value")
         .agg(F.expr(f"sum({weight}) AS ties"))
         .withColumn("through", F.col("before") + running)
         .selectExpr(
@@ -61,6 +53,51 @@ def order_statistics(values: DataFrame, by: Sequence[str], positions: Sequence[s
     )
 
 
+def values_near(values: DataFrame, by: Sequence[str], positions: Sequence[str], accuracy: int) -> DataFrame:
+    """For each group and ``target``, a ``value`` that occurs within n / ``accuracy`` ranks of that position."""
+    _, cells = _narrow_cells(values, by, _as_array(positions), "1", f"n div {accuracy}")
+    found = cells.selectExpr("*", "low AS value", f"posexplode({_as_array(positions)}) AS (target, position)")
+    return found.where("position >= before AND position < before + size").select(*by, "target", "value")
+
+
+def _as_array(positions: Sequence[str]) -> str:
+    return f"array({', '.join(f'bigint({position})' for position in positions)})"
+
+
+def _inside(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    return values.join(F.broadcast(cells), [*by, "cell"]).where("value BETWEEN low AND high")
+
+
+def _narrow_cells(
+    values: DataFrame, by: Sequence[str], wanted: str, weight: str, most_rows: str
+) -> tuple[DataFrame, DataFrame]:
+    """The values with their logarithmic ``cell``, and the ranges from ``low`` to ``high`` that hold wanted positions.
+
+    Each range has a single value or at most ``most_rows`` rows, ``size`` values in it and ``before`` below it.
+    """
+    scale = f"floor({CELLS_PER_E_FOLD} * signum(double(value)) * log1p(abs(double(value)) * 1e9))"
+    values = values.withColumn("cell", F.expr(scale))
+    figures = [f"sum({weight}) AS size", "count(*) AS row_count", "min(value) AS low", "max(value) AS high"]
+    pieces = values.groupBy(*by, "cell").agg(*map(F.expr, figures))
+    pieces = pieces.withColumns({"before": F.lit(0), "n": F.sum("size").over(Window.partitionBy(*by))})
+    running = F.sum("size").over(Window.partitionBy(*by, "before").orderBy("low"))
+    narrow = []
+    while True:
+        cells = (
+            pieces.withColumn("before", F.col("before") + running - F.col("size"))
+            .where(f"exists({wanted}, position -> position >= before AND position < before + size)")
+            .withColumn("is_crowded", F.expr(f"row_count > {most_rows} AND low < high AND NOT isnan(double(high))"))
+        )
+        found, fields = cells.collect(), dict(cells.dtypes)
+        narrow += [cell for cell in found if not cell.is_crowded]
+        crowded = [cell for cell in found if cell.is_crowded]
+        if not crowded:
+            return values, small_table(values.sparkSession, narrow, fields)
+        inside = _inside(values, small_table(values.sparkSession, crowded, fields), by)
+        piece = F.expr(f"floor({SUBCELLS} * double(value - low) / double(high - low)) AS piece")
+        pieces = inside.groupBy(*by, "cell", "before", "n", piece).agg(*map(F.expr, figures)).select(pieces.columns)
+
+
 def quantiles(
     values: DataFrame, by: Sequence[str], shares: Mapping[str, float] = QUARTILES, weight: str = "1"
 ) -> DataFrame:

@@ -12,13 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import attach_summary
-from tillwise.operators.ranking import QUARTILES, order_statistics, quantiles
+from tillwise.operators.ranking import QUARTILES, quantiles, values_near
 from tillwise.schemas import MONEY
 from tillwise.scratch import materialize
 
-# Amounts below this survive the trip through a double with all four decimals.
-EXACT_IN_DOUBLE = 10**11
-
 
 def stack_tables(*tables: DataFrame) -> DataFrame:
     """All rows of tables that have the same columns."""
@@ -94,20 +91,13 @@ def histograms(values: DataFrame, bins: Mapping[str, int], by: Sequence[str] = (
     )
 
 
-def approximate_percentiles(values: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approximate_percentiles(values: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Percentiles 1 to 99 of each measure: values that occur, off by at most 1 / ``accuracy`` in rank.
 
-    One pass of mergeable sketches is enough unless an estimate is too large for their doubles to
-    hold exactly; then the percentiles are found by exact selection.
+    Only counts per cell are shuffled, never the distinct values.
     """
-    values = values.withColumn("value", F.col("value").cast(MONEY))
-    percents = range(1, 100)
-    shares = ", ".join(str(percent / 100) for percent in percents)
-    sketched = values.groupBy("measure").agg(F.expr(f"percentile_approx(value, array({shares}), {accuracy}) AS found"))
-    found = materialize(sketched.selectExpr("measure", "posexplode(found) AS (target, value)"))
-    if not found.where(f"abs(value) >= {EXACT_IN_DOUBLE}").isEmpty():
-        positions = [f"(n - 1) * {percent} div 100" for percent in percents]
-        found = order_statistics(count_values(values, ["measure"]), ["measure"], positions, "weight")
+    positions = [f"(n - 1) * {percent} div 100" for percent in range(1, 100)]
+    found = values_near(values.withColumn("value", F.col("value").cast(MONEY)), ["measure"], positions, accuracy)
     return found.selectExpr("measure", "target + 1 AS pct", "value AS estimate")
 
 

@@ -197,8 +197,8 @@ def invoice_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_line_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the clean lines' price, quantity and value."""
     clean = clean_lines(read_table(spark, data_dir, "order_lines"))
-    lines = clean.withColumn("line_total", F.expr("quantity * unit_price"))
-    return approximate_percentiles(measure_values(lines, ["unit_price", "quantity", "line_total"]))
+    lines = materialize(clean.selectExpr("unit_price", "quantity", "quantity * unit_price AS line_total"))
+    return approximate_percentiles(measure_values(lines, lines.columns))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

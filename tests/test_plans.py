@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise import scratch
+from tillwise.concurrency import together
 from tillwise.operators.invoices import build_invoices, complete_ledger, invoice_totals, trailing_window
 from tillwise.operators.joins import hot_values
 from tillwise.plans import lines, panels, reports
+from tillwise.sources.files import exists
 from tillwise.sources.tables import read_table
 
 
@@ -22,6 +24,16 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def stored_plans(spark, plan_of, monkeypatch) -> list[str]:
+    """The plans of the stages that a job runs before it returns, by writing or checkpointing them."""
+    plans, frames = [], type(spark.range(0))
+    write, checkpoint = frames.write.fget, frames.checkpoint
+    monkeypatch.setattr(frames, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    return plans
+
+
 def test_cleaning_rules_reach_the_scan_and_need_one_shuffle(spark, small_dir, plan_of):
     plan = plan_of(lines.clean_order_lines(spark, small_dir))
     assert "EqualTo(country,United Kingdom)" in plan and "GreaterThanOrEqual(unit_price" in plan
@@ -34,9 +46,11 @@ def test_the_active_window_reaches_the_scan(spark, small_dir, plan_of):
     assert "ReadSchema: struct<invoice_ts:timestamp_ntz,customer_id:bigint>" in plan
 
 
-def test_lines_become_invoices_in_one_shuffle_and_without_a_sort(spark, small_dir, plan_of):
+def test_all_stages_from_lines_to_invoices_shuffle_the_lines_once(spark, small_dir, plan_of, stored_plans):
     plan = plan_of(build_invoices(read_table(spark, small_dir, "order_lines")))
     assert len(re.findall(r"\) Exchange", plan)) == 1 and "Sort" not in plan
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(stored_plans))
+    assert shuffled and not re.search("invoice_no|quantity|description", "".join(shuffled))
 
 
 def test_the_lines_of_a_huge_invoice_are_not_sent_to_one_task(spark, small_dir, plan_of):
@@ -58,9 +72,18 @@ def test_the_gap_window_sees_days_rather_than_invoices(spark, small_dir, plan_of
     assert re.findall(r"windowspecdefinition\((\w+)#\w+, (\w+)", plan) == [("customer_id", "closing_ts")]
 
 
-def test_panel_rows_are_neither_shuffled_nor_paired_nor_sent_to_python(spark, small_dir, plan_of):
+def test_panel_rows_are_neither_shuffled_nor_paired_nor_sent_to_python(spark, small_dir, plan_of, stored_plans):
     plan = plan_of(panels.training_snapshots(spark, small_dir))
     assert not re.search(r"\) Exchange|NestedLoop|Cartesian|Python", plan)
+    assert stored_plans and not re.search("NestedLoop|Cartesian|Python", "".join(stored_plans))
+
+
+def test_a_batch_releases_its_own_steps_and_no_others(spark):
+    outer = scratch.materialize(spark.range(3))
+    with scratch.releasing_steps(spark):
+        (inner,) = together(spark, lambda: scratch.materialize(outer))
+        assert inner.count() == 3
+    assert outer.count() == 3 and not any(exists(spark, path) for path in inner.inputFiles())
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):

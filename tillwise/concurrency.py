@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from operator import call
 
 from pyspark import inheritable_thread_target
@@ -17,7 +18,7 @@ def side_by_side[Item, Result](
 ) -> list[Result]:
     """The result of ``work`` for each item, in order. The jobs share the cluster and the caller's job group."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.sources.files import locate
+
+_to_release: ContextVar[list[str]] = ContextVar("to_release")
+
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -34,9 +41,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
+    _to_release.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_steps(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that ``materialize`` wrote inside it, and nothing else.
+
+    Jobs that never end put each batch in such a block, after which only its committed results are read.
+    """
+    written = []
+    token = _to_release.set(written)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for system, located in (locate(spark, path) for path in written):
+            system.delete(located, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but row by row, which is faster for vectors and wide rows that are read whole."""
     _scratch_root(rows.sparkSession)

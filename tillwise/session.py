@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and tuning repeat the same few hundred generated classes; the default keeps 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column is slow on tables of a hundred columns.

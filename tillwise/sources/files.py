@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 SOURCE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
 
@@ -21,19 +22,19 @@ def literally(name: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def folders_holding(spark: SparkSession, root: str, name: str) -> set[str]:
     """The folders directly under ``root`` that hold a file or folder called ``name``."""
-    system, pattern = _locate(spark, f"{root}/*/{name}")
+    system, pattern = locate(spark, f"{root}/*/{name}")
     return {f"{root}/{status.getPath().getParent().getName()}" for status in system.globStatus(pattern) or []}
 
 
 def modification_times(spark: SparkSession, folder: str) -> dict[str, datetime]:
     """When each file in ``folder`` was last changed, in UTC, by name. A missing folder has none."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     return {
         status.getPath().getName(): datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
         for status in (system.listStatus(located) if system.exists(located) else [])
@@ -43,12 +44,12 @@ def modification_times(spark: SparkSession, folder: str) -> dict[str, datetime]:
 
 def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if it exists."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     system.create(located, False).close()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder another, unused path on the same file system."""
-    system, located = _locate(spark, path)
-    if not system.rename(located, _locate(spark, new_path)[1]):
+    system, located = locate(spark, path)
+    if not system.rename(located, locate(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}.")

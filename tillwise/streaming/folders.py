@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillwise.schemas import Fields, ddl
+from tillwise.scratch import releasing_steps
 
 
 def folder_reader(spark: SparkSession) -> DataStreamReader:
@@ -30,6 +31,11 @@ def follow(
     With an ``interval`` such as '10 seconds' the query keeps watching. Without, it stops after what
     has arrived, and the next start resumes from ``checkpoint``.
     """
+
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        with releasing_steps(batch.sparkSession):
+            handle(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+    writer = stream.writeStream.foreachBatch(handle_batch)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

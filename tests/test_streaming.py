@@ -1,21 +1,24 @@
 """The streams against loading one file after another in plain Python, and across stops and failures."""
 
 from collections import Counter
+from datetime import datetime
 from math import ceil
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, run_sql
-from tests.samples import awkward_tables, line, numbered
+from tests.samples import awkward_tables, line, numbered, write_tables
 from tillwise.operators.cleaning import FEE_CODES
 from tillwise.plans.ledger import ingest_order_csv
-from tillwise.plans.streams import stream_order_files
+from tillwise.plans.service import stream_request_predictions
+from tillwise.plans.streams import stream_ledger_ingest, stream_order_files
 from tillwise.plans.streams_sql import ORDER_FILE_REPORT
 from tillwise.schemas import BUCKET_SPEND, BUSINESS_COLUMNS, ORDER_LINES
 from tillwise.sources import ledger_store
 from tillwise.sources.ledger_store import LedgerStore
 from tillwise.sources.order_csv import HEADER
+from tillwise.sources.tables import TABLES
 from tillwise.streaming.ledger import ingest_deliveries, keep_order_gaps, order_gap_history
 from tillwise.streaming.order_files import OrderIntake
 
@@ -95,6 +98,58 @@ def test_a_second_part_of_a_loaded_file_is_an_error_rather_than_a_loss(spark, fr
         store.load(frame(lines[2:], ORDER_LINES))
 
 
+def order_file(number: int, item: int) -> list[dict]:
+    return numbered([line(str(item), "A", 1, "2011-01-01", "2", 7, file_no=number)])
+
+
+def text_file(number: int, item: int) -> list[dict]:
+    texts = [HEADER, f"0,{item},A,x,1,2012-01-05 08:00:00,2,7.0,United Kingdom"]
+    return [{"file_name": f"{number}.csv", "line_no": place, "raw_text": text} for place, text in enumerate(texts)]
+
+
+def request_file(number: int, item: int) -> list[dict]:
+    return [{"file_no": number, "list_pos": 0, "customer_id": item}]
+
+
+@pytest.mark.parametrize(
+    "job, table, file, keys",
+    [
+        (stream_ledger_ingest, "order_lines", order_file, {"file_no": [1, 2]}),
+        (stream_order_files, "order_csv_rows", text_file, {"file_name": ["1.csv", "2.csv"]}),
+        (stream_request_predictions, "score_requests", request_file, {"file_no": [1, 2]}),
+    ],
+)
+def test_resuming_takes_other_files_and_refuses_late_parts(spark, frame, tmp_path_factory, job, table, file, keys):
+    output = str(tmp_path_factory.mktemp("state"))
+
+    def resume(rows):
+        return job(spark, write_tables(tmp_path_factory.mktemp("archive"), **{table: rows}), output)
+
+    resume(file(1, item=1))
+    assert resume(file(2, item=2)).select(*keys).orderBy(*keys).toArrow().to_pydict() == keys
+    with pytest.raises(ValueError, match="parts together"):
+        resume(file(2, item=3))
+    frame(file(2, item=3), TABLES[table]).write.parquet(f"{output}/landing/late")
+    with pytest.raises(StreamingQueryException, match="parts together"):
+        resume([])
+
+
+def test_a_load_appends_only_what_is_new_and_old_months_are_not_opened(spark, frame, tmp_path):
+    store = LedgerStore(spark, tmp_path)
+    store.load(frame(numbered([line("1", "A", 1, "2011-01-01", "2", 7)]), ORDER_LINES))
+    store.load(frame(numbered(line("2", code, 1, "2011-12-01", "3", 7, file_no=2) for code in "AB"), ORDER_LINES))
+    assert [row.stock_code for row in spark.read.parquet(f"{store.journal.latest()}/prices").collect()] == ["B"]
+    assert sorted(store.prices().select("stock_code", "entry_bucket", "price_bucket").collect()) == [
+        ("A", 3, 2),
+        ("B", 4, 4),
+    ]
+    # Deliberately corrupted for the test: whatever opened January would now fail.
+    (january,) = tmp_path.glob("*/invoices/month=201101/*.parquet")
+    january.write_bytes(b"not parquet")
+    assert store.size_and_clock() == (2, datetime(2011, 12, 1))
+    assert [row.invoice_no for row in store.active_invoices(datetime(2011, 12, 1)).collect()] == ["2"]
+
+
 def test_a_backfill_that_failed_after_delivering_counts_nothing_twice(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(TypeError):
         broken.setattr(OrderIntake, "watch_deliveries", None)

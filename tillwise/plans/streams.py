@@ -37,7 +37,7 @@ def stream_ledger_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_ingest_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per arriving order file: what was read, cleaned, rejected and added, and the ledger's new clock."""
-    return _stream_orders(spark, data_dir, output_dir, from_saved=True).audit().drop("ledger_invoices")
+    return _stream_orders(spark, data_dir, output_dir, from_saved=True).audit().drop("digest", "ledger_invoices")
 
 
 def stream_score_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

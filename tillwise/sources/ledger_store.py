@@ -1,21 +1,32 @@
 """The stored ledger and price list, which grow as order files are loaded."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
-from itertools import batched
+from datetime import datetime, timedelta
+from heapq import merge
+from itertools import batched, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import together
-from tillwise.operators.invoices import complete_ledger
-from tillwise.operators.loading import accepted_lines, offered_lines, price_accepted, rejected_invoices
+from tillwise.functions.dates import year_month
+from tillwise.operators.invoices import ACTIVE_DAYS, complete_ledger, trailing_window
+from tillwise.operators.loading import (
+    PRICE_CUTS,
+    accepted_lines,
+    offered_lines,
+    price_accepted,
+    rejected_invoices,
+    with_current_buckets,
+)
 from tillwise.operators.statistics import stack_tables
-from tillwise.schemas import INVOICES, PRICE, Fields, conform, empty_table, small_table
-from tillwise.sources.exports import write_parquet, write_tables
+from tillwise.schemas import INVOICES, ORDER_LINES, PRICE, Fields, conform, empty_table, small_table
+from tillwise.sources.arrivals import ChangedFileError, file_digests
+from tillwise.sources.exports import write_parquet
 from tillwise.sources.journal import Journal
 
 # Files loaded in one go. This bounds how often prices and profiles are repeated per file.
@@ -36,7 +47,8 @@ class FileAudit(NamedTuple):
     """What one file held and added, and the ledger's size and clock after it."""
 
     file_no: int
-    lines_read: int
+    lines_read: int = 0
+    digest: int = 0
     lines_clean: int = 0
     lines_rejected: int = 0
     invoices_rejected: int = 0
@@ -55,6 +67,7 @@ class Load:
 
     folder: str
     earlier_invoices: DataFrame
+    earlier_active: DataFrame
     earlier_clock: datetime | None
     new_invoices: DataFrame
     files: list[FileAudit]
@@ -71,9 +84,9 @@ View = Callable[[Load], None]
 class LedgerStore:
     """Invoices, prices and the audit trail under one folder.
 
-    A load appends only its new invoices. What later invoices can change, such as order gaps, is
-    derived on reading, so no invoice is too late and none is rewritten. Each of ``views`` adds
-    tables of its own to every load.
+    A load appends only its new invoices, in folders by month, and its new products. What later files
+    can change, such as order gaps and price buckets, is derived on reading, so no invoice is too late
+    and nothing is rewritten. Each of ``views`` adds tables of its own to every load.
     """
 
     def __init__(self, spark: SparkSession, root: str, views: Sequence[View] = ()):
@@ -81,18 +94,34 @@ class LedgerStore:
         self.journal = Journal(spark, root)
         self.views = views
 
-    def invoices(self) -> DataFrame:
-        """All stored invoices with the ``file_no`` that brought them, null for those it started from."""
-        base = self.journal.latest("base")
-        return stack_tables(*(self.journal.read(table, STORED_INVOICES, since=base) for table in ("base", "invoices")))
+    def invoices(self, since: datetime | None = None) -> DataFrame:
+        """The stored invoices with the ``file_no`` that brought them, null for those it started from.
+
+        With ``since``, the months before it are not read.
+        """
+        month = "int(regexp_extract(_metadata.file_path, 'month=([0-9]+)/[^/]*$'))"
+        wanted = {"since": self.journal.latest("base"), "files": f"{month} >= {since:%Y%m}" if since else "true"}
+        return stack_tables(*(self.journal.read(table, STORED_INVOICES, **wanted) for table in ("base", "invoices")))
+
+    def active_invoices(self, clock: datetime | None) -> DataFrame:
+        """The invoices in the active window that ends at the ledger's ``clock``."""
+        return trailing_window(self.invoices(clock and clock - timedelta(ACTIVE_DAYS)), anchor=clock)
 
     def ledger(self) -> DataFrame:
         """The stored invoices with all derived columns."""
         return complete_ledger(self.invoices())
 
+    def products(self) -> DataFrame:
+        """The price list as it is stored, where ``price_bucket`` may be missing or out of date."""
+        return self.journal.read("prices", STORED_PRICES, since=self.journal.latest("base"))
+
     def prices(self) -> DataFrame:
         """The current price list."""
-        return self.journal.read("prices", STORED_PRICES, since=self.journal.latest("prices"))
+        last_load = self.journal.latest("cuts")
+        if last_load is None:
+            return self.products()
+        cuts = self.journal.read("cuts", PRICE_CUTS, since=last_load)
+        return with_current_buckets(self.products().drop("price_bucket"), cuts)
 
     def rejected(self) -> DataFrame:
         """The invoices of each file that were turned away as already known."""
@@ -103,8 +132,12 @@ class LedgerStore:
         return self.journal.read("audit", AUDIT)
 
     def size_and_clock(self) -> tuple[int, datetime | None]:
-        """The number of invoices and the time of the latest."""
-        return tuple(self.invoices().selectExpr("count(*)", "max(invoice_ts)").collect()[0])
+        """The number of invoices and the time of the latest. Once a file is loaded, its audit row has them."""
+        last_load = self.journal.latest("audit")
+        if last_load is None:
+            return tuple(self.invoices().selectExpr("count(*)", "max(invoice_ts)").first())
+        last = FileAudit(*max(self.journal.read("audit", AUDIT, since=last_load).collect()))
+        return last.ledger_invoices, last.clock
 
     def start_from(self, invoices: DataFrame, prices: DataFrame) -> "LedgerStore":
         """Fill a new store from a saved ledger and price list. A store in use is left as it is."""
@@ -122,14 +155,17 @@ class LedgerStore:
         """Load the whole files of ``order_lines`` in ascending ``file_no``, skipping those loaded before.
 
         The files in ``announced`` are audited even if they have no lines. It is an error if a loaded
-        file comes back with another number of lines, as skipping it would lose them.
+        file comes back with other lines, as skipping it would lose them.
         """
-        sizes = dict.fromkeys(announced, 0) | dict(order_lines.groupBy("file_no").count().collect())
-        for file in self.audit_of(sizes):
-            if sizes.pop(file.file_no) != file.lines_read:
-                raise ValueError(f"File {file.file_no} was loaded with other lines; deliver a file's parts together.")
-        for files in map(dict, batched(sorted(sizes.items()), FILES_PER_LOAD)):
-            self._load_files(order_lines.where(F.col("file_no").isin(list(files))), files)
+        digests = file_digests(order_lines.select(*ORDER_LINES), "file_no").orderBy("file_no")
+        offered = merge((FileAudit(*row) for row in digests.toLocalIterator()), map(FileAudit, sorted(announced)))
+        for some in batched((max(same) for _, same in groupby(offered, attrgetter("file_no"))), FILES_PER_LOAD):
+            files = {file.file_no: file for file in some}
+            for loaded in self.audit_of(files):
+                if files.pop(loaded.file_no).digest != loaded.digest:
+                    raise ChangedFileError(loaded.file_no)
+            if files:
+                self._load_files(order_lines.where(F.col("file_no").isin(list(files))), list(files.values()))
 
     def load_records(self, records: DataFrame) -> int:
         """Load good CSV records as one batch, in the order of file name and line; returns its ``file_no``."""
@@ -147,19 +183,32 @@ class LedgerStore:
             return conform(rows.unionByName(empty_table(self.spark, fields), allowMissingColumns=True), fields)
 
         with self.journal.new_entry() as entry:
-            write_tables(entry, base=padded(invoices, STORED_INVOICES), prices=padded(prices, STORED_PRICES))
-
-    def _load_files(self, order_lines: DataFrame, sizes: Mapping[int, int]) -> None:
-        earlier = self.invoices()
+            together(
+                self.spark,
+                lambda: _write_by_month(padded(invoices, STORED_INVOICES), f"{entry}/base"),
+                lambda: write_parquet(padded(prices, STORED_PRICES), f"{entry}/prices"),
+            )
+
+    def _load_files(self, order_lines: DataFrame, files: list[FileAudit]) -> None:
+        earlier, file_nos = self.invoices(), [file.file_no for file in files]
         lines, (size, clock) = together(self.spark, lambda: offered_lines(order_lines), self.size_and_clock)
         with self.journal.new_entry() as entry:
             rejected = write_parquet(rejected_invoices(lines, earlier), f"{entry}/rejected")
-            extended, rolled_up = price_accepted(accepted_lines(lines, rejected), self.prices(), list(sizes))
-            prices, invoices = write_tables(entry, prices=extended, invoices=rolled_up)
-            files = _audit_files(sizes, _file_counts(lines, rejected, invoices, prices), size, clock)
+            unseen, cuts, rolled_up = price_accepted(accepted_lines(lines, rejected), self.products(), file_nos)
+            invoices, prices, _ = together(
+                self.spark,
+                lambda: _write_by_month(rolled_up, f"{entry}/invoices"),
+                lambda: write_parquet(unseen, f"{entry}/prices"),
+                lambda: write_parquet(cuts, f"{entry}/cuts"),
+            )
+            files = _audit_files(files, _file_counts(lines, rejected, invoices, prices), size, clock)
             write_parquet(small_table(self.spark, files, AUDIT).coalesce(1), f"{entry}/audit")
             for view in self.views:
-                view(Load(entry, earlier, clock, invoices, files))
+                view(Load(entry, earlier, self.active_invoices(clock), clock, invoices, files))
+
+
+def _write_by_month(invoices: DataFrame, path: str) -> DataFrame:
+    return write_parquet(invoices.withColumn("month", year_month("invoice_ts")), path, ["month"]).drop("month")
 
 
 def _file_counts(lines: DataFrame, rejected: DataFrame, invoices: DataFrame, prices: DataFrame) -> DataFrame:
@@ -178,16 +227,16 @@ def _file_counts(lines: DataFrame, rejected: DataFrame, invoices: DataFrame, pri
     return tallies.groupBy("file_no", "counter").agg(F.sum("amount"), F.max("moment"))
 
 
-def _audit_files(sizes: Mapping[int, int], counts: DataFrame, size: int, clock: datetime | None) -> list[FileAudit]:
+def _audit_files(offered: list[FileAudit], counts: DataFrame, size: int, clock: datetime | None) -> list[FileAudit]:
     """The audit rows of one load, carrying the ledger's size and clock from file to file."""
     amounts, latest = defaultdict(dict), {}
-    for file_no, counter, amount, invoice_ts in counts.where(F.col("file_no").isin(list(sizes))).collect():
+    for file_no, counter, amount, invoice_ts in counts.collect():
         amounts[file_no][counter] = amount
         if invoice_ts:
             latest[file_no] = invoice_ts
     files = []
-    for file_no, lines_read in sizes.items():
-        size += amounts[file_no].get("invoices_added", 0)
-        clock = max(filter(None, [clock, latest.get(file_no)]), default=None)
-        files.append(FileAudit(file_no, lines_read, **amounts[file_no], ledger_invoices=size, clock=clock))
+    for file in offered:
+        size += amounts[file.file_no].get("invoices_added", 0)
+        clock = max(filter(None, [clock, latest.get(file.file_no)]), default=None)
+        files.append(file._replace(**amounts[file.file_no], ledger_invoices=size, clock=clock))
     return files

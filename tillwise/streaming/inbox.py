@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillwise.ml.score_models import ANSWERS, NotTrainedError, answer_requests, train_on_ledger
 from tillwise.operators.scoring import score_listing
 from tillwise.schemas import small_table
+from tillwise.scratch import releasing_steps
 from tillwise.sources.exports import write_parquet
 from tillwise.sources.journal import Journal
 from tillwise.sources.ledger_store import FILES_PER_LOAD, LedgerStore
@@ -120,7 +121,7 @@ class InboxService:
         for step in _steps(pending.toLocalIterator()):
             action = step[0].action
             file_nos = [file.file_no for file in step if file.action == action]
-            with self.outbox.new_entry() as entry:
+            with releasing_steps(self.spark), self.outbox.new_entry() as entry:
                 results = self._act(action, file_nos, inbox, entry)
                 outcomes = []
                 for file in step:
@@ -168,7 +169,8 @@ class InboxService:
         return {file_no: {"result_rows": found} for file_no, found in answered.collect()}
 
     def _score(self, file_no: int, entry: str) -> int:
-        listing = score_listing(self.store.invoices()).withColumn("file_no", F.lit(file_no).cast("bigint"))
+        _, clock = self.store.size_and_clock()
+        listing = score_listing(self.store.active_invoices(clock)).withColumn("file_no", F.lit(file_no).cast("bigint"))
         return write_parquet(listing, f"{entry}/scores").count()
 
     def _train(self) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.dates import days_before, timestamp
-from tillwise.operators.invoices import ACTIVE_DAYS, trailing_window, with_order_gaps
+from tillwise.operators.invoices import ACTIVE_DAYS, with_order_gaps
 from tillwise.operators.joins import lookup
 from tillwise.operators.profiles import SCORING_MEASURES
 from tillwise.operators.snapshots import score_spans, summarize_spans
@@ -37,7 +37,7 @@ def _with_step(invoices: DataFrame, load: Load) -> DataFrame:
 
 def keep_score_listings(load: Load) -> None:
     """A store view that writes one score listing per file, for the ledger as it stood after that file."""
-    invoices = trailing_window(load.earlier_invoices, anchor=load.earlier_clock).unionByName(load.new_invoices)
+    invoices = load.earlier_active.unionByName(load.new_invoices)
     # The clock never goes back, so an invoice is active from its own file until the window passes it.
     window_starts = F.array(*[days_before(timestamp(file.clock), ACTIVE_DAYS) for file in load.files])
     run = {
@@ -58,13 +58,17 @@ def keep_order_gaps(load: Load) -> None:
     """A store view that logs each new invoice's order gap, and every stored gap that a file corrects.
 
     A customer's gaps are taken as of before the load and as of each file that adds to them, and
-    the differences are logged. The ledger's size after the file orders the log.
+    the differences are logged. Invoices older than all their new ones cannot change, and shrink to
+    their latest time. The ledger's size after the file orders the log.
     """
-    own_steps = F.expr("array_append(collect_set(step), -1) AS steps")
-    customers = materialize(_with_step(load.new_invoices, load).groupBy("customer_id").agg(own_steps))
+    touched = [F.expr("array_append(collect_set(step), -1) AS steps"), F.expr("min(invoice_ts) AS earliest_new")]
+    customers = materialize(_with_step(load.new_invoices, load).groupBy("customer_id").agg(*touched))
     invoices = _with_step(load.earlier_invoices.unionByName(load.new_invoices), load)
+    own = lookup(invoices, customers, ["customer_id"])
     as_of = F.expr("explode(filter(steps, later -> later >= step))")
-    states = with_order_gaps(lookup(invoices, customers, ["customer_id"]).withColumn("as_of", as_of), ["as_of"])
+    older = own.where("invoice_ts < earliest_new").groupBy("customer_id", "steps")
+    older = older.agg(F.expr("max(invoice_ts) AS invoice_ts")).withColumn("as_of", F.explode("steps"))
+    states = with_order_gaps(own.where("invoice_ts >= earliest_new").withColumn("as_of", as_of), ["as_of"], older)
     before = F.lag("order_gap").over(Window.partitionBy("invoice_no").orderBy("as_of"))
     changes = states.withColumn("before", before).where("NOT order_gap <=> before")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.schemas import TEXT_LINES, conform
-from tillwise.scratch import materialize
+from tillwise.sources.arrivals import file_digests, unseen_files
 from tillwise.sources.exports import write_tables
 from tillwise.sources.journal import Journal
 from tillwise.sources.order_csv import BAD_RECORDS, GOOD_RECORDS, file_headers, number_lines, read_text, split_records
@@ -19,6 +19,7 @@ FILE_REPORT = {
     "first_ts": "timestamp_ntz",
     "last_ts": "timestamp_ntz",
 }
+_STORED_REPORT = {**FILE_REPORT, "digest": "bigint"}
 
 
 class OrderIntake:
@@ -53,9 +54,10 @@ class OrderIntake:
         return follow(stream, self.consume, f"{self.journal.root}/delivery_checkpoint", interval)
 
     def consume(self, text_lines: DataFrame) -> None:
-        """Parse the whole files in ``text_lines`` that are not in the report yet."""
-        headers = materialize(file_headers(text_lines).join(self.report(), "file_name", "left_anti"))
-        good, bad = split_records(text_lines, headers)
+        """Parse the whole files that are not in the report yet. A known name with other lines is an error."""
+        offered = file_headers(text_lines).join(file_digests(conform(text_lines, TEXT_LINES), "file_name"), "file_name")
+        headers = unseen_files(offered.drop("lines"), self.journal.read("files", _STORED_REPORT), "file_name")
+        good, bad = split_records(text_lines, headers.drop("digest"))
         good_counts = good.groupBy("file_name").agg(
             F.expr("count(*) AS good_records"),
             F.expr("min(invoice_ts) AS first_ts"),
@@ -64,4 +66,4 @@ class OrderIntake:
         bad_counts = bad.groupBy("file_name").agg(F.expr("count(*) AS bad_records"))
         files = headers.join(good_counts, "file_name", "left").join(bad_counts, "file_name", "left").fillna(0)
         with self.journal.new_entry() as entry:
-            write_tables(entry, lines=good, bad_records=bad, files=conform(files, FILE_REPORT))
+            write_tables(entry, lines=good, bad_records=bad, files=conform(files, _STORED_REPORT))

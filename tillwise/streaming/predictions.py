@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.ml.score_models import ANSWERS, answer_requests
+from tillwise.ml.score_models import ANSWERS, ScoreModels, answer_requests
 from tillwise.operators.joins import lookup
 from tillwise.schemas import REQUESTS
+from tillwise.sources.arrivals import file_digests, unseen_files
 from tillwise.sources.exports import write_parquet
 from tillwise.sources.journal import Journal
 from tillwise.sources.model_store import load_models
 from tillwise.streaming.folders import deliveries, follow
 
 MISSING = {"file_no": "bigint", "customer_id": "bigint"}
-ANSWERED = {"file_no": "bigint", "found": "bigint"}
+_TAKEN = {"file_no": "bigint", "digest": "bigint"}
 
 
 def write_answers(answers: DataFrame, entry: str) -> DataFrame:
@@ -39,14 +40,19 @@ class RequestDesk:
         return self.journal.read("missing", MISSING)
 
     def watch(
-        self, landing: str, invoices: DataFrame, models_folder: str, interval: str | None = None
+        self, landing: str, invoices: DataFrame, models: ScoreModels | str, interval: str | None = None
     ) -> StreamingQuery:
-        """Answer the requests that arrive under ``landing``. Raises ``NotTrainedError`` before taking any."""
-        models = load_models(self.spark, models_folder)
+        """Answer the requests that arrive under ``landing``, with the given models or those stored in a folder.
+
+        Without models it raises ``NotTrainedError`` before taking any. An answered number with other lines is an error.
+        """
+        models = load_models(self.spark, models) if isinstance(models, str) else models
 
         def answer(requests: DataFrame) -> None:
-            new = lookup(requests, self.journal.read("answered", ANSWERED), ["file_no"], "left_anti")
+            unseen = unseen_files(file_digests(requests, "file_no"), self.journal.read("taken", _TAKEN), "file_no")
+            new = lookup(requests, unseen.select("file_no"), ["file_no"], "left_semi")
             with self.journal.new_entry() as entry:
                 write_answers(answer_requests(new, invoices, models), entry)
+                write_parquet(unseen.select(*_TAKEN), f"{entry}/taken")
 
         return follow(deliveries(self.spark, landing, REQUESTS), answer, f"{self.journal.root}/checkpoint", interval)

@@ -2,29 +2,34 @@
 
 import uuid
 from collections.abc import Callable
-from itertools import batched
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.operators.joins import lookup
+from tillwise.sources.arrivals import file_digests, unseen_files
 from tillwise.sources.files import exists, rename
 
 
 def replay(archive: DataFrame, file_key: str, landing: str, start: Callable[[], StreamingQuery], runs: int = 2) -> None:
-    """Deliver an archive's files to ``landing`` in ascending ``file_key``, unchanged, over several runs.
+    """Deliver those of an archive's files that ``landing`` lacks, in ascending ``file_key``, over several runs.
 
-    After each share of the files, ``start`` resumes the stream from its checkpoint and it runs until
-    it has caught up. A share appears whole and once, so after a failure the same replay can be repeated.
+    After each share of the files, ``start`` resumes the stream from its checkpoint and it runs until it
+    has caught up. A share appears whole, so a replay can be repeated after a failure or with a grown archive.
+    It is an error if a file has landed before with other rows.
     """
     spark = archive.sparkSession
-    files = sorted(key for (key,) in archive.select(file_key).distinct().collect())
-    for number, share in enumerate(batched(files, ceil(len(files) / runs) or 1)):
-        folder = f"{landing}/share-{number}-of-{len(files)}-files"
-        if not exists(spark, folder):
-            hidden = f"{landing}/_{uuid.uuid4().hex}"
-            due = archive.where(F.col(file_key).between(share[0], share[-1]))
-            due.withColumn("delivery", F.xxhash64(file_key)).write.parquet(hidden, partitionBy="delivery")
-            rename(spark, hidden, folder)
+    if exists(spark, landing):
+        start().awaitTermination()
+        landed = spark.read.schema(archive.schema).parquet(landing, recursiveFileLookup=True)
+        unseen = unseen_files(file_digests(archive, file_key), file_digests(landed, file_key), file_key)
+        archive = lookup(archive, unseen.select(file_key), [file_key], "left_semi")
+    files = archive.select(file_key).distinct().repartitionByRange(runs, file_key)
+    shares = files.groupBy(F.spark_partition_id()).agg(F.min(file_key), F.max(file_key))
+    for _, first, last in sorted(shares.collect()):
+        name = f"share-{uuid.uuid4().hex}"
+        due = archive.where(F.col(file_key).between(first, last)).withColumn("delivery", F.xxhash64(file_key))
+        due.write.parquet(f"{landing}/_{name}", partitionBy="delivery")
+        rename(spark, f"{landing}/_{name}", f"{landing}/{name}")
         start().awaitTermination()

@@ -25,3 +25,12 @@ def test_a_job_writes_its_exports_and_its_result(spark, small_dir, tmp_path):
 def test_an_output_folder_is_refused_for_a_job_without_files(small_dir, tmp_path):
     with pytest.raises(SystemExit):
         cli.main(["run", "price_list", "--data", small_dir, "--output", str(tmp_path)])
+
+
+def test_job_parameters_are_read_as_their_declared_types(spark, small_dir, tmp_path):
+    settings = ["--set", "kind=customer", "--set", "as_of=2011-06-01", "--set", "months=1"]
+    cli.main(["run", "order_drill_down", "--data", small_dir, "--result", f"{tmp_path}/rows", *settings])
+    months = spark.read.parquet(f"{tmp_path}/rows").selectExpr("kind", "month(invoice_ts)").collect()
+    assert months and set(months) <= {("customer", 4), ("customer", 5)}
+    with pytest.raises(SystemExit):
+        cli.main(["run", "order_drill_down", "--data", small_dir, "--set", "colour=red"])

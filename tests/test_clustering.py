@@ -2,12 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import run_sql
-from tillwise.ml import components, silhouette, tiles
+from tillwise.ml import components, kmeans, silhouette, tiles
 from tillwise.ml.dbscan import density_clusters
 from tillwise.ml.kmeans import fit_centres
 from tillwise.plans import clusters
@@ -134,15 +135,58 @@ def test_large_graphs_are_contracted_without_changing_their_components(spark, mo
     assert sorted(groups.to_numpy().tolist()) == [[0, 99, 100], [0, 299, 300], [100, 199, 100], [200, 299, 100]]
 
 
-@pytest.mark.parametrize("anchors, tolerance", [(silhouette.ANCHORS, 1e-6), (1500, 0.02)])
+@pytest.mark.parametrize("anchors, tolerance", [(silhouette.ANCHORS_PER_PASS, 1e-6), (1500, 0.02)])
 def test_score_silhouettes(spark, panel, monkeypatch, anchors, tolerance):
-    monkeypatch.setattr(silhouette, "ANCHORS", anchors)
+    monkeypatch.setattr(silhouette, "ANCHORS_PER_PASS", anchors)
     found = {row.score: row[1:] for row in clusters.score_silhouettes(spark, panel.data_dir).collect()}
     for score in SCORES:
         expected = (panel.rows[score].nunique(), plain_silhouette(panel.apart, panel.rows[score]))
         assert found[score] == pytest.approx(expected, abs=tolerance)
 
 
+@pytest.mark.parametrize("tolerance, passes", [(0.02, 3), (0.2, 1)])
+def test_the_silhouette_sample_follows_from_the_tolerance(spark, monkeypatch, tolerance, passes):
+    chance = np.random.default_rng(2)
+    labels = np.repeat([0, 1, 2], [8000, 7970, 30])
+    places = chance.normal(np.take([0, 3, 500], labels), 1)
+    sums = np.array([[np.abs(own - place).sum() for own in np.split(places, [8000, 15970])] for place in places])
+    inside = sums[np.arange(len(labels)), labels] / (np.bincount(labels)[labels] - 1)
+    outside = np.where(np.eye(3, dtype=bool)[labels], np.inf, sums / np.bincount(labels)).min(axis=1)
+
+    samples, measure = [], silhouette._anchor_sums
+    monkeypatch.setattr(silhouette, "_anchor_sums", lambda *given: samples.append(given[-1]) or measure(*given))
+    monkeypatch.setattr(silhouette, "ANCHORS_PER_PASS", 4000)
+    rows = pa.table({"id": range(len(labels)), "vector": places[:, None].tolist(), "labels": labels[:, None].tolist()})
+    (found,) = silhouette.silhouettes(spark.createDataFrame(rows), ["id"], "labels", tolerance).collect()
+    assert found.silhouette == pytest.approx(np.mean((outside - inside) / np.maximum(inside, outside)), abs=tolerance)
+    assert (found.classes, len(samples)) == (3, passes)
+
+
+def test_kmeans_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_centres(spark.range(50).selectExpr("array(double(id)) AS vector"), [3])
+
+
+def test_an_outlier_is_compared_with_few_members_and_misses_no_neighbour():
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(0, 1, (4000, 20)) * chance.pareto(2, (4000, 1))
+    probes = vectors[np.linalg.norm(vectors, axis=1).argsort()[-100:]]
+    compared = np.zeros((len(probes), len(vectors)), bool)
+    for near, members, _ in tiles.Leaves(vectors).compare(probes, 12):
+        compared[np.ix_(near, members)] = True
+    assert compared[distances(probes, vectors) <= 12].all() and compared.mean() < 0.05
+
+
+def test_the_map_shows_both_clusterings_on_the_leading_axes(spark, small_dir):
+    panel, found = Panel(small_dir), ordered(clusters.cluster_map(spark, small_dir))
+    assert found.dbscan_cluster.tolist() == plain_dbscan(panel.apart, 6)[0].tolist()
+    means = np.array([panel.vectors[found.kmeans_cluster == label].mean(axis=0) for label in range(10)])
+    assert (distances(means, panel.vectors).argmin(axis=0) == found.kmeans_cluster).mean() >= 0.98
+    axes = np.linalg.eigh(panel.vectors.T @ panel.vectors).eigenvectors[:, [-1, -2]]
+    np.testing.assert_allclose(np.abs(found[["x", "y"]]), np.abs(panel.vectors @ axes), atol=1e-6)
+
+
 def test_kmeans_settles_on_ten_good_clusters(spark, panel):
     labels = ordered(clusters.kmeans_segments(spark, panel.data_dir)).cluster.to_numpy()
     assert set(labels) == set(range(10))

@@ -37,6 +37,7 @@ SQL = {
     lines.extend_price_list: lines_sql.EXTENDED_PRICE_LIST,
     lines.priced_lines: lines_sql.PRICED_LINES,
     lines.dearest_product_lines: lines_sql.DEAREST_PRODUCT_LINES,
+    lines.order_drill_down: lines_sql.BUSIEST_SUBJECT_LINES,
     lines.line_price_deciles: lines_sql.LINE_PRICE_DECILES,
     lines.basket_quantities: lines_sql.BASKET_QUANTITIES,
     lines.basket_price_changes: lines_sql.BASKET_PRICE_CHANGES,

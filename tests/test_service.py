@@ -75,11 +75,15 @@ def test_requests_are_refused_without_models(spark, tmp_path):
         RequestDesk(spark, f"{tmp_path}/desk").watch(str(tmp_path), empty_table(spark, INVOICES), f"{tmp_path}/models")
 
 
-def test_a_ledger_of_one_day_trains_nothing_and_says_so(spark, tmp_path):
+def test_a_ledger_of_one_day_stores_no_models_and_says_so(spark, tmp_path):
     request = {"file_no": 1, "list_pos": 0, "customer_id": 7}
     data_dir = write_tables(tmp_path, saved_invoices=[invoice("1", "2011-01-01 09:00", 7, 5)], score_requests=[request])
     with pytest.raises(NotTrainedError, match="no snapshot"):
-        service.predict_requested_customers(spark, data_dir)
+        service.predict_requested_customers(spark, data_dir, f"{tmp_path}/state")
+    assert service.train_score_models(spark, data_dir, f"{tmp_path}/state").isEmpty()
+    (drift,) = service.prediction_drift(spark, data_dir, f"{tmp_path}/state").collect()
+    assert (drift.customer_id, drift.trained_at, drift.pred_r) == (7, None, None)
+    assert Journal(spark, f"{tmp_path}/state/models").entries() == []
 
 
 def test_a_trial_run_trains_on_a_sample(spark, small_dir):

@@ -2,7 +2,11 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from types import UnionType
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--output", help="the folder for the exports and state of a job that has any")
     run.add_argument("--result", help="a new folder for the returned rows as Parquet; without it the first are shown")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
 
     watch = commands.add_parser("serve", help="handle the files dropped into invoice/ and customer/")
     watch.add_argument("--inbox", required=True, help="the folder that holds those two")
@@ -41,6 +46,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parameter(job: Callable, setting: str) -> tuple[str, object]:
+    """One ``NAME=VALUE``, read as the job declares it: text as it is, a time in ISO form, anything else as JSON."""
+    name, _, text = setting.partition("=")
+    declared = dict(list(inspect.signature(job).parameters.items())[2:])
+    if name not in declared:
+        raise ValueError(f"{job.__name__} has no parameter {name}; it takes {', '.join(declared) or 'none'}")
+    kind = declared[name].annotation
+    kinds = get_args(kind) if isinstance(kind, UnionType) else [kind]
+    return name, text if str in kinds else datetime.fromisoformat(text) if datetime in kinds else json.loads(text)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = _parser()
@@ -54,7 +70,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         job = jobs()[options.job]
         if options.output and "output_dir" not in inspect.signature(job).parameters:
             parser.error(f"{options.job} writes no files of its own; use --result to keep its rows")
-        rows = job(build_session(), options.data, **({"output_dir": options.output} if options.output else {}))
+        try:
+            parameters = dict(_parameter(job, setting) for setting in options.set)
+        except ValueError as error:
+            parser.error(str(error))
+        parameters |= {"output_dir": options.output} if options.output else {}
+        rows = job(build_session(), options.data, **parameters)
         if options.result:
             write_parquet(rows, options.result)
         else:

@@ -12,9 +12,13 @@ from tillwise.scratch import materialize
 
 
 def quantity_matrix(lines: DataFrame) -> DataFrame:
-    """The non-zero ``quantity`` of each product on each invoice, and the invoice's number of such products."""
+    """A stored table of the non-zero ``quantity`` of each product on each invoice."""
     sums = lines.groupBy("invoice_no", "stock_code").agg(F.expr("sum(quantity) AS quantity"))
-    entries = materialize(sums.where("quantity != 0"))
+    return materialize(sums.where("quantity != 0"))
+
+
+def with_basket_size(entries: DataFrame) -> DataFrame:
+    """Add the number of entries that each entry's invoice has."""
     return attach_summary(entries, entries.groupBy("invoice_no").agg(F.expr("count(*) AS basket_size")), ["invoice_no"])
 
 
@@ -27,9 +31,10 @@ def price_change_matrix(priced: DataFrame) -> DataFrame:
 
 
 def dense_baskets(entries: DataFrame, products: Sequence[str], value: str) -> DataFrame:
-    """One row per invoice whose array ``value`` holds a sparse matrix's entries for the given products."""
+    """One row per invoice with two aligned arrays: the products as ``stock_code``, and their entries as ``value``."""
     cells = [F.coalesce(F.sum(F.when(F.col("stock_code") == product, F.col(value))), F.lit(0)) for product in products]
-    return entries.groupBy("invoice_no").agg(F.array(*cells).cast(f"array<{dict(entries.dtypes)[value]}>").alias(value))
+    row = F.array(*cells).cast(f"array<{dict(entries.dtypes)[value]}>").alias(value)
+    return entries.groupBy("invoice_no").agg(F.lit(list(products)).cast("array<string>").alias("stock_code"), row)
 
 
 def product_totals(lines: DataFrame) -> DataFrame:

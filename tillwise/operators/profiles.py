@@ -113,3 +113,10 @@ COMPACT_LAYOUT = (
 def profile_items(statistics: Iterable[str]) -> list[str]:
     """A whole profile's select items, given those for the measures' statistics."""
     return ["last_invoice_ts", "recency", "frequency", *statistics, "cancel_ratio"]
+
+
+# The columns of a full panel's CSV export, in file order.
+EXPORTED_PANEL = {
+    name: (PANEL | FEATURES)[name]
+    for name in ("customer_id", "snapshot_date", *profile_items(measure_fields(FULL_MEASURES)), *LABELS)
+}

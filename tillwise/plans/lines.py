@@ -1,10 +1,14 @@
 """Jobs on order lines: parsing, cleaning, pricing and baskets."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import dense_baskets, price_change_matrix, quantity_matrix
+from tillwise.concurrency import side_by_side
+from tillwise.operators.baskets import dense_baskets, price_change_matrix, quantity_matrix, with_basket_size
 from tillwise.operators.cleaning import GOODS_AND_DELIVERY, clean_lines, funnel, invoice_lines, lines_to_review
+from tillwise.operators.drill_down import STANDARD_LOOKUPS, Lookup, drill_down
 from tillwise.operators.joins import attach_summary, lookup
 from tillwise.operators.lifetime import lines_with_price_change, spread_over_deciles, with_price_deciles
 from tillwise.operators.ordering import with_position
@@ -13,6 +17,7 @@ from tillwise.operators.statistics import column_profile, stack_tables
 from tillwise.schemas import BUSINESS_COLUMNS, LINE_KEY, PRICE_LIST
 from tillwise.scratch import materialize, output_folder
 from tillwise.sources.exports import write_parquet
+from tillwise.sources.journal import Journal
 from tillwise.sources.order_csv import RECORD, file_headers, split_records
 from tillwise.sources.tables import read_table
 
@@ -61,10 +66,16 @@ def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_price_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the saved price list with unseen products added and all quintiles renewed. Known prices stay."""
-    offered = first_prices(read_table(spark, data_dir, "order_lines"))
-    merged = add_products(read_table(spark, data_dir, "saved_prices"), offered)
-    return write_parquet(merged.select(*PRICE_LIST, "is_new"), f"{output_folder(spark, output_dir)}/prices")
+    """Add unseen products to the stored price list and renew all quintiles. Known prices stay.
+
+    The list under ``output_dir`` starts as the saved one, and each run stores its next version.
+    """
+    versions = Journal(spark, f"{output_folder(spark, output_dir)}/prices")
+    latest = versions.latest()
+    known = versions.read("prices", PRICE_LIST, since=latest) if latest else read_table(spark, data_dir, "saved_prices")
+    merged = add_products(known, first_prices(read_table(spark, data_dir, "order_lines")))
+    with versions.new_entry() as entry:
+        return write_parquet(merged.select(*PRICE_LIST, "is_new"), f"{entry}/prices")
 
 
 def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +96,25 @@ def dearest_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select(*LINE_KEY, *BUSINESS_COLUMNS, "initial_price", "mean_price")
 
 
+def order_drill_down(
+    spark: SparkSession,
+    data_dir: str,
+    kind: str | None = None,
+    subject: str | None = None,
+    as_of: datetime | None = None,
+    months: int | None = None,
+) -> DataFrame:
+    """The clean lines and invoice totals of one customer, invoice or product, as of a time and over a window.
+
+    Without a ``subject`` the busiest of its ``kind`` is taken, and without a kind the three standard lookups run.
+    """
+    if kind is None and (subject, as_of, months) != (None, None, None):
+        raise ValueError("Name the kind of subject to look up.")
+    order_lines = read_table(spark, data_dir, "order_lines")
+    lookups = [Lookup(kind, subject, as_of, months)] if kind else STANDARD_LOOKUPS
+    return stack_tables(*side_by_side(spark, lambda asked: drill_down(order_lines, asked), lookups))
+
+
 def line_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's decile of paid price, with its quantity, price and price change spread over decile columns."""
     lines = lines_with_price_change(read_table(spark, data_dir, "order_lines"))
@@ -94,8 +124,8 @@ def line_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_quantities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the sparse invoice-by-product matrix of quantities."""
-    lines = invoice_lines(read_table(spark, data_dir, "order_lines"), GOODS_AND_DELIVERY)
-    return write_parquet(quantity_matrix(lines), f"{output_folder(spark, output_dir)}/basket_quantities")
+    entries = quantity_matrix(invoice_lines(read_table(spark, data_dir, "order_lines"), GOODS_AND_DELIVERY))
+    return write_parquet(with_basket_size(entries), f"{output_folder(spark, output_dir)}/basket_quantities")
 
 
 def basket_price_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,7 +135,7 @@ def basket_price_changes(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def bestseller_baskets(spark: SparkSession, data_dir: str, products: int = 20) -> DataFrame:
-    """The dense basket matrix for the products found in most baskets: per invoice, their quantities in that order."""
+    """The dense basket matrix for the products found in most baskets: per invoice, their codes and quantities."""
     entries = quantity_matrix(invoice_lines(read_table(spark, data_dir, "order_lines"), GOODS_AND_DELIVERY))
     bestsellers = entries.groupBy("stock_code").count().orderBy(F.desc("count"), "stock_code").limit(products)
     return dense_baskets(entries, [product.stock_code for product in bestsellers.collect()], "quantity")

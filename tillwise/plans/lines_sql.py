@@ -160,7 +160,25 @@ BESTSELLER_BASKETS = f"""
         SELECT list(stock_code ORDER BY baskets DESC, stock_code)[:20]
         FROM (SELECT stock_code, count(*) AS baskets FROM entries GROUP BY stock_code)
     )
-    SELECT invoice_no, [coalesce(basket[code], 0) FOR code IN codes] AS quantity
+    SELECT invoice_no, codes AS stock_code, [coalesce(basket[code], 0) FOR code IN codes] AS quantity
     FROM (
         SELECT invoice_no, map_from_entries(list((stock_code, quantity))) AS basket, (FROM bestsellers) AS codes
         FROM entries GROUP BY invoice_no)"""
+
+
+def _drill_down(kind: str, column: str, as_of: str = "infinity", days: int | None = None) -> str:
+    return f"""
+        SELECT '{kind}' AS kind, * EXCLUDE (country, cancelled), max(invoice_ts) OVER () AS anchor_ts
+        FROM totalled
+        WHERE {column} = (SELECT {column} FROM totalled GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+          AND invoice_ts <= TIMESTAMP '{as_of}'
+        QUALIFY {f"invoice_ts > anchor_ts - INTERVAL {days} DAY" if days else "true"}"""
+
+
+BUSIEST_SUBJECT_LINES = f"""
+    WITH totalled AS (
+        SELECT *, sum(quantity * unit_price::DECIMAL(28, 4)) OVER (PARTITION BY invoice_no) AS invoice_total
+        FROM ({CLEAN_LINES}))
+    {_drill_down("customer", "customer_id", "2011-12-01", 150)}
+    UNION ALL {_drill_down("invoice", "invoice_no")}
+    UNION ALL {_drill_down("product", "stock_code", days=120)}"""

@@ -16,11 +16,12 @@ from tillwise.ml.score_models import Trained, train
 from tillwise.ml.splits import TrainingSet, assign_folds, draw_test_customers, prepare_training, with_test_flag
 from tillwise.ml.tuning import Trial, search
 from tillwise.operators.statistics import stack_tables
+from tillwise.plans.panels import training_panel_export
 from tillwise.schemas import PANEL_KEY, SCORES, Fields, small_table
 from tillwise.scratch import output_folder
 from tillwise.sources.exports import write_parquet
 from tillwise.sources.model_store import load_models, save_models
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import read_exported_panel, read_table
 
 _SHARE = "decimal(3,2)"
 
@@ -73,6 +74,14 @@ def forest_score_models(spark: SparkSession, data_dir: str, output_dir: str | No
     return _report(train(_training_set(spark, data_dir, folds=3), Forest(), [FOREST_GRID]), output_dir)
 
 
+def orders_to_forests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From raw order lines, through last week's exported snapshots, to a tuned and tested forest for each score."""
+    output = output_folder(spark, output_dir)
+    training_panel_export(spark, data_dir, output)
+    panel = read_exported_panel(spark, f"{output}/training_panel")
+    return _report(train(prepare_training(panel, folds=3), Forest(), [FOREST_GRID]), output)
+
+
 def bagged_score_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and test five bagged trees for each score, an untuned baseline, and predict every panel row."""
     return _report(train(_training_set(spark, data_dir), BAGGED_TREES), output_dir)

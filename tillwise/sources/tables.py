@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.profiles import PANEL
+from tillwise.operators.profiles import EXPORTED_PANEL, PANEL
 from tillwise.schemas import INBOX_FILES, INITIAL_PRICES, INVOICES, ORDER_LINES, REQUESTS, TEXT_LINES, conform
+from tillwise.scratch import materialize
+from tillwise.sources.exports import read_csv
 
 TABLES = {
     "order_lines": ORDER_LINES,
@@ -21,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name])
 
 
+def read_exported_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files of a full panel export, parsed once into a stored table with exact money."""
+    return materialize(read_csv(spark, path, EXPORTED_PANEL))
+
+
 def saved_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The invoices and prices that an earlier run left behind."""
     return read_table(spark, data_dir, "saved_invoices"), read_table(spark, data_dir, "saved_prices")

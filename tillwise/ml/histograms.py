@@ -22,8 +22,8 @@ MIN_PIECES = 4
 LEAVES_PER_PART = 32
 
 SPLIT = np.dtype([("slot", "i4"), ("column", "i4"), ("last_left", "i4"), ("gain", "f8"), ("weights", "f8", 2)])
-# Work is cut into pieces whose arrays stay in the processor's cache.
-_CELLS_AT_ONCE = 2**16
+# So few rows stay in the processor's cache, and their terms on the split grid add up exactly in single precision.
+_ROWS_AT_ONCE = 256
 _NEGLIGIBLE_GAIN = 1e-9
 
 
@@ -78,24 +78,26 @@ class GrowingTree:
     def cuts(self) -> np.ndarray:
         """By open leaf, candidate and usable input, the last bin that goes left."""
         pieces = max(MIN_PIECES, 2 * BINS >> self.settings.max_depth)
-        first, last = self._ranges.astype(int).transpose(1, 0, 2)[:, :, None]
-        return (first + ((last - first + 1) * np.arange(1, pieces)[:, None] - 1) // pieces).astype(np.uint8)
+        first, last = self._ranges.astype(np.int16).transpose(1, 0, 2)[:, :, None]
+        steps = np.arange(1, pieces, dtype=np.int16)[:, None]
+        return (first + ((last - first + 1) * steps - 1) // pieces).astype(np.uint8)
 
     def histograms(self, block: Block, terms: np.ndarray) -> Iterator[Sums]:
         """For each part of the open leaves: by leaf and term, the sum left of every cut and then the whole sum."""
         rows, leaves = self._sorted_by_leaf(block)
         bounds, cuts = leaves.searchsorted([self.open_leaves, self.open_leaves + 1]).T.tolist(), self.cuts()
         width = cuts[0].size + 1
-        goes_left = np.ones((max(_CELLS_AT_ONCE // width, 32), width))
         for part in batched(enumerate(bounds), LEAVES_PER_PART):
             keys, values = [np.zeros(0, np.int64)], [np.zeros((0, width))]
             for slot, (start, stop) in part:
                 if start < stop:
                     own, bins = terms.take(rows[start:stop], axis=0), block.bins.take(rows[start:stop], axis=0)
                     bins = bins if len(self.columns) == bins.shape[1] else bins.take(self.columns, axis=1)
-                    present = np.flatnonzero(np.append(True, own[:, 1:].any(axis=0)))
+                    mass = np.ones(len(own), own.dtype) @ np.abs(own)
+                    mass[0] = 1
+                    (present,) = mass.nonzero()
                     keys.append(slot << 32 | present)
-                    values.append(_sums_left_of(cuts[slot], bins, own[:, present], goes_left))
+                    values.append(_sums_left_of(cuts[slot], bins, own[:, present]))
             yield Sums(np.concatenate(keys), np.concatenate(values))
 
     def best_splits(self, total: Sums) -> np.ndarray:
@@ -153,11 +155,12 @@ class GrowingTree:
         return rows, leaves[rows]
 
 
-def _sums_left_of(cuts: np.ndarray, bins: np.ndarray, terms: np.ndarray, goes_left: np.ndarray) -> np.ndarray:
-    """Each term's sum over the rows left of each cut, as matrix products. The buffer's last column stays 1."""
-    total = 0
-    for start in range(0, len(bins), len(goes_left)):
-        some = bins[start : start + len(goes_left)]
-        goes_left[: len(some), :-1] = (some[:, None] <= cuts).reshape(len(some), -1).view(np.uint8)
-        total += terms[start : start + len(some)].T.astype(float) @ goes_left[: len(some)]
+def _sums_left_of(cuts: np.ndarray, bins: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Each term's sum over the rows left of each cut, as matrix products, and last over all rows."""
+    total = np.zeros((terms.shape[1], cuts.size + 1))
+    for start in range(0, len(bins), _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        goes_left = (bins[some, None] <= cuts).reshape(-1, cuts.size)
+        total[:, :-1] += terms[some].T @ goes_left.view(np.uint8).astype(terms.dtype)
+    total[:, -1] = np.ones(len(terms)) @ terms
     return total

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VOCABULARY = ["".join(parts) for parts in product(*[["ba", "ke", "lo", "mü", "ni", "ra", "su", "té", "vo", "zi"]] * 3)]
+VOCABULARY = ["".join(parts) for parts in product("ba ke lo mü ni ra su té vo zi".split(), repeat=3)]
 # Names that the operators use for working columns and results.
 CLASHING = (
     "_0 _1 _salt _salts _range document verdict cut edges dropped lines key major minor range rank bucket position "

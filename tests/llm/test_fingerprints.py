@@ -46,7 +46,8 @@ def test_sketches_merge_into_the_sketch_of_the_union(spark):
     chapters = [(1, prose(500, 1)), (2, prose(500, 2))]
     corpus = corpus_sketch(table(spark, chapters + chapters))
     merged = compare_texts(pairs(spark, [(chapters[0][1], chapters[1][1])]), "text", ["other"])
-    assert merged.select(merge("text_sketch", "other_sketch")).first()[0] == sorted(row.hash for row in corpus.collect())
+    (union,) = merged.select(merge("text_sketch", "other_sketch")).first()
+    assert union == sorted(row.hash for row in corpus.collect())
     asked = [(1, prose(200, 1)), (1, prose(200, 1)), (None, prose(200, 2)), (3, prose(200, 3)), (4, None)]
     found = records(with_containment(with_clashes(table(spark, asked)), corpus))
     assert bag(found, "doc_id", "containment") == bag([(1, 1.0), (1, 1.0), (None, 1.0), (3, 0.0), (4, None)])

@@ -47,7 +47,7 @@ def test_repeated_lines_stay_in_one_document(spark, keep, choose):
 
 
 def test_few_unique_lines_are_suspected_and_a_full_filter_changes_nothing(spark):
-    unique = [(1000 + n, "\n".join(f"line {line} of the document number {n}" for line in range(400))) for n in range(99)]
+    unique = [(1000 + n, "\n".join(f"line {line} of document number {n}" for line in range(400))) for n in range(99)]
     pairs = [(2000 + n, f"a line that only two documents have: {n // 2}") for n in range(200)]
     suspects = [row.key for row in suspected_lines(table(spark, unique + pairs), 20, 2**27).collect()]
     assert sum(key.startswith("a line") for key in suspects) == 200 and len(suspects) < 200 + 0.01 * 99 * 400
@@ -57,4 +57,5 @@ def test_few_unique_lines_are_suspected_and_a_full_filter_changes_nothing(spark)
 
 def test_an_empty_table_stays_empty_and_short_lines_stay(spark):
     assert records(drop_repeated_lines(table(spark, []))) == []
-    assert {row.text for row in drop_repeated_lines(table(spark, [(n, "short") for n in range(5)])).collect()} == {"short"}
+    short = table(spark, [(n, "short") for n in range(5)])
+    assert {row.text for row in drop_repeated_lines(short).collect()} == {"short"}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.frames import (
     DOCUMENT,
     DOCUMENT_FIELD,
+    broadcast_model,
     join_findings,
     per_text,
     restored,
@@ -220,14 +221,14 @@ def _words_held(side: np.ndarray, runs: dict[int, np.ndarray]) -> int:
 
 
 def _scan(texts: DataFrame, index: _ItemIndex) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+    shared = broadcast_model(texts.sparkSession, index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             if matches := list(shared.value.matches(chunk["text"])):
                 rows, items, starts, *scores, leaked = map(list, zip(*matches))
                 ids = shared.value.items["item_id"].take(items).combine_chunks()
-                details = [ids, pa.array(starts), *(pa.array(score, pa.float64()) for score in scores), pa.array(leaked)]
+                details = [ids, starts, *(pa.array(score, pa.float64()) for score in scores), leaked]
                 yield pa.record_batch([chunk["document"].take(rows), *details], names=["document", *_DETAILS])
 
     found = materialize(texts.mapInArrow(search, f"{DOCUMENT_FIELD}, {ddl(_DETAILS)}"))

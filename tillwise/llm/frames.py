@@ -1,10 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
 import json
+import pickle
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.words import chunks
@@ -57,6 +59,21 @@ def per_text(compute: Callable[..., pa.Array], returns: str, text: str | Column,
     return F.arrow_udf(apply, returns).asNondeterministic()(text, *more)
 
 
+class _WithCode:
+    """Unpickles as the wrapped value, whose classes travel with it."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size, also to executors that do not have this package installed."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def struct_column(**fields) -> pa.Array:
     """Equally long arrays as one Arrow column of structs."""
     return pa.record_batch(fields).to_struct_array()

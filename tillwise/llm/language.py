@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import side_by_side
-from tillwise.llm.frames import constant, per_text, text_of
+from tillwise.llm.frames import broadcast_model, constant, per_text, text_of
 from tillwise.llm.words import Words, chunks, run_starts, windows
 from tillwise.operators.joins import lookup
 from tillwise.scratch import materialize
@@ -167,7 +167,7 @@ def _smoothed(votes: Column, parent: Column) -> Column:
 
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """All that is needed from a page, in one pass. ``declared`` counts from 1, with 0 for none that is known."""
-    shared = pages.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(pages.sparkSession, model)
 
     def score(markup: pa.Array) -> pa.Array:
         scores = shared.value.log_likelihoods(visible_text(markup))

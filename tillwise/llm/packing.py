@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.frames import DOCUMENT, constant, per_text, with_rank, working_copy
+from tillwise.llm.frames import DOCUMENT, broadcast_model, constant, per_text, with_rank, working_copy
 from tillwise.llm.tokenizer import Tokenizer
 from tillwise.llm.words import offsets_of
 from tillwise.operators.ordering import with_position
@@ -65,7 +65,7 @@ def plan_batches(
     """
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("There must be a bucket, and the token budget must hold a sequence of max_length.")
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast_model(documents.sparkSession, tokenizer)
 
     def count(texts: pa.Array) -> pa.Array:
         return pa.array([len(shared.value.encode(text)) for text in texts.to_pylist()], pa.int64())
@@ -99,7 +99,7 @@ def plan_batches(
 
 def fill_batches(plan: DataFrame, documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """One row per batch of a plan: its padded ``input_ids``, and their ``lengths`` and ``doc_ids``, by slot."""
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast_model(documents.sparkSession, tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.encode(text) for text in texts.to_pylist()], pa.list_(pa.int32()))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.bloom import Layout, seen_twice
-from tillwise.llm.frames import DOCUMENT, DOCUMENT_FIELD, join_findings, restored, working_copy
+from tillwise.llm.frames import DOCUMENT, DOCUMENT_FIELD, broadcast_model, join_findings, restored, working_copy
 from tillwise.llm.words import WHITE_SPACE, chunks, run_starts, windows
 from tillwise.operators.joins import lookup
 from tillwise.scratch import materialize
@@ -70,7 +70,7 @@ def suspected_lines(working: DataFrame, min_chars: int, max_filter_bytes: int) -
         return (_hashes(_keys(chunk["text"], min_chars)["key"]) for chunk in chunks(batches))
 
     twice = seen_twice(working.select("text"), all_hashes, Layout.sized_for(lines, max_filter_bytes))
-    shared = working.sparkSession.sparkContext.broadcast(twice)
+    shared = broadcast_model(working.sparkSession, twice)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):

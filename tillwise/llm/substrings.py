@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import task_count, together
-from tillwise.llm.frames import DOCUMENT, DOCUMENT_FIELD, join_findings, per_text, restored, struct_column, working_copy
+from tillwise.llm.frames import (
+    DOCUMENT,
+    DOCUMENT_FIELD,
+    broadcast_model,
+    join_findings,
+    per_text,
+    restored,
+    struct_column,
+    working_copy,
+)
 from tillwise.llm.words import (
     HashIndex,
     Words,
@@ -73,7 +82,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
 
 def super_kmers(texts: DataFrame, window: int) -> DataFrame:
     """Each run of ``windows`` with one minimiser: its ``bucket``, ``document``, ``first`` word and ``packed`` words."""
-    packer = texts.sparkSession.sparkContext.broadcast(_fit_packer(texts, window))
+    packer = broadcast_model(texts.sparkSession, _fit_packer(texts, window))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in gathered(map(packer.value.super_kmers, chunks(batches)), COMBINED_ROWS):

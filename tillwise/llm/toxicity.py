@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.frames import per_text, restored, shielded, text_of, working_copy
+from tillwise.llm.frames import broadcast_model, per_text, restored, shielded, text_of, working_copy
 from tillwise.llm.words import HashIndex, Words, chunks, mix, run_starts, span_hashes, windows
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import sample_rows
@@ -152,7 +152,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     whole at any length, so repeated rows get equal results. A null or empty text has the lowest score
     and no passages. An empty table stays empty. Other columns stay, unless a result has their name.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(documents.sparkSession, model)
     verdict = per_text(lambda texts: shared.value.judge(texts), f"score double, passages {_PASSAGES}", text_of("text"))
     judged = shielded(documents, verdict=verdict).select("*", "verdict.*")
     judged = judged.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -226,7 +226,7 @@ def _lexicons(examples: DataFrame, max_tokens: int) -> list[Lexicon]:
 
 def _calibrate(examples: DataFrame, lexicons: list[Lexicon]) -> Calibration:
     """Fit the tail of the clean examples' segment scores, and then the logistic curve, both with weak priors."""
-    shared = examples.sparkSession.sparkContext.broadcast(lexicons)
+    shared = broadcast_model(examples.sparkSession, lexicons)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):

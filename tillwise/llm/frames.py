@@ -85,13 +85,14 @@ def constant(value: list | dict, kind: str) -> Column:
 
 
 def with_rank(rows: DataFrame, key: Sequence[str], bounds: Sequence[Sequence[int]], name: str) -> DataFrame:
-    """Add how many of the sorted ``bounds`` are at or below each row's integer ``key``, by unrolled binary search."""
-    arrays = [constant([bound[place] for bound in bounds], "array<bigint>") for place in range(len(key))]
-    rows = rows.withColumn(name, F.lit(0))
-    for step in (2**power for power in reversed(range(len(bounds).bit_length()))):
-        reached = F.lit(True)
-        for column, array in zip(reversed(key), reversed(arrays)):
-            bound = F.get(array, F.col(name) + (step - 1))
-            reached = (F.col(column) > bound) | ((F.col(column) == bound) & reached)
-        rows = rows.withColumn(name, F.col(name) + F.when(reached, step).otherwise(0))
-    return rows
+    """Add how many of the sorted ``bounds`` are at or below each row's integer ``key``.
+
+    The binary search is a single expression, so that the plan holds the bounds only once.
+    """
+    listed, own = constant(list(bounds), "array<array<bigint>>"), F.array(*key).cast("array<bigint>")
+
+    def advance(rank: Column, step: Column) -> Column:
+        return rank + F.when(F.get(listed, rank + step - 1) <= own, step).otherwise(0)
+
+    steps = constant([2**power for power in reversed(range(len(bounds).bit_length()))], "array<int>")
+    return rows.withColumn(name, F.aggregate(steps, F.lit(0), advance))

@@ -23,7 +23,7 @@ RECORD_BYTES = 16
 # Shards are sorted in ranges of about this size, so that no task holds a whole shard of a large corpus.
 RANGE_BYTES, MAX_RANGES = 2**28, 2**18
 # A pass tries so many keys for each unsettled splitter, and fewer if that would be too many in all.
-PROBES, PROBES_PER_PASS = 64, 2**18
+PROBES, PROBES_PER_PASS = 64, 2**16
 
 _LOWEST = -(2**63)
 _KEY = ("major", "minor")

@@ -1,11 +1,18 @@
 """Moving numbers between Arrow batches and NumPy inside tasks."""
 
+import gc
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 
+def prepare_for_many_passes() -> None:
+    """Exempt a worker's imported libraries from the garbage collection after each task, which outlasts a short one."""
+    if gc.get_freeze_count() < 10_000:
+        gc.freeze()
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix with one row each."""
     if isinstance(column, pa.ChunkedArray):

@@ -6,10 +6,9 @@ own rows, a shuffle adds them up per tree node and picks the split there, and on
 votes are collected. The rows never leave their partitions, and the trees do not depend on them.
 """
 
-import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, count, groupby
+from itertools import batched, chain, count, groupby
 from math import ceil
 from operator import itemgetter
 
@@ -18,18 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.concurrency import task_count
-from tillwise.ml.arrays import from_packed, gathered, key_runs, to_packed
+from tillwise.concurrency import side_by_side, task_count
+from tillwise.ml.arrays import from_packed, gathered, key_runs, prepare_for_many_passes, to_packed
 from tillwise.ml.binning import bin_edges, binned
 from tillwise.ml.ensembles import Ensemble, Fit, Tree, reached_nodes
-from tillwise.ml.histograms import Block, GrowingTree, Sums, add_sums
+from tillwise.ml.histograms import SPLIT, Block, GrowingTree, Sums, add_sums
 from tillwise.ml.splits import TrainingSet
 from tillwise.scratch import checkpoint
 
 # Rows times inputs and votes that a task holds at a time; fewer rows than the minimum are not worth a task.
-BLOCK_VALUES, MIN_BLOCK_ROWS = 16_000_000, 1_000
-# The votes that one row carries, which bounds how many fits share their passes.
-VOTES_PER_ROW = 4_096
+BLOCK_VALUES, MIN_BLOCK_ROWS = 16_000_000, 4_000
+# The votes that one row carries bound how many fits share their passes; fewer than the minimum are not parted.
+VOTES_PER_ROW, MIN_BATCH_FITS = 4_096, 10
 # The votes are stored anew after this many passes, so a pass replays only the few trees since.
 PASSES_PER_CHECKPOINT = 12
 # The most partitions whose sums one task adds up. More are merged in several levels.
@@ -48,7 +47,7 @@ class BoostingLearner:
     def __init__(self, training: TrainingSet, partitions: int | None = None):
         self._classes = {label: training.classes(label) for label in training.class_sizes}
         self._inputs, rows, size = len(training.scaling.columns), training.training_rows(), training.size()
-        busy = min(task_count(rows.sparkSession), 1 + size // MIN_BLOCK_ROWS)
+        busy = min(task_count(rows.sparkSession), 2 + size // MIN_BLOCK_ROWS)
         self._partitions = partitions or max(busy, ceil(size * self._inputs / BLOCK_VALUES))
         self._edges = bin_edges(rows)
         self._rows = checkpoint(binned(rows, self._edges, self._partitions))
@@ -56,9 +55,12 @@ class BoostingLearner:
     def fit(self, fits: Sequence[Fit]) -> list[Ensemble]:
         """One ensemble per fit, in order. A label with a single class needs no trees."""
         needed = [fit for fit in fits if len(self._classes[fit.label]) > 1]
-        trees = {}
-        for some in batched(needed, max(1, VOTES_PER_ROW // max(1, *map(len, self._classes.values())))):
-            trees |= zip(some, self._boost(some))
+        # Batches run side by side, and are more than memory demands if the partitions alone would leave cores idle.
+        spark, widest = self._rows.sparkSession, max(map(len, self._classes.values()))
+        busy = min(ceil(len(needed) / MIN_BATCH_FITS), ceil(spark.sparkContext.defaultParallelism / self._partitions))
+        batches = max(busy, ceil(len(needed) * widest / VOTES_PER_ROW))
+        shares = [needed[batch::batches] for batch in range(min(batches, len(needed)))]
+        trees = dict(zip(chain(*shares), chain(*side_by_side(spark, self._boost, shares))))
         return [Ensemble(self._classes[fit.label], list(map(self._unbinned, trees.get(fit, [])))) for fit in fits]
 
     def _unbinned(self, tree: Tree) -> Tree:
@@ -86,7 +88,7 @@ class BoostingLearner:
                 rows = _store_votes(rows, states)
             outcomes = sorted(_one_pass(rows, self._partitions, block_rows, states).collect())
             for (index, round_no), parts in groupby(outcomes, key=itemgetter(0, 1)):
-                finished[index] += states[index].advance(round_no, [pickle.loads(part.sums) for part in parts])
+                finished[index] += states[index].advance(round_no, b"".join(part[-1] for part in parts))
 
 
 @dataclass
@@ -106,13 +108,14 @@ class _Progress:
         if started < settings.rounds and (settings.overlap or not self.growing):
             self.growing[started] = GrowingTree(settings, started, inputs)
 
-    def advance(self, round_no: int, outcomes: list[np.ndarray]) -> list[Tree]:
+    def advance(self, round_no: int, outcome: bytes) -> list[Tree]:
         """Apply a pass's splits or leaf votes to one tree; returns that tree if this finishes it."""
         if len(self.growing[round_no].open_leaves):
-            self.growing[round_no].deepen(np.concatenate(outcomes))
+            self.growing[round_no].deepen(np.frombuffer(outcome, SPLIT))
             return []
         self.finished += 1
-        self.recent.append(Tree(self.growing.pop(round_no).nodes, outcomes[0]))
+        votes = np.frombuffer(outcome, np.float32).reshape(-1, len(self.classes))
+        self.recent.append(Tree(self.growing.pop(round_no).nodes, votes))
         return self.recent[-1:]
 
     def votes(self, bins: np.ndarray, stored: np.ndarray | None) -> np.ndarray:
@@ -167,6 +170,7 @@ def _one_pass(rows: DataFrame, partitions: int, block_rows: int, states: Sequenc
     growing = [state.growing for state in states]
 
     def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prepare_for_many_passes()
         for table in gathered(batches, block_rows):
             bins, stored = _unpacked(table)
             for index, state in enumerate(states):
@@ -176,13 +180,13 @@ def _one_pass(rows: DataFrame, partitions: int, block_rows: int, states: Sequenc
 
     def conclude(index: int, round_no: int, part: int, total: Sums) -> bytes:
         tree = growing[index][round_no]
-        return pickle.dumps(tree.leaf_votes(total) if part == _LEAF_VOTES else tree.best_splits(total))
+        return (tree.leaf_votes(total) if part == _LEAF_VOTES else tree.best_splits(total)).tobytes()
 
     sums = rows.mapInArrow(sum_blocks, _SUMS).withColumn("source", F.spark_partition_id())
     sources = partitions
     while sources > FAN_IN:
         sums, sources = _merged(sums, partitions, lambda *found: found[-1].packed()), ceil(sources / FAN_IN)
-    return _merged(sums, min(partitions, len(states)) if partitions <= FAN_IN else partitions, conclude)
+    return _merged(sums, ceil(partitions / 2), conclude)
 
 
 def _merged(sums: DataFrame, tasks: int, finish: Callable[[int, int, int, Sums], bytes]) -> DataFrame:
@@ -190,6 +194,7 @@ def _merged(sums: DataFrame, tasks: int, finish: Callable[[int, int, int, Sums],
     keys = [*_KEY, "source"]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prepare_for_many_passes()
         groups = groupby(key_runs(batches, keys), key=itemgetter(0))
         totals = ((key, add_sums(part for _, run in runs for part in run["sums"].to_pylist())) for key, runs in groups)
         yield from map(_as_batch, batched(((*key, finish(*key[:-1], total)) for key, total in totals), 64))

@@ -70,7 +70,7 @@ class GrowingTree:
         random = np.random.default_rng([round_no, 1])
         self.settings = settings
         self.columns = np.sort(random.permutation(inputs)[: max(1, round(settings.column_share * inputs))])
-        self.row_mixer = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        self.row_mixer = int(random.integers(2**64, dtype=np.uint64)) | 1
         self.nodes, self.open_leaves, self._depth = np.zeros(1, NODE), np.zeros(1, int), 0
         # Per open leaf and usable input, the first and last bin that can occur there.
         self._ranges = np.tile(np.uint8([[0], [BINS - 1]]), (1, 1, len(self.columns)))
@@ -120,12 +120,13 @@ class GrowingTree:
     def deepen(self, splits: np.ndarray) -> None:
         """Close all open leaves, and open the children of these splits that are heavy enough to split again."""
         children = len(self.nodes) + np.arange(2 * len(splits))
-        parents, added = self.open_leaves[splits["slot"]], np.zeros(len(children), NODE)
-        added["left"] = added["right"] = children
+        nodes, parents = np.zeros(len(self.nodes) + len(children), NODE), self.open_leaves[splits["slot"]]
+        nodes[: len(self.nodes)] = self.nodes
+        nodes["left"][children] = nodes["right"][children] = children
         facts = self.columns[splits["column"]], splits["last_left"], children[::2], children[1::2], splits["gain"]
         for name, values in zip(NODE.names, facts):
-            self.nodes[name][parents] = values
-        self.nodes, self._depth = np.concatenate([self.nodes, added]), self._depth + 1
+            nodes[name][parents] = values
+        self.nodes, self._depth = nodes, self._depth + 1
 
         ranges, lefts = self._ranges[splits["slot"].repeat(2)], 2 * np.arange(len(splits))
         ranges[lefts, 1, splits["column"]] = splits["last_left"]

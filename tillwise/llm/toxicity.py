@@ -33,6 +33,8 @@ ORDINARY = -0.02
 # A passage is significant if clean text of the same length is expected to hold fewer than this many like it.
 MAX_E_VALUE = 0.05
 NO_EVIDENCE = -10.0
+# Before any label, one text in so many is taken to be toxic without evidence. Such a text never scores above a half.
+FLOOR_PRIOR, MAX_FLOOR = 200, 0.5
 FOLDS, SIGNATURES = 5, 3
 
 _PASSAGES = "array<struct<start: int, end: int, log_odds: double, e_value: double>>"
@@ -87,12 +89,16 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class Calibration:
-    """Clean text has ``rate`` segments per term, whose scores fall off with ``decay``; a logistic curve follows."""
+    """Clean text has ``rate`` segments per term, whose scores fall off with ``decay``; a logistic curve follows.
+
+    The curve rises from ``floor``, the share of texts that are labelled toxic for reasons that no term shows.
+    """
 
     rate: float
     decay: float
     intercept: float = -5.0
     slope: float = 1.0
+    floor: float = 0.0
 
     def surprise(self, score: float, terms: int) -> float:
         """Minus the logarithm of a segment's E-value. For a clean text's best segment it has a Gumbel law."""
@@ -105,7 +111,8 @@ class Calibration:
 
     def probability(self, scores: Sequence[float], terms: int) -> float:
         """The chance that a text of so many terms with these segment scores is toxic."""
-        return (1 + math.tanh((self.intercept + self.slope * self.evidence(scores, terms)) / 2)) / 2
+        shown = (1 + math.tanh((self.intercept + self.slope * self.evidence(scores, terms)) / 2)) / 2
+        return 1 - (1 - self.floor) * (1 - shown)
 
 
 @dataclass(frozen=True)
@@ -242,16 +249,23 @@ def _calibrate(examples: DataFrame, lexicons: list[Lexicon]) -> Calibration:
     clean_terms = sum(row.terms for row in scanned if not row.toxic)
     tail = Calibration((len(excesses) + 1) / (clean_terms + 1000), (len(excesses) + 5) / (sum(excesses) + 5))
     evidence = np.array([tail.evidence(row.scores, row.terms) for row in scanned])
-    intercept, slope = _logistic(evidence, np.array([row.toxic for row in scanned]), (tail.intercept, tail.slope))
-    return replace(tail, intercept=intercept, slope=slope) if slope > 0 else tail
+    curve = _with_curve(tail, evidence, np.array([row.toxic for row in scanned]))
+    return curve if curve.slope > 0 else tail
 
 
-def _logistic(evidence: np.ndarray, labels: np.ndarray, prior: tuple[float, float]) -> list[float]:
-    """The intercept and slope of highest posterior density, by Newton steps."""
-    inputs, precision, weights = np.column_stack([np.ones(len(evidence)), evidence]), np.diag([0.02, 0.5]), np.zeros(2)
-    for _ in range(100):
+def _with_curve(prior: Calibration, evidence: np.ndarray, labels: np.ndarray) -> Calibration:
+    """The intercept, slope and floor of highest posterior density, by expectation-maximisation with Newton steps.
+
+    Toxic labels without evidence are put down to the floor. Otherwise a few of them would flatten the whole curve.
+    """
+    inputs, precision = np.column_stack([np.ones(len(evidence)), evidence]), np.diag([0.02, 0.5])
+    centre = np.array([prior.intercept, prior.slope])
+    weights, floor = centre.copy(), 1 / (len(labels) + FLOOR_PRIOR)
+    for _ in range(200):
         fitted = (1 + np.tanh(inputs @ weights / 2)) / 2
-        gradient = inputs.T @ (labels - fitted) - precision @ (weights - prior)
+        shown = labels * fitted / (fitted + floor * (1 - fitted))
+        floor = min(MAX_FLOOR, (np.sum(labels - shown) + 1) / (np.sum(1 - shown) + FLOOR_PRIOR))
+        gradient = inputs.T @ (shown - fitted) - precision @ (weights - centre)
         step = np.linalg.solve((inputs.T * fitted * (1 - fitted)) @ inputs + precision, gradient)
         weights += step / max(1, np.abs(step).max())
-    return weights.tolist()
+    return replace(prior, intercept=float(weights[0]), slope=float(weights[1]), floor=float(floor))

@@ -83,6 +83,16 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     assert bag(kept, "doc_id", "text", "predicted") == bag((*row, "predicted") for row in ODD_ROWS)
 
 
+def test_toxic_labels_without_evidence_raise_the_floor_and_leave_the_curve_steep(spark):
+    # Every eighth harmless text is deliberately mislabelled.
+    harmless = [n for n, toxic in LABELS if not toxic]
+    noisy = fit(spark, EXAMPLES, LABELS + [(n, 1) for n in harmless[::8]])
+    assert noisy.calibration.floor == pytest.approx(1 / 8, abs=0.08)
+    unseen = [(n, insulting(40, n) if n % 2 else prose(40, n)) for n in range(2000, 2040)]
+    found = score_toxicity(table(spark, unseen), noisy).collect()
+    assert all(row.score > 0.8 if row.doc_id % 2 else row.score < 0.2 for row in found)
+
+
 def test_without_examples_nothing_is_toxic(spark):
     untrained = fit(spark, [], [])
     assert records(score_toxicity(table(spark, []), untrained)) == []

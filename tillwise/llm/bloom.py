@@ -1,8 +1,9 @@
 """A pair of Bloom filters, for hashes seen once and seen twice, built across a cluster.
 
-A hash sets its bits in the first filter, and in the second where they were set already. Two pairs merge
-into ``(once | once', twice | twice' | once & once')``, so a hash that two tasks saw once each ends up seen
-twice. All bits of a hash lie in one segment, and the segments are merged in parallel.
+The once-seen filter must hold every hash, so it grows with the input and is never put together. It has a
+single probe and lies in parts on the executors, to which each task sends the numbers of the bits that it
+sets (Sanders, Schlag and Müller, 2013). What finds its bit set already enters the twice-seen filter.
+Only that one is broadcast, and its size follows from the distinct repeats, not from the input.
 """
 
 import math
@@ -14,82 +15,111 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwise.concurrency import task_count
 from tillwise.llm.words import binary_column, flat_bytes, mix, run_starts
 from tillwise.ml.arrays import gathered, key_runs
+from tillwise.scratch import materialize
 
-SEGMENT_BITS = 2**16
-# With four probes, under 1% of the hashes that were seen once then look seen twice.
-BITS_PER_HASH, MAX_PROBES = 12, 4
-# A task hands in its filters after this many hashes, which bounds its memory.
-TASK_HASHES = 500_000
+# The once-seen filter takes one unique hash in 512 for a repeat. A task holds one part, of 32 MB at most.
+ONCE_BITS_PER_HASH, MAX_PART_BITS = 512, 2**28
+# The twice-seen filter lets about one more in 400 through. Its segments are filled in parallel.
+TWICE_BITS_PER_HASH, MAX_PROBES, SEGMENT_BITS = 16, 4, 2**16
+# A task hands in its bits after this many hashes, which bounds its memory.
+TASK_HASHES = 2_000_000
+
+HashSource = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The size of both filters, and how many bits a hash sets."""
+    """The size of the twice-seen filter, and how many bits an entry sets, all in one segment."""
 
     segments: int
     probes: int
 
     @classmethod
-    def sized_for(cls, hashes: int, max_bytes: int) -> "Layout":
-        """The layout for so many hashes within ``max_bytes`` per filter."""
-        segments = max(1, min(math.ceil(hashes * BITS_PER_HASH / SEGMENT_BITS), 8 * max_bytes // SEGMENT_BITS))
-        return cls(segments, min(MAX_PROBES, math.ceil(math.log(2) * segments * SEGMENT_BITS / max(1, hashes))))
+    def sized_for(cls, entries: int, max_bytes: int) -> "Layout":
+        """The layout for so many entries within ``max_bytes``, or within one segment if that is more."""
+        segments = max(1, min(math.ceil(entries * TWICE_BITS_PER_HASH / SEGMENT_BITS), 8 * max_bytes // SEGMENT_BITS))
+        return cls(segments, min(MAX_PROBES, math.ceil(math.log(2) * segments * SEGMENT_BITS / max(1, entries))))
 
-    def bits(self, hashes: np.ndarray) -> np.ndarray:
-        """The numbers of each hash's bits, one row per hash."""
-        within = mix(hashes).view(np.uint16).reshape(-1, MAX_PROBES)[:, : self.probes]
-        return (hashes % np.uint64(self.segments)).astype(np.int64)[:, None] * SEGMENT_BITS + within
+    def bits(self, entries: np.ndarray) -> np.ndarray:
+        """The numbers of each unsigned entry's bits, one row per entry."""
+        within = mix(entries).view(np.uint16).reshape(-1, MAX_PROBES)[:, : self.probes]
+        return (entries % np.uint64(self.segments)).astype(np.int64)[:, None] * SEGMENT_BITS + within
 
 
 @dataclass(frozen=True)
 class SeenTwice:
-    """The merged second filter."""
+    """The twice-seen filter. A hash's entry in it is the number of its bit among the ``once_bits``."""
 
+    once_bits: int
     layout: Layout
     data: np.ndarray
 
     def suspects(self, hashes: np.ndarray) -> np.ndarray:
         """Marks every hash that was seen at least twice, and a few others."""
-        bits = self.layout.bits(hashes)
-        return (self.data[bits >> 3] >> (bits & 7) & 1).all(axis=1)
+        return _are_set(self.data, self.layout.bits(hashes % np.uint64(self.once_bits))).all(axis=1)
 
 
-def seen_twice(
-    rows: DataFrame, hashes_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], layout: Layout
-) -> SeenTwice:
-    """Fill both filters with the unsigned hashes that ``hashes_of`` draws from each partition of ``rows``."""
+def seen_twice(rows: DataFrame, hashes_of: HashSource, expected: int, max_bytes: int) -> SeenTwice:
+    """Fill both filters with the about ``expected`` unsigned hashes that ``hashes_of`` draws from ``rows``."""
+    wanted = max(1, expected) * ONCE_BITS_PER_HASH
+    parts = max(task_count(rows.sparkSession), math.ceil(wanted / MAX_PART_BITS))
+    part_bits = math.ceil(wanted / parts)
+    repeats = materialize(_set_again(rows, hashes_of, parts, part_bits))
+    layout = Layout.sized_for(repeats.count(), max_bytes)
+    return SeenTwice(parts * part_bits, layout, _filled(repeats, layout))
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _are_set(data: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (data[bits >> 3] >> (bits & 7) & 1).astype(bool)
+
+
+def _set(data: np.ndarray, bits: np.ndarray) -> None:
+    np.bitwise_or.at(data, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+
+
+def _set_again(rows: DataFrame, hashes_of: HashSource, parts: int, part_bits: int) -> DataFrame:
+    """As ``entry``, each bit of the once-seen filter that is set repeatedly. A hand-in names a bit twice at most."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gathered((pa.record_batch({"hash": hashes}) for hashes in hashes_of(batches)), TASK_HASHES):
-            once, counts = np.unique(layout.bits(table["hash"].to_numpy()), return_counts=True)
-            segments = (once // SEGMENT_BITS)[run_starts(once // SEGMENT_BITS)]
-            filters = {"once": _sparse(once, segments), "twice": _sparse(once[counts > 1], segments)}
-            yield pa.record_batch({"segment": segments, **filters})
-
-    parts = rows.mapInArrow(fill, "segment long, once binary, twice binary")
-    parts = parts.repartition("segment").sortWithinPartitions("segment")
-    merged = parts.mapInArrow(_merge, "segment long, twice binary").toArrow()
+            bits, counts = np.unique(table["hash"].to_numpy() % np.uint64(parts * part_bits), return_counts=True)
+            owners, within = np.divmod(np.repeat(bits.view(np.int64), np.minimum(counts, 2)), part_bits)
+            firsts = np.flatnonzero(run_starts(owners))
+            packed = binary_column(within.astype(np.uint32).view(np.uint8), 4 * np.append(firsts, len(owners)))
+            yield pa.record_batch({"part": owners[firsts].astype(np.int32), "bits": packed.cast(pa.binary())})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (part,), runs in groupby(key_runs(batches, ["part"]), key=itemgetter(0)):
+            once, reported = np.zeros((2, part_bits // 8 + 1), np.uint8)
+            for _, run in runs:
+                bits, counts = np.unique(flat_bytes(run["bits"])[0].view(np.uint32), return_counts=True)
+                again = bits[((counts > 1) | _are_set(once, bits)) & ~_are_set(reported, bits)]
+                _set(once, bits)
+                _set(reported, again)
+                yield pa.record_batch({"entry": part * part_bits + again.astype(np.int64)})
+
+    sent = rows.mapInArrow(send, "part int, bits binary").repartitionById(task_count(rows.sparkSession), "part")
+    return sent.sortWithinPartitions("part").mapInArrow(merge, "entry long")
+
+
+def _filled(entries: DataFrame, layout: Layout) -> np.ndarray:
+    """The bytes of a filter that holds every ``entry``."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (segment,), runs in groupby(key_runs(batches, ["segment"]), key=itemgetter(0)):
+            own = np.zeros(SEGMENT_BITS // 8, np.uint8)
+            for _, run in runs:
+                _set(own, layout.bits(run["entry"].to_numpy().view(np.uint64)).ravel() % SEGMENT_BITS)
+            yield pa.record_batch({"segment": [segment], "data": [own.tobytes()]})
+
+    dealt = entries.withColumn("segment", F.col("entry") % layout.segments).repartition("segment")
+    segments = dealt.sortWithinPartitions("segment").mapInArrow(fill, "segment long, data binary").toArrow()
     data = np.zeros((layout.segments, SEGMENT_BITS // 8), np.uint8)
-    for batch in merged.to_batches():
-        data[batch["segment"].to_numpy()] = flat_bytes(batch["twice"])[0].reshape(-1, SEGMENT_BITS // 8)
-    return SeenTwice(layout, data.ravel())
-
-
-def _sparse(bits: np.ndarray, segments: np.ndarray) -> pa.Array:
-    """A task's filter is nearly empty, so each segment travels as the 16-bit numbers of its set bits."""
-    offsets = np.append(np.searchsorted(bits, segments * SEGMENT_BITS), len(bits))
-    return binary_column(bits.astype(np.uint16).view(np.uint8), 2 * offsets).cast(pa.binary())
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (segment,), runs in groupby(key_runs(batches, ["segment"]), key=itemgetter(0)):
-        sightings = sum(
-            np.bincount(flat_bytes(rows[name])[0].view(np.uint16), minlength=SEGMENT_BITS)
-            for _, rows in runs
-            for name in ("once", "twice")
-        )
-        twice = np.packbits(sightings > 1, bitorder="little")
-        yield pa.record_batch({"segment": [segment], "twice": [twice.tobytes()]})
+    for batch in segments.to_batches():
+        data[batch["segment"].to_numpy()] = flat_bytes(batch["data"])[0].reshape(-1, SEGMENT_BITS // 8)
+    return data.ravel()

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.bloom import Layout, seen_twice
+from tillwise.llm.bloom import seen_twice
 from tillwise.llm.frames import DOCUMENT, DOCUMENT_FIELD, broadcast_model, join_findings, restored, working_copy
 from tillwise.llm.words import WHITE_SPACE, chunks, run_starts, windows
 from tillwise.operators.joins import lookup
@@ -34,8 +34,8 @@ def drop_repeated_lines(
     A line's key is the line without outer ASCII white space and with A-Z in lower case; keys under
     ``min_chars`` code points always stay. The document with the lowest id, or with ``keep="last"`` the
     highest, keeps all its lines of the key. Adds ``n_lines`` before dropping, ``n_dropped`` and
-    ``dropped_lines``, counted from 0. The broadcast filter stays within ``max_filter_bytes``; beyond about
-    one line per byte more lines are suspected and shuffled, and the result is the same.
+    ``dropped_lines``, counted from 0. The broadcast filter takes two bytes per distinct repeated key, within
+    ``max_filter_bytes``; beyond that more lines are suspected and shuffled, and the result is the same.
 
     A null or empty text is one empty line, and texts and lines may have any length. Repeated rows each
     count, rows that share the winning id all keep the line, and a null id wins only where all are null.
@@ -69,7 +69,7 @@ def suspected_lines(working: DataFrame, min_chars: int, max_filter_bytes: int) -
     def all_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (_hashes(_keys(chunk["text"], min_chars)["key"]) for chunk in chunks(batches))
 
-    twice = seen_twice(working.select("text"), all_hashes, Layout.sized_for(lines, max_filter_bytes))
+    twice = seen_twice(working.select("text"), all_hashes, lines, max_filter_bytes)
     shared = broadcast_model(working.sparkSession, twice)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,10 +24,10 @@ def test_the_broadcast_filter_needs_room_only_for_the_repeats(spark, monkeypatch
     twice = twice_seen(spark, 2**27)
     suspects = twice.suspects(mix(np.arange(UNIQUE, dtype=np.uint64)))
     assert suspects[:REPEATED].all() and suspects[REPEATED:].mean() < 0.01
-    assert 8 * twice.data.nbytes < UNIQUE / 4
+    assert 8 * twice.repeats.data.nbytes < UNIQUE / 4
 
 
 def test_a_filter_that_is_too_small_misses_no_repeat(spark):
     twice = twice_seen(spark, 1)
-    assert twice.data.nbytes == bloom.SEGMENT_BITS // 8
+    assert twice.repeats.data.nbytes == bloom.SEGMENT_BITS // 8
     assert twice.suspects(mix(np.arange(REPEATED, dtype=np.uint64))).all()

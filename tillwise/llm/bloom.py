@@ -1,4 +1,4 @@
-"""A pair of Bloom filters, for hashes seen once and seen twice, built across a cluster.
+"""Bloom filters built across a cluster: a plain one, and a pair for hashes seen once and seen twice.
 
 The once-seen filter must hold every hash, so it grows with the input and is never put together. It has a
 single probe and lies in parts on the executors, to which each task sends the numbers of the bits that it
@@ -24,8 +24,8 @@ from tillwise.scratch import materialize
 
 # The once-seen filter takes one unique hash in 512 for a repeat. A task holds one part, of 32 MB at most.
 ONCE_BITS_PER_HASH, MAX_PART_BITS = 512, 2**28
-# The twice-seen filter lets about one more in 400 through. Its segments are filled in parallel.
-TWICE_BITS_PER_HASH, MAX_PROBES, SEGMENT_BITS = 16, 4, 2**16
+# A filter for broadcast lets about one stranger in 400 through. Its segments are filled in parallel.
+BITS_PER_ENTRY, MAX_PROBES, SEGMENT_BITS = 16, 4, 2**16
 # A task hands in its bits after this many hashes, which bounds its memory.
 TASK_HASHES = 2_000_000
 
@@ -34,7 +34,7 @@ HashSource = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
 @dataclass(frozen=True)
 class Layout:
-    """The size of the twice-seen filter, and how many bits an entry sets, all in one segment."""
+    """The size of a filter, and how many bits an entry sets, all in one segment."""
 
     segments: int
     probes: int
@@ -42,7 +42,7 @@ class Layout:
     @classmethod
     def sized_for(cls, entries: int, max_bytes: int) -> "Layout":
         """The layout for so many entries within ``max_bytes``, or within one segment if that is more."""
-        segments = max(1, min(math.ceil(entries * TWICE_BITS_PER_HASH / SEGMENT_BITS), 8 * max_bytes // SEGMENT_BITS))
+        segments = max(1, min(math.ceil(entries * BITS_PER_ENTRY / SEGMENT_BITS), 8 * max_bytes // SEGMENT_BITS))
         return cls(segments, min(MAX_PROBES, math.ceil(math.log(2) * segments * SEGMENT_BITS / max(1, entries))))
 
     def bits(self, entries: np.ndarray) -> np.ndarray:
@@ -51,17 +51,34 @@ class Layout:
         return (entries % np.uint64(self.segments)).astype(np.int64)[:, None] * SEGMENT_BITS + within
 
 
+@dataclass(frozen=True)
+class BloomFilter:
+    """A filter that is small enough to broadcast."""
+
+    layout: Layout
+    data: np.ndarray
+
+    @classmethod
+    def of(cls, entries: DataFrame, max_bytes: int) -> "BloomFilter":
+        """The filter of every ``entry``, a long that is not negative, of a stored table."""
+        layout = Layout.sized_for(entries.count(), max_bytes)
+        return cls(layout, _filled(entries, layout))
+
+    def may_hold(self, entries: np.ndarray) -> np.ndarray:
+        """Marks every unsigned entry that was put in, and a few others."""
+        return _are_set(self.data, self.layout.bits(entries)).all(axis=1)
+
+
 @dataclass(frozen=True)
 class SeenTwice:
     """The twice-seen filter. A hash's entry in it is the number of its bit among the ``once_bits``."""
 
     once_bits: int
-    layout: Layout
-    data: np.ndarray
+    repeats: BloomFilter
 
     def suspects(self, hashes: np.ndarray) -> np.ndarray:
         """Marks every hash that was seen at least twice, and a few others."""
-        return _are_set(self.data, self.layout.bits(hashes % np.uint64(self.once_bits))).all(axis=1)
+        return self.repeats.may_hold(hashes % np.uint64(self.once_bits))
 
 
 def seen_twice(rows: DataFrame, hashes_of: HashSource, expected: int, max_bytes: int) -> SeenTwice:
@@ -70,8 +87,7 @@ def seen_twice(rows: DataFrame, hashes_of: HashSource, expected: int, max_bytes:
     parts = max(task_count(rows.sparkSession), math.ceil(wanted / MAX_PART_BITS))
     part_bits = math.ceil(wanted / parts)
     repeats = materialize(_set_again(rows, hashes_of, parts, part_bits))
-    layout = Layout.sized_for(repeats.count(), max_bytes)
-    return SeenTwice(parts * part_bits, layout, _filled(repeats, layout))
+    return SeenTwice(parts * part_bits, BloomFilter.of(repeats, max_bytes))
 
 
 def _are_set(data: np.ndarray, bits: np.ndarray) -> np.ndarray:

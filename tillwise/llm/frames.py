@@ -4,17 +4,21 @@ import json
 import pickle
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.bloom import BloomFilter
 from tillwise.llm.words import chunks
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import fits_broadcast, lookup
 
 # Ties a finding to its row without carrying the text. As a struct it also matches where the id is null or reused.
 DOCUMENT = "struct(doc_id, xxhash64(text) AS text_hash) AS document"
 DOCUMENT_FIELD = "document struct<doc_id: bigint, text_hash: bigint>"
+# The largest filter of the documents with findings, and the bits each and the share of all at which it still pays.
+FINDINGS_FILTER_BYTES, MIN_BITS_PER_FINDING, MAX_FILTERED_SHARE = 2**27, 2, 0.5
 
 
 def text_of(column: str | Column) -> Column:
@@ -44,8 +48,31 @@ def restored(working: DataFrame, original: DataFrame, *results: str) -> DataFram
 
 
 def join_findings(working: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join a working copy to a stored table that is keyed by ``DOCUMENT``. While that is small, no text moves."""
-    return lookup(working.selectExpr("*", DOCUMENT), findings, ["document"], how)
+    """Join a working copy to a stored table that is keyed by ``DOCUMENT``; ``how`` is left, left_semi or left_anti.
+
+    While that table is small, no text moves. Beyond, a Bloom filter keeps the texts without findings out of
+    the shuffle, as long as that spares enough of them to pay for another scan. The rows are the same each way.
+    """
+    keyed = working.selectExpr("*", DOCUMENT)
+    if fits_broadcast(findings):
+        return keyed.join(F.broadcast(findings), "document", how)
+    if findings.count() > min(working.count() * MAX_FILTERED_SHARE, 8 * FINDINGS_FILTER_BYTES / MIN_BITS_PER_FINDING):
+        return lookup(keyed, findings, ["document"], how)
+    may_match = _may_have_finding(findings)
+    joined = lookup(keyed.where(may_match), findings, ["document"], how)
+    return joined if how == "left_semi" else joined.unionByName(keyed.where(~may_match), allowMissingColumns=True)
+
+
+def _may_have_finding(findings: DataFrame) -> Column:
+    """True for every ``document`` in ``findings`` and for a few others. Only a hash per row goes to Python."""
+    entry = F.shiftrightunsigned(F.xxhash64("document"), 1)
+    known = BloomFilter.of(findings.select(entry.alias("entry")), FINDINGS_FILTER_BYTES)
+    shared = broadcast_model(findings.sparkSession, known)
+
+    def probe(entries: pa.Array) -> pa.Array:
+        return pa.array(shared.value.may_hold(entries.to_numpy().view(np.uint64)))
+
+    return F.arrow_udf(probe, "boolean")(entry)
 
 
 def per_text(compute: Callable[..., pa.Array], returns: str, text: str | Column, *more: str | Column) -> Column:

@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, bag, prose, records, table, with_clashes
 from tillwise.llm import decontamination, jobs
-from tillwise.llm.decontamination import decontaminate, find_leaks, flag_contamination, split_items
+from tillwise.llm.decontamination import LeakRules, decontaminate, find_leaks, flag_contamination, split_items
+from tillwise.llm.repeated_lines import drop_repeated_lines
 from tillwise.llm.wand import IMPACT_SCALE, BlockMaxIndex
 from tillwise.llm.words import mix
 
@@ -20,6 +22,23 @@ def reworded(text: str) -> str:
     return " ".join("other" if place % 9 == 4 else word for place, word in enumerate(text.split()))
 
 
+def part(text: str, start: int, stop: int | None = None) -> str:
+    return " ".join(text.split()[start:stop])
+
+
+def verify_every_item(rows: list[tuple], benchmark, rules: LeakRules) -> list[tuple]:
+    hashed = decontamination._hashed_items(benchmark, rules)
+    index = decontamination._ItemIndex(hashed.toArrow(), decontamination._postings(hashed, 100, 100).toArrow(), rules)
+    found = []
+    for doc_id, text in rows:
+        (words,) = decontamination._word_hashes(pa.array([text]))
+        runs = {width: np.sort(decontamination._runs(words, width)) for width in range(1, rules.run_words + 1)}
+        for item, item_id in enumerate(index.items["item_id"].to_pylist()):
+            if verdict := index.verify(item, runs):
+                found.append((doc_id, item_id, *verdict))
+    return found
+
+
 @pytest.mark.parametrize("threshold", [0.05, 0.6, 1.2, 50])
 def test_wand_retrieves_exactly_what_scoring_everything_does(threshold):
     chance = np.random.default_rng(1)
@@ -57,6 +76,36 @@ def test_leaks_are_found_wherever_and_however_they_are_quoted(spark, monkeypatch
     assert bag(whole.collect()) == [(1, 1, 1)]
 
 
+def test_the_smaller_side_of_an_item_leaks_by_itself(spark):
+    # Items and quotes made up for the test.
+    uneven = [(1, prose(60, 1), prose(9, 2)), (2, prose(6, 3), prose(55, 4))]
+    quotes = [(1, f"{prose(80, 5)} {prose(9, 2)}"), (2, f"{prose(6, 3)} {prose(80, 6)}")]
+    found = find_leaks(table(spark, quotes), items(spark, uneven))
+    expected = [(1, 1, "answer", 1), (2, 2, "question", 1)]
+    assert bag(found.select("document.doc_id", "item_id", "leaked", "bm25").collect()) == expected
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(min_overlap=0.2, min_words=3, run_words=8)])
+def test_retrieval_loses_nothing_that_verifying_every_item_finds(spark, rules):
+    # Items of many shapes, and whole, cut and scattered quotes of them, made up for the test.
+    shapes = [(question, answer) for question in (0, 1, 3, 5, 16, 150) for answer in (0, 1, 3, 9, 70)]
+    rows = [(n, prose(question, 200 + n), prose(answer, 300 + n)) for n, (question, answer) in enumerate(shapes)]
+    quotes = []
+    for n, question, answer in rows:
+        whole, seam = f"{question} {answer}", len(question.split())
+        runs = [part(whole, start, start + 4) for start in range(0, len(whole.split()), 4)]
+        quotes += [question, answer, f"{answer} and {question}", f" {prose(140, 400 + n)} ".join(runs)]
+        quotes += [part(whole, max(0, seam - 7), seam + 7)]
+        quotes += [f"{part(question, 0, 4)}\n{part(question, 4)}\n{answer}"] * 3
+    texts = [(n, f"{prose(n % 90, 1000 + n)} {quote} {prose(9, 2000 + n)}") for n, quote in enumerate(quotes)]
+    cleaned = bag(records(drop_repeated_lines(table(spark, texts), min_chars=20, min_documents=3)), "doc_id", "text")
+    assert cleaned != bag(texts)
+    expected = verify_every_item(cleaned, items(spark, rows), rules)
+    found = find_leaks(table(spark, cleaned), items(spark, rows), rules)
+    verdicts = found.select("document.doc_id", "item_id", "question_overlap", "answer_overlap", "leaked")
+    assert expected and bag(verdicts.collect()) == bag(expected)
+
+
 def test_flagging_and_dropping_handle_odd_rows(spark):
     leaks = [(None, ITEMS[0][1]), (9008, ITEMS[1][1]), (5, ITEMS[2][1]), (5, ITEMS[2][1])]
     documents = with_clashes(table(spark, ODD_ROWS + leaks), "item_id")

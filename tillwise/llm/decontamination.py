@@ -1,7 +1,8 @@
 """Finding test items in training documents: BM25 retrieval, then a check of question and answer overlap.
 
 The items form the inverted index and every passage of every document is a query, so the corpus is
-searched in place without a shuffle. Case, punctuation and spacing are ignored throughout.
+searched in place without a shuffle. The index terms are the runs of words that the check counts, so
+retrieval misses nothing that the check would accept. Case, punctuation and spacing are ignored throughout.
 """
 
 import math
@@ -32,8 +33,8 @@ from tillwise.schemas import ddl
 from tillwise.scratch import materialize
 
 K1, B = 1.2, 0.75
-# Items are indexed in entries of at most this many terms. Passages are twice as long and overlap by half,
-# so one of them holds the whole of any quoted entry.
+# Questions and answers are indexed apart, in entries of at most this many terms. Passages are twice as long
+# and overlap by half, so one of them holds the whole of any quoted entry.
 ENTRY_TERMS = 64
 # The item words behind one broadcast index, of about 100 bytes each. More items mean more indexes and scans.
 INDEX_WORDS = 2_000_000
@@ -52,18 +53,14 @@ _DETAILS = {
 class LeakRules:
     """When a document counts as holding an item.
 
-    An index term is ``term_words`` consecutive words. A passage retrieves each entry for which it has
-    ``min_score`` of the BM25 score that the entry's own text would have. A question's or answer's overlap
-    is the share of its words that the document holds in runs of ``run_words``, and it has leaked from
-    ``min_overlap`` on. A match needs ``min_words`` such words, or the whole question; an answer without
-    its question needs that many by itself. Items shorter than a run never match.
+    A question's or answer's overlap is the share of its words that the document holds in runs of
+    ``run_words``, and it has leaked from ``min_overlap`` on. A match needs ``min_words`` such words, or the
+    whole question; an answer without its question needs that many by itself. Items shorter than a run never match.
     """
 
-    min_score: float = 0.3
     min_overlap: float = 0.5
     min_words: int = 8
     run_words: int = 4
-    term_words: int = 2
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -77,7 +74,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     """A stored table with a row for each document and each item (``item_id``, ``question``, ``answer``) in it.
 
     ``document`` holds the ``doc_id``; ``passage_start`` is the first word of the best passage, ``bm25`` its
-    relative score, and ``leaked`` one of question, answer and both. An empty side has a null overlap.
+    score as a share of what the quoted entry of the question or answer would score itself, and ``leaked`` one
+    of question, answer and both. An empty side has a null overlap.
     Null texts, questions and answers are empty, and texts of any length are searched whole. Repeated
     items count once; repeated documents repeat their rows. Either table may be empty or have more columns.
     """
@@ -122,27 +120,45 @@ def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     return np.split(words.hashes(), words.offsets[1:-1])
 
 
+def _indexed_parts(question: np.ndarray, answer: np.ndarray, rules: LeakRules) -> list[tuple[np.ndarray, int]]:
+    """The parts of an item and the words per term of each, such that every match holds one of the terms.
+
+    A side shorter than a run, like "yes", is in many documents. It is a term only if it can match
+    without a run of the other side.
+    """
+    both_short = max(len(question), len(answer)) < rules.run_words
+    least = 1 if both_short else max(1, min(rules.run_words, rules.min_words))
+    parts = [side for side in (question, answer) if len(side) >= least]
+    return [(part, min(len(part), rules.run_words)) for part in parts]
+
+
+def _entries(part: np.ndarray, width: int) -> list[np.ndarray]:
+    terms = _runs(part, width).view(np.int64)
+    return np.array_split(terms, math.ceil(len(terms) / ENTRY_TERMS))
+
+
 def _hashed_items(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """The distinct items, numbered by ``item``, with their words and the terms of their entries as hashes."""
+    """The distinct items, numbered by ``item``, with hashes of their words and terms, and the terms' ``widths``."""
     hashes = pa.list_(pa.int64())
 
     def compute(questions: pa.Array, answers: pa.Array) -> pa.Array:
-        questions = _word_hashes(questions)
-        words = [np.append(question, answer) for question, answer in zip(questions, _word_hashes(answers))]
-        terms = [_runs(item, rules.term_words).view(np.int64) for item in words]
-        entries = [np.array_split(item, max(1, math.ceil(len(item) / ENTRY_TERMS))) for item in terms]
+        questions, answers = _word_hashes(questions), _word_hashes(answers)
+        words = [np.append(question, answer) for question, answer in zip(questions, answers)]
+        parts = [_indexed_parts(question, answer, rules) for question, answer in zip(questions, answers)]
+        entries = [[entry for part in item for entry in _entries(*part)] for item in parts]
         return struct_column(
             words=pa.array([item.view(np.int64) for item in words], hashes),
             question_words=pa.array(map(len, questions), pa.int32()),
+            widths=pa.array([[width for _, width in item] for item in parts], pa.list_(pa.int32())),
             entries=pa.array(entries, pa.list_(hashes)),
         )
 
     sides = [text_of(side).alias(side) for side in ("question", "answer")]
-    returns = "words array<bigint>, question_words int, entries array<array<bigint>>"
+    returns = "words array<bigint>, question_words int, widths array<int>, entries array<array<bigint>>"
     distinct = items.select(F.col("item_id").cast("bigint"), *sides).distinct()
     hashed = distinct.select("item_id", per_text(compute, returns, "question", "answer").alias("hashed"))
     numbered = hashed.selectExpr("monotonically_increasing_id() AS item", "item_id", "hashed.*")
-    return materialize(numbered.where(F.size("words") >= max(rules.run_words, rules.term_words)))
+    return materialize(numbered.where(F.size("words") >= rules.run_words))
 
 
 def _postings(items: DataFrame, entries: int, terms: int) -> DataFrame:
@@ -166,20 +182,22 @@ class _ItemIndex:
         owners = np.searchsorted(self.items["item"].to_numpy(), postings["item"].to_numpy())
         keys, entries = np.unique(owners << 32 | postings["entry"].to_numpy(), return_inverse=True)
         weights = postings["weight"].to_numpy()
+        impacts = weights / np.bincount(entries, weights)[entries]
         self.item_of = keys >> 32
-        self.index = BlockMaxIndex(
-            postings["term"].to_numpy().view(np.uint64), entries, weights / np.bincount(entries, weights)[entries]
-        )
+        self.index = BlockMaxIndex(postings["term"].to_numpy().view(np.uint64), entries, impacts)
+        self.widths = {rules.run_words}.union(*items["widths"].to_pylist())
+        # The runs of a match may each lie in another passage, so the lightest term must be enough.
+        self.min_score = impacts.min(initial=1)
 
     def retrieve(self, words: np.ndarray, offsets: np.ndarray) -> dict[int, dict[int, tuple[int, float]]]:
         """By text and retrieved item, the start and score of the earliest best passage."""
-        texts, starts, ends = windows(offsets, self.rules.term_words)
+        texts, starts, ends = map(np.concatenate, zip(*(windows(offsets, width) for width in self.widths)))
         terms = self.index.terms(span_hashes(words, starts, ends))
         texts, starts, terms = texts[terms >= 0], starts[terms >= 0], terms[terms >= 0]
         counts = np.maximum(1, (np.diff(offsets) - 1) // ENTRY_TERMS)
         firsts, strides = offsets_of(counts), (starts - offsets[texts]) // ENTRY_TERMS
         passages = [firsts[texts] + np.clip(strides - back, 0, counts[texts] - 1) for back in (0, 1)]
-        passages, entries, scores = self.index.search(np.concatenate(passages), np.tile(terms, 2), self.rules.min_score)
+        passages, entries, scores = self.index.search(np.concatenate(passages), np.tile(terms, 2), self.min_score)
         texts, scores = np.searchsorted(firsts, passages, side="right") - 1, np.minimum(scores, 1)
         retrieved = {}
         for hit in np.lexsort((passages, -scores)):

@@ -85,6 +85,24 @@ def test_the_smaller_side_of_an_item_leaks_by_itself(spark):
     assert bag(found.select("document.doc_id", "item_id", "leaked", "bm25").collect()) == expected
 
 
+def test_enough_copied_words_leak_however_long_the_item_is(spark):
+    # Items and quotes made up for the test.
+    question, answer, other, short = prose(100, 1), prose(40, 2), prose(60, 3), prose(2, 4)
+    quotes = [
+        (1, part(question, 20, 33)),
+        (2, part(question, 20, 32)),
+        (3, f"{part(question, 0, 7)} {prose(300, 5)} {part(question, 80, 86)}"),
+        (4, part(answer, 5, 18)),
+        (5, f"{part(question, 89)} {part(answer, 0, 2)}"),
+        (6, f"{part(other, 0, 8)} is {short}"),
+        (7, f"{part(other, 0, 7)} is {short}"),
+        (8, part(other, 0, 8)),
+    ]
+    found = find_leaks(table(spark, quotes), items(spark, [(1, question, answer), (2, other, short)]))
+    expected = [(1, 1, "question"), (3, 1, "question"), (4, 1, "answer"), (5, 1, "question"), (6, 2, "both")]
+    assert bag(found.select("document.doc_id", "item_id", "leaked").collect()) == expected
+
+
 @pytest.mark.parametrize("rules", [LeakRules(), LeakRules(min_overlap=0.2, min_words=3, run_words=8)])
 def test_retrieval_loses_nothing_that_verifying_every_item_finds(spark, rules):
     # Items of many shapes, and whole, cut and scattered quotes of them, made up for the test.

@@ -71,5 +71,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     assert bag(final, "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in trimmed]
 
 
+def test_quotes_are_removed_after_line_dedup_took_their_middle(spark, tmp_path):
+    # An item of three lines, made up for the test.
+    first, middle, last = prose(9, 710), prose(30, 711), f"{prose(5, 712)}? {prose(5, 713)}."
+    item = f"{first}\n{middle}\n{last}"
+    table(spark, [(1, item)], item_id="int64", text="string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    quoting = [(n, f"{prose(80, 720 + n)} {item} {prose(80, 730 + n)}") for n in range(3)]
+    docs = with_details(table(spark, [*quoting, (3, prose(200, 740))]))
+    for stage in (corpus_pipeline.dedup_lines, corpus_pipeline.dedup_documents):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert [middle in row.text for row in sorted(docs.collect())] == [False, False, True, False]
+    assert bag(records(corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path))), "doc_id") == [(3,)]
+
+
 def test_the_pipeline_accepts_an_empty_table(spark, data_dir):
     assert records(corpus_pipeline.run(spark, data_dir)) == []

@@ -56,11 +56,15 @@ class LeakRules:
     A question's or answer's overlap is the share of its words that the document holds in runs of
     ``run_words``, and it has leaked from ``min_overlap`` on. A match needs ``min_words`` such words, or the
     whole question; an answer without its question needs that many by itself. Items shorter than a run never match.
+
+    However small the overlaps, a document also matches if it holds ``copied_words`` of the item in runs, which
+    may lead from the question into the answer, or the whole answer and ``min_words`` of the question.
     """
 
     min_overlap: float = 0.5
     min_words: int = 8
     run_words: int = 4
+    copied_words: int = 13
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -124,11 +128,14 @@ def _indexed_parts(question: np.ndarray, answer: np.ndarray, rules: LeakRules) -
     """The parts of an item and the words per term of each, such that every match holds one of the terms.
 
     A side shorter than a run, like "yes", is in many documents. It is a term only if it can match
-    without a run of the other side.
+    without a run of the other side. Likewise, the runs across the seam of the two are terms only if they suffice.
     """
     both_short = max(len(question), len(answer)) < rules.run_words
     least = 1 if both_short else max(1, min(rules.run_words, rules.min_words))
     parts = [side for side in (question, answer) if len(side) >= least]
+    seam = np.append(question[max(0, len(question) - rules.run_words + 1) :], answer[: rules.run_words - 1])
+    if len(seam) >= max(rules.run_words, rules.copied_words):
+        parts.append(seam)
     return [(part, min(len(part), rules.run_words)) for part in parts]
 
 
@@ -214,7 +221,13 @@ class _ItemIndex:
         question, answer = (overlap is not None and overlap >= self.rules.min_overlap for overlap in overlaps)
         if question and sum(held) >= max(self.rules.run_words, min(self.rules.min_words, len(sides[0]))):
             return *overlaps, "both" if answer else "question"
-        return (*overlaps, "answer") if answer and held[1] >= self.rules.min_words else None
+        if overlaps[1] == 1 and held[0] >= self.rules.min_words:
+            return *overlaps, "both"
+        if answer and held[1] >= self.rules.min_words:
+            return *overlaps, "answer"
+        if _words_held(words, runs) >= self.rules.copied_words:
+            return *overlaps, "both" if bool(held[0]) == bool(held[1]) else "question" if held[0] else "answer"
+        return None
 
     def matches(self, texts: pa.Array) -> Iterator[tuple]:
         """The verified matches, each beginning with the places of its text and its item."""
@@ -229,7 +242,7 @@ class _ItemIndex:
 
 
 def _words_held(side: np.ndarray, runs: dict[int, np.ndarray]) -> int:
-    """How many of a question's or answer's words lie in a run that the text has too. A short side is one run."""
+    """How many words of an item or one side of it lie in a run that the text has too. A short side is one run."""
     if not len(side):
         return 0
     width = min(len(side), max(runs))

@@ -34,6 +34,18 @@ def test_a_sketch_is_every_hash_below_the_threshold(spark):
         assert text == "".join(f"{value:016x}" for value in few)
 
 
+def test_empty_sketches_are_alike_only_if_their_texts_are_equal(spark):
+    expected = [("one", "two", 0.0), ("one", "one", 1.0), ("one", None, 0.0), (None, "", 1.0)]
+    found = records(compare_texts(pairs(spark, [row[:2] for row in expected]), "text", ["other"], scale=2**40))
+    assert all(row["text_sketch"] == row["other_sketch"] == [] for row in found)
+    assert bag(found, "text", "other", "other_resemblance") == bag(expected)
+
+
+def test_nearly_every_text_of_one_line_has_a_sketch(spark):
+    lines = table(spark, [(n, prose(8, n)) for n in range(300)])
+    assert sum(not row.hashes for row in lines.select(sketch("text").alias("hashes")).collect()) <= 6
+
+
 def test_containment_is_estimated_between_very_unequal_documents(spark):
     half, book = prose(400, 1), f"{prose(60_000, 2)} {prose(400, 1)} {prose(60_000, 3)}"
     rows = pairs(spark, [(half, book), (f"{half} {prose(400, 4)}", book), (prose(1200, 5), book)])

@@ -18,7 +18,7 @@ from tillwise.operators.joins import lookup
 from tillwise.scratch import materialize
 
 # One distinct shingle in SCALE is kept.
-SCALE, SHINGLE_BYTES = 32, 16
+SCALE, SHINGLE_BYTES = 8, 16
 
 
 def _highest(scale: int) -> int:
@@ -66,9 +66,9 @@ def containment(part: str | Column, whole: str | Column) -> Column:
 
 
 def resemblance(first: str | Column, second: str | Column) -> Column:
-    """The estimated Jaccard similarity of two texts' shingles. Equal sketches have 1, even empty ones."""
+    """The estimated Jaccard similarity of two texts' shingles; null if both sketches are empty."""
     shared = F.size(F.array_intersect(first, second))
-    return F.coalesce(F.try_divide(shared, F.size(first) + F.size(second) - shared), F.lit(1.0))
+    return F.try_divide(shared, F.size(first) + F.size(second) - shared)
 
 
 def to_hex(hashes: str | Column) -> Column:
@@ -82,14 +82,16 @@ def compare_texts(rows: DataFrame, text: str, others: Sequence[str], scale: int
     Adds ``<column>_sketch`` for all of them, and ``<other>_resemblance`` and ``<other>_containment``, the
     share of the text that the other holds. Null texts are empty, long ones are read whole, equal ones have
     equal sketches, and an empty table stays empty. Other columns stay, unless a result has their name.
+    Two texts with empty sketches have a resemblance of 1 if they are equal, and otherwise of 0.
     """
-    sketched = shielded(rows, **{f"{column}_sketch": sketch(column, scale) for column in (text, *others)})
-    measures = {
-        f"{other}_{measure.__name__}": measure(f"{text}_sketch", f"{other}_sketch")
-        for other in others
-        for measure in (resemblance, containment)
-    }
-    return restored(sketched.withColumns(measures), rows, *sketched.columns[len(rows.columns) :], *measures)
+    sketches = {f"{column}_sketch": sketch(column, scale) for column in (text, *others)}
+    equal = {f"{other}_equal": (text_of(text) == text_of(other)).cast("double") for other in others}
+    measures = {}
+    for other in others:
+        pair = f"{text}_sketch", f"{other}_sketch"
+        measures[f"{other}_resemblance"] = F.coalesce(resemblance(*pair), f"{other}_equal")
+        measures[f"{other}_containment"] = containment(*pair)
+    return restored(shielded(rows, **sketches, **equal).withColumns(measures), rows, *sketches, *measures)
 
 
 def corpus_sketch(documents: DataFrame, scale: int = SCALE) -> DataFrame:

@@ -7,7 +7,7 @@ from tillwise.concurrency import over_all_cores
 from tillwise.llm.chat import format_conversations
 from tillwise.llm.decontamination import flag_contamination, split_items
 from tillwise.llm.language import fit_text_model, identify_languages
-from tillwise.llm.packing import plan_batches
+from tillwise.llm.packing import fill_batches, plan_batches
 from tillwise.llm.repeated_lines import drop_repeated_lines
 from tillwise.llm.sharding import assign_shards
 from tillwise.llm.simhash import near_duplicate_groups
@@ -64,6 +64,12 @@ def length_bucket_batches(spark: SparkSession, data_dir: str, vocabulary: str |
     return plan_batches(read_corpus(spark, data_dir), Tokenizer(vocabulary))
 
 
+def filled_batches(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The batches that ``length_bucket_batches`` plans, each with the padded tokens of its sequences."""
+    documents, tokenizer = read_corpus(spark, data_dir), Tokenizer(vocabulary)
+    return fill_batches(plan_batches(documents, tokenizer), documents, tokenizer)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word passages, and a digest of the words that stay."""
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))

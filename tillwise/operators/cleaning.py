@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.amounts import IS_CANCELLATION
-from tillwise.operators.joins import hot_values, lookup
+from tillwise.operators.joins import aggregate_by_key, lookup
 from tillwise.schemas import BUSINESS_COLUMNS, LINE_KEY
 
 # Stock codes that are fees rather than goods, and those of them that are not delivery charges.
 FEE_CODES = ("POST", "DOT", "C2", "CRUK", "M", "BANK CHARGES", "PADS", "D")
 ADJUSTMENT_CODES = ("M", "BANK CHARGES", "PADS", "D")
+# The lines that one task compares for repeats, all of which it holds at once.
+LINES_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -78,9 +80,7 @@ def invoice_lines(
     usable, keep = usable_lines(lines, rules), ["file_no"] if per_file else []
     if prices is not None:
         usable, keep = lookup(usable, prices, ["stock_code"]), keep + prices.drop("stock_code").columns
-    is_huge = F.col("invoice_no").isin(hot_values(lines, "invoice_no"))
-    ordinary = usable.where(~is_huge).repartition("invoice_no")
-    return drop_repeats(ordinary, keep).unionByName(drop_repeats(usable.where(is_huge), keep))
+    return aggregate_by_key(usable, "invoice_no", lambda some: drop_repeats(some, keep), LINES_PER_TASK, lines)
 
 
 def lines_to_review(lines: DataFrame, rules: CleaningRules = GOODS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,12 @@ from tillwise.operators.joins import lookup
 from tillwise.sources.arrivals import file_digests, unseen_files
 from tillwise.sources.files import exists, rename
 
+# The deliveries that one task writes at a time, and the bytes that it holds back for each.
+OPEN_DELIVERIES, ROW_GROUP_BYTES = 32, 8 * 2**20
+
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+_changing_writers = Lock()
+
 
 def replay(archive: DataFrame, file_key: str, landing: str, start: Callable[[], StreamingQuery], runs: int = 2) -> None:
     """Deliver those of an archive's files that ``landing`` lacks, in ascending ``file_key``, over several runs.
@@ -29,7 +36,23 @@ def replay(archive: DataFrame, file_key: str, landing: str, start: Callable[[],
     shares = files.groupBy(F.spark_partition_id()).agg(F.min(file_key), F.max(file_key))
     for _, first, last in sorted(shares.collect()):
         name = f"share-{uuid.uuid4().hex}"
-        due = archive.where(F.col(file_key).between(first, last)).withColumn("delivery", F.xxhash64(file_key))
-        due.write.parquet(f"{landing}/_{name}", partitionBy="delivery")
+        _write_deliveries(archive.where(F.col(file_key).between(first, last)), file_key, f"{landing}/_{name}")
         rename(spark, f"{landing}/_{name}", f"{landing}/{name}")
         start().awaitTermination()
+
+
+def _write_deliveries(rows: DataFrame, file_key: str, path: str) -> None:
+    """Write each file's rows to a folder of its own.
+
+    With one open writer, a task would first sort its whole split. Only a session setting allows more,
+    so that is changed for the time of the write.
+    """
+    settings = rows.sparkSession.conf
+    writer = rows.withColumn("delivery", F.xxhash64(file_key)).write.option("parquet.block.size", ROW_GROUP_BYTES)
+    with _changing_writers:
+        before = settings.get(_OPEN_WRITERS)
+        settings.set(_OPEN_WRITERS, OPEN_DELIVERIES)
+        try:
+            writer.parquet(path, partitionBy="delivery")
+        finally:
+            settings.set(_OPEN_WRITERS, before)

@@ -65,7 +65,8 @@ def drop_repeats(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def clean_lines(lines: DataFrame, rules: CleaningRules = GOODS) -> DataFrame:
     """Usable lines, each once, with ``cancelled`` set to 1 on the lines of a cancellation."""
-    return drop_repeats(usable_lines(lines, rules)).withColumn("cancelled", F.expr(f"int({IS_CANCELLATION})"))
+    distinct = aggregate_by_key(usable_lines(lines, rules), "invoice_no", drop_repeats, LINES_PER_TASK, lines)
+    return distinct.withColumn("cancelled", F.expr(f"int({IS_CANCELLATION})"))
 
 
 def invoice_lines(

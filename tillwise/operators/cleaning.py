@@ -100,7 +100,13 @@ def funnel(lines: DataFrame, rules: CleaningRules = GOODS) -> DataFrame:
     checks = rules.checks()
     steps = ["read", "country", "duplicates", "anonymous", "fees", "free", "incomplete"]
     failures = [F.when(~F.coalesce(check, F.lit(False)), steps.index(rule)) for rule, check in checks.items()]
-    distinct = lines.groupBy(*BUSINESS_COLUMNS).agg(F.expr("count(*) AS copies"))
+
+    def count_copies(some: DataFrame) -> DataFrame:
+        return some.groupBy("invoice_key", *BUSINESS_COLUMNS).agg(F.expr("count(*) AS copies"))
+
+    # Unlike the number, its hash is never null, so a mass of lines without one is found to be hot.
+    keyed = lines.withColumn("invoice_key", F.xxhash64("invoice_no"))
+    distinct = aggregate_by_key(keyed, "invoice_key", count_copies, LINES_PER_TASK)
     distinct = distinct.withColumn("dropped_at", F.coalesce(*failures, F.lit(len(steps))))
 
     def left_after(step: int) -> str:

@@ -91,8 +91,8 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_customer_file(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_CLOSE) -> DataFrame:
     """Every customer's full profile, spend by month and scores over all invoices up to the year's close."""
     invoices = materialize(until(build_invoices(read_table(spark, data_dir, "order_lines")), as_of))
-    scored = with_scores(summarize_customers(complete_ledger(invoices), FULL_MEASURES + MONTH_MEASURES))
-    return scored.selectExpr(
+    summaries = summarize_customers(complete_ledger(invoices), FULL_MEASURES + MONTH_MEASURES, source=invoices)
+    return with_scores(summaries).selectExpr(
         "customer_id", *profile_items(COMPACT_LAYOUT), *as_arrays("month_spend", MONTH_MEASURES), *LABELS
     )
 

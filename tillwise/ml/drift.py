@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import timestamp
 from tillwise.ml.score_models import ScoreModels
 from tillwise.operators.invoices import active_ledger
-from tillwise.operators.profiles import FULL_MEASURES, summarize_customers
+from tillwise.operators.profiles import FULL_MEASURES, fastest_exact, summarize_customers
 from tillwise.operators.scoring import with_scores
 from tillwise.schemas import SCORES
 
@@ -15,7 +15,7 @@ _PREDICTIONS = [f"pred_{score}" for score in SCORES]
 
 def scores_and_predictions(invoices: DataFrame, models: ScoreModels) -> DataFrame:
     """Each active customer's scores on the stored ledger, and the models' predictions: null if they learnt nothing."""
-    scored = with_scores(summarize_customers(active_ledger(invoices), FULL_MEASURES))
+    scored = with_scores(summarize_customers(active_ledger(invoices), fastest_exact(FULL_MEASURES, invoices)))
     scored = scored.withColumn("trained_at", timestamp(models.trained_at))
     if models.trained_at is None:
         predicted = scored.withColumns(dict.fromkeys(_PREDICTIONS, F.lit(None).cast("int")))

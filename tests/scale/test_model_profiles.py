@@ -19,3 +19,11 @@ def test_training_snapshots_and_drift_sum_units(spark, monkeypatch):
     labelled_snapshots(invoices, layout=["spent_mean"])
     drift.scores_and_predictions(invoices, constant_models(invoices))
     assert sum("sum(spent_units" in plan for plan in plans) == 2
+
+
+def test_requests_are_answered_from_sums_of_units(spark, monkeypatch):
+    invoices, plans = stored_invoices(spark), watch_plans(spark, monkeypatch)
+    requests = spark.range(1).selectExpr("id AS file_no", "id AS customer_id")
+    (answer,) = score_models.answer_requests(requests, invoices, constant_models(invoices)).collect()
+    assert answer.spent_sum == sum(row.total for row in invoices.where("customer_id = 0").collect())
+    assert any("sum(spent_units" in plan for plan in plans)

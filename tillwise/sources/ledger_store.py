@@ -26,11 +26,13 @@ from tillwise.operators.loading import (
 from tillwise.operators.statistics import stack_tables
 from tillwise.schemas import INVOICES, ORDER_LINES, PRICE, Fields, conform, empty_table, small_table
 from tillwise.sources.arrivals import ChangedFileError, file_digests
-from tillwise.sources.exports import write_parquet
+from tillwise.sources.exports import write_folders, write_parquet
 from tillwise.sources.journal import Journal
 
 # Files loaded in one go. This bounds how often prices and profiles are repeated per file.
 FILES_PER_LOAD = 64
+# The months that one task writes at a time. Only if it meets more does it sort its remaining invoices.
+OPEN_MONTHS = 32
 
 STORED_INVOICES = {**INVOICES, "file_no": "bigint"}
 STORED_PRICES = {
@@ -208,7 +210,8 @@ class LedgerStore:
 
 
 def _write_by_month(invoices: DataFrame, path: str) -> DataFrame:
-    return write_parquet(invoices.withColumn("month", year_month("invoice_ts")), path, ["month"]).drop("month")
+    dated = invoices.withColumn("month", year_month("invoice_ts"))
+    return write_folders(dated, path, "month", OPEN_MONTHS).drop("month")
 
 
 def _file_counts(lines: DataFrame, rejected: DataFrame, invoices: DataFrame, prices: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.joins import lookup
 from tillwise.sources.arrivals import file_digests, unseen_files
+from tillwise.sources.exports import write_folders
 from tillwise.sources.files import exists, rename
 
-# The deliveries that one task writes at a time, and the bytes that it holds back for each.
-OPEN_DELIVERIES, ROW_GROUP_BYTES = 32, 8 * 2**20
-
-_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
-_changing_writers = Lock()
+# The deliveries that one task writes at a time.
+OPEN_DELIVERIES = 32
 
 
 def replay(archive: DataFrame, file_key: str, landing: str, start: Callable[[], StreamingQuery], runs: int = 2) -> None:
@@ -42,17 +39,5 @@ def replay(archive: DataFrame, file_key: str, landing: str, start: Callable[[],
 
 
 def _write_deliveries(rows: DataFrame, file_key: str, path: str) -> None:
-    """Write each file's rows to a folder of its own.
-
-    With one open writer, a task would first sort its whole split. Only a session setting allows more,
-    so that is changed for the time of the write.
-    """
-    settings = rows.sparkSession.conf
-    writer = rows.withColumn("delivery", F.xxhash64(file_key)).write.option("parquet.block.size", ROW_GROUP_BYTES)
-    with _changing_writers:
-        before = settings.get(_OPEN_WRITERS)
-        settings.set(_OPEN_WRITERS, OPEN_DELIVERIES)
-        try:
-            writer.parquet(path, partitionBy="delivery")
-        finally:
-            settings.set(_OPEN_WRITERS, before)
+    """Write each file's rows to a folder of its own."""
+    write_folders(rows.withColumn("delivery", F.xxhash64(file_key)), path, "delivery", OPEN_DELIVERIES)

@@ -44,7 +44,8 @@ def keep_score_listings(load: Load) -> None:
         "start": F.expr("greatest(step, 0)"),
         "stop": F.size(F.filter(window_starts, lambda start: start.isNull() | (start < F.col("invoice_ts")))),
     }
-    spans = summarize_spans(_with_step(invoices, load).withColumns(run), SCORING_MEASURES)
+    size = load.files[-1].ledger_invoices
+    spans = summarize_spans(_with_step(invoices, load).withColumns(run), SCORING_MEASURES, size)
     scores = score_spans(spans, "file_no", "bigint", load.file_nos)
     write_parquet(scores.selectExpr(*LISTINGS, "file_no AS listing"), f"{load.folder}/listings", ["listing"])
 
